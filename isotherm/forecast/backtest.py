@@ -28,8 +28,8 @@ from isotherm.session import checkpoint, run_together, small_table
 METHODS = ("kernel_sum", "kernel_product", *trees.METHODS)
 
 
-def _rmse(forecast: str) -> Column:
-    return F.sqrt(F.avg((F.col(forecast) - F.col("observed_c")) ** 2))
+def _rmse(forecast: Column) -> Column:
+    return F.sqrt(F.avg((forecast - F.col("observed_c")) ** 2))
 
 
 def _as_measurement() -> list[Column]:
@@ -99,10 +99,11 @@ def bandwidth_search(
     """
     grid = sorted(set(product(km, days, hours)))
     totals = kernel_totals(temperature, positions, cases, [Bandwidths(*widths) for widths in grid])
+    forecast = F.col("kernel_product_c")
     errors = (
         totals.select(*WIDTHS, "observed_c", *forecasts_from_totals())
         .groupBy(*WIDTHS)
-        .agg(F.count("kernel_product_c").alias("n_cases"), _rmse("kernel_product_c").alias("rmse_c"))
+        .agg(F.count(forecast).alias("n_cases"), _rmse(forecast).alias("rmse_c"))
     )
     settings = small_table(cases.sparkSession, grid, ", ".join(f"{name} double" for name in WIDTHS))
     return settings.join(errors, WIDTHS, "left").fillna({"n_cases": 0})
@@ -124,10 +125,11 @@ def stacked_forecasts(
     recent = cases.where(F.col("target_date") >= training_end)
     by_kernels = _with_kernel_forecasts(temperature, positions, recent, widths).dropna()
     others = positions.join(cases.select(F.col(HELD_OUT).alias("station")), "station", "left_anti")
+    history = located_history(temperature, others, training_end)
     by_kernels, models = run_together(
         cases.sparkSession,
         lambda: checkpoint(by_kernels),
-        lambda: trees.fit_models(located_history(temperature, others, training_end), settings=settings),
+        lambda: trees.fit_models(history, settings=settings),
     )
     wide = trees.predict(by_kernels, target_features(), models).select(
         *_as_measurement(), "observed_c", *(F.col(f"{name}_c").alias(name) for name in METHODS)
@@ -137,9 +139,8 @@ def stacked_forecasts(
 
 def errors_by_hour(stacked: DataFrame) -> DataFrame:
     """Per hour of the day, the number of cases and each method's root mean squared error."""
-    squared = (F.col("predicted_temp_c") - F.col("observed_c")) ** 2
     errors = [
-        F.sqrt(F.avg(F.when(F.col("method") == name, squared))).alias(f"{name}_rmse_c")
+        _rmse(F.when(F.col("method") == name, F.col("predicted_temp_c"))).alias(f"{name}_rmse_c")
         for name in METHODS
     ]
     n_cases = F.count_if(F.col("method") == METHODS[0]).alias("n_cases")

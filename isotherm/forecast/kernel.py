@@ -15,7 +15,7 @@ temperature: ``sum_dst`` is the sum of their product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +32,10 @@ from isotherm.functions.kernels import (
     weighted_mean,
     zero_if_negligible,
 )
-from isotherm.operators.joins import skew_safe_join, spread
+from isotherm.operators.joins import fixed_bytes, skew_safe_join, spread, total_bytes
 from isotherm.operators.readings import HOUR_KEY, timed
 from isotherm.operators.stations import with_position
-from isotherm.session import shuffle_width
+from isotherm.session import shuffle_width, small_table
 
 HELD_OUT = "held_out_station"
 WIDTHS = ["h_km", "h_days", "h_hours"]
@@ -61,21 +61,22 @@ def _each(values: set[float]) -> Column:
 
 def season_sums(
     temperature: DataFrame,
-    targets: DataFrame,
+    target_days: Collection[int],
     widths_days: set[float],
     cutoff: Cutoff = Cutoff.DATE_AND_HOUR,
     reach_days: int = SEASON_DAYS // 2,
 ) -> DataFrame:
     """Step 1: sums per ``station, target_date, h_days, obs_hour`` over the readings before a date.
 
-    ``hour_limited`` marks the sums that only count for later target hours. The weights come
-    from a table with one row per target date and day of the season, joined on that day.
-    Readings more than ``reach_days`` off the season are left out; by default none are.
+    ``target_days`` are the distinct target dates, counted from 1970. The weights come from a
+    table with one row per target date and day of the season, joined on that day. Readings more
+    than ``reach_days`` off the season are left out; by default none are. ``hour_limited`` marks
+    the sums that only count for later target hours.
     """
+    days = small_table(temperature.sparkSession, [(day,) for day in target_days], "day int")
     offset = F.col("offset")
     seasons = (
-        targets.select("target_date")
-        .distinct()
+        days.select(F.date_from_unix_date("day").alias("target_date"))
         .withColumn("h_days", _each(widths_days))
         .withColumn("offset", F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))))
         .select(
@@ -91,9 +92,10 @@ def season_sums(
         eligible, hour_limited = days_before >= 0, days_before == 0
     else:
         eligible, hour_limited = days_before > 0, F.lit(True)
+    size = len(target_days) * len(widths_days) * (2 * reach_days + 1) * fixed_bytes(seasons)
     s, t = F.col("s"), F.col("temp_c")
     return (
-        skew_safe_join(readings, seasons, ["phase"])
+        skew_safe_join(readings, seasons, ["phase"], lookup_bytes=size)
         .where(eligible)
         .groupBy("station", "target_date", "h_days", "obs_hour", hour_limited.alias("hour_limited"))
         .agg(
@@ -108,7 +110,11 @@ def season_sums(
 
 
 def _distance_sums(
-    by_station: DataFrame, positions: DataFrame, places: DataFrame, widths_km: set[float]
+    by_station: DataFrame,
+    positions: DataFrame,
+    places: DataFrame,
+    places_bytes: int,
+    widths_km: set[float],
 ) -> DataFrame:
     """Step 2: sums per place, ``h_km``, ``h_days`` and hour of the day."""
     # A station's hours travel as one array, so that its distance to a place is computed once.
@@ -119,7 +125,7 @@ def _distance_sums(
         .agg(day_profile.alias("hours"))
         .join(positions, "station")
     )
-    pairs = skew_safe_join(stations, places, ["target_date"])
+    pairs = skew_safe_join(stations, places, ["target_date"], lookup_bytes=places_bytes)
     if HELD_OUT in places.columns:
         pairs = pairs.where(~F.col("station").eqNullSafe(F.col(HELD_OUT)))
     d = F.col("d")
@@ -155,9 +161,15 @@ def kernel_totals(
     There is a row for every combination of the widths that occur in ``settings``.
     """
     place = [column for column in targets.columns if column != "target_hour"]
-    by_station = season_sums(temperature, targets, {widths.days for widths in settings}, cutoff)
-    places = targets.select(*place).distinct()
-    by_place = _distance_sums(by_station, positions, places, {widths.km for widths in settings})
+    dated = targets.where(F.col("target_date").isNotNull()).groupBy(F.unix_date("target_date"))
+    bytes_by_day = dict(dated.agg(total_bytes(targets)).collect())
+    by_place = _distance_sums(
+        season_sums(temperature, bytes_by_day, {widths.days for widths in settings}, cutoff),
+        positions,
+        targets.select(*place).distinct(),
+        sum(bytes_by_day.values()),
+        {widths.km for widths in settings},
+    )
     h = hour_weight(F.col("target_hour") - F.col("obs_hour"), F.col("h_hours"))
     return (
         by_place.join(targets, place)
@@ -209,7 +221,8 @@ def kernel_support(
     ``spread_c`` the weighted standard deviation of the temperatures behind the forecast.
     """
     weight = F.col("product_weight")
-    variance = F.col("product_weighted_squares") / weight - (F.col("product_weighted") / weight) ** 2
+    mean = F.col("product_weighted") / weight
+    variance = F.col("product_weighted_squares") / weight - mean**2
     totals = kernel_totals(temperature, positions, targets, [widths])
     return totals.where(weight >= min_weight).select(
         *targets.columns,
@@ -230,10 +243,10 @@ def reading_weights(
     km = great_circle_km("lat", "lon", F.lit(place.lat), F.lit(place.lon))
     by_distance = zero_if_negligible(gaussian(km, widths.km))
     stations = positions.select("station", by_distance.alias("w_distance"))
-    eligible = timed(temperature).where((F.col("obs_date") < place.day) & (F.col("obs_hour") < hour))
+    eligible = (F.col("obs_date") < place.day) & (F.col("obs_hour") < hour)
     by_season = season_weight(F.datediff(F.lit(place.day), "obs_date"), widths.days)
     by_hour = hour_weight(hour - F.col("obs_hour"), widths.hours)
-    return with_position(eligible, stations).select(
+    return with_position(timed(temperature).where(eligible), stations).select(
         *HOUR_KEY,
         "temp_c",
         "w_distance",

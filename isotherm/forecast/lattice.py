@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.forecast.kernel import season_sums
@@ -79,6 +79,36 @@ def around_nodes(rows: DataFrame, lat: str, lon: str, width_km: float, reach: fl
     )
 
 
+def _node_totals(
+    temperature: DataFrame, positions: DataFrame, times: DataFrame, widths: Bandwidths, reach: float
+) -> DataFrame:
+    """``weight`` and ``weighted`` temperature per node and asked ``target_date, target_hour``."""
+    days = [day for (day,) in times.select(F.unix_date("target_date")).distinct().collect()]
+    reach_days = min(math.ceil(reach * widths.days), SEASON_DAYS // 2)
+    by_station = season_sums(temperature, days, {widths.days}, reach_days=reach_days)
+    nodes = around_nodes(spread(positions, "station"), "lat", "lon", widths.km, reach)
+    by_node = (
+        spread(by_station, "station")
+        .join(nodes.hint("merge"), "station")
+        .groupBy("node", "target_date", "obs_hour")
+        .agg(*_scaled_sums(F.col("share"), "sum_s", "sum_st"))
+    )
+    by_hour = hour_weight(F.col("target_hour") - F.col("obs_hour"), widths.hours)
+    return (
+        skew_safe_join(spread(by_node, "node"), times, ["target_date"])
+        .where(F.col("obs_hour") < F.col("target_hour"))
+        .groupBy("node", "target_date", "target_hour")
+        .agg(*_scaled_sums(by_hour, "weight", "weighted"))
+    )
+
+
+def _scaled_sums(factor: Column, weight: str, weighted: str) -> list[Column]:
+    return [
+        F.sum(factor * F.col(weight)).alias("weight"),
+        F.sum(factor * F.col(weighted)).alias("weighted"),
+    ]
+
+
 def approximate_product_forecast(
     temperature: DataFrame,
     positions: DataFrame,
@@ -92,33 +122,16 @@ def approximate_product_forecast(
     total under half of that, the readings are too remote to say anything, and the answer is null.
     """
     asked = requests.where(is_answerable()).select("target_id", *TARGET)
-    reach = math.sqrt(math.log(max(temperature.count(), 1) / (min_weight * _TAIL_SHARE)))
-    reach_days = min(math.ceil(reach * widths.days), SEASON_DAYS // 2)
-    share = F.col("share")
-
-    by_station = season_sums(temperature, asked, {widths.days}, reach_days=reach_days)
-    station_nodes = around_nodes(spread(positions, "station"), "lat", "lon", widths.km, reach)
-    field = (
-        spread(by_station, "station")
-        .join(station_nodes.hint("shuffle_hash"), "station")
-        .groupBy("node", "target_date", "obs_hour")
-        .agg(
-            F.sum(share * F.col("sum_s")).alias("weight"),
-            F.sum(share * F.col("sum_st")).alias("weighted"),
-        )
-    )
+    times = checkpoint(asked.select("target_date", "target_hour").distinct())
+    reach = math.sqrt(math.log(max(temperature.count() / (min_weight * _TAIL_SHARE), math.e)))
+    totals = checkpoint(_node_totals(temperature, positions, times, widths, reach))
 
     targets = spread(asked.select(*TARGET).distinct(), *TARGET)
-    target_nodes = around_nodes(targets, "target_lat", "target_lon", widths.km, reach)
-    gain = share * hour_weight(F.col("target_hour") - F.col("obs_hour"), widths.hours)
+    nodes = around_nodes(targets, "target_lat", "target_lon", widths.km, reach)
     forecasts = (
-        skew_safe_join(target_nodes, checkpoint(field), ["node", "target_date"])
-        .where(F.col("obs_hour") < F.col("target_hour"))
+        skew_safe_join(nodes, totals, ["node", "target_date", "target_hour"])
         .groupBy(*TARGET)
-        .agg(
-            F.sum(gain * F.col("weight")).alias("weight"),
-            F.sum(gain * F.col("weighted")).alias("weighted"),
-        )
+        .agg(*_scaled_sums(F.col("share"), "weight", "weighted"))
         .where(F.col("weight") >= min_weight / 2)
         .select(*TARGET, (F.col("weighted") / F.col("weight")).alias("predicted_temp_c"))
     )

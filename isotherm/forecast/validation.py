@@ -60,7 +60,11 @@ class _FoldErrors(NamedTuple):
 
 
 def _fold_errors(
-    readings: DataFrame, n_folds: int, depths: Sequence[int], settings: trees.TreeSettings, fold: int
+    readings: DataFrame,
+    fold: int,
+    n_folds: int,
+    depths: Sequence[int],
+    settings: trees.TreeSettings,
 ) -> list[_FoldErrors]:
     """Grow one tree to the greatest depth outside a fold, and measure it cut at every depth.
 
@@ -86,16 +90,21 @@ def _fold_errors(
     measured = (
         trees.with_leaf(readings, tree)
         .groupBy("leaf", in_fold.alias("tested"))
-        .agg(F.count("*").alias("n"), F.avg("temp_c").alias("mean"), F.var_pop("temp_c").alias("variance"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("temp_c").alias("mean"),
+            F.var_pop("temp_c").alias("variance"),
+        )
         .join(F.broadcast(small_table(spark, cuts, "leaf int, depth int, value double")), "leaf")
         .groupBy("depth", "tested")
         .agg(F.sum(n).alias("n"), F.sqrt(F.sum(n * squared_error) / F.sum(n)).alias("rmse"))
     )
-    found = {(row.depth, row.tested): row for row in measured.collect()}
-    sizes_and_baseline = (found[0, False].n, found[0, True].n, found[0, True].rmse)
+    found = measured.collect()
+    train = {row.depth: row for row in found if not row.tested}
+    test = {row.depth: row for row in found if row.tested}
     return [
-        _FoldErrors(depth, fold, *sizes_and_baseline, found[depth, False].rmse, found[depth, True].rmse)
-        for depth in depths
+        _FoldErrors(d, fold, train[d].n, test[d].n, test[0].rmse, train[d].rmse, test[d].rmse)
+        for d in depths
     ]
 
 
@@ -114,7 +123,7 @@ def tune_tree_depth(
     readings = trees.training_set(history)
     present = readings.select(F.pmod(F.year("obs_date"), F.lit(n_folds))).distinct().collect()
     folds = sorted(fold for (fold,) in present) if len(present) > 1 else []
-    steps = [partial(_fold_errors, readings, n_folds, depths, settings, fold) for fold in folds]
+    steps = [partial(_fold_errors, readings, fold, n_folds, depths, settings) for fold in folds]
     results = [errors for of_fold in run_together(spark, *steps) for errors in of_fold]
 
     def mean_test_error(depth: int) -> float:

@@ -55,7 +55,8 @@ def exact_mean(amount: str, times: Column | None = None) -> Column:
     The sum is widened because one group may span the whole network.
     """
     times = F.lit(1) if times is None else times
-    return from_millionths(F.sum(to_millionths(amount).cast("decimal(19,0)") * times)) / F.sum(times)
+    total = F.sum(to_millionths(amount).cast("decimal(19,0)") * times)
+    return from_millionths(total) / F.sum(times)
 
 
 def double_array(values: Iterable[float]) -> Column:

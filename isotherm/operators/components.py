@@ -30,7 +30,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the ends of undirected ``a, b`` edges; a component is one of its nodes.
+    """``node, component`` for the ends of undirected ``a, b`` edges, named by a member node.
 
     Every step merges neighbours and shrinks the graph by a constant share, so a chain of n
     nodes takes about log n steps and all steps together cost a few times the first.

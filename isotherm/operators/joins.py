@@ -8,32 +8,36 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from isotherm.session import shuffle_width
 
-FIELD_BYTES = 8
-
+_FIELD_BYTES = 8
+# Spark's broadcast threshold is usually compared with compressed files, and sizes here are not.
+_COMPRESSION = 4
 _MAX_SHARDS = 1024
 _SHARD = "_shard"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether ``spark.sql.autoBroadcastJoinThreshold`` allows a table of this size in memory."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return n_bytes <= _COMPRESSION * int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def fixed_bytes(rows: DataFrame) -> int:
+    """The size in memory of one row of a flat table, apart from its text."""
+    return _FIELD_BYTES * (len(rows.columns) + 1)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of a flat table in memory, counted by a job rather than estimated."""
-    size = F.lit(FIELD_BYTES * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(size)).collect()[0][0] or 0
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the size in memory of a flat table, counted rather than estimated."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    return F.coalesce(F.sum(sum(text_bytes, F.lit(fixed_bytes(rows)))), F.lit(0))
 
 
 def skew_safe_join(
@@ -52,8 +56,9 @@ def skew_safe_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
-    size = measured_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= broadcast_limit(rows.sparkSession):
+    if lookup_bytes is None:
+        lookup_bytes = lookup.agg(total_bytes(lookup)).collect()[0][0]
+    if fits_broadcast(rows.sparkSession, lookup_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 

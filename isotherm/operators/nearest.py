@@ -19,7 +19,13 @@ from isotherm.functions.geo import (
     space_coordinates,
     vector_length,
 )
-from isotherm.operators.joins import FIELD_BYTES, skew_safe_join, spread
+from isotherm.operators.joins import (
+    fits_broadcast,
+    fixed_bytes,
+    skew_safe_join,
+    spread,
+    total_bytes,
+)
 from isotherm.session import checkpoint
 
 PLACE = ["target_lat", "target_lon"]
@@ -71,31 +77,38 @@ def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
     return promising.select(*PLACE, *AXES, F.col("cell").alias("parent"))
 
 
+def _step_down(walk: DataFrame, children: DataFrame, n_bytes: int) -> DataFrame:
+    """Replace each place's cells by their children."""
+    if not fits_broadcast(walk.sparkSession, n_bytes):
+        # A shuffled join reads its input twice, and this input is the whole walk so far.
+        walk = checkpoint(walk)
+    return skew_safe_join(walk, children, ["parent"], lookup_bytes=n_bytes)
+
+
 def _nearest_to_places(places: DataFrame, positions: DataFrame, k: int) -> DataFrame:
     # Ties go by id, so only the first k ids at one position can ever be among the nearest.
     same_position = Window.partitionBy("lat", "lon").orderBy("station")
     ranked = positions.withColumn("nth", F.row_number().over(same_position))
     stations = checkpoint(ranked.where(F.col("nth") <= k).drop("nth"))
     boxes = checkpoint(_cell_boxes(stations))
-    per_level = boxes.groupBy("level").agg(F.count("*"), F.max("n_stations")).collect()
-    n_cells = {level: count for level, count, _ in per_level}
-    last = min((level for level, _, fullest in per_level if fullest <= _FEW), default=_DEEPEST_LEVEL)
+    census = boxes.groupBy("level").agg(F.count("*"), F.max("n_stations")).collect()
+    n_cells = {level: count for level, count, _ in census}
+    last = min((level for level, _, most in census if most <= _FEW), default=_DEEPEST_LEVEL)
     first = max((level for level in n_cells if n_cells[level] <= _FEW and level <= last), default=1)
 
-    entries = boxes.where(F.col("level") == first).select("parent").distinct().collect()
-    start = F.explode(F.lit([row.parent for row in entries]).cast("array<bigint>"))
     walk = spread(places, *PLACE).distinct().withColumns(space_coordinates(*PLACE))
-    walk = walk.withColumn("parent", start)
-    for level in range(first, last + 1):
+    entries = boxes.where(F.col("level") == first).select("parent").distinct().collect()
+    walk = walk.withColumn("parent", F.explode(F.lit([cell for (cell,) in entries] or [0])))
+    for level in sorted(n_cells.keys() & range(first, last + 1)):
         cells = boxes.where(F.col("level") == level).drop("level")
-        size = n_cells.get(level, 0) * FIELD_BYTES * (len(cells.columns) + 1)
-        walk = _promising_cells(skew_safe_join(walk, cells, ["parent"], lookup_bytes=size), k)
+        walk = _promising_cells(_step_down(walk, cells, n_cells[level] * fixed_bytes(cells)), k)
 
     members = stations.withColumn("parent", _cell(F.lit(last)))
+    candidates = _step_down(walk, members, members.agg(total_bytes(members)).collect()[0][0])
     distance = great_circle_km(*PLACE, "lat", "lon").alias("distance_km")
-    candidates = skew_safe_join(walk, members, ["parent"]).select(*PLACE, "station", distance)
     nearness = F.row_number().over(Window.partitionBy(*PLACE).orderBy("distance_km", "station"))
-    return candidates.withColumn("nearness", nearness).where(F.col("nearness") <= k)
+    ranked = candidates.select(*PLACE, "station", distance).withColumn("nearness", nearness)
+    return ranked.where(F.col("nearness") <= k)
 
 
 def nearest_stations(requests: DataFrame, positions: DataFrame, k: int = 3) -> DataFrame:

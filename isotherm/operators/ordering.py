@@ -34,13 +34,14 @@ def _sorted(rows: DataFrame, order: list[Column], width: int | None = None) -> D
     # The input partition as last key lets a range boundary cut through a crowd of equal rows.
     keys = [*order, F.col("origin")]
     marked = rows.withColumn("origin", F.spark_partition_id())
-    ranged = marked.repartitionByRange(*keys) if width is None else marked.repartitionByRange(width, *keys)
+    ranged = marked.repartitionByRange(*(keys if width is None else [width, *keys]))
     return ranged.drop("origin").sortWithinPartitions(*order)
 
 
 def largest_first(rows: DataFrame, measure: str) -> DataFrame:
     """Sort globally by falling ``measure``, then by the other columns from left to right."""
-    return _sorted(rows, [F.desc(measure), *(F.asc(name) for name in rows.columns if name != measure)])
+    others = [F.asc(name) for name in rows.columns if name != measure]
+    return _sorted(rows, [F.desc(measure), *others])
 
 
 def with_rank_position(rows: DataFrame, order: list[Column]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import CLOCK_HOURS, is_late, season_phase, year_and_month
 from isotherm.functions.kernels import Bandwidths, hour_weight, season_weight, weighted_mean
 from isotherm.functions.numbers import is_finite
 from isotherm.operators.joins import skew_safe_join
-from isotherm.operators.readings import HOUR_KEY, usable
+from isotherm.operators.readings import HOUR_KEY, timed, usable
 from isotherm.operators.summaries import value_frequency
 from isotherm.session import checkpoint
 
@@ -28,7 +28,7 @@ def station_coverage(temperature: DataFrame, precipitation: DataFrame) -> DataFr
             is_late().alias("late"),
         )
 
-    def totals(*columns: str) -> list:
+    def totals(*columns: str) -> list[Column]:
         return [F.sum(column).alias(column) for column in columns]
 
     rows = audited(temperature, "temperature", "temp_c").unionByName(
@@ -43,7 +43,8 @@ def station_coverage(temperature: DataFrame, precipitation: DataFrame) -> DataFr
     days = hours.groupBy("measure", "station", "obs_date").agg(
         *totals("n_rows", "n_missing", "n_late"), F.count_if(shared).alias("n_shared_hours")
     )
-    day_before = F.lag("obs_date").over(Window.partitionBy("measure", "station").orderBy("obs_date"))
+    record = Window.partitionBy("measure", "station").orderBy("obs_date")
+    day_before = F.lag("obs_date").over(record)
     return (
         days.withColumn("gap", F.datediff("obs_date", day_before) - 1)
         .groupBy("measure", "station")
@@ -86,24 +87,25 @@ def suspect_readings(temperature: DataFrame, tolerance_c: float = 15.0) -> DataF
     return suspects.select(*HOUR_KEY, "temp_c", "median_c")
 
 
-def fill_missing_temperatures(temperature: DataFrame, widths: Bandwidths = Bandwidths()) -> DataFrame:
+def fill_missing_temperatures(
+    temperature: DataFrame, widths: Bandwidths = Bandwidths()
+) -> DataFrame:
     """Estimate each station-hour that has rows but no value from the station's other readings.
 
     All of them count, earlier or later, weighted by their gap in season and hour. Readings are
     never paired with gaps: they are summed per day of the season and hour of the clock, blended
     over the clock for the hours that have gaps, and each gap then meets at most 365 rows.
     """
-    value = F.when(is_finite("temp_c"), F.col("temp_c"))
-    hours = (
+    clock = F.pmod("obs_hour", F.lit(CLOCK_HOURS))
+    gaps = checkpoint(
         temperature.dropna(subset=HOUR_KEY)
         .groupBy(*HOUR_KEY)
-        .agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+        .agg(F.count_if(is_finite("temp_c")).alias("n_values"))
+        .where(F.col("n_values") == 0)
+        .select(*HOUR_KEY, clock.alias("gap_hour"))
     )
-    clock = F.pmod("obs_hour", F.lit(CLOCK_HOURS))
-    gaps = checkpoint(hours.where(F.col("n") == 0).select(*HOUR_KEY, clock.alias("gap_hour")))
     cells = (
-        usable(temperature, "temp_c")
-        .where(F.col("obs_hour").isNotNull())
+        timed(temperature)
         .groupBy("station", season_phase("obs_date").alias("phase"), clock.alias("hour"))
         .agg(F.count("*").alias("n"), F.sum("temp_c").alias("total"))
     )

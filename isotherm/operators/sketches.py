@@ -49,7 +49,7 @@ def _percentiles(
 ) -> DataFrame:
     # The summary is asked for a fifth of the allowed error, since merging widens it a little.
     estimates = F.percentile_approx(value, list(shares), round(5 / rank_error)).alias("estimates")
-    named = {f"p{100 * share:02.0f}_{unit}": F.col("estimates")[i] for i, share in enumerate(shares)}
+    named = {f"p{100 * p:02.0f}_{unit}": F.col("estimates")[i] for i, p in enumerate(shares)}
     groups = rows.groupBy(*keys).agg(F.count("*").alias(count), estimates)
     return groups.withColumns(named).drop("estimates")
 
@@ -72,7 +72,7 @@ def wet_day_percentiles(
     shares: Sequence[float] = (0.5, 0.9, 0.99),
     rank_error: float = 0.002,
 ) -> DataFrame:
-    """What counts as heavy rain in each region: percentiles of its members' daily totals above 0."""
+    """What counts as heavy rain in each region: percentiles of daily totals above 0."""
     wet_days = daily_precipitation(precipitation).where(F.col("precip_mm") > 0)
-    regional = wet_days.join(members, "station")
-    return _percentiles(regional, ["region_name"], "precip_mm", "n_wet_days", shares, "mm", rank_error)
+    days = wet_days.join(members, "station")
+    return _percentiles(days, ["region_name"], "precip_mm", "n_wet_days", shares, "mm", rank_error)

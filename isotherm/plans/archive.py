@@ -14,8 +14,9 @@ from isotherm.sources.warehouse import register_views, write_table
 
 
 def _standard_warm_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    temperature = inputs.temperature(spark, data_dir)
-    return summaries.warm_readings(temperature, reports.WARM_THRESHOLD_C, years=reports.REPORT_YEARS)
+    return summaries.warm_readings(
+        inputs.temperature(spark, data_dir), reports.WARM_THRESHOLD_C, years=reports.REPORT_YEARS
+    )
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each month's warm stations, and merge the stored ones by year and in all."""
+    """Store a sketch of each month's warm stations, and merge those by year and overall."""
     months = sketches.monthly_station_sketches(_standard_warm_readings(spark, data_dir))
     return sketches.station_count_estimates(write_table(months, scratch_folder(spark, "sketches")))
 

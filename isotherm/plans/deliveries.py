@@ -71,7 +71,9 @@ def read_region_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line of the delivery that a strict job would fail on, with place and reason."""
-    sources = {name: (kind, read_table(spark, data_dir, name)) for kind, name in LINE_TABLES.items()}
+    sources = {
+        table: (kind, read_table(spark, data_dir, table)) for kind, table in LINE_TABLES.items()
+    }
     return load.validation_job(sources, scratch_folder(spark, "quarantine"))
 
 

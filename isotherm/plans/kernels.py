@@ -36,7 +36,8 @@ def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and the distance weight from every station to every forecast place."""
-    return kernel.distance_weights(inputs.positions(spark, data_dir), inputs.places(spark, data_dir))
+    places = inputs.places(spark, data_dir)
+    return kernel.distance_weights(inputs.positions(spark, data_dir), places)
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import partial
 from itertools import zip_longest
 
@@ -17,7 +16,7 @@ from isotherm.sources.files import Files
 from isotherm.sources.table import months_per_partition
 from isotherm.sources.warehouse import SCHEMAS, read_table
 from isotherm.streaming import feeds, forecast, load, reports
-from isotherm.streaming.sinks import read_result
+from isotherm.streaming.sinks import await_all, read_result
 
 N_BATCHES = 3
 
@@ -38,14 +37,10 @@ def _result(spark: SparkSession, start_in: Callable[[str], StreamingQuery]) -> D
 
 def stream_load_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery's temperature files as they arrive, and sum up what each one held."""
-    inbox, folder = f"{unpack(spark, data_dir, ['temperature'])}/temperature", scratch_folder(spark, "stream")
+    inbox = f"{unpack(spark, data_dir, ['temperature'])}/temperature"
     per_batch = max(1, len(spark.read.text(inbox).inputFiles()) // N_BATCHES)
-    with ExitStack() as running:
-        queries = load.load_temperature(spark, inbox, folder, files_per_batch=per_batch)
-        for query in queries:
-            running.callback(query.stop)
-        for query in queries:
-            query.awaitTermination()
+    folder = scratch_folder(spark, "stream")
+    await_all(load.load_temperature(spark, inbox, folder, files_per_batch=per_batch))
     return load.load_summary(spark, folder)
 
 
@@ -56,13 +51,15 @@ def stream_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_counts_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of readings and of distinct stations above 10 degrees, kept current."""
-    feed, months = _feed(spark, data_dir, "temperature"), _months(spark, data_dir, "temperature")
+    feed = _feed(spark, data_dir, "temperature")
+    months = _months(spark, data_dir, "temperature")
     return _result(spark, partial(reports.monthly_warm_counts, feed, months=months))
 
 
 def stream_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station monthly means, kept current while corrections replace earlier values."""
-    feed, months = _feed(spark, data_dir, "temperature"), _months(spark, data_dir, "temperature")
+    feed = _feed(spark, data_dir, "temperature")
+    months = _months(spark, data_dir, "temperature")
     return _result(spark, partial(reports.station_monthly_mean, feed, months=months))
 
 
@@ -76,26 +73,30 @@ def stream_warm_wet_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals with their late share and a flag for 100 mm or more, kept current."""
-    feed, months = _feed(spark, data_dir, "precipitation"), _months(spark, data_dir, "precipitation")
+    feed = _feed(spark, data_dir, "precipitation")
+    months = _months(spark, data_dir, "precipitation")
     return _result(spark, partial(reports.daily_precipitation, feed, months=months))
 
 
 def stream_regional_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's mean monthly precipitation, kept current."""
-    feed, months = _feed(spark, data_dir, "precipitation"), _months(spark, data_dir, "precipitation")
+    feed = _feed(spark, data_dir, "precipitation")
+    months = _months(spark, data_dir, "precipitation")
     members = checkpoint(inputs.members(spark, data_dir))
     return _result(spark, partial(reports.regional_precipitation, feed, members, months=months))
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest temperature with its position, kept current."""
-    feed, positions = _feed(spark, data_dir, "temperature"), checkpoint(inputs.positions(spark, data_dir))
+    feed = _feed(spark, data_dir, "temperature")
+    positions = checkpoint(inputs.positions(spark, data_dir))
     return _result(spark, partial(reports.latest_readings, feed, positions)).drop("received_at")
 
 
 def stream_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kernels' forecasts for the standard place and day, refined by each batch."""
-    feed, positions = _feed(spark, data_dir, "temperature"), checkpoint(inputs.positions(spark, data_dir))
+    feed = _feed(spark, data_dir, "temperature")
+    positions = checkpoint(inputs.positions(spark, data_dir))
     hours = _result(spark, partial(forecast.kernel_forecast, feed, positions))
     return hours.select("target_hour", "n_readings", "kernel_sum_c", "kernel_product_c")
 
@@ -126,15 +127,20 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     (readings, reading_feed), (requests, request_feed) = run_together(
         spark, *(partial(stage, table) for table in tables)
     )
-    positions, models = checkpoint(inputs.positions(spark, data_dir)), f"{folder}/models"
-    with ExitStack() as running:
-        trainer = forecast.retrain(reading_feed, positions, f"{folder}/trainer", models, interval="0 seconds")
-        running.callback(trainer.stop)
-        server = forecast.serve(request_feed, f"{folder}/server", models, interval="0 seconds")
-        running.callback(server.stop)
-        for turn in zip_longest(readings, [None, *requests]):
-            for batch in filter(None, turn):
-                files.publish(batch, batch.replace(f"{folder}/held/", f"{folder}/inbox/"))
-            server.processAllAvailable()
-            trainer.processAllAvailable()
-    return read_result(spark, f"{folder}/server").drop("batch_id")
+
+    def release(*batches: str | None) -> None:
+        for batch in filter(None, batches):
+            files.publish(batch, batch.replace(f"{folder}/held/", f"{folder}/inbox/"))
+
+    positions = checkpoint(inputs.positions(spark, data_dir))
+    release(readings[0])
+    running = forecast.retrain_and_serve(reading_feed, request_feed, positions, folder, "0 seconds")
+    try:
+        for turn in zip_longest(readings[1:], requests):
+            release(*turn)
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    return forecast.read_served(spark, folder)

@@ -72,17 +72,19 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark)
-        commit = self.latest()
+        versions = self._files.names(f"{path}/commits")
+        self._latest = self._read_commit(int(versions[-1].split(".")[0])) if versions else None
+        commit = self._latest
         if commit and partition_by not in (None, commit.partition_by):
             raise ValueError(f"{path} is partitioned by {commit.partition_by}, not {partition_by}")
         self.partition_by = commit.partition_by if commit else partition_by or UNPARTITIONED
 
     def latest(self) -> Commit | None:
         """The newest version, or ``None`` before the first commit."""
-        names = self._files.names(f"{self.path}/commits")
-        if not names:
-            return None
-        return Commit(**self._files.read_json(f"{self.path}/commits/{names[-1]}"))
+        following = self._latest.version + 1 if self._latest else 1
+        while self._files.exists(self._commit_path(following)):
+            self._latest, following = self._read_commit(following), following + 1
+        return self._latest
 
     def require_latest(self) -> Commit:
         """The newest version of a table that must exist."""
@@ -135,7 +137,7 @@ class VersionedTable:
             changed=sorted(changed),
             notes=notes or {},
         )
-        self._files.write_json(f"{self.path}/commits/{commit.version:012d}.json", asdict(commit))
+        self._files.write_json(self._commit_path(commit.version), asdict(commit))
         return commit
 
     def unused_folders(self) -> list[str]:
@@ -149,6 +151,12 @@ class VersionedTable:
             if folder not in used
         ]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
+
+    def _read_commit(self, version: int) -> Commit:
+        return Commit(**self._files.read_json(self._commit_path(version)))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         placed = rows.withColumn(_PART, F.expr(self.partition_by))

@@ -16,10 +16,10 @@ from isotherm.forecast.targets import Place, at_hours
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs.forecast import training_job
 from isotherm.sources.files import Files
-from isotherm.sources.table import VersionedTable
-from isotherm.streaming.sinks import RESULT, Layer, commit_once, keep_current, start
+from isotherm.streaming.sinks import RESULT, Layer, append_once, keep_current, read_appended, start
 
 _ANSWER_SCHEMA = "target_id bigint, scored boolean, predicted_temp_c double"
+_HISTORY_SCHEMA = "obs_date date, obs_hour int, lat double, lon double, temp_c double"
 
 
 def kernel_forecast(
@@ -43,7 +43,9 @@ def kernel_forecast(
     return keep_current(temperature, folder, [Layer(RESULT, add)], interval, prepare=weigh)
 
 
-def _answers(requests: DataFrame, forest: trees.TreeModel | None, earliest: date | None) -> DataFrame:
+def _answers(
+    requests: DataFrame, forest: trees.TreeModel | None, earliest: date | None = None
+) -> DataFrame:
     return trees.answer_requests(requests, {"predicted_temp": forest}, earliest)
 
 
@@ -97,16 +99,11 @@ def retrain(
     Retraining after growth by a share, ``min_growth``, keeps the cost of all trainings within a
     fixed multiple of the last one. A model gets its name only when it is completely saved.
     """
-    spark = temperature.sparkSession
-    history = VersionedTable(spark, f"{folder}/history", "batch_id")
+    spark, history = temperature.sparkSession, f"{folder}/history"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def append() -> tuple[DataFrame, list[str]]:
-            located = located_history(batch, positions)
-            return located.withColumn("batch_id", F.lit(batch_id)), [str(batch_id)]
-
-        commit_once(history, batch_id, append)
-        readings = history.read()
+        append_once(spark, history, batch_id, lambda: located_history(batch, positions))
+        readings = read_appended(spark, history, _HISTORY_SCHEMA)
         n_readings = readings.count()
         if n_readings > (_newest_model(spark, models) or 0) * (1 + min_growth):
             forest = trees.fit_model(readings, trees.RANDOM_FOREST, settings)
@@ -125,16 +122,38 @@ def serve(
     Requests that arrive before the first model are marked as not scored.
     """
     spark = requests.sparkSession
-    answers = VersionedTable(spark, f"{folder}/{RESULT}", "batch_id")
     load = lru_cache(maxsize=1)(trees.load_model)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def append() -> tuple[DataFrame, list[str]]:
-            newest = _newest_model(spark, models)
-            forest = load(_model_path(models, newest), trees.RANDOM_FOREST)
-            origin = {"model_readings": F.lit(newest).cast("long"), "batch_id": F.lit(batch_id)}
-            return _answers(batch, forest, None).withColumns(origin), [str(batch_id)]
+    def answer(batch: DataFrame) -> DataFrame:
+        newest = _newest_model(spark, models)
+        forest = load(_model_path(models, newest), trees.RANDOM_FOREST)
+        return _answers(batch, forest).withColumn("model_readings", F.lit(newest).cast("long"))
 
-        commit_once(answers, batch_id, append)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_once(spark, f"{folder}/answers", batch_id, lambda: answer(batch))
 
     return start(requests.writeStream.foreachBatch(on_batch), folder, interval)
+
+
+def retrain_and_serve(
+    temperature: DataFrame,
+    requests: DataFrame,
+    positions: DataFrame,
+    folder: str,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Start :func:`retrain` and :func:`serve`. On a first start, serving waits for a model."""
+    models = f"{folder}/models"
+    trainer = retrain(temperature, positions, f"{folder}/trainer", models, interval=interval)
+    try:
+        if not Files(temperature.sparkSession).names(models):
+            trainer.processAllAvailable()
+        return [trainer, serve(requests, folder, models, interval)]
+    except BaseException:
+        trainer.stop()
+        raise
+
+
+def read_served(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers that :func:`serve` has written."""
+    return read_appended(spark, f"{folder}/answers", f"{_ANSWER_SCHEMA}, model_readings bigint")

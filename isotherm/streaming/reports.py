@@ -108,7 +108,8 @@ def warm_wet_stations(
         return grouped.agg(hottest, wettest)
 
     def in_bands(rows: DataFrame) -> DataFrame:
-        maxima = rows.groupBy("station").agg(hottest, F.max("precip_mm").alias("max_daily_precip_mm"))
+        wettest = F.max("precip_mm").alias("max_daily_precip_mm")
+        maxima = rows.groupBy("station").agg(hottest, wettest)
         return maxima.where(reports.in_both_bands(temp_band, precip_band))
 
     layers = [

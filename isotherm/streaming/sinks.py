@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from isotherm.session import small_table
+from isotherm.sources.files import Files, draft_of
 from isotherm.sources.table import UNPARTITIONED, VersionedTable
 
 RESULT = "result"
@@ -35,12 +37,22 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def read_result(spark: SparkSession, folder: str) -> DataFrame:
     """The result of the job in ``folder`` as of its last finished batch."""
     return VersionedTable(spark, f"{folder}/{RESULT}").read()
 
 
-def commit_once(
+def _commit_once(
     table: VersionedTable,
     batch_id: int,
     change: Callable[[], tuple[DataFrame, Sequence[str] | None]],
@@ -85,13 +97,31 @@ def keep_current(
         return layer.compute(source.read(changed)), changed
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_once(tables[0], batch_id, lambda: fold(prepare(batch)))
+        _commit_once(tables[0], batch_id, lambda: fold(prepare(batch)))
         for level in range(1, len(tables)):
-            commit_once(tables[level], batch_id, lambda level=level: derive(level))
+            _commit_once(tables[level], batch_id, lambda level=level: derive(level))
 
     return start(rows.writeStream.foreachBatch(on_batch), folder, interval)
 
 
+def append_once(
+    spark: SparkSession, table: str, batch_id: int, rows: Callable[[], DataFrame]
+) -> None:
+    """Add a batch to an append-only table as a folder of its own, unless it is there already."""
+    files, path = Files(spark), f"{table}/{batch_id:012d}"
+    if not files.exists(path):
+        draft = draft_of(path)
+        rows().write.parquet(draft)
+        files.publish(draft, path)
+
+
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All finished batches of a table that :func:`append_once` fills."""
+    if not Files(spark).exists(table):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
+
+
 def publish_complete(
     aggregate: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
