@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.forecast import trees
+from isotherm.forecast import kernel, trees
 from isotherm.forecast.history import located_history, target_features
 from isotherm.forecast.kernel import (
     HELD_OUT,
@@ -25,7 +25,7 @@ from isotherm.operators.joins import skew_safe_join
 from isotherm.operators.readings import HOUR_KEY, timed
 from isotherm.session import checkpoint, run_together, small_table
 
-METHODS = ("kernel_sum", "kernel_product", *trees.METHODS)
+METHODS = (*kernel.METHODS, *trees.METHODS)
 
 
 def _rmse(forecast: Column) -> Column:

@@ -41,9 +41,7 @@ def located_history(
 
     The date filter and the sample come first, so that only the kept rows are joined.
     """
-    readings = timed(temperature).select("station", "obs_date", "obs_hour", "temp_c")
-    if before is not None:
-        readings = readings.where(F.col("obs_date") < before)
+    readings = timed(temperature, before).select("station", "obs_date", "obs_hour", "temp_c")
     return with_position(sample_hours(readings, fraction, seed), positions)
 
 

@@ -21,7 +21,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.forecast.targets import Place
+from isotherm.forecast.targets import Place, at_hours
 from isotherm.functions.calendar import SEASON_DAYS, season_phase
 from isotherm.functions.geo import great_circle_km
 from isotherm.functions.kernels import (
@@ -37,6 +37,7 @@ from isotherm.operators.readings import HOUR_KEY, timed
 from isotherm.operators.stations import with_position
 from isotherm.session import shuffle_width, small_table
 
+METHODS = ("kernel_sum", "kernel_product")
 HELD_OUT = "held_out_station"
 WIDTHS = ["h_km", "h_days", "h_hours"]
 TOTALS = ["n_readings", "sum_weight", "sum_weighted", "product_weight", "product_weighted"]
@@ -59,6 +60,46 @@ def _each(values: set[float]) -> Column:
     return F.lit(options[0]) if len(options) == 1 else F.explode(F.lit(options))
 
 
+def _sums_with_season(s: Column) -> list[Column]:
+    """The aggregates of step 1, over readings with the season weight ``s``."""
+    t = F.col("temp_c")
+    return [
+        F.count("*").alias("n"),
+        F.sum(t).alias("sum_t"),
+        F.sum(s).alias("sum_s"),
+        F.sum(s * t).alias("sum_st"),
+        F.sum(s * t * t).alias("sum_stt"),
+        F.sum(s * s).alias("sum_ss"),
+    ]
+
+
+def _sums_with_distance(d: Column) -> list[Column]:
+    """The aggregates of step 2, over the sums of stations with the distance weight ``d``."""
+    return [
+        *(F.sum(name).alias(name) for name in ("n", "sum_t", "sum_s", "sum_st")),
+        F.sum(d * F.col("n")).alias("sum_d"),
+        F.sum(d * F.col("sum_t")).alias("sum_dt"),
+        F.sum(d * F.col("sum_s")).alias("sum_ds"),
+        F.sum(d * F.col("sum_st")).alias("sum_dst"),
+        F.sum(d * F.col("sum_stt")).alias("sum_dstt"),
+        F.sum(d * d * F.col("sum_ss")).alias("sum_ddss"),
+    ]
+
+
+def _totals_with_hour(width: float | Column) -> list[Column]:
+    """The aggregates of step 3, over the sums of each ``obs_hour`` that a target may use."""
+    h = hour_weight(F.col("target_hour") - F.col("obs_hour"), width)
+    return [
+        F.sum("n").alias("n_readings"),
+        F.sum(F.col("sum_d") + F.col("sum_s") + h * F.col("n")).alias("sum_weight"),
+        F.sum(F.col("sum_dt") + F.col("sum_st") + h * F.col("sum_t")).alias("sum_weighted"),
+        F.sum(h * F.col("sum_ds")).alias("product_weight"),
+        F.sum(h * F.col("sum_dst")).alias("product_weighted"),
+        F.sum(h * F.col("sum_dstt")).alias("product_weighted_squares"),
+        F.sum(h * h * F.col("sum_ddss")).alias("product_squared_weights"),
+    ]
+
+
 def season_sums(
     temperature: DataFrame,
     target_days: Collection[int],
@@ -93,19 +134,11 @@ def season_sums(
     else:
         eligible, hour_limited = days_before > 0, F.lit(True)
     size = len(target_days) * len(widths_days) * (2 * reach_days + 1) * fixed_bytes(seasons)
-    s, t = F.col("s"), F.col("temp_c")
     return (
         skew_safe_join(readings, seasons, ["phase"], lookup_bytes=size)
         .where(eligible)
         .groupBy("station", "target_date", "h_days", "obs_hour", hour_limited.alias("hour_limited"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(t).alias("sum_t"),
-            F.sum(s).alias("sum_s"),
-            F.sum(s * t).alias("sum_st"),
-            F.sum(s * t * t).alias("sum_stt"),
-            F.sum(s * s).alias("sum_ss"),
-        )
+        .agg(*_sums_with_season(F.col("s")))
     )
 
 
@@ -128,22 +161,13 @@ def _distance_sums(
     pairs = skew_safe_join(stations, places, ["target_date"], lookup_bytes=places_bytes)
     if HELD_OUT in places.columns:
         pairs = pairs.where(~F.col("station").eqNullSafe(F.col(HELD_OUT)))
-    d = F.col("d")
     return (
         pairs.withColumn("km", great_circle_km("lat", "lon", "target_lat", "target_lon"))
         .withColumn("h_km", _each(widths_km))
         .withColumn("d", gaussian(F.col("km"), F.col("h_km")))
         .select(*places.columns, "h_km", "h_days", "d", F.inline("hours"))
         .groupBy(*places.columns, "h_km", "h_days", "obs_hour", "hour_limited")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n", "sum_t", "sum_s", "sum_st")),
-            F.sum(d * F.col("n")).alias("sum_d"),
-            F.sum(d * F.col("sum_t")).alias("sum_dt"),
-            F.sum(d * F.col("sum_s")).alias("sum_ds"),
-            F.sum(d * F.col("sum_st")).alias("sum_dst"),
-            F.sum(d * F.col("sum_stt")).alias("sum_dstt"),
-            F.sum(d * d * F.col("sum_ss")).alias("sum_ddss"),
-        )
+        .agg(*_sums_with_distance(F.col("d")))
     )
 
 
@@ -170,21 +194,42 @@ def kernel_totals(
         sum(bytes_by_day.values()),
         {widths.km for widths in settings},
     )
-    h = hour_weight(F.col("target_hour") - F.col("obs_hour"), F.col("h_hours"))
     return (
         by_place.join(targets, place)
         .where(~F.col("hour_limited") | (F.col("obs_hour") < F.col("target_hour")))
         .withColumn("h_hours", _each({widths.hours for widths in settings}))
         .groupBy(*targets.columns, *WIDTHS)
-        .agg(
-            F.sum("n").alias("n_readings"),
-            F.sum(F.col("sum_d") + F.col("sum_s") + h * F.col("n")).alias("sum_weight"),
-            F.sum(F.col("sum_dt") + F.col("sum_st") + h * F.col("sum_t")).alias("sum_weighted"),
-            F.sum(h * F.col("sum_ds")).alias("product_weight"),
-            F.sum(h * F.col("sum_dst")).alias("product_weighted"),
-            F.sum(h * F.col("sum_dstt")).alias("product_weighted_squares"),
-            F.sum(h * h * F.col("sum_ddss")).alias("product_squared_weights"),
-        )
+        .agg(*_totals_with_hour(F.col("h_hours")))
+    )
+
+
+def _distance_weight(place: Place, widths: Bandwidths) -> Column:
+    return gaussian(great_circle_km("lat", "lon", F.lit(place.lat), F.lit(place.lon)), widths.km)
+
+
+def _season_weight(place: Place, widths: Bandwidths) -> Column:
+    return season_weight(F.datediff(F.lit(place.day), "obs_date"), widths.days)
+
+
+def totals_at_place(
+    temperature: DataFrame, positions: DataFrame, place: Place, widths: Bandwidths = Bandwidths()
+) -> DataFrame:
+    """``target_hour`` and the :data:`TOTALS` for a full day at one place.
+
+    These are the steps of :func:`kernel_totals` with the target as constants instead of a table.
+    """
+    return (
+        timed(temperature, before=place.day)
+        .groupBy("station", "obs_hour")
+        .agg(*_sums_with_season(_season_weight(place, widths)))
+        .join(positions, "station")
+        .groupBy("obs_hour")
+        .agg(*_sums_with_distance(_distance_weight(place, widths)))
+        .transform(at_hours)
+        .where(F.col("obs_hour") < F.col("target_hour"))
+        .groupBy("target_hour")
+        .agg(*_totals_with_hour(widths.hours))
+        .select("target_hour", *TOTALS)
     )
 
 
@@ -240,17 +285,15 @@ def reading_weights(
     widths: Bandwidths = Bandwidths(),
 ) -> DataFrame:
     """Explain one forecast: every eligible reading with its three weights."""
-    km = great_circle_km("lat", "lon", F.lit(place.lat), F.lit(place.lon))
-    by_distance = zero_if_negligible(gaussian(km, widths.km))
+    by_distance = zero_if_negligible(_distance_weight(place, widths))
     stations = positions.select("station", by_distance.alias("w_distance"))
-    eligible = (F.col("obs_date") < place.day) & (F.col("obs_hour") < hour)
-    by_season = season_weight(F.datediff(F.lit(place.day), "obs_date"), widths.days)
+    eligible = timed(temperature, before=place.day).where(F.col("obs_hour") < hour)
     by_hour = hour_weight(hour - F.col("obs_hour"), widths.hours)
-    return with_position(timed(temperature).where(eligible), stations).select(
+    return with_position(eligible, stations).select(
         *HOUR_KEY,
         "temp_c",
         "w_distance",
-        zero_if_negligible(by_season).alias("w_season"),
+        zero_if_negligible(_season_weight(place, widths)).alias("w_season"),
         zero_if_negligible(by_hour).alias("w_hour"),
     )
 

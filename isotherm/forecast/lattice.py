@@ -126,7 +126,7 @@ def approximate_product_forecast(
     reach = math.sqrt(math.log(max(temperature.count() / (min_weight * _TAIL_SHARE), math.e)))
     totals = checkpoint(_node_totals(temperature, positions, times, widths, reach))
 
-    targets = spread(asked.select(*TARGET).distinct(), *TARGET)
+    targets = spread(asked.select(*TARGET).distinct(), "target_lat", "target_lon")
     nodes = around_nodes(targets, "target_lat", "target_lon", widths.km, reach)
     forecasts = (
         skew_safe_join(nodes, totals, ["node", "target_date", "target_hour"])

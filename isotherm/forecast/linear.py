@@ -71,7 +71,7 @@ def fit_linear_baseline(temperature: DataFrame, positions: DataFrame, before: da
     One pass builds the 8 by 8 normal equations. They are solved by pseudo-inverse, so a network
     in which a term never varies, such as a single station, still gets a minimiser.
     """
-    products = _summed_products(timed(temperature).where(F.col("obs_date") < before), positions)
+    products = _summed_products(timed(temperature, before), positions)
     rows = []
     if products is not None:
         gram, moments = products[:-1, :-1], products[:-1, -1]

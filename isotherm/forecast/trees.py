@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -45,18 +45,18 @@ class TreeSettings:
 
 def _with_vector(rows: DataFrame, features: list[Column]) -> DataFrame:
     """``rows`` with the six features as one ``features`` vector."""
-    parts = [f"_{name}" for name in FEATURES]
-    widened = rows.withColumns(dict(zip(parts, features)))
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(widened).drop(*parts)
+    return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
 def training_set(history: DataFrame) -> DataFrame:
-    """Pin a history for training.
+    """Pin a history for training, in evenly sized and sorted partitions.
 
-    Fitting reads its input several times, and a lost executor must find the same rows in the
-    same order again for a seeded resample to stay the same.
+    Fitting passes over it once per tree level, and each pass waits for its slowest task. A lost
+    executor must find the same rows in the same order again, or a seeded resample would change.
     """
-    return checkpoint(history.select("obs_date", "obs_hour", "lat", "lon", "temp_c"))
+    columns = ["obs_date", "obs_hour", "lat", "lon", "temp_c"]
+    balanced = history.select(*columns).hint("rebalance", *columns)
+    return checkpoint(balanced.sortWithinPartitions(*columns))
 
 
 def fit_model(

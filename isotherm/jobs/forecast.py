@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from isotherm.forecast import trees
 from isotherm.forecast.backtest import METHODS
 from isotherm.forecast.history import located_history, target_features
-from isotherm.forecast.kernel import kernel_forecast
-from isotherm.forecast.targets import TARGET, Place, at_hours
+from isotherm.forecast.kernel import forecasts_from_totals, totals_at_place
+from isotherm.forecast.targets import Place, at_hours
 from isotherm.functions.calendar import hour_label
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs.load import read_input
@@ -35,13 +35,14 @@ def forecast_day(
     """``target_hour`` and the forecast of each of the four methods, all from the same history."""
     spark = history.sparkSession
     history = checkpoint(history)
-    targets = at_hours(place.as_table(spark))
+    totals = totals_at_place(history, positions, place, widths)
     by_kernels, models = run_together(
         spark,
-        lambda: checkpoint(kernel_forecast(history, positions, targets, widths)),
+        lambda: checkpoint(totals.select("target_hour", *forecasts_from_totals())),
         lambda: trees.fit_models(history, settings=settings),
     )
-    forecasts = trees.predict(targets, target_features(), models).join(by_kernels, TARGET, "left")
+    by_trees = trees.predict(at_hours(place.as_table(spark)), target_features(), models)
+    forecasts = by_trees.join(by_kernels, "target_hour", "left")
     return forecasts.select("target_hour", *(f"{method}_c" for method in METHODS))
 
 

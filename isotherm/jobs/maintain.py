@@ -20,7 +20,7 @@ from isotherm.operators.joins import skew_safe_join
 from isotherm.operators.readings import HOUR_KEY, timed, usable
 from isotherm.operators.reports import MEAN_YEARS
 from isotherm.operators.stations import station_positions
-from isotherm.session import checkpoint
+from isotherm.session import checkpoint, small_table
 from isotherm.sources.delivery import (
     last_positions,
     parse_precipitation,
@@ -28,8 +28,7 @@ from isotherm.sources.delivery import (
     parse_temperature,
     screened,
 )
-from isotherm.sources.lines import file_names
-from isotherm.sources.table import VersionedTable, by_date, by_month
+from isotherm.sources.table import Span, VersionedTable, by_date, by_month
 
 
 def _create(rows: DataFrame, path: str, partition_by: str | None, **notes: Any) -> VersionedTable:
@@ -65,7 +64,7 @@ def _action(old: Column, new: Column) -> Column:
     )
 
 
-def store_temperature(temperature: DataFrame, path: str, months: int = 12) -> VersionedTable:
+def store_temperature(temperature: DataFrame, path: str, months: Span = 12) -> VersionedTable:
     """Store one value per station, date and hour: the last received, then the highest."""
     current = F.max(F.struct("received_at", "temp_c")).getField("temp_c").alias("temp_c")
     values = timed(temperature).groupBy(*HOUR_KEY).agg(current)
@@ -79,10 +78,8 @@ def merge_temperature(table: VersionedTable, lines: DataFrame, strict: bool = Fa
     A line without an hour has no key and is set aside. Returns the whole table with the
     ``action`` of this delivery on each key.
     """
-    rows, rejected = parse_temperature(lines)
-    keyless = F.col("obs_hour").isNull()
-    no_hour = rows.where(keyless).select(*lines.columns, F.lit("no_hour").alias("reason"))
-    delivered = rows.where(~keyless).select(*HOUR_KEY, F.col("temp_c").alias("new"), "line_no")
+    rows, rejected = parse_temperature(lines, need_hour=True)
+    delivered = rows.select(*HOUR_KEY, F.col("temp_c").alias("new"), "line_no")
     version = table.require_latest().version + 1
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -94,13 +91,13 @@ def merge_temperature(table: VersionedTable, lines: DataFrame, strict: bool = Fa
             F.lit(version).alias("version"),
         )
 
-    _apply(table, delivered, rejected.unionByName(no_hour), merge, strict)
+    _apply(table, delivered, rejected, merge, strict)
     # Partitions that were not rewritten still hold the actions of earlier deliveries.
     action = F.when(F.col("version") == version, F.col("action")).otherwise("kept")
     return table.read().select(*HOUR_KEY, "temp_c", action.alias("action"))
 
 
-def store_precipitation(precipitation: DataFrame, path: str, months: int = 12) -> VersionedTable:
+def store_precipitation(precipitation: DataFrame, path: str, months: Span = 12) -> VersionedTable:
     """Store all precipitation rows as they are, with ``origin`` 'archive'."""
     return _create(precipitation.withColumn("origin", F.lit("archive")), path, by_date(months))
 
@@ -171,11 +168,19 @@ def _add_month_sums(sums: DataFrame) -> DataFrame:
 
 
 def store_monthly_means(
-    temperature: DataFrame, path: str, years: Years | None = MEAN_YEARS, months: int = 12
+    temperature: DataFrame, path: str, years: Years | None = MEAN_YEARS, months: Span = 12
 ) -> VersionedTable:
     """Store the monthly-mean report with the counts and totals that let it be added to."""
     means = _add_month_sums(_as_month_sums(temperature, years, added=False))
-    return _create(means, path, by_month(months), years=years, applied_files=[])
+    return _create(means, path, by_month(months), years=years, ledger=None)
+
+
+def applied_files(table: VersionedTable) -> DataFrame:
+    """The ``file_name`` of every file that has been added to the stored means."""
+    ledger, schema = table.require_latest().notes["ledger"], "file_name string"
+    if ledger is None:
+        return small_table(table.spark, [], schema)
+    return table.spark.read.schema(schema).parquet(f"{table.path}/{ledger}")
 
 
 def refresh_monthly_means(
@@ -183,20 +188,17 @@ def refresh_monthly_means(
 ) -> DataFrame:
     """Add delivered readings to the stored means without reading the archive, and return them.
 
-    The names of the applied files are committed together with the sums. A file that is offered
-    again, also after a stop, is therefore skipped.
+    The ledger of applied files takes effect in the same commit as the sums. A file that is
+    offered again, also after a stop, is therefore skipped.
     """
-    notes = table.require_latest().notes
-    if new_files := sorted(set(file_names(lines)) - set(notes["applied_files"])):
-        rows, rejected = parse_temperature(lines.where(F.col("file_name").isin(new_files)))
-        delivered = _as_month_sums(rows, notes["years"], added=True)
-        _apply(
-            table,
-            delivered,
-            rejected,
-            lambda stored: _add_month_sums(stored.drop("avg_temp_c").unionByName(delivered)),
-            strict,
-            years=notes["years"],
-            applied_files=notes["applied_files"] + new_files,
-        )
+    applied, years = applied_files(table), table.notes()["years"]
+    ledger = f"ledger/{uuid.uuid4().hex}"
+    applied.union(lines.select("file_name")).distinct().write.parquet(f"{table.path}/{ledger}")
+    rows, rejected = parse_temperature(skew_safe_join(lines, applied, ["file_name"], "left_anti"))
+    delivered = _as_month_sums(rows, years, added=True)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return _add_month_sums(stored.drop("avg_temp_c").unionByName(delivered))
+
+    _apply(table, delivered, rejected, merge, strict, years=years, ledger=ledger)
     return table.read().drop("total_c")

@@ -19,7 +19,7 @@ from isotherm.functions.calendar import Years
 from isotherm.functions.numbers import Band
 from isotherm.jobs.load import read_input
 from isotherm.operators import reports
-from isotherm.operators.ordering import largest_first
+from isotherm.operators.ordering import largest_first, largest_period_first
 from isotherm.operators.summaries import station_monthly_mean
 from isotherm.session import checkpoint, run_together
 from isotherm.sources.delivery import screened
@@ -64,8 +64,9 @@ class YearlyExtremes(Report):
         return find(temperature, self.years)
 
     def folders(self, rows: DataFrame) -> dict[str, DataFrame]:
+        sort = largest_first if self.keep_ties else largest_period_first
         return {
-            kind: largest_first(rows.where(F.col("kind") == kind).drop("kind"), "temp_c")
+            kind: sort(rows.where(F.col("kind") == kind).drop("kind"), "temp_c")
             for kind in ("max", "min")
         }
 
@@ -83,8 +84,8 @@ class MonthlyCounts(Report):
 
     def folders(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {
-            counted: largest_first(rows.select("year", "month", f"n_{counted}"), f"n_{counted}")
-            for counted in ("readings", "stations")
+            folder: largest_period_first(rows.select("year", "month", count), count)
+            for folder, count in (("readings", "n_readings"), ("stations", "n_stations"))
         }
 
 
@@ -139,7 +140,7 @@ class RegionalPrecipitation(Report):
         )
 
     def folders(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return {"months": largest_first(rows, "avg_precip_mm")}
+        return {"months": largest_period_first(rows, "avg_precip_mm")}
 
 
 STANDARD_REPORTS: dict[str, Report] = {

@@ -77,24 +77,32 @@ def warming_trends(temperature: DataFrame) -> DataFrame:
     )
 
 
-def warm_spells(temperature: DataFrame, threshold: float = WARM_THRESHOLD_C) -> DataFrame:
-    """Each station's longest unbroken runs of dates with a reading above ``threshold``."""
-    days = daily_temperature_range(warm_readings(temperature, threshold))
+def unbroken_runs(days: DataFrame, *measures: Column) -> DataFrame:
+    """``station, start_date, end_date, n_days`` and ``measures`` per run of consecutive dates.
+
+    ``days`` has at most one row per ``station`` and ``obs_date``.
+    """
     # Within a run the date and the row number rise together, so their difference names the run.
     nth_day = F.row_number().over(Window.partitionBy("station").orderBy("obs_date"))
     return (
-        days.withColumn("spell", F.unix_date("obs_date") - nth_day)
-        .groupBy("station", "spell")
+        days.withColumn("run", F.unix_date("obs_date") - nth_day)
+        .groupBy("station", "run")
         .agg(
             F.min("obs_date").alias("start_date"),
             F.max("obs_date").alias("end_date"),
             F.count("*").cast("int").alias("n_days"),
-            F.max("max_temp_c").alias("peak_temp_c"),
+            *measures,
         )
-        .drop("spell")
+        .drop("run")
     )
 
 
+def warm_spells(temperature: DataFrame, threshold: float = WARM_THRESHOLD_C) -> DataFrame:
+    """Each station's longest unbroken runs of dates with a reading above ``threshold``."""
+    days = daily_temperature_range(warm_readings(temperature, threshold))
+    return unbroken_runs(days, F.max("max_temp_c").alias("peak_temp_c"))
+
+
 def wettest_periods(precipitation: DataFrame, length: int = 5) -> DataFrame:
     """Per station and year, the wettest ``length`` calendar days that end on a reported date.
 

@@ -30,6 +30,10 @@ from isotherm.session import checkpoint
 
 PLACE = ["target_lat", "target_lon"]
 
+# Spark shuffles anew for every window over floating-point keys. With an integer hash in front,
+# one partitioning of the places serves all levels.
+_PLACE_KEY = ["place_hash", *PLACE]
+
 # Each level splits a cell four by four, down to cells of about two metres.
 _BITS_PER_LEVEL = 2
 _DEEPEST_LEVEL = 12
@@ -65,16 +69,15 @@ def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
     beyond = [F.col(axis) - F.col(f"{axis}_hi") for axis in AXES]
     nearest = vector_length([F.greatest(a, b, F.lit(0.0)) for a, b in zip(below, beyond)])
     farthest = vector_length([F.least(a, b) for a, b in zip(below, beyond)])
-    measured = candidates.select(
-        *PLACE, *AXES, "cell", "n_stations", nearest.alias("nearest"), farthest.alias("farthest")
-    )
-    place = Window.partitionBy(*PLACE)
+    bounds = nearest.alias("nearest"), farthest.alias("farthest")
+    measured = candidates.select(*_PLACE_KEY, *AXES, "cell", "n_stations", *bounds)
+    place = Window.partitionBy(*_PLACE_KEY)
     closer = place.orderBy("farthest").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = measured.withColumn("sure_stations", F.sum("n_stations").over(closer))
     reach = F.min(F.when(F.col("sure_stations") >= k, F.col("farthest"))).over(place)
     bounded = counted.withColumn("reach", F.coalesce(reach, F.lit(float("inf"))))
     promising = bounded.where(F.col("nearest") <= F.col("reach") + _SLACK_KM)
-    return promising.select(*PLACE, *AXES, F.col("cell").alias("parent"))
+    return promising.select(*_PLACE_KEY, *AXES, F.col("cell").alias("parent"))
 
 
 def _step_down(walk: DataFrame, children: DataFrame, n_bytes: int) -> DataFrame:
@@ -96,7 +99,8 @@ def _nearest_to_places(places: DataFrame, positions: DataFrame, k: int) -> DataF
     last = min((level for level, _, most in census if most <= _FEW), default=_DEEPEST_LEVEL)
     first = max((level for level in n_cells if n_cells[level] <= _FEW and level <= last), default=1)
 
-    walk = spread(places, *PLACE).distinct().withColumns(space_coordinates(*PLACE))
+    hashed = places.withColumn("place_hash", F.xxhash64(*PLACE))
+    walk = spread(hashed.distinct(), "place_hash").withColumns(space_coordinates(*PLACE))
     entries = boxes.where(F.col("level") == first).select("parent").distinct().collect()
     walk = walk.withColumn("parent", F.explode(F.lit([cell for (cell,) in entries] or [0])))
     for level in sorted(n_cells.keys() & range(first, last + 1)):
@@ -106,9 +110,13 @@ def _nearest_to_places(places: DataFrame, positions: DataFrame, k: int) -> DataF
     members = stations.withColumn("parent", _cell(F.lit(last)))
     candidates = _step_down(walk, members, members.agg(total_bytes(members)).collect()[0][0])
     distance = great_circle_km(*PLACE, "lat", "lon").alias("distance_km")
-    nearness = F.row_number().over(Window.partitionBy(*PLACE).orderBy("distance_km", "station"))
-    ranked = candidates.select(*PLACE, "station", distance).withColumn("nearness", nearness)
-    return ranked.where(F.col("nearness") <= k)
+    nearest_first = Window.partitionBy(*_PLACE_KEY).orderBy("distance_km", "station")
+    return (
+        candidates.select(*_PLACE_KEY, "station", distance)
+        .withColumn("nearness", F.row_number().over(nearest_first))
+        .where(F.col("nearness") <= k)
+        .drop("place_hash")
+    )
 
 
 def nearest_stations(requests: DataFrame, positions: DataFrame, k: int = 3) -> DataFrame:

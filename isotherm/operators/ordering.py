@@ -30,25 +30,34 @@ def number_rows(rows: DataFrame, chunk: list[str], name: str) -> DataFrame:
     return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("shift")
 
 
-def _sorted(rows: DataFrame, order: list[Column], width: int | None = None) -> DataFrame:
-    # The input partition as last key lets a range boundary cut through a crowd of equal rows.
-    keys = [*order, F.col("origin")]
-    marked = rows.withColumn("origin", F.spark_partition_id())
-    ranged = marked.repartitionByRange(*(keys if width is None else [width, *keys]))
-    return ranged.drop("origin").sortWithinPartitions(*order)
+def _with_origin(rows: DataFrame) -> DataFrame:
+    # As the last sort key, the input partition lets a range boundary cut a crowd of equal rows.
+    return rows.withColumn("origin", F.spark_partition_id())
+
+
+def _report_order(rows: DataFrame, measure: str) -> list[Column]:
+    return [F.desc(measure), *(F.asc(name) for name in rows.columns if name != measure)]
 
 
 def largest_first(rows: DataFrame, measure: str) -> DataFrame:
     """Sort globally by falling ``measure``, then by the other columns from left to right."""
-    others = [F.asc(name) for name in rows.columns if name != measure]
-    return _sorted(rows, [F.desc(measure), *others])
+    return _with_origin(rows).orderBy(*_report_order(rows, measure), "origin").drop("origin")
+
+
+def largest_period_first(periods: DataFrame, measure: str) -> DataFrame:
+    """:func:`largest_first` for a result with one row per year or month.
+
+    The calendar keeps it short, so one task sorts it, without sampling ranges or shuffling.
+    """
+    return periods.coalesce(1).sortWithinPartitions(*_report_order(periods, measure))
 
 
 def with_rank_position(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Sort ``rows`` globally and put their ``position`` first, 1 to n without gaps."""
-    ordered = _sorted(rows, order, min(shuffle_width(rows.sparkSession), _MAX_PARTS))
-    numbered = number_rows(ordered.withColumn("part", F.spark_partition_id()), ["part"], "position")
-    return numbered.select("position", *rows.columns)
+    n_parts = min(shuffle_width(rows.sparkSession), _MAX_PARTS)
+    ranged = _with_origin(rows).repartitionByRange(n_parts, *order, "origin").drop("origin")
+    ordered = ranged.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    return number_rows(ordered, ["part"], "position").select("position", *rows.columns)
 
 
 def hottest_first(temperature: DataFrame) -> DataFrame:

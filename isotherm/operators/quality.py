@@ -10,7 +10,7 @@ from isotherm.functions.kernels import Bandwidths, hour_weight, season_weight, w
 from isotherm.functions.numbers import is_finite
 from isotherm.operators.joins import skew_safe_join
 from isotherm.operators.readings import HOUR_KEY, timed, usable
-from isotherm.operators.summaries import value_frequency
+from isotherm.operators.summaries import daily_temperature_range, value_frequency
 from isotherm.session import checkpoint
 
 
@@ -87,6 +87,47 @@ def suspect_readings(temperature: DataFrame, tolerance_c: float = 15.0) -> DataF
     return suspects.select(*HOUR_KEY, "temp_c", "median_c")
 
 
+def sensor_ceilings(temperature: DataFrame, min_days: int = 5) -> DataFrame:
+    """Stations that reached exactly their all-time maximum on at least ``min_days`` dates.
+
+    A true record is rarely repeated, so such a sensor probably stops at ``ceiling_c``. Its
+    station then seems cooler than it is, and may pass for one within a temperature band.
+    """
+    ceiling = F.max("max_temp_c").over(Window.partitionBy("station"))
+    return (
+        daily_temperature_range(temperature)
+        .withColumn("ceiling_c", ceiling)
+        .where(F.col("max_temp_c") == F.col("ceiling_c"))
+        .groupBy("station", "ceiling_c")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
+        .where(F.col("n_days") >= min_days)
+    )
+
+
+def sampling_bias(temperature: DataFrame) -> DataFrame:
+    """How far each monthly mean is tilted by days that have more readings than others.
+
+    ``avg_temp_c`` is the mean over readings, as in the reports, and ``daily_avg_temp_c`` the mean
+    of the daily means. ``bias_c`` is the first minus the second.
+    """
+    days = (
+        usable(temperature, "temp_c")
+        .groupBy("station", "obs_date")
+        .agg(F.count("*").alias("n"), F.sum("temp_c").alias("total"))
+    )
+    by_reading, by_day = F.sum("total") / F.sum("n"), F.avg(F.col("total") / F.col("n"))
+    return days.groupBy("station", *year_and_month()).agg(
+        F.count("*").alias("n_days"),
+        by_reading.alias("avg_temp_c"),
+        by_day.alias("daily_avg_temp_c"),
+        (by_reading - by_day).alias("bias_c"),
+    )
+
+
 def fill_missing_temperatures(
     temperature: DataFrame, widths: Bandwidths = Bandwidths()
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ def usable(readings: DataFrame, value: str, years: Years | None = None) -> DataF
     return readings.where(placed & is_finite(value) & in_years(years))
 
 
-def timed(temperature: DataFrame) -> DataFrame:
-    """Usable temperature readings that also have an hour."""
-    return usable(temperature, "temp_c").where(F.col("obs_hour").isNotNull())
+def timed(temperature: DataFrame, before: date | None = None) -> DataFrame:
+    """Usable temperature readings that also have an hour, optionally only those before a date."""
+    readings = usable(temperature, "temp_c").where(F.col("obs_hour").isNotNull())
+    return readings if before is None else readings.where(F.col("obs_date") < before)
 
 
 def _hash_bound(fraction: float) -> int:

@@ -10,8 +10,10 @@ from isotherm.functions.numbers import Band, exact_mean, in_band
 from isotherm.operators.readings import usable
 from isotherm.operators.summaries import (
     max_daily_precipitation,
+    max_temperature,
     monthly_precipitation,
     warm_readings,
+    yearly_temperature_range,
 )
 
 # The standard settings of the reports.
@@ -55,21 +57,24 @@ def yearly_extremes(temperature: DataFrame, years: Years | None = REPORT_YEARS)
     return extremes_per_year(station_years)
 
 
-def readings_at_yearly_extremes(
-    temperature: DataFrame, years: Years | None = REPORT_YEARS
-) -> DataFrame:
-    """``kind, year, station, temp_c`` for every reading that equals an extreme of its year.
+def match_yearly_extremes(temperature: DataFrame, years: Years | None = REPORT_YEARS) -> DataFrame:
+    """The rows that equal an extreme of their year, with that ``year`` and its ``kind``.
 
     The extremes, two per calendar year, are broadcast to a second scan. The readings are never
     shuffled, so any number of ties is fine.
     """
+    high, low = F.col("max_temp_c").alias("temp_c"), F.col("min_temp_c").alias("temp_c")
+    ranges = yearly_temperature_range(temperature, years)
+    extremes = ranges.select("year", _both_kinds([high], [low]))
     readings = usable(temperature, "temp_c", years).withColumn("year", F.year("obs_date"))
-    ranges = readings.groupBy("year").agg(
-        F.max("temp_c").alias("high"), F.min("temp_c").alias("low")
-    )
-    kinds = _both_kinds([F.col("high").alias("temp_c")], [F.col("low").alias("temp_c")])
-    tied = readings.join(F.broadcast(ranges.select("year", kinds)), ["year", "temp_c"])
-    return tied.select("kind", "year", "station", "temp_c")
+    return readings.join(F.broadcast(extremes), ["year", "temp_c"])
+
+
+def readings_at_yearly_extremes(
+    temperature: DataFrame, years: Years | None = REPORT_YEARS
+) -> DataFrame:
+    """``kind, year, station, temp_c`` for every reading that equals an extreme of its year."""
+    return match_yearly_extremes(temperature, years).select("kind", "year", "station", "temp_c")
 
 
 def counts_per_month(station_months: DataFrame) -> DataFrame:
@@ -121,12 +126,16 @@ def warm_wet_stations(
 
     The bands test the maxima, not single readings: one reading above a band rules a station out.
     """
-    stations = usable(temperature, "temp_c").groupBy("station")
-    hottest = stations.agg(F.max("temp_c").alias("max_temp_c"))
-    maxima = hottest.join(max_daily_precipitation(precipitation), "station")
+    maxima = max_temperature(temperature).join(max_daily_precipitation(precipitation), "station")
     return maxima.where(in_both_bands(temp_band, precip_band, inclusive))
 
 
+def mean_per_month(station_totals: DataFrame, times: Column | None = None) -> DataFrame:
+    """Average ``station, year, month, precip_mm`` rows, each counted once or ``times`` times."""
+    mean = exact_mean("precip_mm", times).alias("avg_precip_mm")
+    return station_totals.groupBy("year", "month").agg(mean)
+
+
 def regional_monthly_precipitation(
     precipitation: DataFrame,
     members: DataFrame,
@@ -139,8 +148,7 @@ def regional_monthly_precipitation(
     enters the mean as often as it is listed. A silent member is left out, not taken as 0.
     """
     totals = monthly_precipitation(precipitation, years).join(members, "station")
-    mean = exact_mean("precip_mm", F.col("n_listed") if count_repeats else None)
-    return totals.groupBy("year", "month").agg(mean.alias("avg_precip_mm"))
+    return mean_per_month(totals, F.col("n_listed") if count_repeats else None)
 
 
 def mean_per_region(station_totals: DataFrame, members: DataFrame) -> DataFrame:

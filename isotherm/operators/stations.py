@@ -51,6 +51,36 @@ def of_unknown_stations(readings: DataFrame, positions: DataFrame) -> DataFrame:
     return skew_safe_join(readings, positions.select("station"), ["station"], "left_anti")
 
 
+def of_members(readings: DataFrame, members: DataFrame) -> DataFrame:
+    """The readings of a region's stations, with the other columns of its ``members``."""
+    return skew_safe_join(readings, members, ["station"])
+
+
+def unlocated_stations(temperature: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station, n_rows, cause`` for the reporting stations that forecasts have to leave out.
+
+    The cause says what to repair: 'bad_position' if the register has the id but no valid
+    position, 'padded_id' if it has the id without the spaces around it, else 'unregistered'.
+    """
+    located = F.count_if(in_range()) > 0
+    register = stations.groupBy("station").agg(located.alias("located"))
+    trimmed = register.select(F.col("station").alias("trimmed"))
+    cause = (
+        F.when(F.col("located").isNotNull(), "bad_position")
+        .when(F.col("trimmed").isNotNull(), "padded_id")
+        .otherwise("unregistered")
+    )
+    return (
+        temperature.where(F.col("station").isNotNull())
+        .groupBy("station")
+        .agg(F.count("*").alias("n_rows"))
+        .join(register, "station", "left")
+        .where(~F.col("located").eqNullSafe(True))
+        .join(trimmed, F.trim("station") == F.col("trimmed"), "left")
+        .select("station", "n_rows", cause.alias("cause"))
+    )
+
+
 def station_inventory(spark: SparkSession) -> DataFrame:
     """Count each station's rows in the four registered weather views.
 

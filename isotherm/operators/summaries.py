@@ -1,4 +1,4 @@
-"""Per-station totals and means by day and month, which most other analyses start from.
+"""Totals, means and ranges by day, month and year, which most other analyses start from.
 
 All of them combine rows before the shuffle, so a busy station costs no more than a quiet one
 afterwards: at most one row per day or month of the calendar.
@@ -59,6 +59,28 @@ def daily_temperature_range(temperature: DataFrame) -> DataFrame:
     return days.agg(F.min("temp_c").alias("min_temp_c"), F.max("temp_c").alias("max_temp_c"))
 
 
+def max_temperature(temperature: DataFrame) -> DataFrame:
+    """``station, max_temp_c``: each station's highest reading of all time."""
+    stations = usable(temperature, "temp_c").groupBy("station")
+    return stations.agg(F.max("temp_c").alias("max_temp_c"))
+
+
+def yearly_temperature_range(temperature: DataFrame, years: Years | None = None) -> DataFrame:
+    """``year, min_temp_c, max_temp_c`` over the whole network."""
+    by_year = usable(temperature, "temp_c", years).groupBy(F.year("obs_date").alias("year"))
+    return by_year.agg(F.min("temp_c").alias("min_temp_c"), F.max("temp_c").alias("max_temp_c"))
+
+
+def network_months(temperature: DataFrame) -> DataFrame:
+    """``year, month, n_readings, n_stations, avg_temp_c`` over the whole network."""
+    months = usable(temperature, "temp_c").groupBy(*year_and_month())
+    return months.agg(
+        F.count("*").alias("n_readings"),
+        F.count_distinct("station").alias("n_stations"),
+        F.avg("temp_c").alias("avg_temp_c"),
+    )
+
+
 def warm_readings(
     temperature: DataFrame,
     threshold: float = 10.0,

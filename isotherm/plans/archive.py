@@ -10,7 +10,7 @@ from isotherm.operators.readings import sample_rows
 from isotherm.plans import inputs
 from isotherm.session import scratch_folder
 from isotherm.sources.reports import write_report
-from isotherm.sources.warehouse import register_views, write_table
+from isotherm.sources.warehouse import read_table, register_views, write_table
 
 
 def _standard_warm_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +57,7 @@ def sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its position and calendar columns; unknown stations are set aside."""
-    return locate_readings(
-        inputs.temperature(spark, data_dir),
-        inputs.positions(spark, data_dir),
-        scratch_folder(spark, "quarantine"),
-    )
+    return locate_readings(*inputs.network(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +79,22 @@ def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.suspect_readings(inputs.temperature(spark, data_dir))
 
 
+def sensor_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that seem to stop at a ceiling: the same all-time maximum on five dates or more."""
+    return quality.sensor_ceilings(inputs.temperature(spark, data_dir))
+
+
+def monthly_sampling_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far uneven reporting moves each station's monthly mean from the mean of its days."""
+    return quality.sampling_bias(inputs.temperature(spark, data_dir))
+
+
+def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose readings no forecast can use for lack of a position, and why."""
+    register = read_table(spark, data_dir, "stations")
+    return stations.unlocated_stations(inputs.temperature(spark, data_dir), register)
+
+
 def fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the hours whose value is missing, from the same station's other readings."""
     return quality.fill_missing_temperatures(inputs.temperature(spark, data_dir))

@@ -95,6 +95,27 @@ SUSPECT_READINGS = f"""
            median(temp_c) OVER (PARTITION BY station, year(obs_date), month(obs_date)) AS median_c
     FROM {TEMPERATURE} QUALIFY round(abs(temp_c - median_c), 6) > 15"""
 
+SENSOR_CEILINGS = f"""
+    SELECT station, temp_c AS ceiling_c, count(DISTINCT obs_date) AS n_days,
+           min(obs_date) AS first_date, max(obs_date) AS last_date
+    FROM (FROM {TEMPERATURE} QUALIFY temp_c = max(temp_c) OVER (PARTITION BY station))
+    GROUP BY station, temp_c HAVING n_days >= 5"""
+
+MONTHLY_SAMPLING_BIAS = f"""
+    SELECT *, avg_temp_c - daily_avg_temp_c AS bias_c FROM (
+        SELECT station, {YEAR} AS year, {MONTH} AS month, count(DISTINCT obs_date) AS n_days,
+               avg(temp_c) AS avg_temp_c, sum(temp_c / n) / sum(1 / n) AS daily_avg_temp_c
+        FROM (SELECT *, count(*) OVER (PARTITION BY station, obs_date) AS n FROM {TEMPERATURE})
+        GROUP BY ALL)"""
+
+UNLOCATED_STATIONS = f"""
+    SELECT station, count(*) AS n_rows,
+           CASE WHEN station IN (SELECT station FROM stations) THEN 'bad_position'
+                WHEN trim(station, ' ') IN (SELECT station FROM stations) THEN 'padded_id'
+                ELSE 'unregistered' END AS cause
+    FROM temperature ANTI JOIN {POSITIONS} USING (station)
+    WHERE station IS NOT NULL GROUP BY station"""
+
 _GAP_WEIGHT = " * ".join(
     (
         weight(cyclic_gap("g.obs_date - r.obs_date", 365), 10),

@@ -15,12 +15,13 @@ from isotherm.plans import (
     maintenance,
     models,
     reports,
+    steps,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (deliveries, maintenance, reports, archive, climate, kernels, models, streams)
+TOPICS = (deliveries, maintenance, reports, archive, climate, kernels, models, streams, steps)
 
 
 def queries() -> dict[str, Query]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import climate, network_series, sites, zones
+from isotherm.operators import climate, indices, network_series, sites, zones
 from isotherm.plans import inputs
 
 
@@ -30,6 +30,16 @@ def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.warm_spells(inputs.temperature(spark, data_dir))
 
 
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's unbroken runs of days with under 1 mm, a measure of drought."""
+    return indices.dry_spells(inputs.precipitation(spark, data_dir))
+
+
+def station_temperature_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's frost, ice and summer days, tropical nights and heating demand per year."""
+    return indices.temperature_indices(inputs.temperature(spark, data_dir))
+
+
 def wettest_five_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's wettest five-day period of every year, a measure of flood risk."""
     return climate.wettest_periods(inputs.precipitation(spark, data_dir))

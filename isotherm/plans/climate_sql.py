@@ -6,6 +6,7 @@ from isotherm.plans.inputs_sql import (
     POSITIONS,
     PRECIPITATION,
     TEMPERATURE,
+    YEAR,
     distance_km,
 )
 from isotherm.plans.reports_sql import STATION_MONTHLY_MEAN, STATION_MONTHLY_MEAN_ALL_YEARS
@@ -76,3 +77,24 @@ STATION_SITES = f"""
         UNION
         SELECT station, links.there FROM reached JOIN links ON reached.there = links.here)
     SELECT station, min(there) AS site_id, count(*) AS n_stations FROM reached GROUP BY station"""
+
+DRY_SPELLS = f"""
+    WITH dry AS (
+        SELECT station, obs_date FROM {PRECIPITATION}
+        GROUP BY station, obs_date HAVING {EXACT_TOTAL} < 1
+    ), starts AS (FROM dry EXCEPT SELECT station, obs_date + 1 FROM dry
+    ), ends AS (FROM dry EXCEPT SELECT station, obs_date - 1 FROM dry)
+    SELECT starts.station, starts.obs_date AS start_date, ends.obs_date AS end_date,
+           CAST(ends.obs_date - starts.obs_date + 1 AS INT) AS n_days
+    FROM starts ASOF JOIN ends
+    ON starts.station = ends.station AND starts.obs_date <= ends.obs_date"""
+
+STATION_TEMPERATURE_INDICES = f"""
+    SELECT station, {YEAR} AS year, count(*) AS n_days,
+           count(*) FILTER (low < 0) AS frost_days, count(*) FILTER (high < 0) AS ice_days,
+           count(*) FILTER (high > 25) AS summer_days,
+           count(*) FILTER (low > 20) AS tropical_nights,
+           sum(greatest(17 - (low + high) / 2, 0)) AS heating_degree_days
+    FROM (SELECT station, obs_date, min(temp_c) AS low, max(temp_c) AS high
+          FROM {TEMPERATURE} GROUP BY ALL)
+    GROUP BY ALL"""

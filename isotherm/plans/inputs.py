@@ -9,35 +9,60 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.forecast.history import located_history
 from isotherm.forecast.targets import Place
 from isotherm.operators.stations import region_members, station_positions
-from isotherm.sources.warehouse import read_table
+from isotherm.sources.delivery import listed_members, parse_region
+from isotherm.sources.files import Files
+from isotherm.sources.table import Span, months_per_partition
+from isotherm.sources.warehouse import read_table, table_path
 
 # Models learn from the readings before the day of the standard forecast.
 TRAINING_END = Place().day
 
 
 def temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived temperature rows, with their nulls and repeats."""
     return read_table(spark, data_dir, "temperature")
 
 
 def precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived precipitation rows, with their nulls and repeats."""
     return read_table(spark, data_dir, "precipitation")
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``station, lat, lon`` row per station of the register."""
     return station_positions(read_table(spark, data_dir, "stations"))
 
 
+def network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The temperatures and the positions, which the kernels take apart and join only as sums."""
+    return temperature(spark, data_dir), positions(spark, data_dir)
+
+
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct ``station, region_name`` pairs of all regions."""
     return region_members(read_table(spark, data_dir, "region_stations"))
 
 
+def listed_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``station, n_listed`` for the one region whose member list came with the delivery."""
+    return listed_members(parse_region(read_table(spark, data_dir, "region_lines")).rows)
+
+
 def places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places and dates that get a full-day forecast."""
     return read_table(spark, data_dir, "forecast_places").drop("place_name")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests for the forecast of a single hour."""
     return read_table(spark, data_dir, "forecast_requests")
 
 
 def history(spark: SparkSession, data_dir: str, before: date | None = None) -> DataFrame:
+    """The complete, located temperature readings, optionally only those before a date."""
     return located_history(temperature(spark, data_dir), positions(spark, data_dir), before)
+
+
+def partition_span(spark: SparkSession, data_dir: str, table: str) -> Span:
+    """How many months to keep in one partition of what is stored from an archived table."""
+    return months_per_partition(Files(spark).size(table_path(data_dir, table)))

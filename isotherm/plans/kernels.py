@@ -13,20 +13,16 @@ from isotherm.plans import inputs
 MAP_LATS, MAP_LONS, MAP_STEP = (55, 69), (11, 24), 0.5
 
 
-def _network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.temperature(spark, data_dir), inputs.positions(spark, data_dir)
-
-
 def _for_places(
     spark: SparkSession, data_dir: str, cutoff: kernel.Cutoff = kernel.Cutoff.DATE_AND_HOUR
 ) -> DataFrame:
     hours = targets.at_hours(inputs.places(spark, data_dir))
-    forecasts = kernel.kernel_forecast(*_network(spark, data_dir), hours, cutoff=cutoff)
+    forecasts = kernel.kernel_forecast(*inputs.network(spark, data_dir), hours, cutoff=cutoff)
     return forecasts.drop(*targets.PLACE_AND_DATE)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.backtest_cases(*_network(spark, data_dir), inputs.places(spark, data_dir))
+    return backtest.backtest_cases(*inputs.network(spark, data_dir), inputs.places(spark, data_dir))
 
 
 def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +45,7 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three weights of every past reading in the standard forecast for midnight."""
-    return kernel.reading_weights(*_network(spark, data_dir))
+    return kernel.reading_weights(*inputs.network(spark, data_dir))
 
 
 def forecast_kernel_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +68,14 @@ def forecast_kernel_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_kernel_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total weight, effective number of readings and spread behind each product forecast."""
     hours = targets.at_hours(inputs.places(spark, data_dir))
-    return kernel.kernel_support(*_network(spark, data_dir), hours).drop(*targets.PLACE_AND_DATE)
+    support = kernel.kernel_support(*inputs.network(spark, data_dir), hours)
+    return support.drop(*targets.PLACE_AND_DATE)
 
 
 def forecast_kernel_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-kernel forecasts for the standard day on a half-degree grid over the network."""
     grid = targets.grid_places(spark, MAP_LATS, MAP_LONS, MAP_STEP, targets.Place().day)
-    forecasts = kernel.kernel_forecast(*_network(spark, data_dir), targets.at_hours(grid))
+    forecasts = kernel.kernel_forecast(*inputs.network(spark, data_dir), targets.at_hours(grid))
     predicted = F.col("kernel_product_c").alias("predicted_temp_c")
     return forecasts.select("target_lat", "target_lon", "target_hour", predicted)
 
@@ -86,15 +83,15 @@ def forecast_kernel_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_kernel_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-kernel answers to all requests, to within a few hundredths of a degree."""
     requests = inputs.requests(spark, data_dir)
-    return lattice.approximate_product_forecast(*_network(spark, data_dir), requests)
+    return lattice.approximate_product_forecast(*inputs.network(spark, data_dir), requests)
 
 
 def kernel_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kernels against what was measured nearest to each place, that station held out."""
-    return backtest.kernel_backtest(*_network(spark, data_dir), _cases(spark, data_dir))
+    return backtest.kernel_backtest(*inputs.network(spark, data_dir), _cases(spark, data_dir))
 
 
 def kernel_bandwidth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product kernel's error on held-out measurements under 27 settings of its widths."""
-    errors = backtest.bandwidth_search(*_network(spark, data_dir), _cases(spark, data_dir))
+    errors = backtest.bandwidth_search(*inputs.network(spark, data_dir), _cases(spark, data_dir))
     return errors.withColumns({name: F.col(name).cast("int") for name in kernel.WIDTHS})

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.jobs import maintain
+from isotherm.plans import inputs
 from isotherm.session import scratch_folder
-from isotherm.sources.lines import file_names
-from isotherm.sources.table import months_per_partition
 from isotherm.sources.warehouse import read_table
 
 
 def upsert_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected temperatures into a table with one value per station and hour."""
-    archive = read_table(spark, data_dir, "temperature")
-    path, months = scratch_folder(spark, "temperature"), months_per_partition(archive.count())
+    archive, path = inputs.temperature(spark, data_dir), scratch_folder(spark, "temperature")
+    months = inputs.partition_span(spark, data_dir, "temperature")
     table = maintain.store_temperature(archive, path, months)
     return maintain.merge_temperature(table, read_table(spark, data_dir, "temperature_lines"))
 
 
 def replace_precipitation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the precipitation delivery by replacing whole station-days of the archive."""
-    archive = read_table(spark, data_dir, "precipitation")
-    path, months = scratch_folder(spark, "precipitation"), months_per_partition(archive.count())
+    archive, path = inputs.precipitation(spark, data_dir), scratch_folder(spark, "precipitation")
+    months = inputs.partition_span(spark, data_dir, "precipitation")
     table = maintain.store_precipitation(archive, path, months)
     lines = read_table(spark, data_dir, "precipitation_lines")
     return maintain.replace_precipitation_days(table, lines).drop("received_at")
@@ -38,11 +37,11 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly means of the archive, then add the delivered files in two batches."""
-    archive = read_table(spark, data_dir, "temperature")
-    path, months = scratch_folder(spark, "monthly-means"), months_per_partition(archive.count())
+    archive, path = inputs.temperature(spark, data_dir), scratch_folder(spark, "monthly-means")
+    months = inputs.partition_span(spark, data_dir, "temperature")
     table = maintain.store_monthly_means(archive, path, months=months)
     lines = read_table(spark, data_dir, "temperature_lines")
-    names = file_names(lines)
-    maintain.refresh_monthly_means(table, lines.where(F.col("file_name").isin(names[::2])))
+    about_half_of_the_files = F.xxhash64("file_name") < 0
+    maintain.refresh_monthly_means(table, lines.where(about_half_of_the_files))
     # The second batch offers every file, and those of the first are recognised.
     return maintain.refresh_monthly_means(table, lines)

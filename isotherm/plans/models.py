@@ -30,8 +30,8 @@ def _train(spark: SparkSession, data_dir: str, *methods: str) -> dict[str, str |
 
 def forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable 5% training sample, with the six features and the label."""
-    temperature, positions = inputs.temperature(spark, data_dir), inputs.positions(spark, data_dir)
-    return training_table(located_history(temperature, positions, TRAINING_END, fraction=0.05))
+    sample = located_history(*inputs.network(spark, data_dir), TRAINING_END, fraction=0.05)
+    return training_table(sample)
 
 
 def forecast_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_forecast_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four methods' forecasts of held-out measurements, and compare them by hour."""
-    network = inputs.temperature(spark, data_dir), inputs.positions(spark, data_dir)
+    network = inputs.network(spark, data_dir)
     cases = backtest.backtest_cases(*network, inputs.places(spark, data_dir))
     stacked = backtest.stacked_forecasts(*network, cases, TRAINING_END)
     return backtest.errors_by_hour(write_table(stacked, scratch_folder(spark, "forecasts")))
@@ -84,5 +84,4 @@ def compare_forecast_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a least-squares fit by position, year, season and time of day."""
-    temperature, positions = inputs.temperature(spark, data_dir), inputs.positions(spark, data_dir)
-    return linear.fit_linear_baseline(temperature, positions, TRAINING_END)
+    return linear.fit_linear_baseline(*inputs.network(spark, data_dir), TRAINING_END)

@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators import reports, summaries
-from isotherm.operators.ordering import largest_first
+from isotherm.operators.ordering import largest_first, largest_period_first
 from isotherm.plans import inputs
-from isotherm.sources.delivery import listed_members, parse_region
-from isotherm.sources.warehouse import read_table
+from isotherm.session import checkpoint
 
 
-def _extremes(spark: SparkSession, data_dir: str, kind: str, keep_ties: bool) -> DataFrame:
-    find = reports.readings_at_yearly_extremes if keep_ties else reports.yearly_extremes
-    extremes = find(inputs.temperature(spark, data_dir))
-    return largest_first(extremes.where(F.col("kind") == kind).drop("kind"), "temp_c")
+def _of_kind(extremes: DataFrame, kind: str) -> DataFrame:
+    return extremes.where(F.col("kind") == kind).drop("kind")
+
+
+def _extremes(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    extremes = reports.yearly_extremes(inputs.temperature(spark, data_dir))
+    return largest_period_first(_of_kind(extremes, kind), "temp_c")
+
+
+def _tied_extremes(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    tied = reports.readings_at_yearly_extremes(inputs.temperature(spark, data_dir))
+    # A sort samples its input first, which would otherwise scan the archive once more.
+    return largest_first(checkpoint(_of_kind(tied, kind)), "temp_c")
 
 
 def _warm_counts(spark: SparkSession, data_dir: str, count: str, inclusive: bool) -> DataFrame:
     counts = reports.monthly_warm_counts(inputs.temperature(spark, data_dir), inclusive=inclusive)
-    return largest_first(counts.select("year", "month", count), count)
+    return largest_period_first(counts.select("year", "month", count), count)
 
 
 def _warm_wet(spark: SparkSession, data_dir: str, inclusive: bool) -> DataFrame:
@@ -30,31 +38,31 @@ def _warm_wet(spark: SparkSession, data_dir: str, inclusive: bool) -> DataFrame:
 
 
 def _regional(spark: SparkSession, data_dir: str, count_repeats: bool) -> DataFrame:
-    members = listed_members(parse_region(read_table(spark, data_dir, "region_lines")).rows)
+    members = inputs.listed_region(spark, data_dir)
     months = reports.regional_monthly_precipitation(
         inputs.precipitation(spark, data_dir), members, count_repeats=count_repeats
     )
-    return largest_first(months, "avg_precip_mm")
+    return largest_period_first(months, "avg_precip_mm")
 
 
 def yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's highest temperature in 1950-2014, with one station that measured it."""
-    return _extremes(spark, data_dir, "max", keep_ties=False)
+    return _extremes(spark, data_dir, "max")
 
 
 def yearly_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's lowest temperature in 1950-2014, with one station that measured it."""
-    return _extremes(spark, data_dir, "min", keep_ties=False)
+    return _extremes(spark, data_dir, "min")
 
 
 def yearly_max_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of 1950-2014 that equals its year's highest temperature."""
-    return _extremes(spark, data_dir, "max", keep_ties=True)
+    return _tied_extremes(spark, data_dir, "max")
 
 
 def yearly_min_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of 1950-2014 that equals its year's lowest temperature."""
-    return _extremes(spark, data_dir, "min", keep_ties=True)
+    return _tied_extremes(spark, data_dir, "min")
 
 
 def monthly_readings_above(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from isotherm.plans import inputs
 from isotherm.plans.deliveries import unpack
 from isotherm.session import checkpoint, run_together, scratch_folder
 from isotherm.sources.files import Files
-from isotherm.sources.table import months_per_partition
 from isotherm.sources.warehouse import SCHEMAS, read_table
 from isotherm.streaming import feeds, forecast, load, reports
 from isotherm.streaming.sinks import await_all, read_result
@@ -25,10 +24,6 @@ def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return feeds.replay(read_table(spark, data_dir, table), scratch_folder(spark, table), N_BATCHES)
 
 
-def _months(spark: SparkSession, data_dir: str, table: str) -> int:
-    return months_per_partition(read_table(spark, data_dir, table).count())
-
-
 def _result(spark: SparkSession, start_in: Callable[[str], StreamingQuery]) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     start_in(folder).awaitTermination()
@@ -52,14 +47,14 @@ def stream_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_counts_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of readings and of distinct stations above 10 degrees, kept current."""
     feed = _feed(spark, data_dir, "temperature")
-    months = _months(spark, data_dir, "temperature")
+    months = inputs.partition_span(spark, data_dir, "temperature")
     return _result(spark, partial(reports.monthly_warm_counts, feed, months=months))
 
 
 def stream_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station monthly means, kept current while corrections replace earlier values."""
     feed = _feed(spark, data_dir, "temperature")
-    months = _months(spark, data_dir, "temperature")
+    months = inputs.partition_span(spark, data_dir, "temperature")
     return _result(spark, partial(reports.station_monthly_mean, feed, months=months))
 
 
@@ -67,21 +62,21 @@ def stream_warm_wet_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of warm and wet stations, kept current from two feeds."""
     tables = ("temperature", "precipitation")
     both = run_together(spark, *(partial(_feed, spark, data_dir, table) for table in tables))
-    months = _months(spark, data_dir, "precipitation")
+    months = inputs.partition_span(spark, data_dir, "precipitation")
     return _result(spark, partial(reports.warm_wet_stations, *both, months=months))
 
 
 def stream_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals with their late share and a flag for 100 mm or more, kept current."""
     feed = _feed(spark, data_dir, "precipitation")
-    months = _months(spark, data_dir, "precipitation")
+    months = inputs.partition_span(spark, data_dir, "precipitation")
     return _result(spark, partial(reports.daily_precipitation, feed, months=months))
 
 
 def stream_regional_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's mean monthly precipitation, kept current."""
     feed = _feed(spark, data_dir, "precipitation")
-    months = _months(spark, data_dir, "precipitation")
+    months = inputs.partition_span(spark, data_dir, "precipitation")
     members = checkpoint(inputs.members(spark, data_dir))
     return _result(spark, partial(reports.regional_precipitation, feed, members, months=months))
 

@@ -7,7 +7,7 @@ both are needed to account for every line.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
 
@@ -22,9 +22,18 @@ T = TypeVar("T")
 SEPARATOR = ";"
 
 # What a field must look like. There is no year 0, no exponent and no decimal comma.
-DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-NUMBER_PATTERN = r"^ *[+-]?[0-9]+(?:[.][0-9]+)? *\z"
-HOUR_PATTERN = r"^[0-9]{2}"
+ANY_TEXT = "[^;]*"
+STATION_ID = "[^;]+"
+NUMBER = " *[+-]?[0-9]+(?:[.][0-9]+)? *"
+TIME_WITH_HOUR = "[0-9]{2}[^;]*"
+_DAY_OF_ANY_YEAR = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])-(?:29|30)"
+    "|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_4 = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9][0-9]{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00"
+REAL_DATE = f"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
 
 
 class RejectedInputError(ValueError):
@@ -40,50 +49,77 @@ class Parsed(NamedTuple):
     """The other lines: their own columns, followed by the ``reason``."""
 
 
-def _field(position: int) -> Column:
-    return F.get("fields", position)
+class _Field(NamedTuple):
+    """The pattern of a field, and the reason given for a line in which it does not match."""
 
+    pattern: str = ANY_TEXT
+    fault: str | None = None
 
-def _is_number(position: int) -> Column:
-    return _field(position).rlike(NUMBER_PATTERN)
+
+_STATION = _Field(STATION_ID, "no_station")
+_DATE = _Field(REAL_DATE, "bad_date")
+_HOUR = _Field(TIME_WITH_HOUR, "no_hour")
+_NUMBER = _Field(NUMBER, "bad_number")
+_UNCHECKED = _Field()
+
+
+def _text(position: int) -> Column:
+    """The field at a position, counted from 0, of a line that is long enough to have it."""
+    return F.substring_index(F.substring_index("line", SEPARATOR, position + 1), SEPARATOR, -1)
+
+
+def _typed(position: int, data_type: str) -> Column:
+    # Exploding a one-element array pins the conversion to once per line. As a plain column it
+    # would be copied into every condition that the optimizer pushes down.
+    return F.explode(F.array(_text(position).try_cast(data_type)))
+
+
+def _starts_with(fields: Sequence[_Field]) -> Column:
+    """Whether a line's first fields match these patterns."""
+    patterns = SEPARATOR.join(field.pattern for field in fields)
+    return F.col("line").rlike(rf"^{patterns}(?:{SEPARATOR}|\z)")
 
 
 def _parse(
-    lines: DataFrame, n_fields: int, faults: dict[str, Column], typed: dict[str, Column]
+    lines: DataFrame,
+    fields: Sequence[_Field],
+    typed: Mapping[str, Column],
+    within_range: Column | None = None,
 ) -> Parsed:
-    """Reject each line for the first fault that it has, and type the fields of the rest."""
-    # Exploding a one-element array pins the split to once per line. As a plain column it would
-    # be copied into every condition that the optimizer pushes down.
-    fields = F.explode(F.array(F.split("line", SEPARATOR, n_fields + 1)))
-    split = lines.select("*", fields.alias("fields"))
-    reason = F.when(F.size("fields") < n_fields, "short_line").when(_field(0) == "", "no_station")
-    for name, fault in faults.items():
-        reason = reason.when(fault, name)
-    judged = split.withColumn("reason", reason)
-    columns = [value.alias(name) for name, value in {"station": _field(0), **typed}.items()]
+    """Type the valid lines, and reject each of the others for the first fault that it has.
+
+    One pattern match per line tells the two apart, and only rejected lines are examined further.
+    """
+    valid = _starts_with(fields)
+    reason = F.when(~_starts_with([_UNCHECKED] * len(fields)), "short_line")
+    for n_fields, field in enumerate(fields, start=1):
+        if field.fault is not None:
+            reason = reason.when(~_starts_with(fields[:n_fields]), field.fault)
+    if within_range is not None:
+        valid, reason = valid & within_range, reason.otherwise("out_of_range")
+    columns = [value.alias(name) for name, value in {"station": _text(0), **typed}.items()]
     return Parsed(
-        rows=judged.where(F.col("reason").isNull()).select(*lines.columns, *columns),
-        rejected=judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),
+        rows=lines.where(valid).select("*", *columns),
+        rejected=lines.where(~valid).withColumn("reason", reason),
     )
 
 
-def _parse_readings(lines: DataFrame, value: str) -> Parsed:
-    day, time = _field(1).try_cast("date"), _field(2)
-    faults = {
-        "bad_date": ~_field(1).rlike(DATE_PATTERN) | day.isNull(),
-        "bad_number": ~_is_number(3),
-    }
+def _parse_readings(lines: DataFrame, value: str, time: _Field = _UNCHECKED) -> Parsed:
+    has_hour = _text(2).rlike(f"^{TIME_WITH_HOUR}")
     typed = {
-        "obs_date": day,
-        "obs_hour": F.when(time.rlike(HOUR_PATTERN), F.substring(time, 1, 2).try_cast("int")),
-        value: _field(3).try_cast("double"),
+        "obs_date": _typed(1, "date"),
+        "obs_hour": F.when(has_hour, F.substring(_text(2), 1, 2).try_cast("int")),
+        value: _typed(3, "double"),
     }
-    return _parse(lines, 4, faults, typed)
+    return _parse(lines, [_STATION, _DATE, time, _NUMBER], typed)
+
 
+def parse_temperature(lines: DataFrame, need_hour: bool = False) -> Parsed:
+    """``station;yyyy-MM-dd;time;degrees``.
 
-def parse_temperature(lines: DataFrame) -> Parsed:
-    """``station;yyyy-MM-dd;time;degrees``. A time that starts with no two digits has no hour."""
-    return _parse_readings(lines, "temp_c")
+    A time that does not start with two digits has no hour, which is a fault only if ``need_hour``.
+    """
+    return _parse_readings(lines, "temp_c", _HOUR if need_hour else _UNCHECKED)
 
 
 def parse_precipitation(lines: DataFrame) -> Parsed:
@@ -93,14 +129,14 @@ def parse_precipitation(lines: DataFrame) -> Parsed:
 
 def parse_stations(lines: DataFrame) -> Parsed:
     """``station;name;mast height;latitude;longitude``, of which the position is kept."""
-    lat, lon = _field(3).try_cast("double"), _field(4).try_cast("double")
-    faults = {"bad_number": ~(_is_number(3) & _is_number(4)), "out_of_range": ~in_range(lat, lon)}
-    return _parse(lines, 5, faults, {"lat": lat, "lon": lon})
+    lat, lon = _text(3).try_cast("double"), _text(4).try_cast("double")
+    fields = [_STATION, _UNCHECKED, _UNCHECKED, _NUMBER, _NUMBER]
+    return _parse(lines, fields, {"lat": lat, "lon": lon}, within_range=in_range(lat, lon))
 
 
 def parse_region(lines: DataFrame) -> Parsed:
     """A region's member list: a station id at the start of each line."""
-    return _parse(lines, 1, {}, {})
+    return _parse(lines, [_STATION], {})
 
 
 def last_positions(station_rows: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ class Files:
         if self.exists(path):
             raise FileExistsError(f"{path} exists already")
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

@@ -54,11 +54,6 @@ def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = No
     return text.select(file_name, F.col("value").alias("line"))
 
 
-def file_names(lines: DataFrame) -> list[str]:
-    """The sorted names of the files that lines come from, as a folder listing would give them."""
-    return sorted(name for (name,) in lines.select("file_name").distinct().collect())
-
-
 def export_lines(lines: DataFrame, path: str, keep_order: bool = False) -> str:
     """Write a delivery that is kept as a table of lines back to text files, and return ``path``.
 

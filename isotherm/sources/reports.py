@@ -27,4 +27,6 @@ def write_single_file(rows: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Load a written report as typed rows again."""
-    return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_TEXT_FORMAT)
+    # With a null marker that never occurs, only a bare empty field is null, not a quoted one.
+    options = {**_TEXT_FORMAT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\0"}
+    return spark.read.csv(path, schema, **options)

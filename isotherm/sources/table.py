@@ -26,25 +26,33 @@ from isotherm.sources.files import Files
 
 UNPARTITIONED = "0"
 
+# How many months a partition covers. None keeps the whole table in one partition.
+Span = int | None
+
 _PART = "part"
-_ROWS_PER_PARTITION = 1_000_000
+_MIN_PARTITION_BYTES = 32 * 2**20
 _ARCHIVE_MONTHS = 75 * 12
 
 
-def by_date(months: int = 12) -> str:
+def by_date(months: Span = 12) -> str:
     """Partitions that span ``months`` months of ``obs_date``, with one more for null dates."""
+    if months is None:
+        return UNPARTITIONED
     return f"coalesce((year(obs_date) * 12 + month(obs_date) - 1) div {months}, -1)"
 
 
-def by_month(months: int = 12) -> str:
+def by_month(months: Span = 12) -> str:
     """The partitions of :func:`by_date` for a table with ``year`` and ``month`` columns."""
-    return f"(year * 12 + month - 1) div {months}"
+    return UNPARTITIONED if months is None else f"(year * 12 + month - 1) div {months}"
+
 
+def months_per_partition(archive_bytes: int) -> Span:
+    """A month, a year or a decade: the shortest span that gives an archive sizeable files.
 
-def months_per_partition(n_rows: int) -> int:
-    """A month, a year or a decade: the shortest span that gives an archive sizeable files."""
-    rows_per_month = n_rows / _ARCHIVE_MONTHS
-    return next((span for span in (1, 12) if rows_per_month * span >= _ROWS_PER_PARTITION), 120)
+    An archive too small even for decades is rewritten faster than it is partitioned.
+    """
+    bytes_per_month = archive_bytes / _ARCHIVE_MONTHS
+    return next((n for n in (1, 12, 120) if n * bytes_per_month >= _MIN_PARTITION_BYTES), None)
 
 
 @dataclass(frozen=True)
@@ -159,11 +167,12 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PART, F.expr(self.partition_by))
-        if self.partition_by != UNPARTITIONED:
+        if self.partition_by == UNPARTITIONED:
+            rows.write.parquet(f"{self.path}/{folder}/{_PART}={UNPARTITIONED}")
+        else:
             # Gathers a small partition into one file and splits a large one over many tasks.
-            placed = placed.hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+            placed = rows.withColumn(_PART, F.expr(self.partition_by)).hint("rebalance", _PART)
+            placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

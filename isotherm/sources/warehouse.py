@@ -31,9 +31,14 @@ SCHEMAS = {
 WEATHER_TABLES = ("temperature", "precipitation", "stations", "region_stations")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder, as a single file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared types."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.forecast import trees
 from isotherm.forecast.history import located_history
-from isotherm.forecast.kernel import TOTALS, forecasts_from_totals, kernel_totals
-from isotherm.forecast.targets import Place, at_hours
+from isotherm.forecast.kernel import TOTALS, forecasts_from_totals, totals_at_place
+from isotherm.forecast.targets import Place
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs.forecast import training_job
 from isotherm.sources.files import Files
@@ -31,10 +31,9 @@ def kernel_forecast(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Both kernels' forecasts for one place and day. Only weight totals per hour are kept."""
-    targets = at_hours(place.as_table(temperature.sparkSession))
 
     def weigh(batch: DataFrame) -> DataFrame:
-        return kernel_totals(batch, positions, targets, [widths]).select("target_hour", *TOTALS)
+        return totals_at_place(batch, positions, place, widths)
 
     def add(totals: DataFrame) -> DataFrame:
         summed = totals.groupBy("target_hour").agg(*(F.sum(name).alias(name) for name in TOTALS))
@@ -106,7 +105,7 @@ def retrain(
         readings = read_appended(spark, history, _HISTORY_SCHEMA)
         n_readings = readings.count()
         if n_readings > (_newest_model(spark, models) or 0) * (1 + min_growth):
-            forest = trees.fit_model(readings, trees.RANDOM_FOREST, settings)
+            forest = trees.fit_model(trees.training_set(readings), trees.RANDOM_FOREST, settings)
             trees.save_model(spark, forest, _model_path(models, n_readings))
 
     return start(temperature.writeStream.foreachBatch(on_batch), folder, interval)

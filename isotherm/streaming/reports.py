@@ -16,7 +16,7 @@ from isotherm.functions.numbers import Band, exact_sum
 from isotherm.operators import reports
 from isotherm.operators.readings import HOUR_KEY, timed, usable
 from isotherm.operators.summaries import warm_readings
-from isotherm.sources.table import by_date, by_month
+from isotherm.sources.table import Span, by_date, by_month
 from isotherm.streaming.sinks import RESULT, Layer, keep_current, publish_complete
 
 HEAVY_DAY_MM = 100.0
@@ -39,7 +39,7 @@ def monthly_warm_counts(
     temperature: DataFrame,
     folder: str,
     threshold: float = reports.WARM_THRESHOLD_C,
-    months: int = 12,
+    months: Span = 12,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Warm readings and the exact number of distinct warm stations per month."""
@@ -58,7 +58,7 @@ def monthly_warm_counts(
 
 
 def station_monthly_mean(
-    temperature: DataFrame, folder: str, months: int = 12, interval: str | None = None
+    temperature: DataFrame, folder: str, months: Span = 12, interval: str | None = None
 ) -> StreamingQuery:
     """Monthly means of each hour's current value: the last received, then the highest."""
     readings = timed(temperature).select(*HOUR_KEY, "received_at", "temp_c")
@@ -85,7 +85,7 @@ def warm_wet_stations(
     folder: str,
     temp_band: Band = reports.TEMPERATURE_BAND_C,
     precip_band: Band = reports.PRECIPITATION_BAND_MM,
-    months: int = 12,
+    months: Span = 12,
     interval: str | None = None,
 ) -> StreamingQuery:
     """The stations whose top temperature and wettest day are within the bands right now.
@@ -112,11 +112,9 @@ def warm_wet_stations(
         maxima = rows.groupBy("station").agg(hottest, wettest)
         return maxima.where(reports.in_both_bands(temp_band, precip_band))
 
-    layers = [
-        Layer("days", days, by_date(months)),
-        Layer("spans", spans, "span"),
-        Layer(RESULT, in_bands),
-    ]
+    layers = [Layer("days", days, by_date(months)), Layer(RESULT, in_bands)]
+    if months is not None:
+        layers.insert(1, Layer("spans", spans, "span"))
     both = peaks.unionByName(amounts, allowMissingColumns=True)
     return keep_current(both, folder, layers, interval)
 
@@ -125,7 +123,7 @@ def daily_precipitation(
     precipitation: DataFrame,
     folder: str,
     heavy_mm: float = HEAVY_DAY_MM,
-    months: int = 12,
+    months: Span = 12,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Each station-day's total, how much of it came late, and whether the day is ``heavy``."""
@@ -152,7 +150,7 @@ def regional_precipitation(
     precipitation: DataFrame,
     members: DataFrame,
     folder: str,
-    months: int = 12,
+    months: Span = 12,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Every region's mean monthly total, for fixed ``station, region_name`` members."""
