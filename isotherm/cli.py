@@ -6,6 +6,7 @@ import dataclasses
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ from isotherm.plans import catalog, inputs
 from isotherm.session import build_session
 from isotherm.sources.delivery import INPUT_KINDS
 from isotherm.sources.files import Files
+from isotherm.sources.layout import Layout
 from isotherm.sources.lines import read_lines
 from isotherm.sources.table import VersionedTable
 from isotherm.sources.warehouse import SCHEMAS, read_table, write_table
@@ -29,41 +31,79 @@ from isotherm.streaming import reports as live_reports
 from isotherm.streaming.feeds import watch_folder
 from isotherm.streaming.sinks import await_all
 
-# For each stored table: the archive table it starts from, how to create it, how to update it.
+
+class _StoredTable(NamedTuple):
+    """A table that is created from the archive and then updated with deliveries."""
+
+    archive: str
+    create: Callable[..., VersionedTable]
+    update: Callable[..., DataFrame]
+    last_line_wins: bool = False
+    partitioned: bool = True
+
+
+class _Stream(NamedTuple):
+    """A streaming job, the feeds that it watches and the fixed table that it needs."""
+
+    start: Callable[..., StreamingQuery | list[StreamingQuery]]
+    feeds: Sequence[str]
+    lookup: Callable[[SparkSession, str], DataFrame] | None = None
+    partitioned: bool = True
+
+
 _STORED_TABLES = {
-    "temperature": ("temperature", maintain.store_temperature, maintain.merge_temperature),
-    "precipitation": (
-        "precipitation",
-        maintain.store_precipitation,
-        maintain.replace_precipitation_days,
+    "temperature": _StoredTable(
+        "temperature", maintain.store_temperature, maintain.merge_temperature, last_line_wins=True
+    ),
+    "precipitation": _StoredTable(
+        "precipitation", maintain.store_precipitation, maintain.replace_precipitation_days
+    ),
+    "stations": _StoredTable(
+        "stations",
+        maintain.store_stations,
+        maintain.merge_stations,
+        last_line_wins=True,
+        partitioned=False,
+    ),
+    "monthly-means": _StoredTable(
+        "temperature", maintain.store_monthly_means, maintain.refresh_monthly_means
     ),
-    "stations": ("stations", maintain.store_stations, maintain.merge_stations),
-    "monthly-means": ("temperature", maintain.store_monthly_means, maintain.refresh_monthly_means),
 }
 
-# For each streaming job: how to start it, the feeds it watches, the fixed tables it needs.
 _STREAMS = {
-    "yearly-extremes": (live_reports.yearly_extremes, ["temperature"], []),
-    "monthly-counts": (live_reports.monthly_warm_counts, ["temperature"], []),
-    "monthly-means": (live_reports.station_monthly_mean, ["temperature"], []),
-    "warm-wet-stations": (live_reports.warm_wet_stations, ["temperature", "precipitation"], []),
-    "daily-precipitation": (live_reports.daily_precipitation, ["precipitation"], []),
-    "regional-precipitation": (
-        live_reports.regional_precipitation,
-        ["precipitation"],
-        [inputs.members],
+    "yearly-extremes": _Stream(live_reports.yearly_extremes, ["temperature"], partitioned=False),
+    "monthly-counts": _Stream(live_reports.monthly_warm_counts, ["temperature"]),
+    "monthly-means": _Stream(live_reports.station_monthly_mean, ["temperature"]),
+    "warm-wet-stations": _Stream(live_reports.warm_wet_stations, ["temperature", "precipitation"]),
+    "daily-precipitation": _Stream(live_reports.daily_precipitation, ["precipitation"]),
+    "regional-precipitation": _Stream(
+        live_reports.regional_precipitation, ["precipitation"], inputs.members
+    ),
+    "latest-readings": _Stream(live_reports.latest_readings, ["temperature"], inputs.positions),
+    "kernel-forecast": _Stream(
+        live_forecast.kernel_forecast, ["temperature"], inputs.positions, partitioned=False
     ),
-    "latest-readings": (live_reports.latest_readings, ["temperature"], [inputs.positions]),
-    "kernel-forecast": (live_forecast.kernel_forecast, ["temperature"], [inputs.positions]),
-    "score-requests": (live_forecast.score_requests, ["forecast_requests"], [inputs.history]),
-    "retrain-and-serve": (
+    "score-requests": _Stream(
+        live_forecast.score_requests, ["forecast_requests"], inputs.history, partitioned=False
+    ),
+    "retrain-and-serve": _Stream(
         live_forecast.retrain_and_serve,
         ["temperature", "forecast_requests"],
-        [inputs.positions],
+        inputs.positions,
+        partitioned=False,
     ),
 }
 
 
+def _partitioning(job: _StoredTable | _Stream, args: Namespace) -> dict[str, Layout]:
+    """The ``layout`` argument of a job, if the command line gave one."""
+    if args.layout is None:
+        return {}
+    if not job.partitioned:
+        raise SystemExit("this job keeps no partitioned table, so --layout does not apply")
+    return {"layout": Layout(*args.layout)}
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     report = STANDARD_REPORTS[args.name]
     changes = {
@@ -114,14 +154,20 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _store(spark: SparkSession, args: Namespace) -> DataFrame:
-    archive, store, _ = _STORED_TABLES[args.kind]
-    return store(read_table(spark, args.data, archive), args.table).read()
+    stored = _STORED_TABLES[args.kind]
+    archive = read_table(spark, args.data, stored.archive)
+    return stored.create(archive, args.table, **_partitioning(stored, args)).read()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    *_, merge = _STORED_TABLES[args.kind]
-    lines = read_lines(spark, args.input, numbered=args.kind in ("temperature", "stations"))
-    return merge(VersionedTable(spark, args.table), lines, args.strict)
+    stored = _STORED_TABLES[args.kind]
+    lines = read_lines(spark, args.input, numbered=stored.last_line_wins)
+    return stored.update(VersionedTable(spark, args.table), lines, args.strict)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    for folder in VersionedTable(spark, args.table).unused_folders():
+        print(folder)
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,12 +190,13 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    start, feeds, lookups = _STREAMS[args.job]
-    if lookups and args.data is None:
+    job = _STREAMS[args.job]
+    if job.lookup and args.data is None:
         raise SystemExit(f"{args.job} needs --data")
-    streams = [watch_folder(spark, f"{args.feeds}/{name}", SCHEMAS[name]) for name in feeds]
-    tables = [lookup(spark, args.data) for lookup in lookups]
-    started = start(*streams, *tables, args.output, interval=args.interval)
+    tables = [watch_folder(spark, f"{args.feeds}/{name}", SCHEMAS[name]) for name in job.feeds]
+    if job.lookup:
+        tables.append(job.lookup(spark, args.data))
+    started = job.start(*tables, args.output, interval=args.interval, **_partitioning(job, args))
     await_all([started] if isinstance(started, StreamingQuery) else started)
 
 
@@ -184,10 +231,11 @@ def _add_table_commands(command: Callable[..., ArgumentParser]) -> None:
     command("validate", _validate, "list the broken lines of a delivery", "input", "output")
     loading = command("load", _load, "load raw text into a table", "input", "output", "strict")
     loading.add_argument("kind", choices=INPUT_KINDS)
-    storing = command("store", _store, "create a stored table from the archive", "data", "table")
+    storing = command("store", _store, "create a stored table", "data", "table", "layout")
     storing.add_argument("kind", choices=_STORED_TABLES)
     merging = command("merge", _merge, "update a stored table", "input", "table", "strict")
     merging.add_argument("kind", choices=_STORED_TABLES)
+    command("unused", _unused, "list the folders that a stored table no longer needs", "table")
 
 
 def _add_forecast_commands(command: Callable[..., ArgumentParser]) -> None:
@@ -218,7 +266,9 @@ def _add_forecast_commands(command: Callable[..., ArgumentParser]) -> None:
 
 def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     command("watch", _watch, "load temperature files as they arrive", "input", "output", "interval")
-    stream = command("stream", _stream, "start or resume a streaming job", "output", "interval")
+    stream = command(
+        "stream", _stream, "start or resume a streaming job", "output", "interval", "layout"
+    )
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--feeds", required=True, help="holds a folder of Parquet files per table")
     stream.add_argument("--data", help="the data folder with the stations and regions")
@@ -231,6 +281,12 @@ _SHARED_OPTIONS = {
     "table": {"required": True, "help": "the folder of a stored table"},
     "strict": {"action": "store_true", "help": "fail on broken input instead of setting it aside"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "layout": {
+        "type": int,
+        "nargs": 2,
+        "metavar": ("MONTHS", "BUCKETS"),
+        "help": "months and station buckets to partition by (default: 12 1)",
+    },
 }
 
 

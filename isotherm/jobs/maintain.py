@@ -28,7 +28,8 @@ from isotherm.sources.delivery import (
     parse_temperature,
     screened,
 )
-from isotherm.sources.table import Span, VersionedTable, by_date, by_month
+from isotherm.sources.layout import Layout
+from isotherm.sources.table import VersionedTable
 
 
 def _create(rows: DataFrame, path: str, partition_by: str | None, **notes: Any) -> VersionedTable:
@@ -64,12 +65,14 @@ def _action(old: Column, new: Column) -> Column:
     )
 
 
-def store_temperature(temperature: DataFrame, path: str, months: Span = 12) -> VersionedTable:
+def store_temperature(
+    temperature: DataFrame, path: str, layout: Layout = Layout()
+) -> VersionedTable:
     """Store one value per station, date and hour: the last received, then the highest."""
     current = F.max(F.struct("received_at", "temp_c")).getField("temp_c").alias("temp_c")
     values = timed(temperature).groupBy(*HOUR_KEY).agg(current)
     stored = values.withColumns({"action": F.lit("kept"), "version": F.lit(1)})
-    return _create(stored, path, by_date(months))
+    return _create(stored, path, layout.by_date())
 
 
 def merge_temperature(table: VersionedTable, lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -97,9 +100,11 @@ def merge_temperature(table: VersionedTable, lines: DataFrame, strict: bool = Fa
     return table.read().select(*HOUR_KEY, "temp_c", action.alias("action"))
 
 
-def store_precipitation(precipitation: DataFrame, path: str, months: Span = 12) -> VersionedTable:
+def store_precipitation(
+    precipitation: DataFrame, path: str, layout: Layout = Layout()
+) -> VersionedTable:
     """Store all precipitation rows as they are, with ``origin`` 'archive'."""
-    return _create(precipitation.withColumn("origin", F.lit("archive")), path, by_date(months))
+    return _create(precipitation.withColumn("origin", F.lit("archive")), path, layout.by_date())
 
 
 def replace_precipitation_days(
@@ -168,11 +173,11 @@ def _add_month_sums(sums: DataFrame) -> DataFrame:
 
 
 def store_monthly_means(
-    temperature: DataFrame, path: str, years: Years | None = MEAN_YEARS, months: Span = 12
+    temperature: DataFrame, path: str, layout: Layout = Layout(), years: Years | None = MEAN_YEARS
 ) -> VersionedTable:
     """Store the monthly-mean report with the counts and totals that let it be added to."""
     means = _add_month_sums(_as_month_sums(temperature, years, added=False))
-    return _create(means, path, by_month(months), years=years, ledger=None)
+    return _create(means, path, layout.by_month(), years=years, ledger=None)
 
 
 def applied_files(table: VersionedTable) -> DataFrame:

@@ -77,9 +77,9 @@ def readings_at_yearly_extremes(
     return match_yearly_extremes(temperature, years).select("kind", "year", "station", "temp_c")
 
 
-def counts_per_month(station_months: DataFrame) -> DataFrame:
+def counts_per_month(station_months: DataFrame, *further_keys: str) -> DataFrame:
     """Roll ``year, month, station, n_readings`` rows up to readings and stations per month."""
-    return station_months.groupBy("year", "month").agg(
+    return station_months.groupBy("year", "month", *further_keys).agg(
         F.sum("n_readings").alias("n_readings"), F.count("*").alias("n_stations")
     )
 

@@ -11,7 +11,7 @@ from isotherm.forecast.targets import Place
 from isotherm.operators.stations import region_members, station_positions
 from isotherm.sources.delivery import listed_members, parse_region
 from isotherm.sources.files import Files
-from isotherm.sources.table import Span, months_per_partition
+from isotherm.sources.layout import Layout
 from isotherm.sources.warehouse import read_table, table_path
 
 # Models learn from the readings before the day of the standard forecast.
@@ -63,6 +63,6 @@ def history(spark: SparkSession, data_dir: str, before: date | None = None) -> D
     return located_history(temperature(spark, data_dir), positions(spark, data_dir), before)
 
 
-def partition_span(spark: SparkSession, data_dir: str, table: str) -> Span:
-    """How many months to keep in one partition of what is stored from an archived table."""
-    return months_per_partition(Files(spark).size(table_path(data_dir, table)))
+def layout(spark: SparkSession, data_dir: str, table: str) -> Layout:
+    """How to partition what is stored from an archived table, judged by the size of its files."""
+    return Layout.for_archive(Files(spark).size(table_path(data_dir, table)))

@@ -14,16 +14,16 @@ from isotherm.sources.warehouse import read_table
 def upsert_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected temperatures into a table with one value per station and hour."""
     archive, path = inputs.temperature(spark, data_dir), scratch_folder(spark, "temperature")
-    months = inputs.partition_span(spark, data_dir, "temperature")
-    table = maintain.store_temperature(archive, path, months)
+    layout = inputs.layout(spark, data_dir, "temperature")
+    table = maintain.store_temperature(archive, path, layout)
     return maintain.merge_temperature(table, read_table(spark, data_dir, "temperature_lines"))
 
 
 def replace_precipitation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the precipitation delivery by replacing whole station-days of the archive."""
     archive, path = inputs.precipitation(spark, data_dir), scratch_folder(spark, "precipitation")
-    months = inputs.partition_span(spark, data_dir, "precipitation")
-    table = maintain.store_precipitation(archive, path, months)
+    layout = inputs.layout(spark, data_dir, "precipitation")
+    table = maintain.store_precipitation(archive, path, layout)
     lines = read_table(spark, data_dir, "precipitation_lines")
     return maintain.replace_precipitation_days(table, lines).drop("received_at")
 
@@ -38,8 +38,8 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly means of the archive, then add the delivered files in two batches."""
     archive, path = inputs.temperature(spark, data_dir), scratch_folder(spark, "monthly-means")
-    months = inputs.partition_span(spark, data_dir, "temperature")
-    table = maintain.store_monthly_means(archive, path, months=months)
+    layout = inputs.layout(spark, data_dir, "temperature")
+    table = maintain.store_monthly_means(archive, path, layout)
     lines = read_table(spark, data_dir, "temperature_lines")
     about_half_of_the_files = F.xxhash64("file_name") < 0
     maintain.refresh_monthly_means(table, lines.where(about_half_of_the_files))

@@ -47,45 +47,47 @@ def stream_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_counts_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of readings and of distinct stations above 10 degrees, kept current."""
     feed = _feed(spark, data_dir, "temperature")
-    months = inputs.partition_span(spark, data_dir, "temperature")
-    return _result(spark, partial(reports.monthly_warm_counts, feed, months=months))
+    layout = inputs.layout(spark, data_dir, "temperature")
+    return _result(spark, partial(reports.monthly_warm_counts, feed, layout=layout))
 
 
 def stream_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station monthly means, kept current while corrections replace earlier values."""
     feed = _feed(spark, data_dir, "temperature")
-    months = inputs.partition_span(spark, data_dir, "temperature")
-    return _result(spark, partial(reports.station_monthly_mean, feed, months=months))
+    layout = inputs.layout(spark, data_dir, "temperature")
+    return _result(spark, partial(reports.station_monthly_mean, feed, layout=layout))
 
 
 def stream_warm_wet_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of warm and wet stations, kept current from two feeds."""
     tables = ("temperature", "precipitation")
     both = run_together(spark, *(partial(_feed, spark, data_dir, table) for table in tables))
-    months = inputs.partition_span(spark, data_dir, "precipitation")
-    return _result(spark, partial(reports.warm_wet_stations, *both, months=months))
+    layout = inputs.layout(spark, data_dir, "precipitation")
+    return _result(spark, partial(reports.warm_wet_stations, *both, layout=layout))
 
 
 def stream_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals with their late share and a flag for 100 mm or more, kept current."""
     feed = _feed(spark, data_dir, "precipitation")
-    months = inputs.partition_span(spark, data_dir, "precipitation")
-    return _result(spark, partial(reports.daily_precipitation, feed, months=months))
+    layout = inputs.layout(spark, data_dir, "precipitation")
+    return _result(spark, partial(reports.daily_precipitation, feed, layout=layout))
 
 
 def stream_regional_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's mean monthly precipitation, kept current."""
     feed = _feed(spark, data_dir, "precipitation")
-    months = inputs.partition_span(spark, data_dir, "precipitation")
+    layout = inputs.layout(spark, data_dir, "precipitation")
     members = checkpoint(inputs.members(spark, data_dir))
-    return _result(spark, partial(reports.regional_precipitation, feed, members, months=months))
+    return _result(spark, partial(reports.regional_precipitation, feed, members, layout=layout))
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest temperature with its position, kept current."""
     feed = _feed(spark, data_dir, "temperature")
     positions = checkpoint(inputs.positions(spark, data_dir))
-    return _result(spark, partial(reports.latest_readings, feed, positions)).drop("received_at")
+    layout = inputs.layout(spark, data_dir, "temperature")
+    latest = _result(spark, partial(reports.latest_readings, feed, positions, layout=layout))
+    return latest.drop("received_at")
 
 
 def stream_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

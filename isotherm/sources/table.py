@@ -23,36 +23,9 @@ from pyspark.sql.types import StructType
 
 from isotherm.session import small_table
 from isotherm.sources.files import Files
-
-UNPARTITIONED = "0"
-
-# How many months a partition covers. None keeps the whole table in one partition.
-Span = int | None
+from isotherm.sources.layout import UNPARTITIONED
 
 _PART = "part"
-_MIN_PARTITION_BYTES = 32 * 2**20
-_ARCHIVE_MONTHS = 75 * 12
-
-
-def by_date(months: Span = 12) -> str:
-    """Partitions that span ``months`` months of ``obs_date``, with one more for null dates."""
-    if months is None:
-        return UNPARTITIONED
-    return f"coalesce((year(obs_date) * 12 + month(obs_date) - 1) div {months}, -1)"
-
-
-def by_month(months: Span = 12) -> str:
-    """The partitions of :func:`by_date` for a table with ``year`` and ``month`` columns."""
-    return UNPARTITIONED if months is None else f"(year * 12 + month - 1) div {months}"
-
-
-def months_per_partition(archive_bytes: int) -> Span:
-    """A month, a year or a decade: the shortest span that gives an archive sizeable files.
-
-    An archive too small even for decades is rewritten faster than it is partitioned.
-    """
-    bytes_per_month = archive_bytes / _ARCHIVE_MONTHS
-    return next((n for n in (1, 12, 120) if n * bytes_per_month >= _MIN_PARTITION_BYTES), None)
 
 
 @dataclass(frozen=True)

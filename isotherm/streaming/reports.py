@@ -1,8 +1,8 @@
 """The climate reports, kept current as readings arrive in any order.
 
 Each function takes streams of readings and a job folder, and starts or resumes the job. Its
-result does not depend on batching or restarts. ``months`` is the span of a stored partition:
-a batch rewrites only the spans in which it has readings.
+result does not depend on batching or restarts. ``layout`` says how the job's tables are
+partitioned: a batch rewrites only the partitions in which it has readings.
 """
 
 from __future__ import annotations
@@ -16,12 +16,20 @@ from isotherm.functions.numbers import Band, exact_sum
 from isotherm.operators import reports
 from isotherm.operators.readings import HOUR_KEY, timed, usable
 from isotherm.operators.summaries import warm_readings
-from isotherm.sources.table import Span, by_date, by_month
-from isotherm.streaming.sinks import RESULT, Layer, keep_current, publish_complete
+from isotherm.sources.layout import Layout
+from isotherm.streaming.sinks import (
+    PARTITION,
+    RESULT,
+    Layer,
+    keep_current,
+    publish_complete,
+    rolled_up,
+)
 
 HEAVY_DAY_MM = 100.0
 
 _STATION_MONTH = ["year", "month", "station"]
+_REGION_MONTH = ["region_name", "year", "month"]
 
 
 def yearly_extremes(
@@ -39,7 +47,7 @@ def monthly_warm_counts(
     temperature: DataFrame,
     folder: str,
     threshold: float = reports.WARM_THRESHOLD_C,
-    months: Span = 12,
+    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Warm readings and the exact number of distinct warm stations per month."""
@@ -50,15 +58,20 @@ def monthly_warm_counts(
     def count(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_STATION_MONTH).agg(F.sum("n_readings").alias("n_readings"))
 
-    layers = [
-        Layer("station_months", count, by_month(months)),
-        Layer(RESULT, reports.counts_per_month, by_month(months)),
-    ]
+    def subtotal(rows: DataFrame) -> DataFrame:
+        return reports.counts_per_month(rows, PARTITION)
+
+    def total(rows: DataFrame) -> DataFrame:
+        # A station's month lies in one partition, so even the distinct counts add up.
+        counts = (F.sum(name).alias(name) for name in ("n_readings", "n_stations"))
+        return rows.groupBy("year", "month").agg(*counts)
+
+    layers = rolled_up(Layer("station_months", count, layout.by_month()), subtotal, total)
     return keep_current(warm, folder, layers, interval)
 
 
 def station_monthly_mean(
-    temperature: DataFrame, folder: str, months: Span = 12, interval: str | None = None
+    temperature: DataFrame, folder: str, layout: Layout = Layout(), interval: str | None = None
 ) -> StreamingQuery:
     """Monthly means of each hour's current value: the last received, then the highest."""
     readings = timed(temperature).select(*HOUR_KEY, "received_at", "temp_c")
@@ -73,8 +86,8 @@ def station_monthly_mean(
         )
 
     layers = [
-        Layer("hours", current_values, by_date(months)),
-        Layer(RESULT, means, by_month(months)),
+        Layer("hours", current_values, layout.by_date()),
+        Layer(RESULT, means, layout.by_month()),
     ]
     return keep_current(readings, folder, layers, interval)
 
@@ -85,13 +98,12 @@ def warm_wet_stations(
     folder: str,
     temp_band: Band = reports.TEMPERATURE_BAND_C,
     precip_band: Band = reports.PRECIPITATION_BAND_MM,
-    months: Span = 12,
+    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """The stations whose top temperature and wettest day are within the bands right now.
 
-    A negative amount can lower a day's total, so all daily totals are kept. The wettest day per
-    stored span is kept too, so that a batch does not have to read the days of other spans.
+    A negative amount can lower a day's total, so all daily totals are kept.
     """
     # A top temperature only ever rises, so it needs no date and takes one row per station.
     peaks = usable(temperature, "temp_c").select("station", F.col("temp_c").alias("max_temp_c"))
@@ -102,19 +114,15 @@ def warm_wet_stations(
         total = exact_sum("precip_mm").alias("precip_mm")
         return rows.groupBy("station", "obs_date").agg(hottest, total)
 
-    def spans(rows: DataFrame) -> DataFrame:
-        wettest = F.max("precip_mm").alias("precip_mm")
-        grouped = rows.groupBy("station", F.expr(by_date(months)).alias("span"))
-        return grouped.agg(hottest, wettest)
+    def maxima(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station", PARTITION).agg(hottest, F.max("precip_mm").alias("wettest"))
 
     def in_bands(rows: DataFrame) -> DataFrame:
-        wettest = F.max("precip_mm").alias("max_daily_precip_mm")
-        maxima = rows.groupBy("station").agg(hottest, wettest)
-        return maxima.where(reports.in_both_bands(temp_band, precip_band))
+        wettest = F.max("wettest").alias("max_daily_precip_mm")
+        stations = rows.groupBy("station").agg(hottest, wettest)
+        return stations.where(reports.in_both_bands(temp_band, precip_band))
 
-    layers = [Layer("days", days, by_date(months)), Layer(RESULT, in_bands)]
-    if months is not None:
-        layers.insert(1, Layer("spans", spans, "span"))
+    layers = rolled_up(Layer("days", days, layout.by_date()), maxima, in_bands)
     both = peaks.unionByName(amounts, allowMissingColumns=True)
     return keep_current(both, folder, layers, interval)
 
@@ -123,7 +131,7 @@ def daily_precipitation(
     precipitation: DataFrame,
     folder: str,
     heavy_mm: float = HEAVY_DAY_MM,
-    months: Span = 12,
+    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Each station-day's total, how much of it came late, and whether the day is ``heavy``."""
@@ -143,14 +151,14 @@ def daily_precipitation(
         )
         return days.withColumn("heavy", F.col("precip_mm") >= heavy_mm)
 
-    return keep_current(amounts, folder, [Layer(RESULT, totals, by_date(months))], interval)
+    return keep_current(amounts, folder, [Layer(RESULT, totals, layout.by_date())], interval)
 
 
 def regional_precipitation(
     precipitation: DataFrame,
     members: DataFrame,
     folder: str,
-    months: Span = 12,
+    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Every region's mean monthly total, for fixed ``station, region_name`` members."""
@@ -159,10 +167,17 @@ def regional_precipitation(
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_STATION_MONTH).agg(exact_sum("precip_mm").alias("precip_mm"))
 
-    layers = [
-        Layer("station_months", totals, by_month(months)),
-        Layer(RESULT, lambda rows: reports.mean_per_region(rows, members), by_month(months)),
-    ]
+    def subtotal(rows: DataFrame) -> DataFrame:
+        parts = rows.join(members, "station").groupBy(*_REGION_MONTH, PARTITION)
+        return parts.agg(F.count("*").alias("n_stations"), exact_sum("precip_mm").alias("total"))
+
+    def mean(rows: DataFrame) -> DataFrame:
+        n_stations = F.sum("n_stations")
+        return rows.groupBy(*_REGION_MONTH).agg(
+            n_stations.alias("n_stations"), (exact_sum("total") / n_stations).alias("avg_precip_mm")
+        )
+
+    layers = rolled_up(Layer("station_months", totals, layout.by_month()), subtotal, mean)
     return keep_current(amounts, folder, layers, interval)
 
 

@@ -14,13 +14,16 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.session import small_table
 from isotherm.sources.files import Files, draft_of
-from isotherm.sources.table import UNPARTITIONED, VersionedTable
+from isotherm.sources.layout import UNPARTITIONED
+from isotherm.sources.table import VersionedTable
 
 RESULT = "result"
+PARTITION = "source_partition"
 
 
 class Layer(NamedTuple):
@@ -31,6 +34,25 @@ class Layer(NamedTuple):
     partition_by: str = UNPARTITIONED
 
 
+def rolled_up(
+    state: Layer,
+    subtotal: Callable[[DataFrame], DataFrame],
+    total: Callable[[DataFrame], DataFrame],
+) -> list[Layer]:
+    """The layers of a result that combines rows from many partitions of ``state``.
+
+    ``subtotal`` must group by the column :data:`PARTITION`, among others. Its rows are stored, so
+    that a batch reads only the state that it changed, and ``total`` makes the result of them all.
+    """
+
+    def subtotals(rows: DataFrame) -> DataFrame:
+        return subtotal(rows.withColumn(PARTITION, F.expr(state.partition_by)))
+
+    if state.partition_by == UNPARTITIONED:
+        return [state, Layer(RESULT, lambda rows: total(subtotals(rows)))]
+    return [state, Layer("subtotals", subtotals, PARTITION), Layer(RESULT, total)]
+
+
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start or resume a job. Without an ``interval`` it works off what is there and then stops."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}

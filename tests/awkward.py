@@ -87,9 +87,9 @@ def _readings(rng, values):
                     received = datetime.fromordinal(day.toordinal() + rng.choice([0, 1, 2, 400]))
                     hour = rng.choice([0, 3, 4, 6, 12, 12, 23, 24, None])
                     rows.append((station, day, hour, rng.choice(values(station)), received))
-    received = datetime(2018, 1, 1)
-    rows += [(None, date(2013, 7, 1), 6, 99.0, received), ("10", None, 6, 99.0, received)]
-    rows += [("silent", date(2013, 7, 1), 6, None, received), ("", date(2013, 7, 1), 6, 1.0, received)]
+    day, received = date(2013, 7, 1), datetime(2018, 1, 1)
+    rows += [(None, day, 6, 99.0, received), ("10", None, 6, 99.0, received)]
+    rows += [("silent", day, 6, None, received), ("", day, 6, 1.0, received)]
     return rows + rng.sample(rows, 100) + [rows[0]] * 400
 
 
@@ -127,11 +127,12 @@ def _reading_lines(rng, rows):
 
 
 def _requests(rng):
-    places = [(59.4113, 18.0578), (58.5, 16.0), (89.9, 170.0), (-17.0, 180.0), (-59.4113, -161.9422)]
-    places += [(None, 18.0), (95.0, 18.0), (NAN, 18.0)]
+    places = [(59.4113, 18.0578), (58.5, 16.0), (89.9, 170.0), (-17.0, 180.0)]
+    places += [(-59.4113, -161.9422), (None, 18.0), (95.0, 18.0), (NAN, 18.0)]
     days = [date(2013, 7, 3), date(2013, 7, 4), date(2017, 1, 2), None]
+    asked = datetime(2018, 12, 1)
     return [
-        (n, *rng.choice(places), rng.choice(days), rng.choice([4, 5, 24, None]), datetime(2018, 12, 1))
+        (n, *rng.choice(places), rng.choice(days), rng.choice([4, 5, 24, None]), asked)
         for n in range(1, 121)
     ]
 

@@ -1,5 +1,6 @@
 """Reading raw text. The broken lines here are made up for the tests."""
 
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -27,6 +28,17 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
     assert dict(rejected.select("line", "reason").collect()) == reasons
 
 
+def test_exactly_the_dates_of_the_calendar_are_valid(spark):
+    texts = [f"{year:04d}-02-29" for year in range(2500)]
+    texts += [f"{y}-{m:02d}-{d:02d}" for y in (1999, 2000) for m in range(14) for d in range(33)]
+    real = []
+    for text in texts:
+        with suppress(ValueError):
+            real.append((date.fromisoformat(text),))
+    rows = parse_temperature(line_table(spark, *(f"1;{text};06;1" for text in texts))).rows
+    assert rows_of(rows.select("obs_date")) == sorted(real)
+
+
 def test_odd_times_and_numbers_are_valid(spark):
     lines = ["01 ;2000-02-29;24:00:00; +3.50 ", '1;2000-02-29;6:00:00;3;"', "1;2000-02-29;23:30;-3"]
     rows = parse_temperature(line_table(spark, *lines)).rows
@@ -94,7 +106,7 @@ def test_readings_of_unknown_stations_are_set_aside(spark, tmp_path):
 
 
 def test_a_report_keeps_any_station_id(spark, tmp_path):
-    ids = [" 1 ", "01", 'a"b', "a;b", "two\nlines", "back\\slash", "Åsa"]
+    ids = ["", " 1 ", "01", 'a"b', "a;b", "two\nlines", "back\\slash", "Åsa"]
     rows = small_table(spark, [(id, 0.1 + 0.2, None) for id in ids], POSITION)
     write_report(rows, str(tmp_path / "report"))
     assert rows_of(read_report(spark, str(tmp_path / "report"), POSITION)) == rows_of(rows)

@@ -34,7 +34,8 @@ def test_known_values(spark):
 @few_examples
 @given(st.lists(st.tuples(positions, positions), min_size=20, max_size=50))
 def test_distance_is_symmetric_and_never_nan(spark, pairs):
-    rows = small_table(spark, [(*a, *b) for a, b in pairs], "a double, b double, c double, d double")
+    schema = "a double, b double, c double, d double"
+    rows = small_table(spark, [(*a, *b) for a, b in pairs], schema)
     both_ways = rows.select(great_circle_km(*"abcd"), great_circle_km(*"cdab")).collect()
     for (a, b), (there, back) in zip(pairs, both_ways):
         assert there == back == pytest.approx(distance_km(*a, *b), abs=1e-3)

@@ -24,9 +24,10 @@ HARD_PLACES = [(59.0, 18.0), (0.0, 180.0), (90.0, 0.0), (-89.5, 40.0)]
 
 def scatter(rng, centre, degrees, n):
     """Positions around a centre, wrapped over the poles and longitude 180."""
+    stretch = 90 / degrees if abs(centre[0]) > 89 else 1
     for _ in range(n):
         lat = centre[0] + rng.uniform(-degrees, degrees)
-        lon = centre[1] + rng.uniform(-degrees, degrees) * (90 / degrees if abs(centre[0]) > 89 else 1)
+        lon = centre[1] + rng.uniform(-degrees, degrees) * stretch
         if abs(lat) > 90:
             lat, lon = math.copysign(180, lat) - lat, lon + 180
         yield lat, (lon + 180) % 360 - 180
@@ -43,7 +44,9 @@ def test_nearest_stations_equal_brute_force(spark):
     asked = [p for centre in HARD_PLACES for p in scatter(rng, centre, 5, 15)]
     asked += [*scatter(rng, (59.0, 18.0), 0.002, 15), (58.0, 17.0), (-59.0, -162.0), (20.0, -70.0)]
     requests = [(number, *place) for number, place in enumerate(asked)]
-    found = nearest_stations(small_table(spark, requests, REQUEST), small_table(spark, stations, POSITION))
+    found = nearest_stations(
+        small_table(spark, requests, REQUEST), small_table(spark, stations, POSITION)
+    )
     expected = [
         (number, nearness, station)
         for number, *place in requests
@@ -80,8 +83,9 @@ def test_sites_equal_brute_force(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    links = spark.range(2000).where("id != 1500").select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    extents = connected_components(links).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    links = spark.range(2000).where("id != 1500").selectExpr("id AS a", "id + 1 AS b")
+    components = connected_components(links).groupBy("component")
+    extents = components.agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(extents.drop("component")) == [(0, 1500, 1501), (1501, 2000, 500)]
 
 
@@ -104,8 +108,8 @@ def test_the_lattice_reproduces_distance_weights(spark, centre):
 def test_approximate_forecasts_are_close_to_exact_ones(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     asked = inputs.requests(spark, data_dir).where(is_answerable()).select("target_id", *TARGET)
-    network = inputs.temperature(spark, data_dir), inputs.positions(spark, data_dir)
-    totals = kernel_totals(*network, asked).select("target_id", "product_weight", "product_weighted")
+    weighed = kernel_totals(*inputs.network(spark, data_dir), asked)
+    totals = weighed.select("target_id", "product_weight", "product_weighted")
     exact = {id: weighted / weight for id, weight, weighted in totals.collect() if weight >= 0.01}
     answers = dict(kernels.approx_kernel_forecast_requests(spark, data_dir).collect())
     assert len(answers) == asked.count() > len(exact) > 0

@@ -8,12 +8,17 @@ from isotherm import cli
 from isotherm.jobs import maintain
 from isotherm.session import small_table
 from isotherm.sources.files import Files
+from isotherm.sources.layout import Layout
 from isotherm.sources.table import VersionedTable
 from isotherm.sources.warehouse import SCHEMAS
 from tests.support import line_table, rows_of, write_lines, write_tables
 
 OLD_DAY, DAY, RECEIVED = date(1990, 5, 1), date(2013, 7, 1), datetime(2014, 1, 1)
-ARCHIVE = [("1", OLD_DAY, 6, 1.0, RECEIVED), ("1", DAY, 6, 2.0, RECEIVED), ("1", DAY, 7, 3.0, RECEIVED)]
+ARCHIVE = [
+    ("1", OLD_DAY, 6, 1.0, RECEIVED),
+    ("1", DAY, 6, 2.0, RECEIVED),
+    ("1", DAY, 7, 3.0, RECEIVED),
+]
 
 
 @pytest.fixture
@@ -37,9 +42,8 @@ def test_a_merge_is_atomic_repeatable_and_leaves_other_years_alone(
 ):
     table = maintain.store_temperature(archive, str(tmp_path))
     before, folders = rows_of(table.read()), table.latest().folders
-    lines = line_table(
-        spark, "1;2013-07-01;06;9", "1;2013-07-01;06;2.5", "2;2013-07-01;06;4", "2;2013-07-01;6:00;5"
-    )
+    corrections = ["1;2013-07-01;06;9", "1;2013-07-01;06;2.5"]
+    lines = line_table(spark, *corrections, "2;2013-07-01;06;4", "2;2013-07-01;6:00;5")
     stop_before_commit(monkeypatch, lambda: maintain.merge_temperature(table, lines))
     assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == before
 
@@ -90,6 +94,31 @@ def test_a_file_offered_twice_counts_once(spark, archive, tmp_path, monkeypatch)
     stop_before_commit(monkeypatch, lambda: refresh(both))
     for _ in range(2):
         assert rows_of(refresh(both)) == [(1990, 5, "1", 1, 0, 1.0), (2013, 7, "1", 4, 2, 5.0)]
+    applied = maintain.applied_files(VersionedTable(spark, str(tmp_path)))
+    assert rows_of(applied) == [("a.csv",), ("b.csv",)]
+
+
+def test_an_old_correction_rewrites_one_bucket_of_one_month(spark, tmp_path, capsys):
+    rows = [(str(n), day, 6, 1.0, RECEIVED) for n in range(40) for day in (OLD_DAY, DAY)]
+    data, path = write_tables(tmp_path, temperature=rows), f"{tmp_path}/stored"
+    correction = write_lines(tmp_path / "late.csv", "7;1990-05-01;06;2")
+    cli.main(f"store temperature --data {data} --table {path} --layout 1 4".split(), spark)
+    cli.main(f"merge temperature --input {correction} --table {path}".split(), spark)
+    table = VersionedTable(spark, path)
+    assert len(table.latest().folders) == 8 and len(table.latest().changed) == 1
+    assert rows_of(table.read().groupBy("temp_c").count()) == [(1.0, 79), (2.0, 1)]
+    capsys.readouterr()
+    cli.main(f"unused --table {path}".split(), spark)
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert unused.endswith(f"part={table.latest().changed[0]}")
+
+
+def test_partitions_get_finer_as_an_archive_grows():
+    assert Layout.for_archive(0) == Layout.for_archive(10**7) == Layout(None, 1)
+    assert Layout.for_archive(10**10) == Layout(12, 1)
+    assert Layout.for_archive(10**14) == Layout(1, 52)
+    with pytest.raises(ValueError):
+        Layout(buckets=0)
 
 
 def test_the_command_line_stores_and_updates_the_register(spark, tmp_path):
@@ -99,7 +128,10 @@ def test_the_command_line_stores_and_updates_the_register(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/register")
     for action, moved in (("updated", pytest.approx(111.125113)), ("unchanged", None)):
         cli.main(f"merge stations --input {edition} --table {table.path}".split(), spark)
-        assert rows_of(table.read()) == [("1", 0.0, 1.0, action, moved), ("2", 5.0, 5.0, "kept", None)]
+        assert rows_of(table.read()) == [
+            ("1", 0.0, 1.0, action, moved),
+            ("2", 5.0, 5.0, "kept", None),
+        ]
     with pytest.raises(FileExistsError):
         cli.main(f"store stations --data {data} --table {table.path}".split(), spark)
 

@@ -77,18 +77,20 @@ def test_only_places_after_the_training_period_are_forecast(spark, awkward_dir,
 @pytest.mark.parametrize("query", [models.ml_score_targets, streams.stream_score_targets])
 def test_every_request_gets_one_answer(spark, awkward_dir, query):
     answers = query(spark, awkward_dir)
-    expected = run_sql(awkward_dir, f"SELECT target_id, {IS_SCORED} AS scored FROM forecast_requests")
-    assert_same_rows(answers.select("target_id", "scored"), expected)
+    expected = f"SELECT target_id, {IS_SCORED} AS scored FROM forecast_requests"
+    assert_same_rows(answers.select("target_id", "scored"), run_sql(awkward_dir, expected))
     for _, scored, *values in answers.collect():
         assert all(-12.5 <= value <= 30.1 if scored else value is None for value in values)
 
 
 def test_live_requests_meet_ever_newer_models(spark, small_dir):
     answers = streams.stream_retrain_and_serve(spark, small_dir).toPandas()
-    assert sorted(answers.target_id) == [id for id, *_ in rows_of(inputs.requests(spark, small_dir))]
+    requests = rows_of(inputs.requests(spark, small_dir))
+    assert sorted(answers.target_id) == [id for id, *_ in requests]
     assert answers.model_readings.notna().all() and answers.model_readings.nunique() > 1
     assert answers.model_readings.max() == inputs.history(spark, small_dir).count()
-    assert (answers.scored == answers.predicted_temp_c.notna()).all() and answers.scored.mean() > 0.9
+    assert (answers.scored == answers.predicted_temp_c.notna()).all()
+    assert answers.scored.mean() > 0.9
 
 
 def test_both_models_beat_the_mean_on_later_readings(spark, medium_dir):
@@ -109,7 +111,8 @@ def test_a_cut_deep_tree_scores_as_the_shallow_tree_does(spark, small_dir):
     history = inputs.history(spark, small_dir)
     rows = models.tune_tree_depth(spark, small_dir).toPandas()
     assert len(rows) == 12 and set(rows.n_train + rows.n_test) == {history.count()}
-    assert set(rows[rows.chosen].max_depth) == {rows.groupby("max_depth").test_rmse_c.mean().idxmin()}
+    best = rows.groupby("max_depth").test_rmse_c.mean().idxmin()
+    assert set(rows[rows.chosen].max_depth) == {best}
 
     in_fold = F.year("obs_date") % 3 == 1
     tree = trees.fit_model(history.where(~in_fold), trees.DECISION_TREE, trees.TreeSettings(6))
@@ -151,8 +154,10 @@ def test_the_forecast_job_weighs_the_sampled_delivery(spark, medium_dir):
 
 
 def test_the_command_line_trains_and_scores(spark, small_dir, tmp_path):
-    cli.main(f"train decision_tree --data {small_dir} --output {tmp_path}/tree --max-depth 1".split(), spark)
-    cli.main(f"score --data {small_dir} --decision-tree {tmp_path}/tree --output {tmp_path}/out".split(), spark)
+    train = f"train decision_tree --output {tmp_path}/tree --max-depth 1"
+    score = f"score --decision-tree {tmp_path}/tree --output {tmp_path}/out"
+    for command in (train, score):
+        cli.main([*command.split(), "--data", small_dir], spark)
     leaves = {node.value_c for node in trees.read_nodes(spark, f"{tmp_path}/tree")[1:]}
     answers = spark.read.parquet(f"{tmp_path}/out").where("scored")
     assert len(leaves) == 2 and {row.decision_tree_c for row in answers.collect()} <= leaves

@@ -4,7 +4,8 @@ import importlib
 
 import pytest
 
-from isotherm.plans import catalog
+from isotherm.plans import catalog, inputs
+from isotherm.sources.layout import Layout
 from tests.support import assert_same_rows, run_sql, write_tables
 
 QUERIES = catalog.queries()
@@ -21,12 +22,27 @@ SIZE_CHECKED = [
     "join_station_coordinates",
     "kernel_backtest",
     "nearest_stations",
+    "readings_of_listed_region",
+    "refresh_station_monthly_mean",
     "replace_precipitation_days",
     "station_distances",
     "station_sites",
     "suspect_readings",
 ]
 
+# The queries whose stored tables are partitioned once the archive is large.
+STORING = [
+    "refresh_station_monthly_mean",
+    "replace_precipitation_days",
+    "stream_daily_precipitation",
+    "stream_latest_readings",
+    "stream_monthly_counts_above",
+    "stream_regional_precipitation",
+    "stream_station_monthly_mean",
+    "stream_warm_wet_stations",
+    "upsert_temperature",
+]
+
 
 @pytest.mark.parametrize("name", SQL)
 def test_matches_sql_on_awkward_rows(spark, awkward_dir, name):
@@ -45,6 +61,12 @@ def test_matches_sql_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadc
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, SQL[name]))
 
 
+@pytest.mark.parametrize("name", STORING)
+def test_matches_sql_with_partitioned_tables(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(inputs, "layout", lambda *_: Layout(months=120, buckets=2))
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, SQL[name]))
+
+
 @pytest.mark.parametrize(
     "name",
     [

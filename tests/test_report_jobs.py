@@ -127,7 +127,7 @@ def test_a_run_checks_its_folders_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
     write_lines(tmp_path / "taken" / "notes.txt", "not ours")
     with pytest.raises(FileExistsError):
-        run_reports(spark, str(tmp_path / "partial"), str(tmp_path / "taken"), ["yearly_extremes_job"])
+        run_reports(spark, f"{tmp_path}/partial", f"{tmp_path}/taken", ["yearly_extremes_job"])
 
 
 def test_a_job_refuses_an_existing_folder_and_strictly_a_broken_line(spark, delivery, tmp_path):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.forecast.trees import training_set
 from isotherm.operators.joins import skew_safe_join
 from isotherm.operators.ordering import with_rank_position
 from isotherm.plans import catalog
@@ -17,13 +18,15 @@ from tests.support import lines_in, plan_of, rows_of
 @pytest.fixture
 def skewed(spark):
     """9,000 rows of which two thirds are exact copies, and a few have no key."""
-    key = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 50 > 0, (F.col("id") % 50).cast("string"))
+    rare = F.col("id") % 50
+    key = F.when(F.col("id") % 3 > 0, "hot").when(rare > 0, rare.cast("string"))
     return spark.range(0, 9000, 1, 8).select(key.alias("key"))
 
 
 @pytest.fixture
 def lookup(spark):
-    return small_table(spark, [("hot", 1), ("hot", 2), ("7", 3), ("absent", 4)], "key string, n int")
+    rows = [("hot", 1), ("hot", 2), ("7", 3), ("absent", 4)]
+    return small_table(spark, rows, "key string, n int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -58,6 +61,16 @@ def test_equal_rows_are_ranked_across_files(skewed, tmp_path):
     assert sum(";hot" in part.read_text() for part in parts) > 1
 
 
+def test_a_lopsided_history_is_trained_on_by_several_tasks(spark):
+    history = spark.range(0, 300_000, 1, 1).selectExpr(
+        "date_from_unix_date(CAST(id % 20000 AS INT)) AS obs_date",
+        "CAST(id % 24 AS INT) AS obs_hour",
+        *(f"rand({seed}) AS {name}" for seed, name in enumerate(("lat", "lon", "temp_c"))),
+    )
+    sizes = dict(training_set(history).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 300_000 and max(sizes.values()) < 160_000
+
+
 def test_years_and_threshold_reach_the_scan(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
@@ -68,7 +81,9 @@ def test_years_and_threshold_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<station:string,obs_date:date,temp_c:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["forecast_kernel_instant", "forecast_kernel_map", "station_distances"])
+@pytest.mark.parametrize(
+    "name", ["forecast_kernel_instant", "forecast_kernel_map", "station_distances"]
+)
 def test_kernel_plans_scan_once_and_join_on_keys(spark, small_dir, name):
     plan = plan_of(catalog.queries()[name](spark, small_dir))
     assert plan.count("temperature.parquet") <= 1

@@ -27,11 +27,13 @@ def frame(data_dir, sql):
 
 def test_the_sample_is_even_and_ignores_layout(spark, medium_dir):
     sample = archive.sample_readings(spark, medium_dir).toPandas()
-    sizes = frame(medium_dir, "SELECT station, count(*) n FROM temperature GROUP BY 1 HAVING n > 999")
+    busy_stations = "SELECT station, count(*) n FROM temperature GROUP BY 1 HAVING n > 999"
+    sizes = frame(medium_dir, busy_stations)
     for n, kept in [(n, (sample.station == id).sum()) for id, n in sizes.dropna().values]:
         assert abs(kept - 0.05 * n) <= 0.002 * n + 1.5 * math.sqrt(n)
-    shuffled = inputs.temperature(spark, medium_dir).repartition(7)
-    assert rows_of(sample_rows(shuffled)) == rows_of(sample_rows(inputs.temperature(spark, medium_dir)))
+    readings = inputs.temperature(spark, medium_dir)
+    shuffled = readings.repartition(7)
+    assert rows_of(sample_rows(shuffled)) == rows_of(sample_rows(readings))
     assert rows_of(sample_rows(shuffled, seed=1)) != rows_of(sample_rows(shuffled))
 
 
@@ -62,9 +64,10 @@ def assert_percentiles(result, groups, shares, error):
 
 
 def test_temperature_percentiles(spark, data_dir):
-    readings = frame(data_dir, f"SELECT station, month(obs_date) AS month, temp_c FROM {TEMPERATURE}")
+    readings = f"SELECT station, month(obs_date) AS month, temp_c FROM {TEMPERATURE}"
+    groups = frame(data_dir, readings).groupby(["station", "month"]).temp_c
     result = archive.approx_temperature_percentiles(spark, data_dir).collect()
-    assert_percentiles(result, readings.groupby(["station", "month"]).temp_c, (0.05, 0.5, 0.95), 0.01)
+    assert_percentiles(result, groups, (0.05, 0.5, 0.95), 0.01)
 
 
 def test_wet_day_percentiles(spark, data_dir):

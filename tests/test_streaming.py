@@ -66,7 +66,8 @@ def result_after(spark, job, query):
 
 def test_a_batch_that_comes_again_is_not_added_again(spark, precipitation, job):
     def run():
-        return result_after(spark, job, reports.daily_precipitation(precipitation.stream(), str(job)))
+        query = reports.daily_precipitation(precipitation.stream(), str(job))
+        return result_after(spark, job, query)
 
     precipitation.deliver(("1", DAY, 6, 99.9, RECEIVED), ("1", date(1990, 1, 1), 6, 1.0, RECEIVED))
     assert run()[1] == ("1", DAY, 99.9, 0.0, 0, False)
@@ -116,7 +117,8 @@ def test_a_station_that_leaves_a_band_is_removed(spark, temperature, precipitati
 
 def test_only_a_later_correction_replaces_a_value(spark, temperature, job):
     def run():
-        return result_after(spark, job, reports.station_monthly_mean(temperature.stream(), str(job)))
+        query = reports.station_monthly_mean(temperature.stream(), str(job))
+        return result_after(spark, job, query)
 
     temperature.deliver(("1", DAY, 6, 30.0, RECEIVED), ("1", DAY, 7, 10.0, LATER))
     assert run() == [(2013, 7, "1", 2, 20.0)]
@@ -183,7 +185,8 @@ def test_serving_goes_on_while_training_fails_and_then_switches(
     models = f"{job}/models"
 
     def train():
-        forecast.retrain(temperature.stream(), positions, f"{job}/trainer", models).awaitTermination()
+        trainer = forecast.retrain(temperature.stream(), positions, f"{job}/trainer", models)
+        trainer.awaitTermination()
 
     def answer(target_id):
         requests.deliver(request(target_id))
