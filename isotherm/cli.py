@@ -200,6 +200,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     await_all([started] if isinstance(started, StreamingQuery) else started)
 
 
+def _print_queries() -> None:
+    for name, query in catalog.queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     result = catalog.queries()[args.name](spark, args.data)
     return write_table(result, args.output) if args.output else result
@@ -222,8 +227,9 @@ def _add_report_commands(command: Callable[..., ArgumentParser]) -> None:
     )
     every.add_argument("--reports", nargs="+", choices=STANDARD_REPORTS, help="default: all ten")
 
+    command("queries", None, "list the ready-made queries")
     query = command("query", _query, "run a ready-made query over a data folder", "data")
-    query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="%(choices)s")
+    query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'queries'")
     query.add_argument("--output", help="also write the result as a new Parquet table here")
 
 
@@ -295,7 +301,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, summary: str, *options: str) -> ArgumentParser:
+    def command(name: str, run: Callable | None, summary: str, *options: str) -> ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         for option in options:
@@ -312,6 +318,9 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a session of its own unless one is given."""
     args = build_parser().parse_args(argv)
+    if args.run is None:
+        _print_queries()
+        return
     result = args.run(spark or build_session(), args)
     if result is not None and args.show > 0:
         result.show(args.show, truncate=60)

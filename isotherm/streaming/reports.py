@@ -182,7 +182,11 @@ def regional_precipitation(
 
 
 def latest_readings(
-    temperature: DataFrame, positions: DataFrame, folder: str, interval: str | None = None
+    temperature: DataFrame,
+    positions: DataFrame,
+    folder: str,
+    layout: Layout = Layout(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Current conditions: each station's newest reading, which a late older one never replaces."""
     recency = ["obs_date", "obs_hour", "received_at", "temp_c"]
@@ -192,4 +196,4 @@ def latest_readings(
         return stations.select("station", "newest.*").join(positions, "station", "left")
 
     readings = timed(temperature).select("station", *recency)
-    return keep_current(readings, folder, [Layer(RESULT, newest)], interval)
+    return keep_current(readings, folder, [Layer(RESULT, newest, layout.by_station())], interval)
