@@ -15,26 +15,27 @@ from pyspark.sql.types import StringType
 from isotherm.session import shuffle_width
 
 _FIELD_BYTES = 8
-# Spark's broadcast threshold is usually compared with compressed files, and sizes here are not.
+# Spark's broadcast threshold is usually compared with compressed files. Numbers are allowed the
+# same discount here, but text, which can be of any length, counts in full.
 _COMPRESSION = 4
 _MAX_SHARDS = 1024
 _SHARD = "_shard"
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether ``spark.sql.autoBroadcastJoinThreshold`` allows a table of this size in memory."""
+    """Whether ``spark.sql.autoBroadcastJoinThreshold`` allows a table of this size."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return n_bytes <= _COMPRESSION * int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return n_bytes <= int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
 def fixed_bytes(rows: DataFrame) -> int:
-    """The size in memory of one row of a flat table, apart from its text."""
-    return _FIELD_BYTES * (len(rows.columns) + 1)
+    """What one row of a flat table counts against the broadcast threshold, apart from its text."""
+    return _FIELD_BYTES * (len(rows.columns) + 1) // _COMPRESSION
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the size in memory of a flat table, counted rather than estimated."""
+    """Aggregate: the size of a flat table with its text, counted rather than estimated."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     return F.coalesce(F.sum(sum(text_bytes, F.lit(fixed_bytes(rows)))), F.lit(0))
@@ -65,7 +66,8 @@ def skew_safe_join(
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     n_shards = max(2, min(shuffle_width(rows.sparkSession), _MAX_SHARDS))
-    fingerprint = F.xxhash64(*keys)
+    # A hash depends on the type, and the two sides must agree on which keys are hot.
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(lookup.schema[key].dataType) for key in keys))
     # One pass without a shuffle finds every key with over half a shard's share of the rows. The
     # sketch holds at most 2 * n_shards keys.
     sketch = rows.select(fingerprint.alias("key")).freqItems(["key"], 1 / (2 * n_shards))

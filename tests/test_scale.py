@@ -36,6 +36,15 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, no_broadcast, how):
     assert Counter(salted.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize(
+    "left, right", [("int(7)", "7L"), ("7L", "int(7)"), ("double('-0.0')", "0D")]
+)
+def test_a_salted_join_matches_equal_keys_of_another_form(spark, no_broadcast, left, right):
+    rows = spark.range(0, 100, 1, 4).selectExpr(f"if(id > 0, {left}, NULL) AS key")
+    lookup = spark.range(2).selectExpr(f"if(id > 0, {right}, NULL) AS key")
+    assert skew_safe_join(rows, lookup, ["key"]).count() == 99
+
+
 def test_a_salted_join_shares_out_a_hot_key(spark, skewed, lookup, no_broadcast):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
