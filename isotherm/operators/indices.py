@@ -1,4 +1,4 @@
-"""Yearly climate indices per station: threshold days, heating demand and droughts.
+"""Yearly climate indices per station: threshold days, heating demand, droughts and downpours.
 
 They are counted over days rather than readings, so that stations which report at different
 rates can be compared. The thresholds are the customary ones (Zhang et al., 2011).
@@ -6,7 +6,11 @@ rates can be compared. The thresholds are the customary ones (Zhang et al., 2011
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.climate import unbroken_runs
@@ -49,3 +53,33 @@ def dry_spells(precipitation: DataFrame, wet_day_mm: float = WET_DAY_MM) -> Data
     A day without a report ends a spell, since nobody knows whether it was dry.
     """
     return unbroken_runs(daily_precipitation(precipitation).where(F.col("precip_mm") < wet_day_mm))
+
+
+def precipitation_return_levels(
+    precipitation: DataFrame,
+    members: DataFrame,
+    periods: Sequence[int] = (10, 50, 100),
+    min_days: int = 1,
+) -> DataFrame:
+    """Per region, the daily total that a station can expect to see once in each of ``periods``.
+
+    Single records are too short for this, so the wettest days of all station-years in a region
+    are pooled, and a Gumbel distribution is fitted by its moments (Gumbel, 1958). A year that was
+    only partly reported understates its maximum: ``avg_days`` shows how complete the years were,
+    and ``min_days`` leaves out the shorter ones. The levels are null for a single station-year.
+    """
+    years = (
+        daily_precipitation(precipitation)
+        .groupBy("station", F.year("obs_date"))
+        .agg(F.count("*").alias("n_days"), F.max("precip_mm").alias("wettest"))
+        .where(F.col("n_days") >= min_days)
+    )
+
+    def level(period: int) -> Column:
+        deviations = -(np.euler_gamma + math.log(-math.log1p(-1 / period))) * math.sqrt(6) / math.pi
+        expected = F.avg("wettest") + deviations * F.stddev_samp("wettest")
+        return expected.alias(f"once_in_{period}_years_mm")
+
+    regions = years.join(members, "station").groupBy("region_name")
+    evidence = F.count("*").alias("n_station_years"), F.avg("n_days").alias("avg_days")
+    return regions.agg(*evidence, *map(level, periods))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import climate, indices, network_series, sites, zones
+from isotherm.operators import climate, grid, indices, network_series, sites, zones
 from isotherm.plans import inputs
 
 
@@ -45,6 +45,13 @@ def wettest_five_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.wettest_periods(inputs.precipitation(spark, data_dir))
 
 
+def precipitation_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rainfall to expect once in 10, 50 and 100 years at a station of each region."""
+    return indices.precipitation_return_levels(
+        inputs.precipitation(spark, data_dir), inputs.members(spark, data_dir)
+    )
+
+
 def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a station broke its own heat or cold record for the calendar month."""
     return climate.record_breaking_days(inputs.temperature(spark, data_dir))
@@ -63,3 +70,13 @@ def station_climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A network-wide monthly series that does not shift as stations open and close."""
     return network_series.adjusted_series(inputs.temperature(spark, data_dir))
+
+
+def area_weighted_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's monthly mean by area, so that crowds of stations do not outvote the rest."""
+    return grid.area_weighted_mean(*inputs.network(spark, data_dir))
+
+
+def station_neighbour_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer each station reads than its neighbours, to find biased or misplaced ones."""
+    return grid.neighbour_departures(*inputs.network(spark, data_dir))

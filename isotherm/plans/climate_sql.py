@@ -98,3 +98,40 @@ STATION_TEMPERATURE_INDICES = f"""
     FROM (SELECT station, obs_date, min(temp_c) AS low, max(temp_c) AS high
           FROM {TEMPERATURE} GROUP BY ALL)
     GROUP BY ALL"""
+
+PRECIPITATION_RETURN_LEVELS = f"""
+    WITH days AS (
+        SELECT station, obs_date, CAST({EXACT_TOTAL} AS DOUBLE) AS total
+        FROM {PRECIPITATION} GROUP BY ALL
+    ), years AS (
+        SELECT station, year(obs_date), count(*) AS n_days, max(total) AS wettest
+        FROM days GROUP BY ALL
+    ), fits AS (
+        SELECT region_name, count(*) AS n_station_years, avg(n_days) AS avg_days,
+               stddev_samp(wettest) * sqrt(6) / pi() AS scale,
+               avg(wettest) - 0.5772156649015329 * scale AS mode
+        FROM years JOIN {MEMBERS} USING (station) GROUP BY region_name)
+    SELECT region_name, n_station_years, avg_days,
+           mode - scale * ln(-ln(0.9)) AS once_in_10_years_mm,
+           mode - scale * ln(-ln(0.98)) AS once_in_50_years_mm,
+           mode - scale * ln(-ln(0.99)) AS once_in_100_years_mm
+    FROM fits"""
+
+_MEANS_IN_CELLS = f"""(
+    SELECT *, least(floor(lat / 2) * 2, 88) AS south, floor(lon / 4) * 4 AS west
+    FROM ({STATION_MONTHLY_MEAN_ALL_YEARS}) JOIN {POSITIONS} USING (station))"""
+
+AREA_WEIGHTED_MONTHLY_MEAN = f"""
+    SELECT year, month, count(*) AS n_cells, CAST(sum(n) AS BIGINT) AS n_stations,
+           sum(mean * cos(radians(south + 1))) / sum(cos(radians(south + 1))) AS avg_temp_c
+    FROM (SELECT year, month, south, west, count(*) AS n, avg(avg_temp_c) AS mean
+          FROM {_MEANS_IN_CELLS} GROUP BY ALL)
+    GROUP BY year, month"""
+
+STATION_NEIGHBOUR_DEPARTURES = f"""
+    SELECT station, count(*) AS n_months, avg(departure) AS departure_c,
+           stddev_pop(departure) AS spread_c
+    FROM (SELECT own.station, avg(own.avg_temp_c - other.avg_temp_c) AS departure
+          FROM {_MEANS_IN_CELLS} own JOIN {_MEANS_IN_CELLS} other USING (south, west, year, month)
+          WHERE own.station <> other.station GROUP BY own.station, year, month)
+    GROUP BY station"""
