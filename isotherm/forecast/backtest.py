@@ -13,6 +13,7 @@ from isotherm.forecast import kernel, trees
 from isotherm.forecast.history import located_history, target_features
 from isotherm.forecast.kernel import (
     HELD_OUT,
+    TOTALS_OF_METHOD,
     WIDTHS,
     forecasts_from_totals,
     kernel_forecast,
@@ -98,10 +99,11 @@ def bandwidth_search(
     ``n_cases`` leaves out the cases whose weights vanish under a setting, so compare it too.
     """
     grid = sorted(set(product(km, days, hours)))
-    totals = kernel_totals(temperature, positions, cases, [Bandwidths(*widths) for widths in grid])
+    tried = [Bandwidths(*widths) for widths in grid]
+    totals = kernel_totals(temperature, positions, cases, TOTALS_OF_METHOD["kernel_product"], tried)
     forecast = F.col("kernel_product_c")
     errors = (
-        totals.select(*WIDTHS, "observed_c", *forecasts_from_totals())
+        totals.select(*WIDTHS, "observed_c", *forecasts_from_totals(["kernel_product"]))
         .groupBy(*WIDTHS)
         .agg(F.count(forecast).alias("n_cases"), _rmse(forecast).alias("rmse_c"))
     )

@@ -8,21 +8,19 @@ three exact steps, and only the first one reads it:
 1. per station, hour of the day and target *date*, with the season weight;
 2. per target *place*, date and hour of the day, with the distance weight;
 3. per target, with the hour weight.
-
-In the names of the sums, ``d`` is the distance weight, ``s`` the season weight and ``t`` the
-temperature: ``sum_dst`` is the sum of their product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.forecast import terms
+from isotherm.forecast.seasons import SeasonBlocks
 from isotherm.forecast.targets import Place, at_hours
-from isotherm.functions.calendar import SEASON_DAYS, season_phase
 from isotherm.functions.geo import great_circle_km
 from isotherm.functions.kernels import (
     Bandwidths,
@@ -32,17 +30,20 @@ from isotherm.functions.kernels import (
     weighted_mean,
     zero_if_negligible,
 )
-from isotherm.operators.joins import fixed_bytes, skew_safe_join, spread, total_bytes
+from isotherm.operators.joins import skew_safe_join, spread, total_bytes
 from isotherm.operators.readings import HOUR_KEY, timed
 from isotherm.operators.stations import with_position
-from isotherm.session import shuffle_width, small_table
-
-METHODS = ("kernel_sum", "kernel_product")
+from isotherm.session import shuffle_width
+
+# The total weight and the total weighted temperature behind each method's forecast.
+TOTALS_OF_METHOD = {
+    "kernel_sum": ("sum_weight", "sum_weighted"),
+    "kernel_product": ("product_weight", "product_weighted"),
+}
+METHODS = tuple(TOTALS_OF_METHOD)
+TOTALS = ("n_readings", *TOTALS_OF_METHOD["kernel_sum"], *TOTALS_OF_METHOD["kernel_product"])
 HELD_OUT = "held_out_station"
 WIDTHS = ["h_km", "h_days", "h_hours"]
-TOTALS = ["n_readings", "sum_weight", "sum_weighted", "product_weight", "product_weighted"]
-
-_SEASON_SUMS = ["n", "sum_t", "sum_s", "sum_st", "sum_stt", "sum_ss"]
 
 
 class Cutoff(Enum):
@@ -60,125 +61,49 @@ def _each(values: set[float]) -> Column:
     return F.lit(options[0]) if len(options) == 1 else F.explode(F.lit(options))
 
 
-def _sums_with_season(s: Column) -> list[Column]:
-    """The aggregates of step 1, over readings with the season weight ``s``."""
-    t = F.col("temp_c")
-    return [
-        F.count("*").alias("n"),
-        F.sum(t).alias("sum_t"),
-        F.sum(s).alias("sum_s"),
-        F.sum(s * t).alias("sum_st"),
-        F.sum(s * t * t).alias("sum_stt"),
-        F.sum(s * s).alias("sum_ss"),
-    ]
-
-
-def _sums_with_distance(d: Column) -> list[Column]:
-    """The aggregates of step 2, over the sums of stations with the distance weight ``d``."""
-    return [
-        *(F.sum(name).alias(name) for name in ("n", "sum_t", "sum_s", "sum_st")),
-        F.sum(d * F.col("n")).alias("sum_d"),
-        F.sum(d * F.col("sum_t")).alias("sum_dt"),
-        F.sum(d * F.col("sum_s")).alias("sum_ds"),
-        F.sum(d * F.col("sum_st")).alias("sum_dst"),
-        F.sum(d * F.col("sum_stt")).alias("sum_dstt"),
-        F.sum(d * d * F.col("sum_ss")).alias("sum_ddss"),
-    ]
-
-
-def _totals_with_hour(width: float | Column) -> list[Column]:
-    """The aggregates of step 3, over the sums of each ``obs_hour`` that a target may use."""
-    h = hour_weight(F.col("target_hour") - F.col("obs_hour"), width)
-    return [
-        F.sum("n").alias("n_readings"),
-        F.sum(F.col("sum_d") + F.col("sum_s") + h * F.col("n")).alias("sum_weight"),
-        F.sum(F.col("sum_dt") + F.col("sum_st") + h * F.col("sum_t")).alias("sum_weighted"),
-        F.sum(h * F.col("sum_ds")).alias("product_weight"),
-        F.sum(h * F.col("sum_dst")).alias("product_weighted"),
-        F.sum(h * F.col("sum_dstt")).alias("product_weighted_squares"),
-        F.sum(h * h * F.col("sum_ddss")).alias("product_squared_weights"),
-    ]
-
-
-def season_sums(
-    temperature: DataFrame,
-    target_days: Collection[int],
-    widths_days: set[float],
-    cutoff: Cutoff = Cutoff.DATE_AND_HOUR,
-    reach_days: int = SEASON_DAYS // 2,
-) -> DataFrame:
-    """Step 1: sums per ``station, target_date, h_days, obs_hour`` over the readings before a date.
+def _station_sums(temperature: DataFrame, seasons: SeasonBlocks, cutoff: Cutoff) -> DataFrame:
+    """Step 1: per ``station, target_date, h_days``, the sums of each hour of the day as ``hours``.
 
-    ``target_days`` are the distinct target dates, counted from 1970. The weights come from a
-    table with one row per target date and day of the season, joined on that day. Readings more
-    than ``reach_days`` off the season are left out; by default none are. ``hour_limited`` marks
-    the sums that only count for later target hours.
+    A station's hours travel together so that its distance to a place is computed once.
+    ``hour_limited`` marks the sums that only count for later target hours.
     """
-    days = small_table(temperature.sparkSession, [(day,) for day in target_days], "day int")
-    offset = F.col("offset")
-    seasons = (
-        days.select(F.date_from_unix_date("day").alias("target_date"))
-        .withColumn("h_days", _each(widths_days))
-        .withColumn("offset", F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))))
-        .select(
-            F.pmod(season_phase("target_date") + offset, F.lit(SEASON_DAYS)).alias("phase"),
-            "target_date",
-            "h_days",
-            gaussian(offset, F.col("h_days")).alias("s"),
-        )
-    )
-    readings = timed(temperature).withColumn("phase", season_phase("obs_date"))
-    days_before = F.datediff("target_date", "obs_date")
-    if cutoff is Cutoff.INSTANT:
-        eligible, hour_limited = days_before >= 0, days_before == 0
-    else:
-        eligible, hour_limited = days_before > 0, F.lit(True)
-    size = len(target_days) * len(widths_days) * (2 * reach_days + 1) * fixed_bytes(seasons)
-    return (
-        skew_safe_join(readings, seasons, ["phase"], lookup_bytes=size)
-        .where(eligible)
-        .groupBy("station", "target_date", "h_days", "obs_hour", hour_limited.alias("hour_limited"))
-        .agg(*_sums_with_season(F.col("s")))
-    )
+    instant = cutoff is Cutoff.INSTANT
+    sums = seasons.unpack(spread(seasons.packed_sums(temperature, instant), "station"))
+    limited = F.col("own_date").eqNullSafe(F.col("target_date")) if instant else F.lit(True)
+    values = [name for name in sums.columns if name.startswith("sum_")]
+    hours = F.collect_list(F.struct("obs_hour", limited.alias("hour_limited"), *values))
+    return sums.groupBy("station", "target_date", "h_days").agg(hours.alias("hours"))
 
 
-def _distance_sums(
-    by_station: DataFrame,
-    positions: DataFrame,
-    places: DataFrame,
-    places_bytes: int,
-    widths_km: set[float],
+def _place_sums(
+    pairs: DataFrame, place: list[str], widths_km: set[float], totals: Sequence[str]
 ) -> DataFrame:
-    """Step 2: sums per place, ``h_km``, ``h_days`` and hour of the day."""
-    # A station's hours travel as one array, so that its distance to a place is computed once.
-    day_profile = F.collect_list(F.struct("obs_hour", "hour_limited", *_SEASON_SUMS))
-    stations = (
-        spread(by_station, "station")
-        .groupBy("station", "target_date", "h_days")
-        .agg(day_profile.alias("hours"))
-        .join(positions, "station")
-    )
-    pairs = skew_safe_join(stations, places, ["target_date"], lookup_bytes=places_bytes)
-    if HELD_OUT in places.columns:
+    """Step 2: from pairs of a station and a place, the sums per place, widths and hour."""
+    if HELD_OUT in place:
         pairs = pairs.where(~F.col("station").eqNullSafe(F.col(HELD_OUT)))
     return (
         pairs.withColumn("km", great_circle_km("lat", "lon", "target_lat", "target_lon"))
         .withColumn("h_km", _each(widths_km))
         .withColumn("d", gaussian(F.col("km"), F.col("h_km")))
-        .select(*places.columns, "h_km", "h_days", "d", F.inline("hours"))
-        .groupBy(*places.columns, "h_km", "h_days", "obs_hour", "hour_limited")
-        .agg(*_sums_with_distance(F.col("d")))
+        .select(*place, "h_km", "h_days", "d", F.inline("hours"))
+        .groupBy(*place, "h_km", "h_days", "obs_hour", "hour_limited")
+        .agg(*terms.with_distance(totals))
     )
 
 
+def _hour_weight(width: float | Column) -> Column:
+    return hour_weight(F.col("target_hour") - F.col("obs_hour"), width)
+
+
 def kernel_totals(
     temperature: DataFrame,
     positions: DataFrame,
     targets: DataFrame,
+    totals: Sequence[str] = TOTALS,
     settings: Sequence[Bandwidths] = (Bandwidths(),),
     cutoff: Cutoff = Cutoff.DATE_AND_HOUR,
 ) -> DataFrame:
-    """The weight totals of each target that has an eligible reading. Totals of batches add up.
+    """The named ``totals`` of each target that has an eligible reading. Totals of batches add up.
 
     ``targets`` holds distinct rows with a position, date and hour, and any non-null id columns.
     If it has a ``held_out_station`` column, that station's readings do not count for the row.
@@ -187,19 +112,23 @@ def kernel_totals(
     place = [column for column in targets.columns if column != "target_hour"]
     dated = targets.where(F.col("target_date").isNotNull()).groupBy(F.unix_date("target_date"))
     bytes_by_day = dict(dated.agg(total_bytes(targets)).collect())
-    by_place = _distance_sums(
-        season_sums(temperature, bytes_by_day, {widths.days for widths in settings}, cutoff),
-        positions,
+    seasons = SeasonBlocks(
+        bytes_by_day, {widths.days for widths in settings}, terms.terms_of_station(totals)
+    )
+    pairs = skew_safe_join(
+        _station_sums(temperature, seasons, cutoff).join(positions, "station"),
         targets.select(*place).distinct(),
-        sum(bytes_by_day.values()),
-        {widths.km for widths in settings},
+        ["target_date"],
+        lookup_bytes=sum(bytes_by_day.values()),
     )
     return (
-        by_place.join(targets, place)
+        _place_sums(pairs, place, {widths.km for widths in settings}, totals)
+        .join(targets, place)
         .where(~F.col("hour_limited") | (F.col("obs_hour") < F.col("target_hour")))
         .withColumn("h_hours", _each({widths.hours for widths in settings}))
+        .withColumn("h", _hour_weight(F.col("h_hours")))
         .groupBy(*targets.columns, *WIDTHS)
-        .agg(*_totals_with_hour(F.col("h_hours")))
+        .agg(*terms.with_hour(totals))
     )
 
 
@@ -220,24 +149,27 @@ def totals_at_place(
     """
     return (
         timed(temperature, before=place.day)
+        .withColumn("s", _season_weight(place, widths))
         .groupBy("station", "obs_hour")
-        .agg(*_sums_with_season(_season_weight(place, widths)))
+        .agg(*terms.with_season(TOTALS))
         .join(positions, "station")
+        .withColumn("d", _distance_weight(place, widths))
         .groupBy("obs_hour")
-        .agg(*_sums_with_distance(_distance_weight(place, widths)))
+        .agg(*terms.with_distance(TOTALS))
         .transform(at_hours)
         .where(F.col("obs_hour") < F.col("target_hour"))
+        .withColumn("h", _hour_weight(widths.hours))
         .groupBy("target_hour")
-        .agg(*_totals_with_hour(widths.hours))
-        .select("target_hour", *TOTALS)
+        .agg(*terms.with_hour(TOTALS))
     )
 
 
-def forecasts_from_totals() -> list[Column]:
-    """``kernel_sum_c`` and ``kernel_product_c``; null where the weights have vanished."""
+def forecasts_from_totals(methods: Sequence[str] = METHODS) -> list[Column]:
+    """Each method's forecast as a column ``<method>_c``; null where the weights have vanished."""
+    totals = {method: TOTALS_OF_METHOD[method] for method in methods}
     return [
-        weighted_mean("sum_weighted", "sum_weight").alias("kernel_sum_c"),
-        weighted_mean("product_weighted", "product_weight").alias("kernel_product_c"),
+        weighted_mean(weighted, weight).alias(f"{method}_c")
+        for method, (weight, weighted) in totals.items()
     ]
 
 
@@ -247,10 +179,30 @@ def kernel_forecast(
     targets: DataFrame,
     widths: Bandwidths = Bandwidths(),
     cutoff: Cutoff = Cutoff.DATE_AND_HOUR,
+    methods: Sequence[str] = METHODS,
 ) -> DataFrame:
-    """Targets with ``n_readings`` and both kernels' forecasts, from every eligible reading."""
-    totals = kernel_totals(temperature, positions, targets, [widths], cutoff)
-    return totals.select(*targets.columns, "n_readings", *forecasts_from_totals())
+    """Targets with ``n_readings`` and the forecasts of ``methods``, from every eligible reading."""
+    needed = ["n_readings", *(total for method in methods for total in TOTALS_OF_METHOD[method])]
+    totals = kernel_totals(temperature, positions, targets, needed, [widths], cutoff)
+    return totals.select(*targets.columns, "n_readings", *forecasts_from_totals(methods))
+
+
+def chance_below(
+    temperature: DataFrame,
+    positions: DataFrame,
+    targets: DataFrame,
+    threshold_c: float = 0.0,
+    widths: Bandwidths = Bandwidths(),
+) -> DataFrame:
+    """Targets with the ``chance`` of a temperature below ``threshold_c``, by default of frost.
+
+    It is the share of the product kernel's weight that lies on such readings. A forecast of 2
+    degrees says little about ice on the roads without it.
+    """
+    below = (F.col("temp_c") < threshold_c).cast("double")
+    outcomes = timed(temperature).withColumn("temp_c", below)
+    shares = kernel_forecast(outcomes, positions, targets, widths, methods=["kernel_product"])
+    return shares.withColumnRenamed("kernel_product_c", "chance")
 
 
 def kernel_support(
@@ -268,7 +220,9 @@ def kernel_support(
     weight = F.col("product_weight")
     mean = F.col("product_weighted") / weight
     variance = F.col("product_weighted_squares") / weight - mean**2
-    totals = kernel_totals(temperature, positions, targets, [widths])
+    squares = ["product_weighted_squares", "product_squared_weights"]
+    needed = [*TOTALS_OF_METHOD["kernel_product"], *squares]
+    totals = kernel_totals(temperature, positions, targets, needed, [widths])
     return totals.where(weight >= min_weight).select(
         *targets.columns,
         weight.alias("total_weight"),

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.forecast.kernel import season_sums
+from isotherm.forecast.seasons import SeasonBlocks
 from isotherm.forecast.targets import TARGET, is_answerable
 from isotherm.functions.calendar import SEASON_DAYS
 from isotherm.functions.geo import EARTH_RADIUS_KM, haversine
@@ -29,10 +29,21 @@ from isotherm.session import checkpoint
 _NODE_SPACING = 0.6
 # The weight that each cut-off tail may have in all, as a share of ``min_weight``.
 _TAIL_SHARE = 1e-3
-# The rings nearest the poles keep enough nodes to stay circles, and the midpoint rule
-# overstates their area by a twelfth.
-_MIN_RING_NODES = 8
-_POLAR_AREA = 11 / 12
+# Extra nodes on each ring, which keep the small rings near the poles round.
+_SPARE_NODES = 4
+
+
+def _ring_geometry(ring: Column, step: float) -> dict[str, Column]:
+    """The latitude and width in radians of a ring of nodes, counted from 0 at the South Pole.
+
+    These are the nodes and weights of Gauss-Legendre quadrature, by their asymptotic formula.
+    They are almost ``step`` apart, but unlike even rings they stay accurate at the poles.
+    """
+    angle, bend = (ring + 0.75) * step, (step / math.pi) ** 2 / 8
+    return {
+        "ring_phi": angle + bend * F.cot(angle) - math.pi / 2,
+        "ring_width": step * (1 - bend / F.sin(angle) ** 2),
+    }
 
 
 def around_nodes(rows: DataFrame, lat: str, lon: str, width_km: float, reach: float) -> DataFrame:
@@ -42,17 +53,18 @@ def around_nodes(rows: DataFrame, lat: str, lon: str, width_km: float, reach: fl
     distance weight between them. Weights below ``exp(-reach^2)`` are not reproduced.
     """
     n_rings = math.ceil(math.pi * EARTH_RADIUS_KM / (_NODE_SPACING * width_km))
-    ring_step = math.pi / n_rings
+    ring_step = math.pi / (n_rings + 0.5)
     radius = min(reach * width_km / math.sqrt(2) / EARTH_RADIUS_KM, math.pi)
     phi, lam = F.radians(lat), F.radians(lon)
 
-    southmost = F.greatest(F.floor((phi + (math.pi / 2 - radius)) / ring_step), F.lit(0))
-    northmost = F.least(F.floor((phi + (math.pi / 2 + radius)) / ring_step), F.lit(n_rings - 1))
-    ring = F.col("ring")
-    ring_phi = (ring + 0.5) * ring_step - math.pi / 2
-    rings = rows.withColumn("ring", F.explode(F.sequence(southmost, northmost))).withColumns(
+    from_south = (phi + math.pi / 2) / ring_step - 0.25
+    southmost = F.greatest(F.floor(from_south - radius / ring_step), F.lit(0))
+    northmost = F.least(F.floor(from_south + radius / ring_step), F.lit(n_rings - 1))
+    ring, ring_phi = F.col("ring"), F.col("ring_phi")
+    rings = rows.withColumn("ring", F.explode(F.sequence(southmost, northmost)))
+    rings = rings.withColumns(_ring_geometry(ring, ring_step)).withColumns(
         {
-            "n_nodes": F.greatest(F.ceil(F.cos(ring_phi) * 2 * n_rings), F.lit(_MIN_RING_NODES)),
+            "n_nodes": F.ceil(F.cos(ring_phi) * 2 * n_rings) + _SPARE_NODES,
             "along": haversine(ring_phi - phi),
             "across": F.cos(ring_phi) * F.cos(phi),
         }
@@ -64,8 +76,7 @@ def around_nodes(rows: DataFrame, lat: str, lon: str, width_km: float, reach: fl
     half_arc = 2 * F.asin(F.sqrt(F.least(F.greatest(room, F.lit(0.0)), F.lit(1.0))))
     westmost = F.round((lam - half_arc) / node_step).cast("long")
     eastmost = F.least(F.round((lam + half_arc) / node_step).cast("long"), westmost + n_nodes - 1)
-    polar = F.when(ring.isin(0, n_rings - 1), _POLAR_AREA).otherwise(1.0)
-    area = polar * F.cos(ring_phi) * node_step * (ring_step * EARTH_RADIUS_KM**2)
+    area = F.col("ring_width") * F.cos(ring_phi) * node_step * EARTH_RADIUS_KM**2
     nodes = rings.withColumn("scale", F.sqrt(area * (4 / math.pi)) / width_km).withColumn(
         "index", F.explode(F.sequence(westmost, eastmost))
     )
@@ -74,7 +85,7 @@ def around_nodes(rows: DataFrame, lat: str, lon: str, width_km: float, reach: fl
     km = F.asin(sine) * (2 * EARTH_RADIUS_KM)
     return nodes.select(
         *rows.columns,
-        (ring * (2 * n_rings + _MIN_RING_NODES) + F.pmod("index", n_nodes)).alias("node"),
+        (ring * (2 * n_rings + _SPARE_NODES) + F.pmod("index", n_nodes)).alias("node"),
         (F.col("scale") * gaussian(km, width_km / math.sqrt(2))).alias("share"),
     )
 
@@ -85,20 +96,20 @@ def _node_totals(
     """``weight`` and ``weighted`` temperature per node and asked ``target_date, target_hour``."""
     days = [day for (day,) in times.select(F.unix_date("target_date")).distinct().collect()]
     reach_days = min(math.ceil(reach * widths.days), SEASON_DAYS // 2)
-    by_station = season_sums(temperature, days, {widths.days}, reach_days=reach_days)
+    seasons = SeasonBlocks(days, [widths.days], ["s", "st"], reach_days)
     nodes = around_nodes(spread(positions, "station"), "lat", "lon", widths.km, reach)
     by_node = (
-        spread(by_station, "station")
+        spread(seasons.packed_sums(temperature), "station")
         .join(nodes.hint("merge"), "station")
-        .groupBy("node", "target_date", "obs_hour")
-        .agg(*_scaled_sums(F.col("share"), "sum_s", "sum_st"))
+        .groupBy("node", "obs_hour", "block")
+        .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in seasons.columns))
     )
     by_hour = hour_weight(F.col("target_hour") - F.col("obs_hour"), widths.hours)
     return (
-        skew_safe_join(spread(by_node, "node"), times, ["target_date"])
+        skew_safe_join(seasons.unpack(spread(by_node, "node")), times, ["target_date"])
         .where(F.col("obs_hour") < F.col("target_hour"))
         .groupBy("node", "target_date", "target_hour")
-        .agg(*_scaled_sums(by_hour, "weight", "weighted"))
+        .agg(*_scaled_sums(by_hour, "sum_s", "sum_st"))
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import hour_label
 from isotherm.functions.geo import in_range
+from isotherm.functions.numbers import double_array
 from isotherm.session import small_table
 
 PLACE_AND_DATE = ["target_lat", "target_lon", "target_date"]
@@ -56,12 +57,11 @@ def grid_places(
     day: date,
 ) -> DataFrame:
     """The points of a regular grid from the first to the last latitude and longitude."""
-    n_lats, n_lons = (round((last - first) / step) + 1 for first, last in (lats, lons))
-    return spark.range(n_lats * n_lons).select(
-        (F.floor(F.col("id") / n_lons) * float(step) + lats[0]).alias("target_lat"),
-        (F.col("id") % n_lons * float(step) + lons[0]).alias("target_lon"),
-        F.lit(day).alias("target_date"),
-    )
+    grid = small_table(spark, [(day,)], "target_date date")
+    for name, (first, last) in {"target_lat": lats, "target_lon": lons}.items():
+        lines = (first + n * step for n in range(round((last - first) / step) + 1))
+        grid = grid.withColumn(name, F.explode(double_array(lines)))
+    return grid.select(*PLACE_AND_DATE)
 
 
 def full_day_targets(requests: DataFrame, hours: Sequence[int] = FORECAST_HOURS) -> DataFrame:

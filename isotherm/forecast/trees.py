@@ -49,14 +49,15 @@ def _with_vector(rows: DataFrame, features: list[Column]) -> DataFrame:
 
 
 def training_set(history: DataFrame) -> DataFrame:
-    """Pin a history for training, in evenly sized and sorted partitions.
+    """Pin a history as ``obs_date, features, temp_c``, in evenly sized and sorted partitions.
 
-    Fitting passes over it once per tree level, and each pass waits for its slowest task. A lost
-    executor must find the same rows in the same order again, or a seeded resample would change.
+    Fitting passes over it many times, and each pass waits for its slowest task. A lost executor
+    must find the same rows in the same order again, or a seeded resample would change.
     """
     columns = ["obs_date", "obs_hour", "lat", "lon", "temp_c"]
-    balanced = history.select(*columns).hint("rebalance", *columns)
-    return checkpoint(balanced.sortWithinPartitions(*columns))
+    balanced = history.select(*columns).hint("rebalance", *columns).sortWithinPartitions(*columns)
+    vectors = _with_vector(balanced, reading_features())
+    return checkpoint(vectors.select("obs_date", "features", "temp_c"))
 
 
 def fit_model(
@@ -72,7 +73,7 @@ def fit_model(
         raise ValueError(f"unknown method {method!r}; choose from {METHODS}")
     if training.isEmpty():
         return None
-    return learner.fit(_with_vector(training, reading_features()))
+    return learner.fit(training)
 
 
 def fit_models(
@@ -110,10 +111,10 @@ def predict(
     return predicted.drop("features")
 
 
-def with_leaf(readings: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
-    """Located readings with the ``leaf`` that they reach, counted from 0 at the left."""
-    routed = tree.transform(_with_vector(readings, reading_features()), {tree.leafCol: "leaf"})
-    return routed.select(*readings.columns, F.col("leaf").cast("int").alias("leaf"))
+def with_leaf(training: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
+    """A training set with the ``leaf`` that each row reaches, counted from 0 at the left."""
+    routed = tree.transform(training, {tree.leafCol: "leaf"})
+    return routed.select(*training.columns, F.col("leaf").cast("int").alias("leaf"))
 
 
 def answer_requests(

@@ -25,11 +25,9 @@ def year_and_month(day: str = "obs_date") -> list[Column]:
 
 def calendar_columns(day: str = "obs_date") -> list[Column]:
     """The ``year``, ``month``, ``day`` and ``year_month`` ('yyyy-MM') columns of a date."""
-    return [
-        *year_and_month(day),
-        F.dayofmonth(day).alias("day"),
-        F.date_format(day, "yyyy-MM").alias("year_month"),
-    ]
+    # Several times faster than ``date_format``, which goes by way of a zoned timestamp.
+    year_month = F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
+    return [*year_and_month(day), F.dayofmonth(day).alias("day"), year_month.alias("year_month")]
 
 
 def in_years(years: Years | None, day: str = "obs_date") -> Column:

@@ -61,4 +61,5 @@ def exact_mean(amount: str, times: Column | None = None) -> Column:
 
 def double_array(values: Iterable[float]) -> Column:
     """A constant array, sent as one string because a call per element is slow for long arrays."""
-    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+    text = ",".join(repr(float(value)) for value in values)
+    return F.array_remove(F.split(F.lit(text), ","), "").cast("array<double>")

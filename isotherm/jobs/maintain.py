@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.calendar import Years, year_and_month
 from isotherm.functions.geo import great_circle_km
 from isotherm.operators.joins import skew_safe_join
-from isotherm.operators.readings import HOUR_KEY, timed, usable
+from isotherm.operators.readings import HOUR_KEY, current_values, timed, usable
 from isotherm.operators.reports import MEAN_YEARS
 from isotherm.operators.stations import station_positions
 from isotherm.session import checkpoint, small_table
@@ -29,7 +29,7 @@ from isotherm.sources.delivery import (
     screened,
 )
 from isotherm.sources.layout import Layout
-from isotherm.sources.table import VersionedTable
+from isotherm.sources.table import Commit, VersionedTable
 
 
 def _create(rows: DataFrame, path: str, partition_by: str | None, **notes: Any) -> VersionedTable:
@@ -50,9 +50,13 @@ def _apply(
 ) -> None:
     """Replace the partitions that ``delivered`` touches with ``merge`` of their stored rows."""
     quarantine = f"{table.path}/quarantine/{uuid.uuid4().hex}"
-    touched = screened({quarantine: rejected}, strict, lambda: table.partitions_of(delivered))
     notes["quarantine"] = None if strict else quarantine
-    table.commit(merge(table.read(touched)), touched, notes)
+
+    def stage() -> Commit:
+        touched = table.partitions_of(delivered)
+        return table.stage(merge(table.read(touched)), touched, notes)
+
+    table.publish(screened({quarantine: rejected}, strict, stage))
 
 
 def _action(old: Column, new: Column) -> Column:
@@ -69,8 +73,7 @@ def store_temperature(
     temperature: DataFrame, path: str, layout: Layout = Layout()
 ) -> VersionedTable:
     """Store one value per station, date and hour: the last received, then the highest."""
-    current = F.max(F.struct("received_at", "temp_c")).getField("temp_c").alias("temp_c")
-    values = timed(temperature).groupBy(*HOUR_KEY).agg(current)
+    values = current_values(timed(temperature)).drop("received_at")
     stored = values.withColumns({"action": F.lit("kept"), "version": F.lit(1)})
     return _create(stored, path, layout.by_date())
 

@@ -8,82 +8,101 @@ from pyspark.sql import functions as F
 from isotherm.functions.calendar import CLOCK_HOURS, is_late, season_phase, year_and_month
 from isotherm.functions.kernels import Bandwidths, hour_weight, season_weight, weighted_mean
 from isotherm.functions.numbers import is_finite
-from isotherm.operators.joins import skew_safe_join
+from isotherm.operators.joins import skew_safe_join, spread
 from isotherm.operators.readings import HOUR_KEY, timed, usable
 from isotherm.operators.summaries import daily_temperature_range, value_frequency
 from isotherm.session import checkpoint
 
+_STATION_MONTH = ["station", "year", "month"]
+# The dates that fit into the bits of one long integer.
+_SPAN_DAYS = 64
 
-def station_coverage(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
-    """Audit each station's record of each measure: span, outages, missing, shared and late rows.
-
-    Rows are counted per hour, then per day, and only the days meet in a per-station window.
-    """
 
-    def audited(readings: DataFrame, measure: str, value: str) -> DataFrame:
-        return readings.dropna(subset=["station", "obs_date"]).select(
-            F.lit(measure).alias("measure"),
-            *HOUR_KEY,
-            (~is_finite(value).eqNullSafe(True)).alias("missing"),
-            is_late().alias("late"),
+def _coverage(readings: DataFrame, value: str) -> DataFrame:
+    """Rows are counted per hour, then per span of 64 dates, and only spans meet in a window."""
+    hours = (
+        readings.dropna(subset=["station", "obs_date"])
+        .groupBy(*HOUR_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~is_finite(value).eqNullSafe(True)).alias("n_missing"),
+            F.count_if(is_late()).alias("n_late"),
         )
-
-    def totals(*columns: str) -> list[Column]:
-        return [F.sum(column).alias(column) for column in columns]
-
-    rows = audited(temperature, "temperature", "temp_c").unionByName(
-        audited(precipitation, "precipitation", "precip_mm")
     )
-    hours = rows.groupBy("measure", *HOUR_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("missing").alias("n_missing"),
-        F.count_if("late").alias("n_late"),
+    day = F.unix_date("obs_date")
+    counts = [F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_late")]
+    spans = hours.groupBy("station", F.floor(day / _SPAN_DAYS)).agg(
+        *counts,
+        F.count_if(F.col("obs_hour").isNotNull() & (F.col("n_rows") > 1)).alias("n_shared_hours"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.expr(f"bit_or(shiftleft(1L, pmod(unix_date(obs_date), {_SPAN_DAYS})))").alias("reported"),
     )
-    shared = F.col("obs_hour").isNotNull() & (F.col("n_rows") > 1)
-    days = hours.groupBy("measure", "station", "obs_date").agg(
-        *totals("n_rows", "n_missing", "n_late"), F.count_if(shared).alias("n_shared_hours")
-    )
-    record = Window.partitionBy("measure", "station").orderBy("obs_date")
-    day_before = F.lag("obs_date").over(record)
+    # ``reported`` has a bit per date, so the outages within a span are its inner runs of zeros.
+    outages = F.split(F.btrim(F.bin("reported"), F.lit("0")), "1")
+    previous_end = F.lag("last_date").over(Window.partitionBy("station").orderBy("first_date"))
+    gap = F.greatest(F.length(F.array_max(outages)), F.datediff("first_date", previous_end) - 1)
     return (
-        days.withColumn("gap", F.datediff("obs_date", day_before) - 1)
-        .groupBy("measure", "station")
+        spans.withColumn("gap", gap)
+        .groupBy("station")
         .agg(
-            *totals("n_rows", "n_missing", "n_late", "n_shared_hours"),
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-            F.count("*").alias("n_days"),
-            F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"),
+            *counts,
+            F.sum("n_shared_hours").alias("n_shared_hours"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum(F.bit_count("reported")).alias("n_days"),
+            F.max("gap").alias("longest_gap_days"),
         )
     )
 
 
-def suspect_readings(temperature: DataFrame, tolerance_c: float = 15.0) -> DataFrame:
-    """Readings more than ``tolerance_c`` from the exact median of their station and month.
+def station_coverage(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
+    """Audit each station's record of each measure: span, outages, missing, shared and late rows."""
 
-    The median is read off each month's table of value counts, which the thermometer's
-    resolution keeps short however many readings there are.
-    """
-    month = ["station", "year", "month"]
-    whole_month = Window.partitionBy(*month)
-    count = F.col("n_readings")
-    counted = value_frequency(temperature).withColumns(
-        {
-            "up_to_here": F.sum(count).over(whole_month.orderBy("temp_c")),
-            "half": F.sum(count).over(whole_month) / 2,
-        }
+    def audit(measure: str, readings: DataFrame, value: str) -> DataFrame:
+        return _coverage(readings, value).select(F.lit(measure).alias("measure"), "*")
+
+    return audit("temperature", temperature, "temp_c").unionByName(
+        audit("precipitation", precipitation, "precip_mm")
     )
-    reached, half = F.col("up_to_here"), F.col("half")
-    lower_middle = F.min(F.when(reached >= half, F.col("temp_c"))).over(whole_month)
-    upper_middle = F.min(F.when(reached > half, F.col("temp_c"))).over(whole_month)
-    departure = F.round(F.abs(F.col("temp_c") - F.col("median_c")), 6)
-    suspect_values = (
-        counted.withColumn("median_c", (lower_middle + upper_middle) / 2)
-        .where(departure > tolerance_c)
-        .select(*month, "temp_c", "median_c")
+
+
+def monthly_medians(temperature: DataFrame) -> DataFrame:
+    """Each station-month's exact ``median_c``, with its ``min_temp_c`` and ``max_temp_c``.
+
+    The median is read off the month's table of value counts, which the thermometer's resolution
+    keeps short however many readings there are.
+    """
+    by_value = Window.partitionBy(*_STATION_MONTH).orderBy("temp_c")
+    so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past_middle = 2 * F.sum("n_readings").over(so_far) - F.sum("n_readings").over(whole)
+    lower_middle = F.min(F.when(F.col("past_middle") >= 0, F.col("temp_c")))
+    upper_middle = F.min(F.when(F.col("past_middle") > 0, F.col("temp_c")))
+    return (
+        value_frequency(temperature)
+        .withColumn("past_middle", past_middle)
+        .groupBy(*_STATION_MONTH)
+        .agg(
+            ((lower_middle + upper_middle) / 2).alias("median_c"),
+            F.min("temp_c").alias("min_temp_c"),
+            F.max("temp_c").alias("max_temp_c"),
+        )
     )
+
+
+def suspect_readings(temperature: DataFrame, tolerance_c: float = 15.0) -> DataFrame:
+    """Readings more than ``tolerance_c`` from the exact median of their station and month."""
+
+    def is_far(value: str) -> Column:
+        departure = F.abs(F.col(value) - F.col("median_c"))
+        # Rounding is slow, so the first test spares it for all but the doubtful few.
+        return (departure > tolerance_c - 1) & (F.round(departure, 6) > tolerance_c)
+
+    affected = monthly_medians(temperature).where(is_far("min_temp_c") | is_far("max_temp_c"))
+    medians = checkpoint(affected.select(*_STATION_MONTH, "median_c"))
     readings = usable(temperature, "temp_c").select(*HOUR_KEY, "temp_c", *year_and_month())
-    suspects = skew_safe_join(readings, checkpoint(suspect_values), [*month, "temp_c"])
+    suspects = skew_safe_join(readings, medians, _STATION_MONTH).where(is_far("temp_c"))
     return suspects.select(*HOUR_KEY, "temp_c", "median_c")
 
 
@@ -149,6 +168,7 @@ def fill_missing_temperatures(
         timed(temperature)
         .groupBy("station", season_phase("obs_date").alias("phase"), clock.alias("hour"))
         .agg(F.count("*").alias("n"), F.sum("temp_c").alias("total"))
+        .transform(spread, "station")
     )
     by_hour = hour_weight(F.col("gap_hour") - F.col("hour"), widths.hours)
     blended = (

@@ -28,6 +28,14 @@ def timed(temperature: DataFrame, before: date | None = None) -> DataFrame:
     return readings if before is None else readings.where(F.col("obs_date") < before)
 
 
+def current_values(readings: DataFrame) -> DataFrame:
+    """One temperature row per station, date and hour: the last received, then the highest."""
+    newest = F.max(F.struct("received_at", "temp_c")).alias("newest")
+    # This aggregate sorts by its keys, and readings arrive almost in the order of their dates.
+    hours = readings.groupBy("obs_date", "obs_hour", "station").agg(newest)
+    return hours.select(*HOUR_KEY, "newest.*")
+
+
 def _hash_bound(fraction: float) -> int:
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sample's fraction lies between 0 and 1, not at {fraction}")

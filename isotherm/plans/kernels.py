@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,9 @@ from isotherm.plans import inputs
 MAP_LATS, MAP_LONS, MAP_STEP = (55, 69), (11, 24), 0.5
 
 
-def _for_places(
-    spark: SparkSession, data_dir: str, cutoff: kernel.Cutoff = kernel.Cutoff.DATE_AND_HOUR
-) -> DataFrame:
+def _for_places(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     hours = targets.at_hours(inputs.places(spark, data_dir))
-    forecasts = kernel.kernel_forecast(*inputs.network(spark, data_dir), hours, cutoff=cutoff)
+    forecasts = kernel.kernel_forecast(*inputs.network(spark, data_dir), hours, **options)
     return forecasts.drop(*targets.PLACE_AND_DATE)
 
 
@@ -50,19 +50,19 @@ def reading_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_kernel_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day's temperatures at each forecast place, adding the three weights."""
-    forecasts = _for_places(spark, data_dir).drop("kernel_product_c")
+    forecasts = _for_places(spark, data_dir, methods=["kernel_sum"])
     return forecasts.withColumnRenamed("kernel_sum_c", "predicted_temp_c")
 
 
 def forecast_kernel_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day's temperatures at each forecast place, multiplying the three weights."""
-    forecasts = _for_places(spark, data_dir).drop("kernel_sum_c")
+    forecasts = _for_places(spark, data_dir, methods=["kernel_product"])
     return forecasts.withColumnRenamed("kernel_product_c", "predicted_temp_c")
 
 
 def forecast_kernel_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kernels at each forecast place, from everything measured before the target hour."""
-    return _for_places(spark, data_dir, kernel.Cutoff.INSTANT)
+    return _for_places(spark, data_dir, cutoff=kernel.Cutoff.INSTANT)
 
 
 def forecast_kernel_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,19 @@ def forecast_kernel_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.drop(*targets.PLACE_AND_DATE)
 
 
+def forecast_frost_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of frost at each forecast place and hour, by the product kernel."""
+    hours = targets.at_hours(inputs.places(spark, data_dir))
+    chances = kernel.chance_below(*inputs.network(spark, data_dir), hours)
+    return chances.drop(*targets.PLACE_AND_DATE)
+
+
 def forecast_kernel_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-kernel forecasts for the standard day on a half-degree grid over the network."""
     grid = targets.grid_places(spark, MAP_LATS, MAP_LONS, MAP_STEP, targets.Place().day)
-    forecasts = kernel.kernel_forecast(*inputs.network(spark, data_dir), targets.at_hours(grid))
+    forecasts = kernel.kernel_forecast(
+        *inputs.network(spark, data_dir), targets.at_hours(grid), methods=["kernel_product"]
+    )
     predicted = F.col("kernel_product_c").alias("predicted_temp_c")
     return forecasts.select("target_lat", "target_lon", "target_hour", predicted)
 

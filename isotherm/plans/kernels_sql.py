@@ -81,6 +81,9 @@ READING_WEIGHTS = f"""
 FORECAST_KERNEL_SUM = _for_places(f"{weighted_temperature(_SUM)} AS predicted_temp_c")
 FORECAST_KERNEL_PRODUCT = _for_places(f"{weighted_temperature(_PRODUCT)} AS predicted_temp_c")
 FORECAST_KERNEL_INSTANT = _for_places(BOTH_KERNELS, _INSTANT)
+FORECAST_FROST_CHANCE = _for_places(f"""
+    CASE WHEN sum({_PRODUCT}) >= 1e-300
+         THEN coalesce(sum({_PRODUCT}) FILTER (temp_c < 0), 0) / sum({_PRODUCT}) END AS chance""")
 
 FORECAST_KERNEL_SUPPORT = f"""
     SELECT place_id, target_hour, sum(w) AS total_weight,

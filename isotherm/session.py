@@ -21,6 +21,11 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Readings compress so well that a megabyte of them is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # No job adds classes to its session, so all jobs and batches can share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

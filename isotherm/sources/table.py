@@ -103,6 +103,15 @@ class VersionedTable:
         notes: dict[str, Any] | None = None,
     ) -> Commit:
         """Make ``rows`` the content of the partitions in ``replacing``, or of the whole table."""
+        return self.publish(self.stage(rows, replacing, notes))
+
+    def stage(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None = None,
+        notes: dict[str, Any] | None = None,
+    ) -> Commit:
+        """The first half of :meth:`commit`: write the rows, but leave the table as it is."""
         previous = self.latest()
         written = self._write(rows)
         before = previous.folders if previous else {}
@@ -110,7 +119,7 @@ class VersionedTable:
         if stray := set(written) - changed:
             raise ValueError(f"rows fall in partitions that are not being replaced: {stray}")
         kept = {partition: before[partition] for partition in before.keys() - changed}
-        commit = Commit(
+        return Commit(
             version=previous.version + 1 if previous else 1,
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=self.partition_by,
@@ -118,6 +127,9 @@ class VersionedTable:
             changed=sorted(changed),
             notes=notes or {},
         )
+
+    def publish(self, commit: Commit) -> Commit:
+        """Make a staged version the newest. Fails if another has been published since."""
         self._files.write_json(self._commit_path(commit.version), asdict(commit))
         return commit
 

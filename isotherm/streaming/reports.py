@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.functions.calendar import is_late, year_and_month
 from isotherm.functions.numbers import Band, exact_sum
 from isotherm.operators import reports
-from isotherm.operators.readings import HOUR_KEY, timed, usable
+from isotherm.operators.readings import HOUR_KEY, current_values, timed, usable
 from isotherm.operators.summaries import warm_readings
 from isotherm.sources.layout import Layout
 from isotherm.streaming.sinks import (
@@ -76,10 +76,6 @@ def station_monthly_mean(
     """Monthly means of each hour's current value: the last received, then the highest."""
     readings = timed(temperature).select(*HOUR_KEY, "received_at", "temp_c")
 
-    def current_values(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("received_at", "temp_c")).alias("newest")
-        return rows.groupBy(*HOUR_KEY).agg(newest).select(*HOUR_KEY, "newest.*")
-
     def means(hours: DataFrame) -> DataFrame:
         return hours.groupBy(*year_and_month(), "station").agg(
             F.count("*").alias("n_hours"), F.avg("temp_c").alias("avg_temp_c")

@@ -115,7 +115,8 @@ def test_a_cut_deep_tree_scores_as_the_shallow_tree_does(spark, small_dir):
     assert set(rows[rows.chosen].max_depth) == {best}
 
     in_fold = F.year("obs_date") % 3 == 1
-    tree = trees.fit_model(history.where(~in_fold), trees.DECISION_TREE, trees.TreeSettings(6))
+    training = trees.training_set(history.where(~in_fold))
+    tree = trees.fit_model(training, trees.DECISION_TREE, trees.TreeSettings(6))
     tested = trees.predict(history.where(in_fold), reading_features(), {"tree": tree})
     (rmse,) = tested.agg(F.sqrt(F.avg((F.col("tree_c") - F.col("temp_c")) ** 2))).first()
     assert rows.query("max_depth == 6 and fold == 1").test_rmse_c.item() == pytest.approx(rmse)

@@ -81,7 +81,7 @@ def test_a_stop_between_two_tables_is_caught_up(spark, temperature, job, monkeyp
     def run():
         return result_after(spark, job, reports.monthly_warm_counts(temperature.stream(), str(job)))
 
-    def stop(_):
+    def stop(*_):
         raise OSError("stopped")
 
     temperature.deliver(("1", DAY, 6, 11.0, RECEIVED))
