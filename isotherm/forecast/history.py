@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.readings import sample_hours, timed
+from isotherm.operators.readings import in_hour_sample, timed
 from isotherm.operators.stations import with_position
 
 # The features of the tree models, all plain unscaled numbers. The label is ``temp_c``.
@@ -42,7 +42,7 @@ def located_history(
     The date filter and the sample come first, so that only the kept rows are joined.
     """
     readings = timed(temperature, before).select("station", "obs_date", "obs_hour", "temp_c")
-    return with_position(sample_hours(readings, fraction, seed), positions)
+    return with_position(readings.where(in_hour_sample(fraction, seed)), positions)
 
 
 def training_table(history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.forecast import trees
@@ -17,10 +17,13 @@ from isotherm.forecast.targets import Place, at_hours
 from isotherm.functions.calendar import hour_label
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs.load import read_input
+from isotherm.operators.joins import skew_safe_join
+from isotherm.operators.readings import in_hour_sample
 from isotherm.operators.stations import of_unknown_stations
-from isotherm.session import checkpoint, run_together, small_table
-from isotherm.sources.delivery import screened
+from isotherm.session import checkpoint, materialize, run_together, small_table
+from isotherm.sources.delivery import parse_temperature, screened, with_reading_key
 from isotherm.sources.files import Files
+from isotherm.sources.lines import read_lines
 from isotherm.sources.reports import write_single_file
 from isotherm.sources.warehouse import write_table
 
@@ -46,6 +49,13 @@ def forecast_day(
     return forecasts.select("target_hour", *(f"{method}_c" for method in METHODS))
 
 
+def _lines_of_interest(lines: DataFrame, positions: DataFrame, sampled: Column) -> DataFrame:
+    """The few lines that are sampled or have to be quarantined, picked in one scan and stored."""
+    located = skew_safe_join(with_reading_key(lines), positions, ["station"], "left")
+    wanted = located.where(~F.col("valid") | F.col("lat").isNull() | sampled)
+    return materialize(wanted.select(*lines.columns), "picked-lines")
+
+
 def forecast_job(
     spark: SparkSession,
     temperature_path: str,
@@ -64,9 +74,11 @@ def forecast_job(
     ``<output>/quarantine``; if ``strict``, they fail the job instead.
     """
     Files(spark).require_absent(output)
-    temperature = read_input(spark, "temperature", temperature_path)
     stations = read_input(spark, "stations", stations_path)
     positions = checkpoint(stations.rows)
+    sampled = (F.col("obs_date") < place.day) & in_hour_sample(fraction, seed)
+    lines = _lines_of_interest(read_lines(spark, temperature_path), positions, sampled)
+    temperature = parse_temperature(lines)
 
     def forecast_and_write() -> DataFrame:
         history = located_history(temperature.rows, positions, place.day, fraction, seed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Years, in_years
@@ -52,14 +52,14 @@ def sample_rows(rows: DataFrame, fraction: float = 0.05, seed: int = 42) -> Data
     return rows.where(draw < _hash_bound(fraction))
 
 
-def sample_hours(readings: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
-    """A sample of station-hours that any other tool can reproduce.
+def in_hour_sample(fraction: float = 0.05, seed: int = 42) -> Column:
+    """Whether a reading is in a sample of station-hours that any other tool can reproduce.
 
-    A reading is kept if the MD5 of 'seed|station|yyyy-MM-dd|hour' is in the lowest ``fraction``
-    of its range, so a corrected value does not move a reading in or out of the sample.
+    It is if the MD5 of 'seed|station|yyyy-MM-dd|hour' is in the lowest ``fraction`` of its
+    range, so a corrected value does not move a reading in or out of the sample.
     """
     bound = _hash_bound(fraction)
     if bound == _HASH_RANGE:
-        return readings
+        return F.lit(True)
     key = F.concat_ws("|", F.lit(str(seed)), *(F.col(name).cast("string") for name in HOUR_KEY))
-    return readings.where(F.md5(key) < f"{bound:08x}")
+    return F.md5(key) < f"{bound:08x}"

@@ -104,14 +104,27 @@ def _parse(
     )
 
 
-def _parse_readings(lines: DataFrame, value: str, time: _Field = _UNCHECKED) -> Parsed:
+def _reading_fields(time: _Field = _UNCHECKED) -> list[_Field]:
+    return [_STATION, _DATE, time, _NUMBER]
+
+
+def _date_and_hour() -> dict[str, Column]:
     has_hour = _text(2).rlike(f"^{TIME_WITH_HOUR}")
-    typed = {
-        "obs_date": _typed(1, "date"),
-        "obs_hour": F.when(has_hour, F.substring(_text(2), 1, 2).try_cast("int")),
-        value: _typed(3, "double"),
-    }
-    return _parse(lines, [_STATION, _DATE, time, _NUMBER], typed)
+    hour = F.when(has_hour, F.substring(_text(2), 1, 2).try_cast("int"))
+    return {"obs_date": _typed(1, "date"), "obs_hour": hour}
+
+
+def _parse_readings(lines: DataFrame, value: str, time: _Field = _UNCHECKED) -> Parsed:
+    return _parse(lines, _reading_fields(time), {**_date_and_hour(), value: _typed(3, "double")})
+
+
+def with_reading_key(lines: DataFrame) -> DataFrame:
+    """All reading lines, with ``valid`` and, where it is true, ``station, obs_date, obs_hour``.
+
+    A job that needs only a small part of a delivery can pick that part in one scan with this.
+    """
+    key = {"valid": _starts_with(_reading_fields()), "station": _text(0), **_date_and_hour()}
+    return lines.select("*", *(value.alias(name) for name, value in key.items()))
 
 
 def parse_temperature(lines: DataFrame, need_hour: bool = False) -> Parsed:
