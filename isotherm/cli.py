@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -321,6 +322,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.run is None:
         _print_queries()
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("isotherm").setLevel(logging.INFO)
     result = args.run(spark or build_session(), args)
     if result is not None and args.show > 0:
         result.show(args.show, truncate=60)

@@ -12,6 +12,7 @@ therefore finished and is kept on a restart, and what was half written is simply
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -23,6 +24,8 @@ from isotherm.jobs.reports import STANDARD_REPORTS
 from isotherm.session import run_together, small_table
 from isotherm.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 
 class _Run:
     """The output folder of one delivery."""
@@ -68,6 +71,7 @@ class _Run:
 
         entry = self.files.read_json(f"{self.once(f'reports/{name}', write)}/_report.json")
         self.files.write_json(self.manifest_path(name), entry)
+        log.info("finished %s with %d rows", name, entry["n_rows"])
 
 
 def run_reports(
@@ -90,6 +94,7 @@ def run_reports(
     if missing := [kind for kind in kinds if not run.files.exists(f"{run.input_folder}/{kind}")]:
         raise FileNotFoundError(f"{input_folder} lacks {', '.join(missing)}")
     run.claim()
+    log.info("%d of %d reports are still to be written", len(pending), len(wanted))
 
     loaded = run_together(spark, *(partial(run.table, kind, strict) for kind in kinds))
     run_together(spark, *(partial(run.finish, name, dict(zip(kinds, loaded))) for name in pending))

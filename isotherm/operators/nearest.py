@@ -64,20 +64,23 @@ def _cell_boxes(stations: DataFrame) -> DataFrame:
 
 
 def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
-    """Of each place's candidate cells, those that start within the reach of k sure stations."""
+    """Of each place's candidate cells, those that start within its ``reach``.
+
+    The reach is sure to hold k stations. It shrinks to the far corner of any cell that has as many.
+    """
     below = [F.col(f"{axis}_lo") - F.col(axis) for axis in AXES]
     beyond = [F.col(axis) - F.col(f"{axis}_hi") for axis in AXES]
     nearest = vector_length([F.greatest(a, b, F.lit(0.0)) for a, b in zip(below, beyond)])
     farthest = vector_length([F.least(a, b) for a, b in zip(below, beyond)])
-    bounds = nearest.alias("nearest"), farthest.alias("farthest")
-    measured = candidates.select(*_PLACE_KEY, *AXES, "cell", "n_stations", *bounds)
-    place = Window.partitionBy(*_PLACE_KEY)
-    closer = place.orderBy("farthest").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = measured.withColumn("sure_stations", F.sum("n_stations").over(closer))
-    reach = F.min(F.when(F.col("sure_stations") >= k, F.col("farthest"))).over(place)
-    bounded = counted.withColumn("reach", F.coalesce(reach, F.lit(float("inf"))))
-    promising = bounded.where(F.col("nearest") <= F.col("reach") + _SLACK_KM)
-    return promising.select(*_PLACE_KEY, *AXES, F.col("cell").alias("parent"))
+    reach = F.least("reach", F.when(F.col("n_stations") >= k, farthest))
+    within_reach = F.col("nearest") <= F.col("reach") + _SLACK_KM
+    return (
+        candidates.select(*_PLACE_KEY, *AXES, "cell", nearest.alias("nearest"), reach.alias("reach"))
+        .where(within_reach)
+        .withColumn("reach", F.min("reach").over(Window.partitionBy(*_PLACE_KEY)))
+        .where(within_reach)
+        .select(*_PLACE_KEY, *AXES, "reach", F.col("cell").alias("parent"))
+    )
 
 
 def _step_down(walk: DataFrame, children: DataFrame, n_bytes: int) -> DataFrame:
@@ -100,7 +103,8 @@ def _nearest_to_places(places: DataFrame, positions: DataFrame, k: int) -> DataF
     first = max((level for level in n_cells if n_cells[level] <= _FEW and level <= last), default=1)
 
     hashed = places.withColumn("place_hash", F.xxhash64(*PLACE))
-    walk = spread(hashed.distinct(), "place_hash").withColumns(space_coordinates(*PLACE))
+    start = {**space_coordinates(*PLACE), "reach": F.lit(float("inf"))}
+    walk = spread(hashed.distinct(), "place_hash").withColumns(start)
     entries = boxes.where(F.col("level") == first).select("parent").distinct().collect()
     walk = walk.withColumn("parent", F.explode(F.lit([cell for (cell,) in entries] or [0])))
     for level in sorted(n_cells.keys() & range(first, last + 1)):

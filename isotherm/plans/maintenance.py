@@ -43,5 +43,4 @@ def refresh_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFram
     lines = read_table(spark, data_dir, "temperature_lines")
     about_half_of_the_files = F.xxhash64("file_name") < 0
     maintain.refresh_monthly_means(table, lines.where(about_half_of_the_files))
-    # The second batch offers every file, and those of the first are recognised.
-    return maintain.refresh_monthly_means(table, lines)
+    return maintain.refresh_monthly_means(table, lines.where(~about_half_of_the_files))

@@ -13,7 +13,7 @@ from isotherm.plans import inputs
 from isotherm.plans.deliveries import unpack
 from isotherm.session import checkpoint, run_together, scratch_folder
 from isotherm.sources.files import Files
-from isotherm.sources.warehouse import SCHEMAS, read_table
+from isotherm.sources.warehouse import SCHEMAS, read_table, table_path
 from isotherm.streaming import feeds, forecast, load, reports
 from isotherm.streaming.sinks import await_all, read_result
 
@@ -21,7 +21,7 @@ N_BATCHES = 3
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return feeds.replay(read_table(spark, data_dir, table), scratch_folder(spark, table), N_BATCHES)
+    return feeds.replay(spark, table_path(data_dir, table), SCHEMAS[table], N_BATCHES)
 
 
 def _result(spark: SparkSession, start_in: Callable[[str], StreamingQuery]) -> DataFrame:
@@ -33,7 +33,7 @@ def _result(spark: SparkSession, start_in: Callable[[str], StreamingQuery]) -> D
 def stream_load_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery's temperature files as they arrive, and sum up what each one held."""
     inbox = f"{unpack(spark, data_dir, ['temperature'])}/temperature"
-    per_batch = max(1, len(spark.read.text(inbox).inputFiles()) // N_BATCHES)
+    per_batch = feeds.batch_size(len(spark.read.text(inbox).inputFiles()), N_BATCHES)
     folder = scratch_folder(spark, "stream")
     await_all(load.load_temperature(spark, inbox, folder, files_per_batch=per_batch))
     return load.load_summary(spark, folder)

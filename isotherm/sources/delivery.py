@@ -7,6 +7,7 @@ both are needed to account for every line.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import in_range
 from isotherm.session import run_together
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 SEPARATOR = ";"
@@ -193,6 +196,7 @@ def screened(rejected: Mapping[str, DataFrame], strict: bool, work: Callable[[],
             if (example := rows.first()) is not None:
                 raise RejectedInputError(f"rejected input, such as {example.asDict()}"[:500])
         return work()
+    log.info("rejected input goes to %s", ", ".join(rejected))
     spark = next(iter(rejected.values())).sparkSession
     writes = [partial(rows.write.parquet, path) for path, rows in rejected.items()]
     return run_together(spark, work, *writes)[0]

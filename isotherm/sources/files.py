@@ -55,6 +55,11 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern, without fetching their names one by one."""
+        system, location = self._locate(pattern)
+        return len(system.globStatus(location) or ())
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, so that no reader sees it half made."""
         self.require_absent(path)

@@ -12,6 +12,7 @@ much as the partitions that it touches. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
@@ -25,6 +26,8 @@ from isotherm.session import small_table
 from isotherm.sources.files import Files
 from isotherm.sources.layout import UNPARTITIONED
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 
 
@@ -131,6 +134,8 @@ class VersionedTable:
     def publish(self, commit: Commit) -> Commit:
         """Make a staged version the newest. Fails if another has been published since."""
         self._files.write_json(self._commit_path(commit.version), asdict(commit))
+        n_changed = len(commit.changed)
+        log.info("%s: version %d changes %d partitions", self.path, commit.version, n_changed)
         return commit
 
     def unused_folders(self) -> list[str]:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isotherm.session import scratch_folder
 from isotherm.sources.files import Files
 
+_ROWS_PER_FILE = 200_000
+# The names that Spark takes for data.
+_VISIBLE = "[^._]*"
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
@@ -31,11 +38,22 @@ def split_into_batches(rows: DataFrame, path: str, n_batches: int) -> list[str]:
     return folders
 
 
-def replay(rows: DataFrame, path: str, n_batches: int = 3) -> DataFrame:
-    """An archived table as a stream of about ``n_batches`` batches, to backfill a streaming job.
+def batch_size(n_files: int, n_batches: int) -> int:
+    """The most even batch size that gives at least ``n_batches``, if there are files enough."""
+    return max(1, min(math.ceil(n_files / n_batches), (n_files - 1) // max(n_batches - 1, 1)))
+
+
+def replay(spark: SparkSession, path: str, schema: str, n_batches: int = 3) -> DataFrame:
+    """An archived Parquet table as a stream of about ``n_batches``, to backfill a streaming job.
 
-    The batches are not in time order. The streaming jobs here do not depend on any order.
+    A plain folder of enough files is read where it lies, and any other table is cut up first.
+    The batches come in no particular order, and no streaming job here depends on one.
     """
-    files = Files(rows.sparkSession)
-    n_files = sum(len(files.names(folder)) for folder in split_into_batches(rows, path, n_batches))
-    return watch_folder(rows.sparkSession, path, rows.schema, max(1, n_files // n_batches))
+    files = Files(spark)
+    n_files = files.count(f"{path}/{_VISIBLE}.parquet")
+    if n_files < n_batches or n_files < files.count(f"{path}/{_VISIBLE}"):
+        rows, path = spark.read.schema(schema).parquet(path), scratch_folder(spark, "replay")
+        per_file = max(1, min(math.ceil(rows.count() / n_batches), _ROWS_PER_FILE))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(path)
+        n_files = files.count(f"{path}/{_VISIBLE}")
+    return watch_folder(spark, path, schema, batch_size(n_files, n_batches))

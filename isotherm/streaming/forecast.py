@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import lru_cache
 
@@ -18,6 +19,8 @@ from isotherm.jobs.forecast import training_job
 from isotherm.sources.files import Files
 from isotherm.streaming.sinks import RESULT, Layer, append_once, keep_current, read_appended, start
 
+log = logging.getLogger(__name__)
+
 _ANSWER_SCHEMA = "target_id bigint, scored boolean, predicted_temp_c double"
 _HISTORY_SCHEMA = "obs_date date, obs_hour int, lat double, lon double, temp_c double"
 
@@ -107,6 +110,7 @@ def retrain(
         if n_readings > (_newest_model(spark, models) or 0) * (1 + min_growth):
             forest = trees.fit_model(trees.training_set(readings), trees.RANDOM_FOREST, settings)
             trees.save_model(spark, forest, _model_path(models, n_readings))
+            log.info("a forest of %d readings is ready to serve", n_readings)
 
     return start(temperature.writeStream.foreachBatch(on_batch), folder, interval)
 

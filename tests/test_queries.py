@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from isotherm import cli
 from isotherm.plans import catalog, inputs
 from isotherm.sources.layout import Layout
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -89,3 +90,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
 
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_command_line_lists_every_query(capsys):
+    cli.main(["queries"])
+    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -13,8 +13,8 @@ from isotherm.session import small_table
 from isotherm.sources.table import VersionedTable
 from isotherm.sources.warehouse import SCHEMAS
 from isotherm.streaming import forecast, load, reports
-from isotherm.streaming.feeds import watch_folder
-from isotherm.streaming.sinks import await_all, read_result
+from isotherm.streaming.feeds import batch_size, replay, watch_folder
+from isotherm.streaming.sinks import await_all, read_result, start
 from tests.support import POSITION, rows_of, write_lines
 
 DAY, RECEIVED = date(2013, 7, 1), datetime(2013, 7, 1, 12)
@@ -94,6 +94,23 @@ def test_a_stop_between_two_tables_is_caught_up(spark, temperature, job, monkeyp
     assert run() == [(2013, 7, 3, 2)]
 
 
+@pytest.mark.parametrize("n_files, by_station", [(1, False), (4, False), (4, True)])
+def test_a_replay_has_every_row_once_in_several_batches(spark, tmp_path, n_files, by_station):
+    rows = [(f"s{n % 2}", DAY, n, 1.0, RECEIVED) for n in range(20)]
+    path, schema = str(tmp_path / "archive"), SCHEMAS["temperature"]
+    archive = small_table(spark, rows, schema).repartition(n_files)
+    archive.write.parquet(path, partitionBy=["station"] if by_station else None)
+    batches = []
+    writer = replay(spark, path, schema).writeStream
+    await_all([start(writer.foreachBatch(lambda b, _: batches.append(rows_of(b))), tmp_path, None)])
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == sorted(rows)
+
+
+def test_a_batch_size_gives_the_batches_asked_for():
+    sizes = {n_files: batch_size(n_files, 3) for n_files in (0, 2, 3, 4, 5, 7, 1000)}
+    assert sizes == {0: 1, 2: 1, 3: 1, 4: 1, 5: 2, 7: 3, 1000: 334}
+
+
 def test_tables_refuse_a_stream_that_lost_its_checkpoint(spark, precipitation, job):
     precipitation.deliver(("1", DAY, 6, 1.0, RECEIVED))
     reports.daily_precipitation(precipitation.stream(), str(job)).awaitTermination()
