@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.forecast import trees
-from isotherm.forecast.targets import Place
+from isotherm.forecast import kernel, lattice, trees
+from isotherm.forecast.targets import Place, at_hours
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs import forecast, load, maintain
 from isotherm.jobs.reports import STANDARD_REPORTS, report_job
@@ -128,6 +128,10 @@ def _all_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_reports(spark, args.input, args.output, wanted, args.strict)
 
 
+def _bandwidths(args: Namespace) -> Bandwidths:
+    return Bandwidths(args.km, args.days, args.hours)
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     return forecast.forecast_job(
         spark,
@@ -135,13 +139,27 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
         args.stations,
         args.output,
         Place(args.lat, args.lon, args.date),
-        Bandwidths(args.km, args.days, args.hours),
+        _bandwidths(args),
         args.fraction,
         args.seed,
         args.strict,
     )
 
 
+def _forecast_places(spark: SparkSession, args: Namespace) -> DataFrame:
+    network, hours = inputs.network(spark, args.data), at_hours(inputs.places(spark, args.data))
+    cutoff = kernel.Cutoff(args.cutoff)
+    forecasts = kernel.kernel_forecast(*network, hours, _bandwidths(args), cutoff)
+    return write_table(forecasts, args.output)
+
+
+def _forecast_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    Files(spark).require_absent(args.output)
+    network, requests = inputs.network(spark, args.data), inputs.requests(spark, args.data)
+    answers = lattice.approximate_product_forecast(*network, requests, _bandwidths(args))
+    return write_table(answers, args.output)
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.load_job(spark, args.kind, args.input, args.output, args.strict)
 
@@ -252,12 +270,22 @@ def _add_forecast_commands(command: Callable[..., ArgumentParser]) -> None:
     day.add_argument("--lat", type=float, default=Place.lat)
     day.add_argument("--lon", type=float, default=Place.lon)
     day.add_argument("--date", type=date.fromisoformat, default=Place.day)
-    for unit in ("km", "days", "hours"):
-        width = getattr(Bandwidths, unit)
-        day.add_argument(f"--{unit}", type=float, default=width, help=f"the bandwidth in {unit}")
     day.add_argument("--fraction", type=float, default=0.05, help="the share of readings to use")
     day.add_argument("--seed", type=int, default=trees.TreeSettings.seed)
 
+    paths = ("data", "output")
+    places = command("forecast-places", _forecast_places, "both kernels for all places", *paths)
+    cutoffs = [cutoff.value for cutoff in kernel.Cutoff]
+    places.add_argument("--cutoff", choices=cutoffs, default=kernel.Cutoff.DATE_AND_HOUR.value)
+    requests = command(
+        "forecast-requests", _forecast_requests, "the product kernel for all requests", *paths
+    )
+    for parser in (day, places, requests):
+        for unit, width in dataclasses.asdict(Bandwidths()).items():
+            parser.add_argument(f"--{unit}", type=float, default=width, help=f"bandwidth in {unit}")
+
+
+def _add_model_commands(command: Callable[..., ArgumentParser]) -> None:
     train = command("train", _train, "train and save a tree or forest", "data", "output")
     train.add_argument("method", choices=trees.METHODS)
     train.add_argument("--before", type=date.fromisoformat, help="learn from earlier dates only")
@@ -312,6 +340,7 @@ def build_parser() -> ArgumentParser:
     _add_report_commands(command)
     _add_table_commands(command)
     _add_forecast_commands(command)
+    _add_model_commands(command)
     _add_stream_commands(command)
     return parser
 

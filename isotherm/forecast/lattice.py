@@ -29,7 +29,7 @@ from isotherm.session import checkpoint
 _NODE_SPACING = 0.6
 # The weight that each cut-off tail may have in all, as a share of ``min_weight``.
 _TAIL_SHARE = 1e-3
-# Extra nodes on each ring, which keep the small rings near the poles round.
+# Extra nodes on each ring, which keep the small rings near the poles circular.
 _SPARE_NODES = 4
 
 

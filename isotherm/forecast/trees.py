@@ -111,6 +111,23 @@ def predict(
     return predicted.drop("features")
 
 
+def tree_forecast(
+    history: DataFrame,
+    targets: DataFrame,
+    training_end: date,
+    method: str = DECISION_TREE,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """The targets from ``training_end`` on with ``predicted_temp_c``, learned from before that day.
+
+    Earlier targets give no rows, since the model has seen their answers; nor does an empty history.
+    """
+    training = training_set(history.where(F.col("obs_date") < training_end))
+    models = {"predicted_temp": fit_model(training, method, settings)}
+    later = targets.where(F.col("target_date") >= training_end)
+    return predict(later, target_features(), models).dropna(subset="predicted_temp_c")
+
+
 def with_leaf(training: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
     """A training set with the ``leaf`` that each row reaches, counted from 0 at the left."""
     routed = tree.transform(training, {tree.leafCol: "leaf"})

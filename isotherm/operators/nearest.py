@@ -75,7 +75,7 @@ def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
     reach = F.least("reach", F.when(F.col("n_stations") >= k, farthest))
     within_reach = F.col("nearest") <= F.col("reach") + _SLACK_KM
     return (
-        candidates.select(*_PLACE_KEY, *AXES, "cell", nearest.alias("nearest"), reach.alias("reach"))
+        candidates.withColumns({"nearest": nearest, "reach": reach})
         .where(within_reach)
         .withColumn("reach", F.min("reach").over(Window.partitionBy(*_PLACE_KEY)))
         .where(within_reach)

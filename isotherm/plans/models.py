@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.forecast import backtest, linear, trees, validation
-from isotherm.forecast.history import located_history, target_features, training_table
+from isotherm.forecast.history import located_history, training_table
 from isotherm.forecast.targets import at_hours
 from isotherm.jobs.forecast import scoring_job, training_job
 from isotherm.plans import inputs
@@ -16,11 +16,9 @@ from isotherm.sources.warehouse import write_table
 
 
 def _forecast_places(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    training = trees.training_set(inputs.history(spark, data_dir, TRAINING_END))
-    models = {"predicted_temp": trees.fit_model(training, method)}
-    places = inputs.places(spark, data_dir).where(F.col("target_date") >= TRAINING_END)
-    forecasts = trees.predict(at_hours(places), target_features(), models)
-    return forecasts.select("place_id", "target_hour", "predicted_temp_c").dropna()
+    hours = at_hours(inputs.places(spark, data_dir))
+    forecasts = trees.tree_forecast(inputs.history(spark, data_dir), hours, TRAINING_END, method)
+    return forecasts.select("place_id", "target_hour", "predicted_temp_c")
 
 
 def _train(spark: SparkSession, data_dir: str, *methods: str) -> dict[str, str | None]:

@@ -139,7 +139,10 @@ class VersionedTable:
         return commit
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped writes, for a retention policy to remove."""
+        """Folders of older versions and unpublished writes, for a retention policy to remove.
+
+        A running job may still be reading or writing one, so remove only those listed for a while.
+        """
         commit = self.latest()
         used = set(commit.folders.values()) if commit else set()
         return [

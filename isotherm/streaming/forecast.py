@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 from datetime import date
 from functools import lru_cache
 
@@ -42,7 +43,8 @@ def kernel_forecast(
         summed = totals.groupBy("target_hour").agg(*(F.sum(name).alias(name) for name in TOTALS))
         return summed.select("*", *forecasts_from_totals())
 
-    return keep_current(temperature, folder, [Layer(RESULT, add)], interval, prepare=weigh)
+    settings = {**asdict(place), "day": place.day.isoformat(), **asdict(widths)}
+    return keep_current(temperature, folder, [Layer(RESULT, add)], interval, weigh, **settings)
 
 
 def _answers(

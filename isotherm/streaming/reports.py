@@ -67,7 +67,7 @@ def monthly_warm_counts(
         return rows.groupBy("year", "month").agg(*counts)
 
     layers = rolled_up(Layer("station_months", count, layout.by_month()), subtotal, total)
-    return keep_current(warm, folder, layers, interval)
+    return keep_current(warm, folder, layers, interval, threshold=threshold)
 
 
 def station_monthly_mean(
@@ -147,7 +147,8 @@ def daily_precipitation(
         )
         return days.withColumn("heavy", F.col("precip_mm") >= heavy_mm)
 
-    return keep_current(amounts, folder, [Layer(RESULT, totals, layout.by_date())], interval)
+    layers = [Layer(RESULT, totals, layout.by_date())]
+    return keep_current(amounts, folder, layers, interval, heavy_mm=heavy_mm)
 
 
 def regional_precipitation(

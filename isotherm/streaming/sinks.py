@@ -10,7 +10,8 @@ A job's folder holds its ``checkpoint`` and its tables, of which ``result`` is t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,7 @@ def read_result(spark: SparkSession, folder: str) -> DataFrame:
 def _commit_once(
     table: VersionedTable,
     batch_id: int,
+    settings: Mapping[str, float | str],
     change: Callable[[], tuple[DataFrame, Sequence[str] | None]],
 ) -> None:
     """Commit the rows and replaced partitions from ``change``, unless the table has the batch."""
@@ -85,8 +87,10 @@ def _commit_once(
     if done and done["stream"] != stream:
         # Batch ids start at 0 again with a new checkpoint, and would be taken for repeats.
         raise RuntimeError(f"{table.path} belongs to a stream with another checkpoint")
+    if done and done["settings"] != settings:
+        raise RuntimeError(f"{table.path} was computed with other settings: {done['settings']}")
     if not done or done["batch"] < batch_id:
-        table.commit(*change(), notes={"stream": stream, "batch": batch_id})
+        table.commit(*change(), notes={"stream": stream, "batch": batch_id, "settings": settings})
 
 
 def keep_current(
@@ -95,13 +99,15 @@ def keep_current(
     layers: Sequence[Layer],
     interval: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    **settings: float | str,
 ) -> StreamingQuery:
     """Fold a stream into the first of ``layers``, and derive each further one from the one before.
 
     The first layer's ``compute`` gets its own stored rows stacked on the batch, so its result
     must not depend on how the rows were batched. A derived layer is partitioned as its source
     is, and then recomputed only where that changed, or is not partitioned and recomputed whole.
-    ``prepare`` is for steps on a batch that a streaming DataFrame does not allow.
+    ``prepare`` is for steps on a batch that a streaming DataFrame does not allow. ``settings`` are
+    what the stored rows depend on, and the job refuses to be resumed with others.
     """
     spark = rows.sparkSession
     tables = [VersionedTable(spark, f"{folder}/{name}", parts) for name, _, parts in layers]
@@ -119,9 +125,9 @@ def keep_current(
         return layer.compute(source.read(changed)), changed
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _commit_once(tables[0], batch_id, lambda: fold(prepare(batch)))
+        _commit_once(tables[0], batch_id, settings, lambda: fold(prepare(batch)))
         for level in range(1, len(tables)):
-            _commit_once(tables[level], batch_id, lambda level=level: derive(level))
+            _commit_once(tables[level], batch_id, settings, partial(derive, level))
 
     return start(rows.writeStream.foreachBatch(on_batch), folder, interval)
 

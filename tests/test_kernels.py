@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from isotherm import cli
 from isotherm.plans import kernels, kernels_sql
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -24,8 +25,14 @@ def many_dates_dir(tmp_path_factory):
     ]
     dates = [FIRST_DAY - timedelta(1), *days[100:104], *rng.sample(days[104:], 48)]
     places = [(id, None, 59.0, 16.0 + id % 3, day) for id, day in enumerate(dates + dates[:3])]
-    folder = tmp_path_factory.mktemp("many-dates")
-    return write_tables(folder, temperature=readings, stations=stations, forecast_places=places)
+    requests = [(id, 59.0 + id, 16.0, days[-1], 12, datetime(2000, 1, 1)) for id in range(3)]
+    return write_tables(
+        tmp_path_factory.mktemp("many-dates"),
+        temperature=readings,
+        stations=stations,
+        forecast_places=places,
+        forecast_requests=requests,
+    )
 
 
 @pytest.mark.parametrize(
@@ -35,3 +42,22 @@ def many_dates_dir(tmp_path_factory):
 def test_packed_dates_give_the_plain_forecasts(spark, many_dates_dir, query):
     expected = run_sql(many_dates_dir, getattr(kernels_sql, query.__name__.upper()))
     assert_same_rows(query(spark, many_dates_dir), expected)
+
+
+def test_the_command_line_passes_bandwidths(spark, many_dates_dir, tmp_path):
+    def run(command):
+        options = f"--data {many_dates_dir} --km 200 --days 20 --hours 4"
+        cli.main(f"--show 0 {command} {options} --output {tmp_path}/{command}".split(), spark)
+        return spark.read.parquet(f"{tmp_path}/{command}")
+
+    def exact(key, targets):
+        weighed = kernels_sql.weighed(targets, widths=(200, 20, 4))
+        forecasts = f"SELECT {key}, {kernels_sql.BOTH_KERNELS} FROM {weighed} GROUP BY {key}"
+        return run_sql(many_dates_dir, forecasts)
+
+    at_noon = exact("place_id", "(SELECT *, 12 AS target_hour FROM forecast_places)")
+    forecasts = run("forecast-places").where("target_hour = 12")
+    assert_same_rows(forecasts.select(at_noon.column_names), at_noon)
+    ids, _, by_product = exact("target_id", "forecast_requests").to_pydict().values()
+    answers = dict(run("forecast-requests").collect())
+    assert answers == pytest.approx(dict(zip(ids, by_product)), abs=0.05)

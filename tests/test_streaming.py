@@ -119,6 +119,15 @@ def test_tables_refuse_a_stream_that_lost_its_checkpoint(spark, precipitation, j
         reports.daily_precipitation(precipitation.stream(), str(job)).awaitTermination()
 
 
+def test_a_job_refuses_to_resume_with_another_threshold(spark, temperature, job):
+    temperature.deliver(("1", DAY, 6, 11.0, RECEIVED))
+    reports.monthly_warm_counts(temperature.stream(), str(job)).awaitTermination()
+    temperature.deliver(("1", DAY, 7, 21.0, RECEIVED))
+    with pytest.raises(StreamingQueryException, match="other settings"):
+        reports.monthly_warm_counts(temperature.stream(), str(job), 20).awaitTermination()
+    assert rows_of(read_result(spark, str(job))) == [(2013, 7, 1, 1)]
+
+
 def test_a_station_that_leaves_a_band_is_removed(spark, temperature, precipitation, job):
     def run():
         feeds = temperature.stream(), precipitation.stream()
