@@ -68,17 +68,20 @@ class Files:
         if not system.rename(self._path(draft), location):
             raise OSError(f"could not rename {draft} to {path}")
 
-    def write_json(self, path: str, content: Any) -> None:
-        """Create a small JSON file that appears whole or not at all."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = draft_of(path)
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)
 
+    def write_json(self, path: str, content: Any) -> None:
+        self.write_bytes(path, json.dumps(content, indent=1).encode())
+
     def read_json(self, path: str) -> Any:
         system, location = self._locate(path)
         stream = system.open(location)
