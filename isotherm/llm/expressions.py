@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Any, schema: str) -> Column:
+    """Nested lists and dictionaries as one literal, instead of an expression for each element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once.
 

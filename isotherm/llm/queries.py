@@ -6,7 +6,7 @@ two runs can be compared without keeping their output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm import (
@@ -14,11 +14,14 @@ from isotherm.llm import (
     exact_dedup,
     line_dedup,
     packing,
+    pii,
+    quality,
     simhash,
     substring_dedup,
     token_shards,
 )
 from isotherm.llm.documents import read_corpus_table
+from isotherm.llm.pii_candidates import CERTAIN_GENERATORS
 from isotherm.llm.tokens import tokenizer_file
 from isotherm.session import scratch_folder
 
@@ -46,6 +49,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, data_dir), tokenizer).drop("ids")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return pii.redact_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(each.kind).alias(f"n_{each.kind}") for each in CERTAIN_GENERATORS),
+        F.sha2(pii.span_list(certain), 256).alias("base_sha256"),
+        pii.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good prose, learned from heuristics without any labels."""
+    return quality.quality_scores(_documents(spark, data_dir)).drop("text_hash")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and which of them stays."""
     return exact_dedup.exact_duplicates(_documents(spark, data_dir)).drop("text_hash")
