@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,34 +29,25 @@ def in_band(value: str, band: Band, inclusive: bool = True) -> Column:
     return column.between(low, high) if inclusive else (column > low) & (column < high)
 
 
-def to_millionths(amount: str | Column) -> Column:
-    """An amount as a whole number of millionths, halves rounded away from zero.
+def exact_sum(amount: str | Column, total: Callable[[Column], Column] = F.sum) -> Column:
+    """Aggregate: the sum of amounts taken as six-place decimals, halves rounded away from zero.
 
-    Integers add exactly, so a total cannot drift across a bound such as 100 mm with the order
-    of its terms. The result equals DECIMAL arithmetic with six places at a fraction of the cost.
+    Whole units and millionths are added apart, as integers, so a total cannot drift across a bound
+    such as 100 mm with the order of its terms. Up to 15 digits before the point this equals DECIMAL
+    arithmetic at a fraction of the cost. Larger amounts are rounded, but none can fail a job.
+    ``total`` is how to add, if not by the plain sum: over a window, say.
     """
     column = F.col(amount) if isinstance(amount, str) else amount
-    return (column * _MILLION + F.signum(column) * 0.5).cast("long")
-
-
-def from_millionths(total: Column) -> Column:
-    """The inverse of :func:`to_millionths`."""
-    return total.cast("double") / _MILLION
-
-
-def exact_sum(amount: str | Column) -> Column:
-    """Aggregate: the sum of amounts taken as six-place decimals."""
-    return from_millionths(F.sum(to_millionths(amount)))
+    fraction = (column - F.rint(column)) * _MILLION + F.signum(column) / _MILLION
+    units, millionths = total(F.rint(column)), total(F.rint(fraction).try_cast("long"))
+    rounded_once = (units * _MILLION + millionths) / _MILLION
+    return F.when(F.abs(units) < 1e9, rounded_once).otherwise(units + millionths / _MILLION)
 
 
 def exact_mean(amount: str, times: Column | None = None) -> Column:
-    """Aggregate: the mean of six-place amounts, each counted ``times`` times (default once).
-
-    The sum is widened because one group may span the whole network.
-    """
+    """Aggregate: the mean of six-place amounts, each counted ``times`` times (default once)."""
     times = F.lit(1) if times is None else times
-    total = F.sum(to_millionths(amount).cast("decimal(19,0)") * times)
-    return from_millionths(total) / F.sum(times)
+    return exact_sum(amount, lambda part: F.sum(part * times)) / F.sum(times)
 
 
 def double_array(values: Iterable[float]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Years
-from isotherm.functions.numbers import from_millionths, to_millionths
+from isotherm.functions.numbers import exact_sum
 from isotherm.operators.reports import MEAN_YEARS, WARM_THRESHOLD_C
 from isotherm.operators.summaries import (
     daily_precipitation,
@@ -114,7 +114,7 @@ def wettest_periods(precipitation: DataFrame, length: int = 5) -> DataFrame:
         "station",
         F.year("obs_date").alias("year"),
         F.col("obs_date").alias("end_date"),
-        from_millionths(F.sum(to_millionths("precip_mm")).over(period)).alias("precip_mm"),
+        exact_sum("precip_mm", lambda part: F.sum(part).over(period)).alias("precip_mm"),
         F.count("*").over(period).cast("int").alias("n_days"),
     )
     wettest_first = F.struct(-F.col("precip_mm"), "end_date", "precip_mm", "n_days")

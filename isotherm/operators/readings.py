@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,24 @@ def timed(temperature: DataFrame, before: date | None = None) -> DataFrame:
     return readings if before is None else readings.where(F.col("obs_date") < before)
 
 
+def _precedence() -> Column:
+    """The time of arrival, with the temperature in the digits below its microseconds.
+
+    One number can be hash-aggregated, whereas a pair would have all readings sorted. The inverse
+    hyperbolic sine keeps the order of any finite values that differ in their first 12 digits.
+    """
+    seconds = F.expr("CAST(received_at - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(18, 6))")
+    micros = F.coalesce((seconds * 1_000_000).cast("decimal(18,0)"), F.lit(-1))
+    value = F.asinh(F.abs("temp_c")) * F.signum("temp_c") * 1e15
+    return micros * F.lit(Decimal(10**19)) + value.try_cast("long")
+
+
 def current_values(readings: DataFrame) -> DataFrame:
     """One temperature row per station, date and hour: the last received, then the highest."""
-    newest = F.max(F.struct("received_at", "temp_c")).alias("newest")
-    # This aggregate sorts by its keys, and readings arrive almost in the order of their dates.
-    hours = readings.groupBy("obs_date", "obs_hour", "station").agg(newest)
-    return hours.select(*HOUR_KEY, "newest.*")
+    hours = readings.withColumn("precedence", _precedence()).groupBy(*HOUR_KEY)
+    return hours.agg(
+        F.max("received_at").alias("received_at"), F.max_by("temp_c", "precedence").alias("temp_c")
+    )
 
 
 def _hash_bound(fraction: float) -> int:

@@ -1,7 +1,9 @@
 """Weights, distances and exact sums, against known values and as general properties."""
 
 import math
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import great_circle_km
 from isotherm.functions.kernels import Bandwidths, hour_weight, season_weight
 from isotherm.functions.numbers import exact_sum
+from isotherm.operators.readings import current_values
 from isotherm.session import small_table
+from isotherm.sources.warehouse import SCHEMAS
 from tests.support import distance_km
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -48,6 +52,31 @@ def test_amounts_add_as_decimals(spark, amounts):
     assert rows.agg(exact_sum("mm")).first()[0] == float(sum(amounts, Decimal()))
 
 
+@pytest.mark.parametrize(
+    "amounts, total",
+    [
+        ([99999999999999.0, 0.25], 99999999999999.25),
+        ([99999999999999.0, 0.1, 0.2, -99999999999999.0], 0.3),
+        ([1e300, 1.0], 1e300),
+        ([0.0000005, 2.9999995, -0.0000015], 2.999999),
+    ],
+)
+def test_no_amount_is_too_large_or_too_fine_to_add(spark, amounts, total):
+    rows = small_table(spark, [(amount,) for amount in amounts], "mm double")
+    assert rows.agg(exact_sum("mm")).first()[0] == total
+
+
+def test_the_current_value_is_the_last_received_and_then_the_highest(spark):
+    noon, tick = datetime(9999, 1, 1, 12), timedelta(microseconds=1)
+    rising = [(1e300, None), (-1e300, noon), (-0.1, noon), (20.0, noon), (20.000000001, noon)]
+    rising += [(1e299, noon), (1e300, noon), (-1e300, noon + tick)]
+    contests = list(permutations(rising, 2))
+    rows = [(str(n), noon.date(), 6, *row) for n, pair in enumerate(contests) for row in pair]
+    current = current_values(small_table(spark, rows, SCHEMAS["temperature"]))
+    for row in current.collect():
+        assert (row.temp_c, row.received_at) == max(contests[int(row.station)], key=rising.index)
+
+
 def test_bandwidths_must_be_positive():
     with pytest.raises(ValueError):
         Bandwidths(km=0)
