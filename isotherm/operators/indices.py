@@ -6,21 +6,26 @@ rates can be compared. The thresholds are the customary ones (Zhang et al., 2011
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.climate import unbroken_runs
-from isotherm.operators.summaries import daily_precipitation, daily_temperature_range
+from isotherm.operators.readings import usable
+from isotherm.operators.summaries import daily_precipitation
 
 FREEZING_C = 0.0
 SUMMER_DAY_C = 25.0
 TROPICAL_NIGHT_C = 20.0
 HEATING_BASE_C = 17.0
 WET_DAY_MM = 1.0
+PEAK_DAY_MM = 10.0
+# The first and last hour in which a reading speaks for the night, and for the heat of the day.
+NIGHT_HOURS = (20, 6)
+DAYTIME_HOURS = (10, 17)
+
+_YEAR_DAYS = 365.25
 
 
 def temperature_indices(
@@ -28,20 +33,32 @@ def temperature_indices(
 ) -> DataFrame:
     """Per station and year: frost, ice and summer days, tropical nights and heating degree days.
 
-    A day's temperature for heating is midway between its lowest and highest reading. Only
-    reported days count, so read the figures together with ``n_days``.
+    One reading proves a frost or summer day, so those are counted among all ``n_days`` reported.
+    An ice day needs a daytime reading and a tropical night one at night: they are counted among
+    the ``n_daytimes`` and ``n_nights`` that have one. A day's temperature for heating is midway
+    between its lowest and highest reading.
     """
-    low, high = F.col("min_temp_c"), F.col("max_temp_c")
+    hour, (dusk, dawn) = F.col("obs_hour"), NIGHT_HOURS
+    low, high = F.col("low"), F.col("high")
     shortfall = F.greatest(heating_base_c - (low + high) / 2, F.lit(0.0))
     return (
-        daily_temperature_range(temperature)
+        usable(temperature, "temp_c")
+        .groupBy("station", "obs_date")
+        .agg(
+            F.min("temp_c").alias("low"),
+            F.max("temp_c").alias("high"),
+            F.bool_or(hour.between(*DAYTIME_HOURS)).alias("by_day"),
+            F.bool_or((hour >= dusk) | (hour <= dawn)).alias("by_night"),
+        )
         .groupBy("station", F.year("obs_date").alias("year"))
         .agg(
             F.count("*").alias("n_days"),
             F.count_if(low < FREEZING_C).alias("frost_days"),
-            F.count_if(high < FREEZING_C).alias("ice_days"),
             F.count_if(high > SUMMER_DAY_C).alias("summer_days"),
-            F.count_if(low > TROPICAL_NIGHT_C).alias("tropical_nights"),
+            F.count_if("by_day").alias("n_daytimes"),
+            F.count_if(F.col("by_day") & (high < FREEZING_C)).alias("ice_days"),
+            F.count_if("by_night").alias("n_nights"),
+            F.count_if(F.col("by_night") & (low > TROPICAL_NIGHT_C)).alias("tropical_nights"),
             F.sum(shortfall).alias("heating_degree_days"),
         )
     )
@@ -59,27 +76,39 @@ def precipitation_return_levels(
     precipitation: DataFrame,
     members: DataFrame,
     periods: Sequence[int] = (10, 50, 100),
-    min_days: int = 1,
+    threshold_mm: float = PEAK_DAY_MM,
 ) -> DataFrame:
     """Per region, the daily total that a station can expect to see once in each of ``periods``.
 
-    Single records are too short for this, so the wettest days of all station-years in a region
-    are pooled, and a Gumbel distribution is fitted by its moments (Gumbel, 1958). A year that was
-    only partly reported understates its maximum: ``avg_days`` shows how complete the years were,
-    and ``min_days`` leaves out the shorter ones. The levels are null for a single station-year.
+    Single records are too short for this, so a region's days above ``threshold_mm`` are pooled. A
+    generalised Pareto distribution is fitted to their excess by its moments (Hosking and Wallis,
+    1987). Their rate is taken per 365.25 reported days, so a fragment of a year counts for as much
+    as it covers. A level is null if the peaks do not vary, or if it would lie under the threshold.
     """
-    years = (
+    excess = F.when(F.col("precip_mm") > threshold_mm, F.col("precip_mm") - threshold_mm)
+    sums = {
+        "n_days": F.count("*"),
+        "n_peaks": F.count(excess),
+        "total": F.sum(excess),
+        "squares": F.sum(excess**2),
+    }
+    regions = (
         daily_precipitation(precipitation)
-        .groupBy("station", F.year("obs_date"))
-        .agg(F.count("*").alias("n_days"), F.max("precip_mm").alias("wettest"))
-        .where(F.col("n_days") >= min_days)
+        .groupBy("station")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .join(members, "station")
+        .groupBy("region_name")
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
+    years, mean = F.col("n_days") / _YEAR_DAYS, F.try_divide("total", "n_peaks")
+    variance = F.try_divide("squares", "n_peaks") - mean**2
+    shape = F.when(variance > 1e-9 * mean**2, (1 - mean**2 / variance) / 2)
 
     def level(period: int) -> Column:
-        deviations = -(np.euler_gamma + math.log(-math.log1p(-1 / period))) * math.sqrt(6) / math.pi
-        expected = F.avg("wettest") + deviations * F.stddev_samp("wettest")
-        return expected.alias(f"once_in_{period}_years_mm")
+        rarity = F.log(period * F.col("n_peaks") / years)
+        growth = F.coalesce(F.try_divide(F.expm1(shape * rarity), shape), rarity)
+        expected = threshold_mm + mean * (1 - shape) * growth
+        return F.when(rarity >= 0, expected).alias(f"once_in_{period}_years_mm")
 
-    regions = years.join(members, "station").groupBy("region_name")
-    evidence = F.count("*").alias("n_station_years"), F.avg("n_days").alias("avg_days")
-    return regions.agg(*evidence, *map(level, periods))
+    evidence = years.alias("reported_years"), "n_peaks"
+    return regions.select("region_name", *evidence, *map(level, periods))
