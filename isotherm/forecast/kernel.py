@@ -30,7 +30,13 @@ from isotherm.functions.kernels import (
     weighted_mean,
     zero_if_negligible,
 )
-from isotherm.operators.joins import skew_safe_join, spread, total_bytes
+from isotherm.operators.joins import (
+    fits_broadcast,
+    measured_bytes,
+    skew_safe_join,
+    spread,
+    total_bytes,
+)
 from isotherm.operators.readings import HOUR_KEY, timed
 from isotherm.operators.stations import with_position
 from isotherm.session import shuffle_width
@@ -231,6 +237,21 @@ def kernel_support(
     )
 
 
+def time_weights(
+    temperature: DataFrame,
+    place: Place = Place(),
+    hour: int = 24,
+    widths: Bandwidths = Bandwidths(),
+) -> DataFrame:
+    """Every reading before the day with ``w_season`` and ``w_hour``, which need no position."""
+    return timed(temperature, before=place.day).select(
+        *HOUR_KEY,
+        "temp_c",
+        zero_if_negligible(_season_weight(place, widths)).alias("w_season"),
+        zero_if_negligible(hour_weight(hour - F.col("obs_hour"), widths.hours)).alias("w_hour"),
+    )
+
+
 def reading_weights(
     temperature: DataFrame,
     positions: DataFrame,
@@ -241,15 +262,9 @@ def reading_weights(
     """Explain one forecast: every eligible reading with its three weights."""
     by_distance = zero_if_negligible(_distance_weight(place, widths))
     stations = positions.select("station", by_distance.alias("w_distance"))
-    eligible = timed(temperature, before=place.day).where(F.col("obs_hour") < hour)
-    by_hour = hour_weight(hour - F.col("obs_hour"), widths.hours)
-    return with_position(eligible, stations).select(
-        *HOUR_KEY,
-        "temp_c",
-        "w_distance",
-        zero_if_negligible(_season_weight(place, widths)).alias("w_season"),
-        zero_if_negligible(by_hour).alias("w_hour"),
-    )
+    eligible = time_weights(temperature, place, hour, widths).where(F.col("obs_hour") < hour)
+    located = with_position(eligible, stations)
+    return located.select(*HOUR_KEY, "temp_c", "w_distance", "w_season", "w_hour")
 
 
 def distance_weights(
@@ -257,15 +272,17 @@ def distance_weights(
 ) -> DataFrame:
     """``place_id, station, distance_km, w_distance``: the full table of places by stations.
 
-    The stations are dealt into blocks and each block gets a copy of the places, so that the
-    table is produced evenly by all tasks however long either list is.
+    The stations are spread over all tasks first. If the places are too many to broadcast, the
+    stations form blocks and each block gets a copy of them.
     """
-    n_blocks = shuffle_width(positions.sparkSession)
-    blocks = positions.withColumn("block", F.pmod(F.hash("station"), F.lit(n_blocks)))
+    spark, n_bytes = positions.sparkSession, measured_bytes(places)
+    n_blocks = 1 if fits_broadcast(spark, n_bytes) else shuffle_width(spark)
+    block = F.pmod(F.hash("station"), F.lit(n_blocks))
+    blocks = spread(positions, "station", "lat").withColumn("block", block)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
     copies = places.select("place_id", "target_lat", "target_lon", every_block)
     km = great_circle_km("lat", "lon", "target_lat", "target_lon").alias("distance_km")
-    table = skew_safe_join(blocks, copies, ["block"]).select("place_id", "station", km)
-    return table.withColumn(
+    pairs = skew_safe_join(blocks, copies, ["block"], lookup_bytes=n_bytes * n_blocks)
+    return pairs.select("place_id", "station", km).withColumn(
         "w_distance", zero_if_negligible(gaussian(F.col("distance_km"), widths.km))
     )

@@ -15,9 +15,6 @@ from pyspark.sql.types import StringType
 from isotherm.session import shuffle_width
 
 _FIELD_BYTES = 8
-# Spark's broadcast threshold is usually compared with compressed files. Numbers are allowed the
-# same discount here, but text, which can be of any length, counts in full.
-_COMPRESSION = 4
 _MAX_SHARDS = 1024
 _SHARD = "_shard"
 
@@ -31,7 +28,7 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 def fixed_bytes(rows: DataFrame) -> int:
     """What one row of a flat table counts against the broadcast threshold, apart from its text."""
-    return _FIELD_BYTES * (len(rows.columns) + 1) // _COMPRESSION
+    return _FIELD_BYTES * (len(rows.columns) + 1)
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -41,6 +38,19 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(sum(text_bytes, F.lit(fixed_bytes(rows)))), F.lit(0))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of a flat table, at the cost of evaluating it."""
+    return rows.agg(total_bytes(rows)).collect()[0][0]
+
+
+def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Leave out the rows that a later join with ``wanted`` will drop, if that takes no shuffle."""
+    wanted = wanted.select(*keys)
+    if fits_broadcast(rows.sparkSession, measured_bytes(wanted)):
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    return rows
+
+
 def skew_safe_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -58,7 +68,7 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
     if lookup_bytes is None:
-        lookup_bytes = lookup.agg(total_bytes(lookup)).collect()[0][0]
+        lookup_bytes = measured_bytes(lookup)
     if fits_broadcast(rows.sparkSession, lookup_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)

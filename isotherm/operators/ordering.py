@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from isotherm.operators.joins import skew_safe_join
 from isotherm.operators.readings import usable
 from isotherm.session import checkpoint, shuffle_width, small_table
 
@@ -13,6 +14,18 @@ from isotherm.session import checkpoint, shuffle_width, small_table
 _MAX_PARTS = 100_000
 
 
+def _renumber(rows: DataFrame, extents: DataFrame, chunk: list[str], name: str) -> DataFrame:
+    """Shift the ids in column ``name``, given each chunk's first id and number of rows."""
+    shifts, next_number = [], 1
+    for *key, first_id, n_rows in sorted(extents.collect()):
+        shifts.append((*key, next_number - first_id))
+        next_number += n_rows
+    schema = StructType([*rows.select(*chunk).schema, StructField("shift", LongType())])
+    lookup = small_table(rows.sparkSession, shifts, schema)
+    shifted = skew_safe_join(rows, lookup, chunk, lookup_bytes=sum(len(str(s)) for s in shifts))
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("shift")
+
+
 def number_rows(rows: DataFrame, chunk: list[str], name: str) -> DataFrame:
     """Number ``rows`` from 1 in column ``name``, chunk after chunk in ascending order.
 
@@ -20,14 +33,16 @@ def number_rows(rows: DataFrame, chunk: list[str], name: str) -> DataFrame:
     Only one count per chunk is gathered, so no more than Spark keeps per task anyway.
     """
     pinned = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
-    extents = pinned.groupBy(*chunk).agg(F.min(name), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for *key, first_id, n_rows in sorted(extents):
-        shifts.append((*key, next_number - first_id))
-        next_number += n_rows
-    schema = StructType([*pinned.select(*chunk).schema, StructField("shift", LongType())])
-    shifted = pinned.join(F.broadcast(small_table(rows.sparkSession, shifts, schema)), chunk)
-    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("shift")
+    return _renumber(pinned, pinned.groupBy(*chunk).agg(F.min(name), F.count("*")), chunk, name)
+
+
+def number_few_rows(rows: DataFrame, wanted: Column, chunk: list[str], name: str) -> DataFrame:
+    """The ``wanted`` rows of :func:`number_rows`. In its one scan, the others are only counted."""
+    identified = rows.withColumn(name, F.monotonically_increasing_id())
+    groups = identified.groupBy(*chunk, F.when(wanted, F.struct(*identified.columns)).alias("row"))
+    pinned = checkpoint(groups.agg(F.min(name).alias("first_id"), F.count("*").alias("n_rows")))
+    extents = pinned.groupBy(*chunk).agg(F.min("first_id"), F.sum("n_rows"))
+    return _renumber(pinned.where(F.col("row").isNotNull()).select("row.*"), extents, chunk, name)
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Years, year_and_month
 from isotherm.functions.numbers import Band, exact_mean, in_band
+from isotherm.operators.joins import narrowed_if_cheap
 from isotherm.operators.readings import usable
 from isotherm.operators.summaries import (
     max_daily_precipitation,
@@ -32,7 +33,7 @@ def _both_kinds(highest: list[Column], lowest: list[Column]) -> Column:
 
 
 def extremes_per_year(candidates: DataFrame) -> DataFrame:
-    """Reduce ``year, station, high, low`` rows, batch or streaming, to two extremes per year.
+    """Reduce ``year, station, high, low`` rows to two extremes per year.
 
     Of several stations with the same value, the smallest id as text is named.
     """
@@ -77,9 +78,9 @@ def readings_at_yearly_extremes(
     return match_yearly_extremes(temperature, years).select("kind", "year", "station", "temp_c")
 
 
-def counts_per_month(station_months: DataFrame, *further_keys: str) -> DataFrame:
+def counts_per_month(station_months: DataFrame) -> DataFrame:
     """Roll ``year, month, station, n_readings`` rows up to readings and stations per month."""
-    return station_months.groupBy("year", "month", *further_keys).agg(
+    return station_months.groupBy("year", "month").agg(
         F.sum("n_readings").alias("n_readings"), F.count("*").alias("n_stations")
     )
 
@@ -95,6 +96,17 @@ def warm_station_months(
     return warm.groupBy(*year_and_month(), "station").agg(F.count("*").alias("n_readings"))
 
 
+def monthly_warm_readings(
+    temperature: DataFrame,
+    threshold: float = WARM_THRESHOLD_C,
+    inclusive: bool = False,
+    years: Years | None = REPORT_YEARS,
+) -> DataFrame:
+    """``year, month, n_readings``. Without the stations, only a count per month is shuffled."""
+    warm = warm_readings(temperature, threshold, inclusive, years)
+    return warm.groupBy(*year_and_month()).agg(F.count("*").alias("n_readings"))
+
+
 def monthly_warm_counts(
     temperature: DataFrame,
     threshold: float = WARM_THRESHOLD_C,
@@ -147,7 +159,8 @@ def regional_monthly_precipitation(
     ``members`` has one ``station, n_listed`` row per member. With ``count_repeats`` a station
     enters the mean as often as it is listed. A silent member is left out, not taken as 0.
     """
-    totals = monthly_precipitation(precipitation, years).join(members, "station")
+    of_region = narrowed_if_cheap(precipitation, members, ["station"])
+    totals = monthly_precipitation(of_region, years).join(members, "station")
     return mean_per_month(totals, F.col("n_listed") if count_repeats else None)
 
 

@@ -44,28 +44,29 @@ class _Grid:
         self.reach = chord_km(link_km) + _SLACK_KM
         self.edge = 0.999 * chord_km(link_km) / math.sqrt(3)
 
-    def cell(self, level: int) -> Column:
+    def cell(self, level: int, layer: str | Column = "layer") -> Column:
         """The name of the cell that holds a point at a level."""
         cuts = float(_CUTS_PER_LEVEL**level)
-        return F.concat_ws(",", *(F.floor(F.col(axis) / self.edge * cuts) for axis in AXES))
+        indexes = (F.floor(F.col(axis) / self.edge * cuts) for axis in AXES)
+        return F.concat_ws(",", layer, *indexes)
 
     def boxes(self, points: DataFrame, level: int) -> DataFrame:
         """One row per occupied cell of a level: its ancestors, its box and a probe station."""
         parent = self.cell(max(level - 1, 0)).alias("parent")
-        cells = points.groupBy("root", parent, self.cell(level).alias("cell"))
+        cells = points.groupBy("layer", "root", parent, self.cell(level).alias("cell"))
         return cells.agg(F.min(F.struct("lat", "lon")).alias("probe"), *bounding_box())
 
     def neighbours(self, boxes: DataFrame) -> DataFrame:
         """Pairs ``a, b`` of cells that may be linked. A block holds a bounded number of cells."""
         block = _BLOCK_LINKS * self.link_km
-        visitors = boxes.select(F.struct("*").alias("a"))
+        visitors = boxes.select("layer", F.struct("*").alias("a"))
         for axis in AXES:
             first = F.floor((F.col(f"a.{axis}_lo") - self.reach - self.edge) / block)
             last = F.floor((F.col(f"a.{axis}_hi") + self.reach) / block)
             visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
         home = [F.floor(F.col(f"{axis}_lo") / block).alias(axis) for axis in AXES]
-        residents = boxes.select(F.struct("*").alias("b"), *home)
-        return visitors.join(residents, list(AXES)).where(F.col("a.root") < F.col("b.root"))
+        residents = boxes.select("layer", F.struct("*").alias("b"), *home)
+        return visitors.join(residents, ["layer", *AXES]).where(F.col("a.root") < F.col("b.root"))
 
     def judge(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are ``linked``, and those that only a closer look can decide."""
@@ -102,13 +103,32 @@ def _linked_cells(points: DataFrame, grid: _Grid) -> DataFrame:
         links.append(judged.where("linked").select(*roots))
         undecided = judged.where("NOT linked").join(links[-1], roots, "left_anti")
         if undecided.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, links).toDF("a", "b")
         children = grid.boxes(points, level)
         pairs = undecided.select("cell_a", "cell_b")
         for end in "ab":
             child = children.select(F.col("parent").alias(f"cell_{end}"), F.struct("*").alias(end))
             pairs = pairs.join(child, f"cell_{end}")
-    return reduce(DataFrame.unionByName, links).toDF("a", "b")
+    raise RuntimeError(f"some cells were neither linked nor apart after {_DEEPEST_LEVEL} levels")
+
+
+def with_cluster(rows: DataFrame, link_km: float, layers: Column | None = None) -> DataFrame:
+    """Rows that have ``lat, lon``, with the ``cluster`` that chains of links join them in.
+
+    Two rows are linked if they are within ``link_km`` and, where ``layers`` gives each an array of
+    them, share a layer.
+    """
+    if not link_km > 0:
+        raise ValueError(f"the link length must be positive, not {link_km}")
+    grid, layers = _Grid(link_km), F.lit([0]) if layers is None else layers
+    placed = rows.withColumns(space_coordinates()).withColumn("home", grid.cell(0, layers[0]))
+    placed = checkpoint(placed)
+    points = placed.withColumn("layer", F.explode(layers)).withColumn("root", grid.cell(0))
+    across_layers = points.where(F.col("home") != F.col("root")).select("home", "root").distinct()
+    edges = _linked_cells(points, grid).union(across_layers)
+    components = checkpoint(connected_components(edges).toDF("home", "cluster"))
+    clustered = skew_safe_join(placed.drop(*AXES), components, ["home"], "left")
+    return clustered.select(*rows.columns, F.coalesce("cluster", "home").alias("cluster"))
 
 
 def station_sites(positions: DataFrame, link_km: float = 0.5) -> DataFrame:
@@ -116,14 +136,8 @@ def station_sites(positions: DataFrame, link_km: float = 0.5) -> DataFrame:
 
     Chains of links may be of any length. A site is named after its smallest station id.
     """
-    if not link_km > 0:
-        raise ValueError(f"the link length must be positive, not {link_km}")
-    grid = _Grid(link_km)
-    points = checkpoint(positions.withColumns(space_coordinates()).withColumn("root", grid.cell(0)))
-    components = checkpoint(connected_components(_linked_cells(points, grid)).toDF("root", "site"))
-    members = skew_safe_join(points.select("station", "root"), components, ["root"], "left")
-    members = members.select("station", F.coalesce("site", "root").alias("site"))
-    sites = members.groupBy("site").agg(
+    members = with_cluster(positions, link_km).select("station", "cluster")
+    sites = members.groupBy("cluster").agg(
         F.min("station").alias("site_id"), F.count("*").alias("n_stations")
     )
-    return skew_safe_join(members, checkpoint(sites), ["site"]).drop("site")
+    return skew_safe_join(members, checkpoint(sites), ["cluster"]).drop("cluster")

@@ -125,8 +125,12 @@ def station_records(temperature: DataFrame, precipitation: DataFrame) -> DataFra
     def lowest(value: Column) -> Column:
         return F.min(F.struct(value.alias("value"), "obs_date"))
 
+    # Comparing (value, date) pairs needs a sort, so a hash aggregate first leaves each station one
+    # row per value, of which a thermometer has about a thousand.
     temperatures = (
         usable(temperature, "temp_c")
+        .groupBy("station", "temp_c")
+        .agg(F.min("obs_date").alias("obs_date"))
         .groupBy("station")
         .agg(lowest(F.col("temp_c")).alias("cold"), lowest(-F.col("temp_c")).alias("heat"))
     )

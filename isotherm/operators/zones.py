@@ -86,7 +86,7 @@ def _zone_centres(traits: DataFrame, n_zones: int, seed: int) -> list[Centre]:
             centres = list(used)
         else:
             return [used[mean] for mean in sorted(used)]
-    return sorted(centres)
+    raise RuntimeError(f"the zone centres did not settle in {_MAX_ITERATIONS} passes")
 
 
 def climate_zones(temperature: DataFrame, n_zones: int = 5, seed: int = 42) -> DataFrame:

@@ -26,9 +26,14 @@ def _tied_extremes(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return largest_first(checkpoint(_of_kind(tied, kind)), "temp_c")
 
 
-def _warm_counts(spark: SparkSession, data_dir: str, count: str, inclusive: bool) -> DataFrame:
+def _warm_readings(spark: SparkSession, data_dir: str, inclusive: bool) -> DataFrame:
+    counts = reports.monthly_warm_readings(inputs.temperature(spark, data_dir), inclusive=inclusive)
+    return largest_period_first(counts, "n_readings")
+
+
+def _warm_stations(spark: SparkSession, data_dir: str, inclusive: bool) -> DataFrame:
     counts = reports.monthly_warm_counts(inputs.temperature(spark, data_dir), inclusive=inclusive)
-    return largest_period_first(counts.select("year", "month", count), count)
+    return largest_period_first(counts.drop("n_readings"), "n_stations")
 
 
 def _warm_wet(spark: SparkSession, data_dir: str, inclusive: bool) -> DataFrame:
@@ -67,22 +72,22 @@ def yearly_min_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_readings_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of readings above 10 degrees in each month of 1950-2014."""
-    return _warm_counts(spark, data_dir, "n_readings", inclusive=False)
+    return _warm_readings(spark, data_dir, inclusive=False)
 
 
 def monthly_readings_at_least(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of readings of 10 degrees or more in each month of 1950-2014."""
-    return _warm_counts(spark, data_dir, "n_readings", inclusive=True)
+    return _warm_readings(spark, data_dir, inclusive=True)
 
 
 def monthly_stations_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stations with a reading above 10 degrees in each month of 1950-2014."""
-    return _warm_counts(spark, data_dir, "n_stations", inclusive=False)
+    return _warm_stations(spark, data_dir, inclusive=False)
 
 
 def monthly_stations_at_least(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stations that reached 10 degrees in each month of 1950-2014."""
-    return _warm_counts(spark, data_dir, "n_stations", inclusive=True)
+    return _warm_stations(spark, data_dir, inclusive=True)
 
 
 def station_monthly_mean_all_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,6 @@ def _network_months(spark: SparkSession, data_dir: str, measure: str) -> DataFra
     return months.select("year", "month", measure)
 
 
-def _weighted_readings(spark: SparkSession, data_dir: str, weight: str) -> DataFrame:
-    return kernel.reading_weights(*inputs.network(spark, data_dir)).select(*_READING, weight)
-
-
 def _place_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = at_hours(inputs.places(spark, data_dir))
     return kernel.kernel_forecast(*inputs.network(spark, data_dir), hours)
@@ -137,18 +133,18 @@ def monthly_counts_as_one_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each past reading's weight for its distance from the standard place."""
-    return _weighted_readings(spark, data_dir, "w_distance")
+    """Each located past reading's weight for its distance from the standard place."""
+    return kernel.reading_weights(*inputs.network(spark, data_dir)).select(*_READING, "w_distance")
 
 
 def season_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past reading's weight for its gap in season from the standard day."""
-    return _weighted_readings(spark, data_dir, "w_season")
+    return kernel.time_weights(inputs.temperature(spark, data_dir)).drop("w_hour")
 
 
 def hour_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past reading's weight for its gap in hour from midnight."""
-    return _weighted_readings(spark, data_dir, "w_hour")
+    return kernel.time_weights(inputs.temperature(spark, data_dir)).drop("w_season")
 
 
 def eligible_readings_per_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from isotherm.plans.inputs_sql import (
     PRECIPITATION,
     TEMPERATURE,
     YEAR,
+    cyclic_gap,
+    weight,
 )
 from isotherm.plans.kernels_sql import (
     BOTH_KERNELS,
@@ -86,8 +88,12 @@ MONTHLY_MEANS_AS_TEXT = STATION_MONTHLY_MEAN
 MONTHLY_COUNTS_AS_ONE_FILE = warm_counts(TEMPERATURE, REPORT_YEARS, ">")
 
 DISTANCE_WEIGHTS = f"SELECT {_READING}, w_distance FROM ({READING_WEIGHTS})"
-SEASON_WEIGHTS = f"SELECT {_READING}, w_season FROM ({READING_WEIGHTS})"
-HOUR_WEIGHTS = f"SELECT {_READING}, w_hour FROM ({READING_WEIGHTS})"
+SEASON_WEIGHTS = f"""
+    SELECT *, {weight(cyclic_gap("DATE '2013-07-04' - obs_date", 365), 10)} AS w_season
+    FROM ({READINGS_BEFORE_FORECAST_DAY})"""
+HOUR_WEIGHTS = f"""
+    SELECT *, {weight(cyclic_gap("24 - obs_hour", 24), 2)} AS w_hour
+    FROM ({READINGS_BEFORE_FORECAST_DAY})"""
 
 ELIGIBLE_READINGS_PER_TARGET = f"""
     SELECT place_id, target_hour, n_readings FROM ({FORECAST_KERNEL_SUM})"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from isotherm.forecast.trees import training_set
 from isotherm.operators.joins import skew_safe_join
 from isotherm.operators.ordering import with_rank_position
-from isotherm.plans import catalog
+from isotherm.operators.readings import current_values
+from isotherm.plans import catalog, inputs
 from isotherm.session import scratch_folder, shared_folder, small_table
 from isotherm.sources.reports import write_report
 from tests.support import lines_in, plan_of, rows_of
@@ -99,6 +100,28 @@ def test_kernel_plans_scan_once_and_join_on_keys(spark, small_dir, name):
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "EvalPython", "InPandas"))
 
 
+def test_the_region_is_picked_before_anything_is_added_up(spark, small_dir):
+    plan = plan_of(catalog.queries()["regional_monthly_precipitation"](spark, small_dir))
+    assert plan.index("partial_sum(rint(precip_mm") < plan.index("LeftSemi")
+
+
+def test_a_count_of_readings_shuffles_once(spark, small_dir):
+    plan = plan_of(catalog.queries()["monthly_readings_above"](spark, small_dir))
+    assert plan.count("Exchange") == 1
+
+
+def test_raw_readings_are_never_sorted_to_be_aggregated(spark, small_dir):
+    assert "Sort" not in plan_of(current_values(inputs.temperature(spark, small_dir)))
+    plan = plan_of(catalog.queries()["join_station_summaries"](spark, small_dir))
+    for above_scan in plan.split("FileScan")[:-1]:
+        assert above_scan.rindex("HashAggregate") > above_scan.rindex("Sort")
+
+
+def test_the_table_of_distances_is_made_by_all_tasks(spark, small_dir):
+    distances = catalog.queries()["station_distances"](spark, small_dir)
+    assert len(set(distances.select(F.spark_partition_id()).collect())) == 4
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
