@@ -31,8 +31,11 @@ from isotherm.sources.delivery import (
 from isotherm.sources.layout import Layout
 from isotherm.sources.table import Commit, VersionedTable
 
+_LEDGER = "file_name string, n_lines bigint, content_hash decimal(38,0)"
+_FILE_IDENTITY = ["file_name", "n_lines", "content_hash"]
 
-def _create(rows: DataFrame, path: str, partition_by: str | None, **notes: Any) -> VersionedTable:
+
+def _create(rows: DataFrame, path: str, partition_by: str, **notes: Any) -> VersionedTable:
     table = VersionedTable(rows.sparkSession, path, partition_by)
     if table.latest() is not None:
         raise FileExistsError(f"there is a table at {path} already")
@@ -129,10 +132,10 @@ def replace_precipitation_days(
     return table.read()
 
 
-def store_stations(stations: DataFrame, path: str) -> VersionedTable:
+def store_stations(stations: DataFrame, path: str, layout: Layout = Layout()) -> VersionedTable:
     """Store the register with one position per station."""
     untouched = {"action": F.lit("kept"), "moved_km": F.lit(None).cast("double")}
-    return _create(station_positions(stations).withColumns(untouched), path, None)
+    return _create(station_positions(stations).withColumns(untouched), path, layout.by_station())
 
 
 def merge_stations(table: VersionedTable, lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -184,11 +187,19 @@ def store_monthly_means(
 
 
 def applied_files(table: VersionedTable) -> DataFrame:
-    """The ``file_name`` of every file that has been added to the stored means."""
-    ledger, schema = table.require_latest().notes["ledger"], "file_name string"
+    """``file_name, n_lines, content_hash`` of every file that was added to the stored means."""
+    ledger = table.require_latest().notes["ledger"]
     if ledger is None:
-        return small_table(table.spark, [], schema)
-    return table.spark.read.schema(schema).parquet(f"{table.path}/{ledger}")
+        return small_table(table.spark, [], _LEDGER)
+    return table.spark.read.schema(_LEDGER).parquet(f"{table.path}/{ledger}")
+
+
+def _distinct_files(lines: DataFrame) -> DataFrame:
+    """Each different file of a delivery, with one ``folder`` that holds it."""
+    # A sum does not depend on the order of the lines, and repeated lines do not cancel out in it.
+    content = F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("content_hash")
+    files = lines.groupBy("folder", "file_name").agg(F.count("*").alias("n_lines"), content)
+    return files.groupBy(*_FILE_IDENTITY).agg(F.min("folder").alias("folder"))
 
 
 def refresh_monthly_means(
@@ -196,13 +207,19 @@ def refresh_monthly_means(
 ) -> DataFrame:
     """Add delivered readings to the stored means without reading the archive, and return them.
 
-    The ledger of applied files takes effect in the same commit as the sums. A file that is
-    offered again, also after a stop, is therefore skipped.
+    The ledger of applied files takes effect in the same commit as the sums. A file that is offered
+    again, also after a stop, is therefore skipped. It is known by its name and its lines, so a
+    different file under an old name counts. Within one delivery, a column ``folder`` tells files
+    of the same name apart.
     """
     applied, years = applied_files(table), table.notes()["years"]
+    lines = lines if "folder" in lines.columns else lines.withColumn("folder", F.lit(""))
+    new_files = checkpoint(_distinct_files(lines).join(applied, _FILE_IDENTITY, "left_anti"))
     ledger = f"ledger/{uuid.uuid4().hex}"
-    applied.union(lines.select("file_name")).distinct().write.parquet(f"{table.path}/{ledger}")
-    rows, rejected = parse_temperature(skew_safe_join(lines, applied, ["file_name"], "left_anti"))
+    applied.unionByName(new_files.drop("folder")).write.parquet(f"{table.path}/{ledger}")
+    place = ["folder", "file_name"]
+    new_lines = skew_safe_join(lines, new_files.select(*place), place, "left_semi")
+    rows, rejected = parse_temperature(new_lines)
     delivered = _as_month_sums(rows, years, added=True)
 
     def merge(stored: DataFrame) -> DataFrame:

@@ -8,38 +8,36 @@ from pyspark.sql import functions as F
 from isotherm.jobs import maintain
 from isotherm.plans import inputs
 from isotherm.session import scratch_folder
+from isotherm.sources.layout import Layout
 from isotherm.sources.warehouse import read_table
 
 
 def upsert_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected temperatures into a table with one value per station and hour."""
     archive, path = inputs.temperature(spark, data_dir), scratch_folder(spark, "temperature")
-    layout = inputs.layout(spark, data_dir, "temperature")
-    table = maintain.store_temperature(archive, path, layout)
+    table = maintain.store_temperature(archive, path, Layout.of_session(spark))
     return maintain.merge_temperature(table, read_table(spark, data_dir, "temperature_lines"))
 
 
 def replace_precipitation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the precipitation delivery by replacing whole station-days of the archive."""
     archive, path = inputs.precipitation(spark, data_dir), scratch_folder(spark, "precipitation")
-    layout = inputs.layout(spark, data_dir, "precipitation")
-    table = maintain.store_precipitation(archive, path, layout)
+    table = maintain.store_precipitation(archive, path, Layout.of_session(spark))
     lines = read_table(spark, data_dir, "precipitation_lines")
     return maintain.replace_precipitation_days(table, lines).drop("received_at")
 
 
 def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new station file into the register, showing which stations are new or moved."""
-    register = read_table(spark, data_dir, "stations")
-    table = maintain.store_stations(register, scratch_folder(spark, "stations"))
+    register, path = read_table(spark, data_dir, "stations"), scratch_folder(spark, "stations")
+    table = maintain.store_stations(register, path, Layout.of_session(spark))
     return maintain.merge_stations(table, read_table(spark, data_dir, "station_lines"))
 
 
 def refresh_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly means of the archive, then add the delivered files in two batches."""
     archive, path = inputs.temperature(spark, data_dir), scratch_folder(spark, "monthly-means")
-    layout = inputs.layout(spark, data_dir, "temperature")
-    table = maintain.store_monthly_means(archive, path, layout)
+    table = maintain.store_monthly_means(archive, path, Layout.of_session(spark))
     lines = read_table(spark, data_dir, "temperature_lines")
     about_half_of_the_files = F.xxhash64("file_name") < 0
     maintain.refresh_monthly_means(table, lines.where(about_half_of_the_files))

@@ -2,42 +2,34 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-# The partition expression of a table that is kept in one piece.
-UNPARTITIONED = "0"
+from pyspark.sql import SparkSession
 
-_MIN_PARTITION_BYTES = 32 * 2**20
-_MAX_PARTITION_BYTES = 2 * 2**30
-_ARCHIVE_MONTHS = 75 * 12
+LAYOUT_SETTING = "spark.isotherm.layout"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitions by spans of time and, within each span, by buckets of stations.
+    """Partitions by spans of ``months`` and, within each span, by ``buckets`` of stations.
 
     Current readings touch the newest span only, and a station that sends old readings again
-    touches its own bucket only. The methods give a row's partition as an integer SQL expression.
+    touches its own bucket only. Aim at a gigabyte or two per partition: for 75 years in 100 TB,
+    that is ``Layout(1, 64)``. The methods give a row's partition as an integer SQL expression.
     """
 
-    months: int | None = 12
-    """The length of a span, or ``None`` for one span that holds all dates."""
+    months: int = 12
     buckets: int = 1
 
     def __post_init__(self) -> None:
-        if self.buckets < 1 or (self.months is not None and self.months < 1):
+        if min(self.months, self.buckets) < 1:
             raise ValueError(f"spans and buckets are counted from 1: {self}")
 
     @classmethod
-    def for_archive(cls, n_bytes: int) -> Layout:
-        """The layout that cuts an archive of this size into partitions of 32 MB to 2 GB.
-
-        An archive too small even for decades is rewritten faster than it is partitioned.
-        """
-        per_month = n_bytes / _ARCHIVE_MONTHS
-        months = next((n for n in (1, 12, 120) if n * per_month >= _MIN_PARTITION_BYTES), None)
-        return cls(months, max(1, math.ceil(per_month / _MAX_PARTITION_BYTES)))
+    def of_session(cls, spark: SparkSession) -> Layout:
+        """The layout that ``spark.isotherm.layout`` gives as 'months,buckets', or the default."""
+        setting = spark.conf.get(LAYOUT_SETTING, None)
+        return cls(*map(int, setting.split(","))) if setting else cls()
 
     def by_date(self) -> str:
         """For rows with ``station`` and ``obs_date``. Null dates get a span of their own."""
@@ -49,10 +41,8 @@ class Layout:
 
     def by_station(self) -> str:
         """For a table with one row per station."""
-        return UNPARTITIONED if self.buckets == 1 else f"pmod(xxhash64(station), {self.buckets})"
+        return f"pmod(xxhash64(station), {self.buckets})"
 
     def _by_time(self, year: str, month: str) -> str:
-        if self.months is None:
-            return self.by_station()
         span = f"coalesce(({year} * 12 + {month} - 1) div {self.months}, -1)"
         return f"{span} * {self.buckets} + {self.by_station()}"

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from isotherm.operators.ordering import number_rows
+from isotherm.operators.ordering import number_few_rows, number_rows
 
 _LINES_PER_PIECE = 1_000_000
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def _open_text(reader: DataFrameReader | DataStreamReader, path: str) -> tuple[DataFrame, Column]:
@@ -29,20 +30,35 @@ def _open_text(reader: DataFrameReader | DataStreamReader, path: str) -> tuple[D
     return text, F.col("file_name")
 
 
+def _lines_in_splits(spark: SparkSession, path: str) -> DataFrame:
+    text, file_name = _open_text(spark.read, path)
+    split = (f"_metadata.{name}" for name in _SPLIT)
+    return text.select(file_name, F.col("value").alias("line"), *split)
+
+
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Every line of the text files under ``path``, empty ones too.
 
     With ``numbered``, ``line_no`` counts from 1 through the files in name order. That costs a
-    copy of the lines, so ask for it only where a later line overrides an earlier one or a
-    person has to find the line again.
+    copy of the lines, so ask for it only where a later line overrides an earlier one.
     """
-    text, file_name = _open_text(spark.read, path)
-    line = F.col("value").alias("line")
+    lines = _lines_in_splits(spark, path)
     if not numbered:
-        return text.select(file_name, line)
-    splits = text.select(file_name, line, "_metadata.file_path", "_metadata.file_block_start")
-    counted = number_rows(splits, ["file_path", "file_block_start"], "line_no")
-    return counted.select("line_no", "file_name", "line")
+        return lines.select("file_name", "line")
+    return number_rows(lines, _SPLIT, "line_no").select("line_no", "file_name", "line")
+
+
+def find_lines(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    """The few ``wanted`` lines with the numbers that :func:`read_lines` would give them."""
+    found = number_few_rows(_lines_in_splits(spark, path), wanted, _SPLIT, "line_no")
+    return found.select("line_no", "file_name", "line")
+
+
+def read_lines_with_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with the ``folder`` of its file, for a path pattern that spans several."""
+    name_length = F.length(F.substring_index("file_path", "/", -1))
+    folder = F.left("file_path", F.length("file_path") - name_length).alias("folder")
+    return _lines_in_splits(spark, path).select(folder, "file_name", "line")
 
 
 def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

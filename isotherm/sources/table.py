@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from isotherm.session import small_table
 from isotherm.sources.files import Files
-from isotherm.sources.layout import UNPARTITIONED
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +60,7 @@ class VersionedTable:
         commit = self._latest
         if commit and partition_by not in (None, commit.partition_by):
             raise ValueError(f"{path} is partitioned by {commit.partition_by}, not {partition_by}")
-        self.partition_by = commit.partition_by if commit else partition_by or UNPARTITIONED
+        self.partition_by = partition_by or self.require_latest().partition_by
 
     def latest(self) -> Commit | None:
         """The newest version, or ``None`` before the first commit."""
@@ -93,9 +92,7 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in."""
-        if self.partition_by == UNPARTITIONED:
-            return [UNPARTITIONED]
+        """The partitions that ``rows`` fall in, whose number the layout bounds."""
         touched = rows.select(F.expr(self.partition_by)).distinct()
         return [str(partition) for (partition,) in touched.collect()]
 
@@ -160,12 +157,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        if self.partition_by == UNPARTITIONED:
-            rows.write.parquet(f"{self.path}/{folder}/{_PART}={UNPARTITIONED}")
-        else:
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            placed = rows.withColumn(_PART, F.expr(self.partition_by)).hint("rebalance", _PART)
-            placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        # Gathers a small partition into one file and splits a large one over many tasks.
+        placed = rows.withColumn(_PART, F.expr(self.partition_by)).hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

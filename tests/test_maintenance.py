@@ -95,7 +95,7 @@ def test_a_file_offered_twice_counts_once(spark, archive, tmp_path, monkeypatch)
     for _ in range(2):
         assert rows_of(refresh(both)) == [(1990, 5, "1", 1, 0, 1.0), (2013, 7, "1", 4, 2, 5.0)]
     applied = maintain.applied_files(VersionedTable(spark, str(tmp_path)))
-    assert rows_of(applied) == [("a.csv",), ("b.csv",)]
+    assert rows_of(applied.select("file_name", "n_lines")) == [("a.csv", 2), ("b.csv", 1)]
 
 
 def test_an_old_correction_rewrites_one_bucket_of_one_month(spark, tmp_path, capsys):
@@ -113,10 +113,22 @@ def test_an_old_correction_rewrites_one_bucket_of_one_month(spark, tmp_path, cap
     assert unused.endswith(f"part={table.latest().changed[0]}")
 
 
-def test_partitions_get_finer_as_an_archive_grows():
-    assert Layout.for_archive(0) == Layout.for_archive(10**7) == Layout(None, 1)
-    assert Layout.for_archive(10**10) == Layout(12, 1)
-    assert Layout.for_archive(10**14) == Layout(1, 52)
+def test_different_files_of_one_name_all_count_but_equal_ones_once(spark, tmp_path):
+    def merge(folder):
+        files = f"{tmp_path}/in/{folder}/readings.csv"
+        cli.main(f"merge monthly-means --input {files} --table {path}".split(), spark)
+        return rows_of(VersionedTable(spark, path).read().select("month", "n_added"))
+
+    data, path = write_tables(tmp_path), f"{tmp_path}/means"
+    for folder, month in {"feb": 2, "mar": 3, "apr": 4, "apr-again": 4, "may": 5}.items():
+        write_lines(tmp_path / "in" / folder / "readings.csv", *[f"1;2013-0{month}-01;06;1"] * 2)
+    cli.main(f"store monthly-means --data {data} --table {path}".split(), spark)
+    assert merge("feb") == [(2, 2)]
+    assert merge("mar") == merge("feb") == [(2, 2), (3, 2)]
+    assert merge("*") == merge("may") == [(2, 2), (3, 2), (4, 2), (5, 2)]
+
+
+def test_a_layout_needs_a_bucket():
     with pytest.raises(ValueError):
         Layout(buckets=0)
 
