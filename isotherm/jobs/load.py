@@ -12,17 +12,55 @@ from isotherm.functions.calendar import calendar_columns
 from isotherm.operators.readings import HOUR_KEY
 from isotherm.operators.stations import of_unknown_stations, with_position
 from isotherm.session import checkpoint
-from isotherm.sources.delivery import INPUT_KINDS, Parsed, screened
-from isotherm.sources.files import Files
+from isotherm.sources.delivery import INPUT_KINDS, LineFormat, Parsed, screened
+from isotherm.sources.files import Files, draft_of
 from isotherm.sources.lines import read_lines
 from isotherm.sources.warehouse import write_table
 
 
 def read_input(spark: SparkSession, kind: str, path: str) -> Parsed:
     """The text files under ``path`` as the typed table of their kind, and the lines left out."""
-    parse, to_table, order_matters = INPUT_KINDS[kind]
-    rows, rejected = parse(read_lines(spark, path, numbered=order_matters))
-    return Parsed(to_table(rows), rejected)
+    line, to_lookup, order_matters = INPUT_KINDS[kind]
+    lines = read_lines(spark, path, numbered=order_matters)
+    rows, rejected = line.parse(lines)
+    return Parsed(to_lookup(rows) if to_lookup else rows.drop(*lines.columns), rejected)
+
+
+def with_side(lines: DataFrame, line: LineFormat) -> DataFrame:
+    """Lines ready to be written by ``side``, 'table' or 'quarantine', in one pass.
+
+    The first side has the typed columns. The second has the struct ``rejected``, null on the first.
+    """
+    judged, is_valid = line.judge(lines), F.col("reason").isNull()
+    kept_aside = [*lines.columns, "reason"]
+    return judged.select(
+        *(F.when(is_valid, F.col(name)).alias(name) for name in judged.drop(*kept_aside).columns),
+        F.when(~is_valid, F.struct(*kept_aside)).alias("rejected"),
+        F.when(is_valid, "table").otherwise("quarantine").alias("side"),
+        "file_name",
+    )
+
+
+def load_input(
+    spark: SparkSession, kind: str, path: str, table: str, quarantine: str, strict: bool = False
+) -> DataFrame:
+    """Load text files into a new ``table``, and their broken lines into a new ``quarantine``.
+
+    Readings are scanned once for both. Their table's files therefore have a column ``rejected``
+    that is always null.
+    """
+    rows, rejected = read_input(spark, kind, path)
+    if strict or INPUT_KINDS[kind].to_lookup:
+        return screened({quarantine: rejected}, strict, lambda: write_table(rows, table))
+    files, draft = Files(spark), draft_of(table)
+    both = with_side(read_lines(spark, path), INPUT_KINDS[kind].line).drop("file_name")
+    both.write.partitionBy("side").parquet(draft)
+    written = spark.read.schema(both.schema).parquet(draft)
+    written.where(F.col("side") == "quarantine").select("rejected.*").write.parquet(quarantine)
+    if not files.exists(f"{draft}/side=table"):
+        return write_table(rows.limit(0), table)
+    files.publish(f"{draft}/side=table", table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def load_job(
@@ -30,10 +68,7 @@ def load_job(
 ) -> DataFrame:
     """Load text files into ``<output>/table``, with broken lines in ``<output>/quarantine``."""
     Files(spark).require_absent(output)
-    rows, rejected = read_input(spark, kind, path)
-    return screened(
-        {f"{output}/quarantine": rejected}, strict, lambda: write_table(rows, f"{output}/table")
-    )
+    return load_input(spark, kind, path, f"{output}/table", f"{output}/quarantine", strict)
 
 
 def validation_job(sources: Mapping[str, tuple[str, DataFrame]], quarantine: str) -> DataFrame:
@@ -44,7 +79,7 @@ def validation_job(sources: Mapping[str, tuple[str, DataFrame]], quarantine: str
     """
     rejected = [
         INPUT_KINDS[kind]
-        .parse(lines)
+        .line.parse(lines)
         .rejected.select(F.lit(name).alias("source"), "line_no", "file_name", "line", "reason")
         for name, (kind, lines) in sources.items()
     ]

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Years
 from isotherm.functions.numbers import Band
-from isotherm.jobs.load import read_input
+from isotherm.jobs.load import load_input, read_input
 from isotherm.operators import reports
 from isotherm.operators.ordering import largest_first, largest_period_first
 from isotherm.operators.summaries import station_monthly_mean
-from isotherm.session import checkpoint, run_together
+from isotherm.session import checkpoint, run_together, scratch_folder
 from isotherm.sources.delivery import screened
 from isotherm.sources.files import Files
 from isotherm.sources.reports import write_report
@@ -32,6 +32,11 @@ class Report(ABC):
 
     inputs: ClassVar[tuple[str, ...]] = ("temperature",)
 
+    @property
+    def reads_twice(self) -> bool:
+        """Whether :meth:`rows` passes over its tables twice, so that they are worth storing."""
+        return False
+
     @abstractmethod
     def rows(self, *tables: DataFrame) -> DataFrame:
         """The result, from the typed tables of :attr:`inputs`."""
@@ -59,6 +64,10 @@ class YearlyExtremes(Report):
     years: Years | None = reports.REPORT_YEARS
     keep_ties: bool = False
 
+    @property
+    def reads_twice(self) -> bool:
+        return self.keep_ties
+
     def rows(self, temperature: DataFrame) -> DataFrame:
         find = reports.readings_at_yearly_extremes if self.keep_ties else reports.yearly_extremes
         return find(temperature, self.years)
@@ -170,7 +179,14 @@ def report_job(
     before anything is written.
     """
     Files(spark).require_absent(output)
+    quarantines = {kind: f"{output}/quarantine/{kind}" for kind in report.inputs}
+    if report.reads_twice:
+        stored = {
+            kind: load_input(spark, kind, paths[kind], scratch_folder(spark, kind), aside, strict)
+            for kind, aside in quarantines.items()
+        }
+        return report.write(stored, output)
     parsed = {kind: read_input(spark, kind, paths[kind]) for kind in report.inputs}
     tables = {kind: parsed[kind].rows for kind in parsed}
-    rejected = {f"{output}/quarantine/{kind}": parsed[kind].rejected for kind in parsed}
+    rejected = {quarantines[kind]: parsed[kind].rejected for kind in parsed}
     return screened(rejected, strict, lambda: report.write(tables, output))

@@ -83,51 +83,60 @@ def _starts_with(fields: Sequence[_Field]) -> Column:
     return F.col("line").rlike(rf"^{patterns}(?:{SEPARATOR}|\z)")
 
 
-def _parse(
-    lines: DataFrame,
-    fields: Sequence[_Field],
-    typed: Mapping[str, Column],
-    within_range: Column | None = None,
-) -> Parsed:
-    """Type the valid lines, and reject each of the others for the first fault that it has.
-
-    One pattern match per line tells the two apart, and only rejected lines are examined further.
-    """
-    valid = _starts_with(fields)
-    reason = F.when(~_starts_with([_UNCHECKED] * len(fields)), "short_line")
-    for n_fields, field in enumerate(fields, start=1):
-        if field.fault is not None:
-            reason = reason.when(~_starts_with(fields[:n_fields]), field.fault)
-    if within_range is not None:
-        valid, reason = valid & within_range, reason.otherwise("out_of_range")
-    columns = [value.alias(name) for name, value in {"station": _text(0), **typed}.items()]
-    return Parsed(
-        rows=lines.where(valid).select("*", *columns),
-        rejected=lines.where(~valid).withColumn("reason", reason),
-    )
+class LineFormat(NamedTuple):
+    """What the first fields of a valid line look like, and the typed columns that they give."""
 
+    fields: Sequence[_Field]
+    typed: Callable[[], Mapping[str, Column]] = dict
+    within_range: Callable[[], Column] | None = None
 
-def _reading_fields(time: _Field = _UNCHECKED) -> list[_Field]:
-    return [_STATION, _DATE, time, _NUMBER]
+    def is_valid(self) -> Column:
+        """Whether a line is valid, by a single pattern match."""
+        matches = _starts_with(self.fields)
+        return matches & self.within_range() if self.within_range else matches
 
+    def parse(self, lines: DataFrame) -> Parsed:
+        """Type the valid lines, and reject each of the others for the first fault that it has."""
+        return Parsed(
+            rows=lines.where(self.is_valid()).select("*", *self._columns()),
+            rejected=lines.where(~self.is_valid()).withColumn("reason", self._first_fault()),
+        )
 
-def _date_and_hour() -> dict[str, Column]:
-    has_hour = _text(2).rlike(f"^{TIME_WITH_HOUR}")
-    hour = F.when(has_hour, F.substring(_text(2), 1, 2).try_cast("int"))
-    return {"obs_date": _typed(1, "date"), "obs_hour": hour}
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """Both sides of :meth:`parse` from one scan. The valid lines have a null ``reason``."""
+        reason = F.explode(F.array(F.when(~self.is_valid(), self._first_fault())))
+        return lines.select("*", reason.alias("reason"), *self._columns())
 
+    def _columns(self) -> list[Column]:
+        return [value.alias(name) for name, value in {"station": _text(0), **self.typed()}.items()]
 
-def _parse_readings(lines: DataFrame, value: str, time: _Field = _UNCHECKED) -> Parsed:
-    return _parse(lines, _reading_fields(time), {**_date_and_hour(), value: _typed(3, "double")})
+    def _first_fault(self) -> Column:
+        reason = F.when(~_starts_with([_UNCHECKED] * len(self.fields)), "short_line")
+        for n_fields, field in enumerate(self.fields, start=1):
+            if field.fault is not None:
+                reason = reason.when(~_starts_with(self.fields[:n_fields]), field.fault)
+        return reason.otherwise("out_of_range")
 
 
-def with_reading_key(lines: DataFrame) -> DataFrame:
-    """All reading lines, with ``valid`` and, where it is true, ``station, obs_date, obs_hour``.
+def _reading_format(value: str, time: _Field = _UNCHECKED) -> LineFormat:
+    def typed() -> dict[str, Column]:
+        has_hour = _text(2).rlike(f"^{TIME_WITH_HOUR}")
+        hour = F.when(has_hour, F.substring(_text(2), 1, 2).try_cast("int"))
+        return {"obs_date": _typed(1, "date"), "obs_hour": hour, value: _typed(3, "double")}
+
+    return LineFormat([_STATION, _DATE, time, _NUMBER], typed)
 
-    A job that needs only a small part of a delivery can pick that part in one scan with this.
-    """
-    key = {"valid": _starts_with(_reading_fields()), "station": _text(0), **_date_and_hour()}
-    return lines.select("*", *(value.alias(name) for name, value in key.items()))
+
+def _position() -> dict[str, Column]:
+    return {"lat": _text(3).try_cast("double"), "lon": _text(4).try_cast("double")}
+
+
+TEMPERATURE_LINE = _reading_format("temp_c")
+PRECIPITATION_LINE = _reading_format("precip_mm")
+STATION_LINE = LineFormat(
+    [_STATION, _UNCHECKED, _UNCHECKED, _NUMBER, _NUMBER], _position, lambda: in_range(**_position())
+)
+REGION_LINE = LineFormat([_STATION])
 
 
 def parse_temperature(lines: DataFrame, need_hour: bool = False) -> Parsed:
@@ -135,24 +144,22 @@ def parse_temperature(lines: DataFrame, need_hour: bool = False) -> Parsed:
 
     A time that does not start with two digits has no hour, which is a fault only if ``need_hour``.
     """
-    return _parse_readings(lines, "temp_c", _HOUR if need_hour else _UNCHECKED)
+    return (_reading_format("temp_c", _HOUR) if need_hour else TEMPERATURE_LINE).parse(lines)
 
 
 def parse_precipitation(lines: DataFrame) -> Parsed:
     """``station;yyyy-MM-dd;time;millimetres``. Zero and negative amounts are valid."""
-    return _parse_readings(lines, "precip_mm")
+    return PRECIPITATION_LINE.parse(lines)
 
 
 def parse_stations(lines: DataFrame) -> Parsed:
     """``station;name;mast height;latitude;longitude``, of which the position is kept."""
-    lat, lon = _text(3).try_cast("double"), _text(4).try_cast("double")
-    fields = [_STATION, _UNCHECKED, _UNCHECKED, _NUMBER, _NUMBER]
-    return _parse(lines, fields, {"lat": lat, "lon": lon}, within_range=in_range(lat, lon))
+    return STATION_LINE.parse(lines)
 
 
 def parse_region(lines: DataFrame) -> Parsed:
     """A region's member list: a station id at the start of each line."""
-    return _parse(lines, [_STATION], {})
+    return REGION_LINE.parse(lines)
 
 
 def last_positions(station_rows: DataFrame) -> DataFrame:
@@ -169,23 +176,26 @@ def listed_members(region_rows: DataFrame) -> DataFrame:
 class InputKind(NamedTuple):
     """How the lines of one kind of file become a table."""
 
-    parse: Callable[[DataFrame], Parsed]
-    to_table: Callable[[DataFrame], DataFrame]
+    line: LineFormat
+    to_lookup: Callable[[DataFrame], DataFrame] | None = None
+    """How lines are reduced to a row per station. Without it, each valid line is a row."""
     order_matters: bool = False
 
 
-def _without_line(rows: DataFrame) -> DataFrame:
-    return rows.drop("line_no", "file_name", "line")
-
-
 INPUT_KINDS = {
-    "temperature": InputKind(parse_temperature, _without_line),
-    "precipitation": InputKind(parse_precipitation, _without_line),
-    "stations": InputKind(parse_stations, last_positions, order_matters=True),
-    "region": InputKind(parse_region, listed_members),
+    "temperature": InputKind(TEMPERATURE_LINE),
+    "precipitation": InputKind(PRECIPITATION_LINE),
+    "stations": InputKind(STATION_LINE, last_positions, order_matters=True),
+    "region": InputKind(REGION_LINE, listed_members),
 }
 
 
+def refuse_any(rejected: DataFrame) -> None:
+    """Fail on the first rejected row, as a strict job does before it writes anything."""
+    if (example := rejected.first()) is not None:
+        raise RejectedInputError(f"rejected input, such as {example.asDict()}"[:500])
+
+
 def screened(rejected: Mapping[str, DataFrame], strict: bool, work: Callable[[], T]) -> T:
     """Do ``work`` while each set of rejected rows is written to its quarantine path.
 
@@ -193,8 +203,7 @@ def screened(rejected: Mapping[str, DataFrame], strict: bool, work: Callable[[],
     """
     if strict:
         for rows in rejected.values():
-            if (example := rows.first()) is not None:
-                raise RejectedInputError(f"rejected input, such as {example.asDict()}"[:500])
+            refuse_any(rows)
         return work()
     log.info("rejected input goes to %s", ", ".join(rejected))
     spark = next(iter(rejected.values())).sparkSession

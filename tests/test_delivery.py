@@ -4,11 +4,12 @@ from contextlib import suppress
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.jobs.load import load_job, locate_readings
 from isotherm.session import small_table
 from isotherm.sources.delivery import RejectedInputError, parse_stations, parse_temperature
-from isotherm.sources.lines import export_lines, read_lines
+from isotherm.sources.lines import export_lines, find_lines, read_lines
 from isotherm.sources.reports import read_report, write_report
 from isotherm.sources.warehouse import SCHEMAS
 from tests.support import POSITION, READING, line_table, rows_of, write_lines
@@ -62,10 +63,12 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         lines = rows_of(read_lines(spark, str(tmp_path), numbered=True))
+        found = rows_of(find_lines(spark, str(tmp_path), F.col("line").endswith("77")))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert lines[:2] == [(1, "a.csv", "first"), (2, "a.csv", "")]
     assert lines[2:] == [(n + 3, "b + c.csv", f"b{n}") for n in range(3000)]
+    assert found == [line for line in lines if line[2].endswith("77")]
 
 
 def test_exported_lines_come_back_in_order_even_from_interleaved_files(spark, tmp_path):
