@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.plans import inputs
@@ -15,7 +15,7 @@ from isotherm.session import checkpoint, run_together, scratch_folder
 from isotherm.sources.files import Files
 from isotherm.sources.warehouse import SCHEMAS, read_table, table_path
 from isotherm.streaming import feeds, forecast, load, reports
-from isotherm.streaming.sinks import await_all, read_result
+from isotherm.streaming.results import read_result
 
 N_BATCHES = 3
 
@@ -24,6 +24,14 @@ def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return feeds.replay(spark, table_path(data_dir, table), SCHEMAS[table], N_BATCHES)
 
 
+def _feeds(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return run_together(spark, *(partial(_feed, spark, data_dir, table) for table in tables))
+
+
+def _micros(name: str) -> Column:
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})")
+
+
 def _result(spark: SparkSession, start_in: Callable[[str], StreamingQuery]) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     start_in(folder).awaitTermination()
@@ -33,9 +41,9 @@ def _result(spark: SparkSession, start_in: Callable[[str], StreamingQuery]) -> D
 def stream_load_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery's temperature files as they arrive, and sum up what each one held."""
     inbox = f"{unpack(spark, data_dir, ['temperature'])}/temperature"
-    per_batch = feeds.batch_size(len(spark.read.text(inbox).inputFiles()), N_BATCHES)
+    per_batch = feeds.batch_size(Files(spark).count(f"{inbox}/*/part-*"), N_BATCHES)
     folder = scratch_folder(spark, "stream")
-    await_all(load.load_temperature(spark, inbox, folder, files_per_batch=per_batch))
+    load.load_temperature(spark, inbox, folder, files_per_batch=per_batch).awaitTermination()
     return load.load_summary(spark, folder)
 
 
@@ -47,55 +55,53 @@ def stream_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_counts_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of readings and of distinct stations above 10 degrees, kept current."""
     feed = _feed(spark, data_dir, "temperature")
-    layout = inputs.layout(spark, data_dir, "temperature")
-    return _result(spark, partial(reports.monthly_warm_counts, feed, layout=layout))
+    return _result(spark, partial(reports.monthly_warm_counts, feed))
 
 
 def stream_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station monthly means, kept current while corrections replace earlier values."""
     feed = _feed(spark, data_dir, "temperature")
-    layout = inputs.layout(spark, data_dir, "temperature")
-    return _result(spark, partial(reports.station_monthly_mean, feed, layout=layout))
+    return _result(spark, partial(reports.station_monthly_mean, feed))
 
 
 def stream_warm_wet_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of warm and wet stations, kept current from two feeds."""
-    tables = ("temperature", "precipitation")
-    both = run_together(spark, *(partial(_feed, spark, data_dir, table) for table in tables))
-    layout = inputs.layout(spark, data_dir, "precipitation")
-    return _result(spark, partial(reports.warm_wet_stations, *both, layout=layout))
+    both = _feeds(spark, data_dir, "temperature", "precipitation")
+    return _result(spark, partial(reports.warm_wet_stations, *both))
 
 
 def stream_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals with their late share and a flag for 100 mm or more, kept current."""
     feed = _feed(spark, data_dir, "precipitation")
-    layout = inputs.layout(spark, data_dir, "precipitation")
-    return _result(spark, partial(reports.daily_precipitation, feed, layout=layout))
+    return _result(spark, partial(reports.daily_precipitation, feed))
 
 
 def stream_regional_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's mean monthly precipitation, kept current."""
     feed = _feed(spark, data_dir, "precipitation")
-    layout = inputs.layout(spark, data_dir, "precipitation")
-    members = checkpoint(inputs.members(spark, data_dir))
-    return _result(spark, partial(reports.regional_precipitation, feed, members, layout=layout))
+    members = inputs.members(spark, data_dir)
+    return _result(spark, partial(reports.regional_precipitation, feed, members))
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest temperature with its position, kept current."""
     feed = _feed(spark, data_dir, "temperature")
-    positions = checkpoint(inputs.positions(spark, data_dir))
-    layout = inputs.layout(spark, data_dir, "temperature")
-    latest = _result(spark, partial(reports.latest_readings, feed, positions, layout=layout))
+    positions = inputs.positions(spark, data_dir)
+    latest = _result(spark, partial(reports.latest_readings, feed, positions))
     return latest.drop("received_at")
 
 
+def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations' silences of three dates or more, closed and mended as readings arrive."""
+    both = _feeds(spark, data_dir, "temperature", "precipitation")
+    return _result(spark, partial(reports.station_outages, *both))
+
+
 def stream_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kernels' forecasts for the standard place and day, refined by each batch."""
     feed = _feed(spark, data_dir, "temperature")
-    positions = checkpoint(inputs.positions(spark, data_dir))
-    hours = _result(spark, partial(forecast.kernel_forecast, feed, positions))
-    return hours.select("target_hour", "n_readings", "kernel_sum_c", "kernel_product_c")
+    positions = inputs.positions(spark, data_dir)
+    return _result(spark, partial(forecast.kernel_forecast, feed, positions))
 
 
 def stream_score_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,37 +112,40 @@ def stream_score_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.read_answers(spark, folder)
 
 
+def stream_verify_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served forecast with what the nearest station then measured, whichever came first."""
+    both = _feeds(spark, data_dir, "temperature", "forecast_requests")
+    known = inputs.positions(spark, data_dir), inputs.history(spark, data_dir, inputs.TRAINING_END)
+    verify = partial(forecast.verify_forecasts, *both, *known, earliest=inputs.TRAINING_END)
+    return _result(spark, verify)
+
+
 def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer live requests while the forest is retrained, switching to each new model.
 
-    Readings and requests are released in turns. Each batch of requests is answered while the
-    next model is being trained, except the last, which meets the model of the whole archive.
+    Both are released period by period in the order of their arrival, a period's requests before its
+    readings. So no answer rests on a later reading, and the last model has learned them all.
     """
     folder, files = scratch_folder(spark, "stream"), Files(spark)
-    tables = ("temperature", "forecast_requests")
+    arrivals = {"temperature": _micros("received_at"), "forecast_requests": _micros("requested_at")}
+    starts = F.percentile_approx(_micros("requested_at"), [n / N_BATCHES for n in range(N_BATCHES)])
+    cuts = inputs.requests(spark, data_dir).agg(starts).first()[0] or [0]
 
-    def stage(table: str) -> tuple[list[str], DataFrame]:
+    def stage(table: str) -> tuple[dict[int, str], DataFrame]:
         rows, inbox = read_table(spark, data_dir, table), f"{folder}/inbox/{table}"
         files.make_folder(inbox)
-        batches = feeds.split_into_batches(rows, f"{folder}/held/{table}", N_BATCHES)
-        return batches, feeds.watch_folder(spark, inbox, SCHEMAS[table])
-
-    (readings, reading_feed), (requests, request_feed) = run_together(
-        spark, *(partial(stage, table) for table in tables)
-    )
-
-    def release(*batches: str | None) -> None:
-        for batch in filter(None, batches):
-            files.publish(batch, batch.replace(f"{folder}/held/", f"{folder}/inbox/"))
+        held = feeds.split_by_time(rows, arrivals[table], cuts, f"{folder}/held/{table}")
+        return held, feeds.watch_folder(spark, inbox, SCHEMAS[table])
 
+    held, watched = zip(*run_together(spark, *(partial(stage, table) for table in arrivals)))
     positions = checkpoint(inputs.positions(spark, data_dir))
-    release(readings[0])
-    running = forecast.retrain_and_serve(reading_feed, request_feed, positions, folder, "0 seconds")
+    running = forecast.retrain_and_serve(*watched, positions, folder, "0 seconds")
     try:
-        for turn in zip_longest(readings[1:], requests):
-            release(*turn)
-            for query in running:
-                query.processAllAvailable()
+        for period in range(len(cuts) + 1):
+            for periods, query in reversed([*zip(held, running)]):
+                if path := periods.get(period):
+                    files.publish(path, path.replace(f"{folder}/held/", f"{folder}/inbox/"))
+                    query.processAllAvailable()
     finally:
         for query in running:
             query.stop()

@@ -50,3 +50,15 @@ STREAM_LATEST_READINGS = f"""
 STREAM_KERNEL_FORECAST = f"""
     SELECT target_hour, count(*) AS n_readings, {BOTH_KERNELS}
     FROM {weighed(STANDARD_TARGETS)} GROUP BY target_hour"""
+
+STREAM_STATION_OUTAGES = f"""
+    WITH days AS (
+        SELECT 'temperature' AS measure, station, obs_date FROM {TEMPERATURE}
+        UNION SELECT 'precipitation', station, obs_date FROM {PRECIPITATION}
+    ), gaps AS (
+        SELECT *, max(obs_date) OVER (PARTITION BY measure) AS today,
+               lead(obs_date) OVER (PARTITION BY measure, station ORDER BY obs_date) AS resumed_date
+        FROM days)
+    SELECT measure, station, obs_date + 1 AS start_date,
+           CAST(coalesce(resumed_date, today + 1) - start_date AS INT) AS n_days, resumed_date
+    FROM gaps WHERE n_days >= 3"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,16 +27,16 @@ def watch_folder(
     return reader.parquet(path)
 
 
-def split_into_batches(rows: DataFrame, path: str, n_batches: int) -> list[str]:
-    """Deal rows into up to ``n_batches`` folders under ``path`` without a shuffle; list them."""
-    batch = F.pmod(F.monotonically_increasing_id(), F.lit(n_batches))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(path)
-    folders = [f"{path}/{name}" for name in Files(rows.sparkSession).names(path)]
-    if not folders:
-        # An empty table is still one delivery, so that the jobs fed by it create their tables.
-        folders = [f"{path}/batch=0"]
-        rows.write.parquet(folders[0])
-    return folders
+def split_by_time(rows: DataFrame, time: Column, cuts: Sequence[int], path: str) -> dict[int, str]:
+    """Write rows to a folder per period, without a shuffle, and return the folders that have any.
+
+    Period 0 is before the first of the ascending ``cuts``, and each cut starts the next. Rows
+    without a ``time`` belong to the last period.
+    """
+    period = F.size(F.filter(F.lit(list(cuts)), lambda cut: time.isNull() | (time >= cut)))
+    rows.withColumn("period", period).write.partitionBy("period").parquet(path)
+    names = Files(rows.sparkSession).names(path)
+    return {int(name.removeprefix("period=")): f"{path}/{name}" for name in names}
 
 
 def batch_size(n_files: int, n_batches: int) -> int:

@@ -11,21 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.forecast import trees
+from isotherm.forecast import trees, verification
 from isotherm.forecast.history import located_history
 from isotherm.forecast.kernel import TOTALS, forecasts_from_totals, totals_at_place
 from isotherm.forecast.targets import Place
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs.forecast import training_job
+from isotherm.operators.readings import HOUR_KEY, timed
 from isotherm.sources.files import Files
-from isotherm.streaming.sinks import RESULT, Layer, append_once, keep_current, read_appended, start
+from isotherm.streaming.live_table import Fold, keep_current
+from isotherm.streaming.sinks import append_once, read_appended, start
 
 log = logging.getLogger(__name__)
 
 _ANSWER_SCHEMA = "target_id bigint, scored boolean, predicted_temp_c double"
+_FORECAST = ["target_id", "target_lat", "target_lon", "predicted_temp_c"]
 _HISTORY_SCHEMA = "obs_date date, obs_hour int, lat double, lon double, temp_c double"
 
 
+def _weigh(batch: DataFrame, positions: DataFrame, place: dict, widths: dict) -> DataFrame:
+    target = Place(place["lat"], place["lon"], date.fromisoformat(place["day"]))
+    return totals_at_place(batch, positions, target, Bandwidths(**widths))
+
+
+def _add_weights(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("target_hour").agg(*(F.sum(name).alias(name) for name in TOTALS))
+
+
+def _forecasts(totals: DataFrame, **_) -> DataFrame:
+    return totals.select("target_hour", "n_readings", *forecasts_from_totals())
+
+
+_KERNELS = Fold("kernel forecast", _add_weights, _forecasts, _weigh)
+
+
 def kernel_forecast(
     temperature: DataFrame,
     positions: DataFrame,
@@ -35,16 +54,8 @@ def kernel_forecast(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Both kernels' forecasts for one place and day. Only weight totals per hour are kept."""
-
-    def weigh(batch: DataFrame) -> DataFrame:
-        return totals_at_place(batch, positions, place, widths)
-
-    def add(totals: DataFrame) -> DataFrame:
-        summed = totals.groupBy("target_hour").agg(*(F.sum(name).alias(name) for name in TOTALS))
-        return summed.select("*", *forecasts_from_totals())
-
-    settings = {**asdict(place), "day": place.day.isoformat(), **asdict(widths)}
-    return keep_current(temperature, folder, [Layer(RESULT, add)], interval, weigh, **settings)
+    settings = {"place": asdict(place) | {"day": place.day.isoformat()}, "widths": asdict(widths)}
+    return keep_current(temperature, folder, _KERNELS, interval, positions=positions, **settings)
 
 
 def _answers(
@@ -53,6 +64,16 @@ def _answers(
     return trees.answer_requests(requests, {"predicted_temp": forest}, earliest)
 
 
+def _fixed_forest(
+    history: DataFrame, folder: str, settings: trees.TreeSettings
+) -> trees.TreeModel | None:
+    """The forest in a job's folder, which the first start trains on ``history`` and saves."""
+    path = f"{folder}/model"
+    if not Files(history.sparkSession).exists(path):
+        path = training_job(history, {trees.RANDOM_FOREST: path}, settings)[trees.RANDOM_FOREST]
+    return trees.load_model(path, trees.RANDOM_FOREST)
+
+
 def score_requests(
     requests: DataFrame,
     history: DataFrame,
@@ -66,10 +87,7 @@ def score_requests(
     The first start trains the forest on ``history`` and saves it in the job's folder. Every
     start scores with that saved copy, so equal requests get equal answers across restarts.
     """
-    path = f"{folder}/model"
-    if not Files(requests.sparkSession).exists(path):
-        path = training_job(history, {trees.RANDOM_FOREST: path}, settings)[trees.RANDOM_FOREST]
-    answers = _answers(requests, trees.load_model(path, trees.RANDOM_FOREST), earliest)
+    answers = _answers(requests, _fixed_forest(history, folder, settings), earliest)
     writer = answers.writeStream.format("parquet").option("path", f"{folder}/answers")
     return start(writer, folder, interval)
 
@@ -79,6 +97,49 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ANSWER_SCHEMA).parquet(f"{folder}/answers")
 
 
+def _hours_and_forecasts(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_readings", "total_c")]
+    return rows.groupBy(*HOUR_KEY, *_FORECAST).agg(*sums)
+
+
+def _verified(rows: DataFrame, positions: DataFrame, max_km: float, **_) -> DataFrame:
+    is_forecast = F.col("station").isNull()
+    observed = (F.col("total_c") / F.col("n_readings")).alias("observed_c")
+    forecasts = rows.where(is_forecast).select(*_FORECAST, "obs_date", "obs_hour")
+    hourly_means = rows.where(~is_forecast).select(*HOUR_KEY, observed)
+    return verification.verify_forecasts(forecasts, hourly_means, positions, max_km)
+
+
+_VERIFIED = Fold("verified forecasts", _hours_and_forecasts, _verified)
+FOLDS = (_KERNELS, _VERIFIED)
+
+
+def verify_forecasts(
+    temperature: DataFrame,
+    requests: DataFrame,
+    positions: DataFrame,
+    history: DataFrame,
+    folder: str,
+    earliest: date | None = None,
+    max_km: float = 100.0,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Answer requests as :func:`score_requests` does, and match them with what is then measured.
+
+    Forecasts and hourly sums are stored as they come, so either may arrive first, a forecast never
+    changes, and a nearer station's late reading replaces an earlier match.
+    """
+    forest = {"predicted_temp": _fixed_forest(history, folder, trees.TreeSettings())}
+    answered = trees.with_answers(requests, forest, earliest).where("scored")
+    forecasts = answered.select(*_FORECAST, *verification.measured_hour())
+    readings = timed(temperature).select(
+        *HOUR_KEY, F.lit(1).alias("n_readings"), F.col("temp_c").alias("total_c")
+    )
+    both = readings.unionByName(forecasts, allowMissingColumns=True)
+    settings = {"positions": positions, "max_km": max_km, "earliest": str(earliest)}
+    return keep_current(both, folder, _VERIFIED, interval, **settings)
+
+
 def _newest_model(spark: SparkSession, models: str) -> int | None:
     """Models are named by the number of readings they learned from, so the newest sorts last."""
     names = Files(spark).names(models)
@@ -94,14 +155,12 @@ def retrain(
     positions: DataFrame,
     folder: str,
     models: str,
-    min_growth: float = 0.2,
     settings: trees.TreeSettings = trees.TreeSettings(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Collect located readings, and add a forest to ``models`` whenever they have grown enough.
+    """Collect located readings, and add a forest of them all to ``models`` whenever some are new.
 
-    Retraining after growth by a share, ``min_growth``, keeps the cost of all trainings within a
-    fixed multiple of the last one. A model gets its name only when it is completely saved.
+    The ``interval`` sets the cost. A model gets its name only when it is completely saved.
     """
     spark, history = temperature.sparkSession, f"{folder}/history"
 
@@ -109,7 +168,7 @@ def retrain(
         append_once(spark, history, batch_id, lambda: located_history(batch, positions))
         readings = read_appended(spark, history, _HISTORY_SCHEMA)
         n_readings = readings.count()
-        if n_readings > (_newest_model(spark, models) or 0) * (1 + min_growth):
+        if n_readings > (_newest_model(spark, models) or 0):
             forest = trees.fit_model(trees.training_set(readings), trees.RANDOM_FOREST, settings)
             trees.save_model(spark, forest, _model_path(models, n_readings))
             log.info("a forest of %d readings is ready to serve", n_readings)

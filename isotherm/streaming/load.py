@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.sources.delivery import parse_temperature
+from isotherm.jobs.load import with_side
+from isotherm.sources.delivery import TEMPERATURE_LINE
 from isotherm.sources.lines import watch_lines
 from isotherm.streaming.sinks import start
 
-_SCHEMAS = {
-    "loaded": "station string, obs_date date, obs_hour int, temp_c double, file_name string",
-    "quarantine": "file_name string, line string, reason string",
-}
+_SCHEMA = (
+    "station string, obs_date date, obs_hour int, temp_c double, file_name string, "
+    "rejected struct<file_name string, line string, reason string>, side string"
+)
 
 
 def load_temperature(
@@ -22,33 +23,35 @@ def load_temperature(
     folder: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-) -> list[StreamingQuery]:
-    """Append the lines of new files to the tables ``loaded`` and ``quarantine`` in ``folder``.
+) -> StreamingQuery:
+    """Append the lines of new files to the typed table and the quarantine in ``folder``.
 
-    Each table is a Spark file sink with its own checkpoint, and so lists a batch's files only
-    once the batch is complete.
+    They are two partitions of one Spark file sink, so the files are scanned once and a batch
+    appears in both at the same moment.
     """
-    rows, rejected = parse_temperature(watch_lines(spark, inbox, files_per_batch))
-    typed = rows.select("station", "obs_date", "obs_hour", "temp_c", "file_name")
-    return [
-        start(
-            stream.writeStream.format("parquet").option("path", f"{folder}/{name}/table"),
-            f"{folder}/{name}",
-            interval,
-        )
-        for name, stream in zip(_SCHEMAS, (typed, rejected))
-    ]
+    lines = with_side(watch_lines(spark, inbox, files_per_batch), TEMPERATURE_LINE)
+    writer = lines.writeStream.format("parquet").partitionBy("side")
+    return start(writer.option("path", f"{folder}/lines"), folder, interval)
 
 
-def read_loaded(spark: SparkSession, folder: str, name: str = "loaded") -> DataFrame:
-    """The table ``loaded`` or ``quarantine`` of the job in ``folder``."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}/table")
+def _read_side(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(f"{folder}/lines").where(F.col("side") == side)
+
+
+def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed readings that the job in ``folder`` has loaded, each with its ``file_name``."""
+    return _read_side(spark, folder, "table").drop("rejected", "side")
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line, reason`` for the lines that the job in ``folder`` has set aside."""
+    return _read_side(spark, folder, "quarantine").select("rejected.*")
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, how many lines were loaded and set aside, and the range of the loaded ones."""
     lines = read_loaded(spark, folder).unionByName(
-        read_loaded(spark, folder, "quarantine"), allowMissingColumns=True
+        read_quarantine(spark, folder), allowMissingColumns=True
     )
     return lines.groupBy("file_name").agg(
         F.count("obs_date").alias("n_loaded"),

@@ -1,91 +1,100 @@
 """The climate reports, kept current as readings arrive in any order.
 
-Each function takes streams of readings and a job folder, and starts or resumes the job. Its
-result does not depend on batching or restarts. ``layout`` says how the job's tables are
-partitioned: a batch rewrites only the partitions in which it has readings.
+Each function takes streams of readings and a job folder, and starts or resumes the job. Its result,
+which :mod:`isotherm.streaming.results` reads, does not depend on batching or restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.calendar import is_late, year_and_month
 from isotherm.functions.numbers import Band, exact_sum
 from isotherm.operators import reports
+from isotherm.operators.joins import narrowed_if_cheap
 from isotherm.operators.readings import HOUR_KEY, current_values, timed, usable
 from isotherm.operators.summaries import warm_readings
-from isotherm.sources.layout import Layout
-from isotherm.streaming.sinks import (
-    PARTITION,
-    RESULT,
-    Layer,
-    keep_current,
-    publish_complete,
-    rolled_up,
-)
+from isotherm.streaming.live_table import Fold, keep_current
 
 HEAVY_DAY_MM = 100.0
+MIN_OUTAGE_DAYS = 3
 
 _STATION_MONTH = ["year", "month", "station"]
-_REGION_MONTH = ["region_name", "year", "month"]
+_RECENCY = ["obs_date", "obs_hour", "received_at", "temp_c"]
+
+
+def _station_years(rows: DataFrame) -> DataFrame:
+    extremes = F.max("high").alias("high"), F.min("low").alias("low")
+    return rows.groupBy("year", "station").agg(*extremes)
+
+
+_EXTREMES = Fold("yearly extremes", _station_years, reports.extremes_per_year)
 
 
 def yearly_extremes(
     temperature: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Each year's highest and lowest temperature. The state is one row per year."""
+    """Each year's highest and lowest temperature."""
     value = F.col("temp_c")
     candidates = usable(temperature, "temp_c").select(
         F.year("obs_date").alias("year"), "station", value.alias("high"), value.alias("low")
     )
-    return publish_complete(reports.extremes_per_year(candidates), folder, interval)
+    return keep_current(candidates, folder, _EXTREMES, interval)
+
+
+def _month_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_STATION_MONTH).agg(F.sum("n_readings").alias("n_readings"))
+
+
+_WARM_COUNTS = Fold("warm counts", _month_counts, lambda rows, **_: reports.counts_per_month(rows))
 
 
 def monthly_warm_counts(
     temperature: DataFrame,
     folder: str,
     threshold: float = reports.WARM_THRESHOLD_C,
-    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Warm readings and the exact number of distinct warm stations per month."""
     warm = warm_readings(temperature, threshold).select(
         *year_and_month(), "station", F.lit(1).alias("n_readings")
     )
+    return keep_current(warm, folder, _WARM_COUNTS, interval, threshold=threshold)
 
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_STATION_MONTH).agg(F.sum("n_readings").alias("n_readings"))
 
-    def subtotal(rows: DataFrame) -> DataFrame:
-        return reports.counts_per_month(rows, PARTITION)
+def _means_of_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(*year_and_month(), "station").agg(
+        F.count("*").alias("n_hours"), F.avg("temp_c").alias("avg_temp_c")
+    )
 
-    def total(rows: DataFrame) -> DataFrame:
-        # A station's month lies in one partition, so even the distinct counts add up.
-        counts = (F.sum(name).alias(name) for name in ("n_readings", "n_stations"))
-        return rows.groupBy("year", "month").agg(*counts)
 
-    layers = rolled_up(Layer("station_months", count, layout.by_month()), subtotal, total)
-    return keep_current(warm, folder, layers, interval, threshold=threshold)
+_MONTHLY_MEANS = Fold("monthly means", current_values, _means_of_hours)
 
 
 def station_monthly_mean(
-    temperature: DataFrame, folder: str, layout: Layout = Layout(), interval: str | None = None
+    temperature: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Monthly means of each hour's current value: the last received, then the highest."""
     readings = timed(temperature).select(*HOUR_KEY, "received_at", "temp_c")
+    return keep_current(readings, folder, _MONTHLY_MEANS, interval)
+
+
+def _peaks_and_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("station", "obs_date").agg(
+        F.max("max_temp_c").alias("max_temp_c"), exact_sum("precip_mm").alias("precip_mm")
+    )
+
+
+def _stations_in_bands(days: DataFrame, temp_band: Band, precip_band: Band) -> DataFrame:
+    stations = days.groupBy("station").agg(
+        F.max("max_temp_c").alias("max_temp_c"), F.max("precip_mm").alias("max_daily_precip_mm")
+    )
+    return stations.where(reports.in_both_bands(temp_band, precip_band))
 
-    def means(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(*year_and_month(), "station").agg(
-            F.count("*").alias("n_hours"), F.avg("temp_c").alias("avg_temp_c")
-        )
 
-    layers = [
-        Layer("hours", current_values, layout.by_date()),
-        Layer(RESULT, means, layout.by_month()),
-    ]
-    return keep_current(readings, folder, layers, interval)
+_WARM_WET = Fold("warm and wet stations", _peaks_and_days, _stations_in_bands)
 
 
 def warm_wet_stations(
@@ -94,7 +103,6 @@ def warm_wet_stations(
     folder: str,
     temp_band: Band = reports.TEMPERATURE_BAND_C,
     precip_band: Band = reports.PRECIPITATION_BAND_MM,
-    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """The stations whose top temperature and wettest day are within the bands right now.
@@ -104,30 +112,30 @@ def warm_wet_stations(
     # A top temperature only ever rises, so it needs no date and takes one row per station.
     peaks = usable(temperature, "temp_c").select("station", F.col("temp_c").alias("max_temp_c"))
     amounts = usable(precipitation, "precip_mm").select("station", "obs_date", "precip_mm")
-    hottest = F.max("max_temp_c").alias("max_temp_c")
+    both = peaks.unionByName(amounts, allowMissingColumns=True)
+    bands = {"temp_band": temp_band, "precip_band": precip_band}
+    return keep_current(both, folder, _WARM_WET, interval, **bands)
 
-    def days(rows: DataFrame) -> DataFrame:
-        total = exact_sum("precip_mm").alias("precip_mm")
-        return rows.groupBy("station", "obs_date").agg(hottest, total)
 
-    def maxima(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("station", PARTITION).agg(hottest, F.max("precip_mm").alias("wettest"))
+def _day_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("station", "obs_date").agg(
+        exact_sum("precip_mm").alias("precip_mm"),
+        exact_sum("late_mm").alias("late_mm"),
+        F.sum("n_late").alias("n_late"),
+    )
 
-    def in_bands(rows: DataFrame) -> DataFrame:
-        wettest = F.max("wettest").alias("max_daily_precip_mm")
-        stations = rows.groupBy("station").agg(hottest, wettest)
-        return stations.where(reports.in_both_bands(temp_band, precip_band))
 
-    layers = rolled_up(Layer("days", days, layout.by_date()), maxima, in_bands)
-    both = peaks.unionByName(amounts, allowMissingColumns=True)
-    return keep_current(both, folder, layers, interval)
+def _flag_heavy(days: DataFrame, heavy_mm: float) -> DataFrame:
+    return days.withColumn("heavy", F.col("precip_mm") >= heavy_mm)
+
+
+_DAILY_TOTALS = Fold("daily precipitation", _day_totals, _flag_heavy)
 
 
 def daily_precipitation(
     precipitation: DataFrame,
     folder: str,
     heavy_mm: float = HEAVY_DAY_MM,
-    layout: Layout = Layout(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Each station-day's total, how much of it came late, and whether the day is ``heavy``."""
@@ -138,59 +146,97 @@ def daily_precipitation(
         F.when(is_late(), F.col("precip_mm")).otherwise(0.0).alias("late_mm"),
         F.when(is_late(), 1).otherwise(0).alias("n_late"),
     )
+    return keep_current(amounts, folder, _DAILY_TOTALS, interval, heavy_mm=heavy_mm)
+
+
+def _month_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_STATION_MONTH).agg(exact_sum("precip_mm").alias("precip_mm"))
 
-    def totals(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("station", "obs_date").agg(
-            exact_sum("precip_mm").alias("precip_mm"),
-            exact_sum("late_mm").alias("late_mm"),
-            F.sum("n_late").alias("n_late"),
-        )
-        return days.withColumn("heavy", F.col("precip_mm") >= heavy_mm)
 
-    layers = [Layer(RESULT, totals, layout.by_date())]
-    return keep_current(amounts, folder, layers, interval, heavy_mm=heavy_mm)
+_REGIONAL_MEANS = Fold("regional precipitation", _month_totals, reports.mean_per_region)
 
 
 def regional_precipitation(
-    precipitation: DataFrame,
-    members: DataFrame,
-    folder: str,
-    layout: Layout = Layout(),
-    interval: str | None = None,
+    precipitation: DataFrame, members: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Every region's mean monthly total, for fixed ``station, region_name`` members."""
     amounts = usable(precipitation, "precip_mm").select(*year_and_month(), "station", "precip_mm")
+    return keep_current(amounts, folder, _REGIONAL_MEANS, interval, members=members)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    stations = rows.groupBy("station").agg(F.max(F.struct(*_RECENCY)).alias("newest"))
+    return stations.select("station", "newest.*")
+
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_STATION_MONTH).agg(exact_sum("precip_mm").alias("precip_mm"))
+def _newest_of_batch(batch: DataFrame, **_) -> DataFrame:
+    # Comparing whole readings needs a sort, so only each station's last date takes part.
+    last_dates = batch.groupBy("station").agg(F.max("obs_date").alias("obs_date"))
+    return _newest(narrowed_if_cheap(batch, last_dates, ["station", "obs_date"]))
 
-    def subtotal(rows: DataFrame) -> DataFrame:
-        parts = rows.join(members, "station").groupBy(*_REGION_MONTH, PARTITION)
-        return parts.agg(F.count("*").alias("n_stations"), exact_sum("precip_mm").alias("total"))
 
-    def mean(rows: DataFrame) -> DataFrame:
-        n_stations = F.sum("n_stations")
-        return rows.groupBy(*_REGION_MONTH).agg(
-            n_stations.alias("n_stations"), (exact_sum("total") / n_stations).alias("avg_precip_mm")
-        )
+def _located(stations: DataFrame, positions: DataFrame) -> DataFrame:
+    return stations.join(positions, "station", "left")
 
-    layers = rolled_up(Layer("station_months", totals, layout.by_month()), subtotal, mean)
-    return keep_current(amounts, folder, layers, interval)
+
+_LATEST = Fold("latest readings", _newest, _located, _newest_of_batch)
 
 
 def latest_readings(
+    temperature: DataFrame, positions: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Current conditions: each station's newest reading, which a late older one never replaces."""
+    readings = timed(temperature).select("station", *_RECENCY)
+    return keep_current(readings, folder, _LATEST, interval, positions=positions)
+
+
+def _outages(days: DataFrame, min_days: int) -> DataFrame:
+    # One row for each of the two measures.
+    todays = F.broadcast(days.groupBy("measure").agg(F.max("obs_date").alias("today")))
+    resumed = F.lead("obs_date").over(Window.partitionBy("measure", "station").orderBy("obs_date"))
+    gaps = days.join(todays, "measure").select(
+        "measure",
+        "station",
+        F.date_add("obs_date", 1).alias("start_date"),
+        F.datediff(F.coalesce(F.date_sub(resumed, 1), "today"), "obs_date").alias("n_days"),
+        resumed.alias("resumed_date"),
+    )
+    return gaps.where(F.col("n_days") >= min_days)
+
+
+_OUTAGES = Fold("station outages", lambda days: days.distinct(), _outages)
+
+
+def station_outages(
     temperature: DataFrame,
-    positions: DataFrame,
+    precipitation: DataFrame,
     folder: str,
-    layout: Layout = Layout(),
+    min_days: int = MIN_OUTAGE_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Current conditions: each station's newest reading, which a late older one never replaces."""
-    recency = ["obs_date", "obs_hour", "received_at", "temp_c"]
+    """Each run of at least ``min_days`` dates on which a station that had reported was silent.
+
+    Each measure is judged up to its own latest date; an outage that lasts until then has no
+    ``resumed_date``. A late reading shortens, splits or removes the outage that it falls in.
+    """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        stations = rows.groupBy("station").agg(F.max(F.struct(*recency)).alias("newest"))
-        return stations.select("station", "newest.*").join(positions, "station", "left")
+    def days(measure: str, readings: DataFrame, value: str) -> DataFrame:
+        label = F.lit(measure).alias("measure")
+        return usable(readings, value).select(label, "station", "obs_date")
 
-    readings = timed(temperature).select("station", *recency)
-    return keep_current(readings, folder, [Layer(RESULT, newest, layout.by_station())], interval)
+    both = days("temperature", temperature, "temp_c").union(
+        days("precipitation", precipitation, "precip_mm")
+    )
+    return keep_current(both, folder, _OUTAGES, interval, min_days=min_days)
+
+
+FOLDS = (
+    _EXTREMES,
+    _WARM_COUNTS,
+    _MONTHLY_MEANS,
+    _WARM_WET,
+    _DAILY_TOTALS,
+    _REGIONAL_MEANS,
+    _LATEST,
+    _OUTAGES,
+)

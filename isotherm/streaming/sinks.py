@@ -1,57 +1,14 @@
-"""Tables that a stream keeps current, exactly once and without ever dropping a late row.
-
-Readings can be years late, so no watermark could bound Spark's state store, which would end up
-as a second copy of the result. Instead the result is the state: each batch is combined with the
-stored partitions that it touches. The batch's id is committed with the rows, so a batch that
-Spark delivers again after a stop is recognised and not counted twice.
-
-A job's folder holds its ``checkpoint`` and its tables, of which ``result`` is the one to read.
-"""
+"""Starting streaming jobs, and tables to which they add each batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.session import small_table
 from isotherm.sources.files import Files, draft_of
-from isotherm.sources.layout import UNPARTITIONED
-from isotherm.sources.table import VersionedTable
-
-RESULT = "result"
-PARTITION = "source_partition"
-
-
-class Layer(NamedTuple):
-    """One table of a streaming job."""
-
-    name: str
-    compute: Callable[[DataFrame], DataFrame]
-    partition_by: str = UNPARTITIONED
-
-
-def rolled_up(
-    state: Layer,
-    subtotal: Callable[[DataFrame], DataFrame],
-    total: Callable[[DataFrame], DataFrame],
-) -> list[Layer]:
-    """The layers of a result that combines rows from many partitions of ``state``.
-
-    ``subtotal`` must group by the column :data:`PARTITION`, among others. Its rows are stored, so
-    that a batch reads only the state that it changed, and ``total`` makes the result of them all.
-    """
-
-    def subtotals(rows: DataFrame) -> DataFrame:
-        return subtotal(rows.withColumn(PARTITION, F.expr(state.partition_by)))
-
-    if state.partition_by == UNPARTITIONED:
-        return [state, Layer(RESULT, lambda rows: total(subtotals(rows)))]
-    return [state, Layer("subtotals", subtotals, PARTITION), Layer(RESULT, total)]
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -70,77 +27,20 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def read_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The result of the job in ``folder`` as of its last finished batch."""
-    return VersionedTable(spark, f"{folder}/{RESULT}").read()
-
-
-def _commit_once(
-    table: VersionedTable,
-    batch_id: int,
-    settings: Mapping[str, float | str],
-    change: Callable[[], tuple[DataFrame, Sequence[str] | None]],
-) -> None:
-    """Commit the rows and replaced partitions from ``change``, unless the table has the batch."""
-    stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    done = table.notes()
-    if done and done["stream"] != stream:
-        # Batch ids start at 0 again with a new checkpoint, and would be taken for repeats.
-        raise RuntimeError(f"{table.path} belongs to a stream with another checkpoint")
-    if done and done["settings"] != settings:
-        raise RuntimeError(f"{table.path} was computed with other settings: {done['settings']}")
-    if not done or done["batch"] < batch_id:
-        table.commit(*change(), notes={"stream": stream, "batch": batch_id, "settings": settings})
-
-
-def keep_current(
-    rows: DataFrame,
-    folder: str,
-    layers: Sequence[Layer],
-    interval: str | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    **settings: float | str,
-) -> StreamingQuery:
-    """Fold a stream into the first of ``layers``, and derive each further one from the one before.
-
-    The first layer's ``compute`` gets its own stored rows stacked on the batch, so its result
-    must not depend on how the rows were batched. A derived layer is partitioned as its source
-    is, and then recomputed only where that changed, or is not partitioned and recomputed whole.
-    ``prepare`` is for steps on a batch that a streaming DataFrame does not allow. ``settings`` are
-    what the stored rows depend on, and the job refuses to be resumed with others.
-    """
-    spark = rows.sparkSession
-    tables = [VersionedTable(spark, f"{folder}/{name}", parts) for name, _, parts in layers]
-
-    def fold(batch: DataFrame) -> tuple[DataFrame, list[str]]:
-        state = tables[0]
-        touched = state.partitions_of(batch)
-        if state.latest() is not None:
-            batch = state.read(touched).select(*batch.columns).unionByName(batch)
-        return layers[0].compute(batch), touched
-
-    def derive(level: int) -> tuple[DataFrame, list[str] | None]:
-        source, layer = tables[level - 1], layers[level]
-        changed = None if layer.partition_by == UNPARTITIONED else source.require_latest().changed
-        return layer.compute(source.read(changed)), changed
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _commit_once(tables[0], batch_id, settings, lambda: fold(prepare(batch)))
-        for level in range(1, len(tables)):
-            _commit_once(tables[level], batch_id, settings, partial(derive, level))
-
-    return start(rows.writeStream.foreachBatch(on_batch), folder, interval)
+def write_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> None:
+    """Write a Parquet folder that appears whole or not at all, unless it is there already."""
+    files = Files(spark)
+    if not files.exists(path):
+        draft = draft_of(path)
+        rows().write.parquet(draft)
+        files.publish(draft, path)
 
 
 def append_once(
     spark: SparkSession, table: str, batch_id: int, rows: Callable[[], DataFrame]
 ) -> None:
     """Add a batch to an append-only table as a folder of its own, unless it is there already."""
-    files, path = Files(spark), f"{table}/{batch_id:012d}"
-    if not files.exists(path):
-        draft = draft_of(path)
-        rows().write.parquet(draft)
-        files.publish(draft, path)
+    write_once(spark, f"{table}/{batch_id:012d}", rows)
 
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -148,13 +48,3 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not Files(spark).exists(table):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
-
-
-def publish_complete(
-    aggregate: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Publish a streaming aggregate with few groups whole after each batch."""
-    table = VersionedTable(aggregate.sparkSession, f"{folder}/{RESULT}")
-    # A repeated batch is simply published again: it has to be read to rebuild Spark's state.
-    writer = aggregate.writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda rows, _: table.commit(rows)), folder, interval)

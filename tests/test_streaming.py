@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,11 +11,12 @@ from isotherm import cli
 from isotherm.forecast import trees
 from isotherm.forecast.history import located_history
 from isotherm.session import small_table
-from isotherm.sources.table import VersionedTable
+from isotherm.sources.files import Files
 from isotherm.sources.warehouse import SCHEMAS
 from isotherm.streaming import forecast, load, reports
 from isotherm.streaming.feeds import batch_size, replay, watch_folder
-from isotherm.streaming.sinks import await_all, read_result, start
+from isotherm.streaming.results import read_result
+from isotherm.streaming.sinks import await_all, start
 from tests.support import POSITION, rows_of, write_lines
 
 DAY, RECEIVED = date(2013, 7, 1), datetime(2013, 7, 1, 12)
@@ -74,10 +76,9 @@ def test_a_batch_that_comes_again_is_not_added_again(spark, precipitation, job):
     forget_last_batch(job)
     precipitation.deliver(("1", DAY, 7, 0.1, LATER))
     assert run() == [("1", date(1990, 1, 1), 1.0, 1.0, 1, False), ("1", DAY, 100.0, 0.1, 1, True)]
-    assert VersionedTable(spark, f"{job}/result").latest().changed == ["2013"]
 
 
-def test_a_stop_between_two_tables_is_caught_up(spark, temperature, job, monkeypatch):
+def test_a_stop_before_a_batch_is_published_is_caught_up(spark, temperature, job, monkeypatch):
     def run():
         return result_after(spark, job, reports.monthly_warm_counts(temperature.stream(), str(job)))
 
@@ -88,7 +89,7 @@ def test_a_stop_between_two_tables_is_caught_up(spark, temperature, job, monkeyp
     assert run() == [(2013, 7, 1, 1)]
     temperature.deliver(("1", DAY, 7, 12.0, RECEIVED), ("2", DAY, 7, 12.0, RECEIVED))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(reports.reports, "counts_per_month", stop)
+        patch.setattr(Files, "publish", stop)
         run()
     assert rows_of(read_result(spark, str(job))) == [(2013, 7, 1, 1)]
     assert run() == [(2013, 7, 3, 2)]
@@ -115,16 +116,16 @@ def test_tables_refuse_a_stream_that_lost_its_checkpoint(spark, precipitation, j
     precipitation.deliver(("1", DAY, 6, 1.0, RECEIVED))
     reports.daily_precipitation(precipitation.stream(), str(job)).awaitTermination()
     (job / "checkpoint").rename(job / "lost")
-    with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        reports.daily_precipitation(precipitation.stream(), str(job)).awaitTermination()
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        reports.daily_precipitation(precipitation.stream(), str(job))
 
 
 def test_a_job_refuses_to_resume_with_another_threshold(spark, temperature, job):
     temperature.deliver(("1", DAY, 6, 11.0, RECEIVED))
     reports.monthly_warm_counts(temperature.stream(), str(job)).awaitTermination()
     temperature.deliver(("1", DAY, 7, 21.0, RECEIVED))
-    with pytest.raises(StreamingQueryException, match="other settings"):
-        reports.monthly_warm_counts(temperature.stream(), str(job), 20).awaitTermination()
+    with pytest.raises(ValueError, match="other settings"):
+        reports.monthly_warm_counts(temperature.stream(), str(job), 20)
     assert rows_of(read_result(spark, str(job))) == [(2013, 7, 1, 1)]
 
 
@@ -139,6 +140,102 @@ def test_a_station_that_leaves_a_band_is_removed(spark, temperature, precipitati
     temperature.deliver(("1", date(1970, 7, 1), 6, 31.0, LATER))
     precipitation.deliver(("2", DAY, 7, -0.1, LATER))
     assert run() == [("3", 26.0, 100.0)]
+    with pytest.raises(ValueError, match="other settings"):
+        reports.warm_wet_stations(temperature.stream(), precipitation.stream(), str(job), (0, 5))
+
+
+def test_late_rows_cost_only_themselves_and_compaction_changes_nothing(
+    spark, temperature, job, tmp_path, capsys
+):
+    def run():
+        reports.station_monthly_mean(temperature.stream(), str(job)).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in job.rglob("*.parquet"))
+
+    temperature.deliver(*readings(5.0, 5000))
+    assert run() == 5000
+    temperature.deliver(*((*row[:4], LATER) for row in readings(7.0, 3)))
+    assert run() == 5003
+    before = rows_of(read_result(spark, str(job)))
+    cli.main(f"compact --folder {job}".split(), spark)
+    assert capsys.readouterr().out.split() == [f"{job}/partials/{0:012d}"]
+    assert all("snapshots" in file for file in read_result(spark, str(job)).inputFiles())
+    forget_last_batch(job)
+    temperature.deliver(("2", DAY, 6, 1.0, LATER))
+    assert run() == 5003 + 5000 + 1
+    cli.main(f"result --folder {job} --output {tmp_path}/means".split(), spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/means")) == [*before, (2013, 7, "2", 1, 1.0)]
+
+
+def test_regional_means_resume_with_their_first_members_and_any_amount(spark, precipitation, job):
+    def run(*stations):
+        members = small_table(spark, [(id, "north") for id in stations], SCHEMAS["region_stations"])
+        query = reports.regional_precipitation(precipitation.stream(), members, str(job))
+        return result_after(spark, job, query)
+
+    precipitation.deliver(("1", DAY, 6, 99999999999999.0, RECEIVED), ("3", DAY, 6, 9.0, RECEIVED))
+    assert run("1", "2") == [("north", 2013, 7, 1, 99999999999999.0)]
+    forget_last_batch(job)
+    precipitation.deliver(("1", DAY, 7, -99999999999998.0, LATER), ("2", DAY, 6, 2.0, LATER))
+    assert run("3") == [("north", 2013, 7, 2, 1.5)]
+
+
+def test_latest_readings_resume_and_ignore_late_older_ones(spark, temperature, job):
+    def run():
+        positions = small_table(spark, [("1", 60.0, 15.0)], POSITION)
+        query = reports.latest_readings(temperature.stream(), positions, str(job))
+        return [(row[0], *row[4:]) for row in result_after(spark, job, query)]
+
+    temperature.deliver(("1", DAY, 7, 1.0, RECEIVED), ("2", DAY, 7, 2.0, RECEIVED))
+    assert run() == [("1", 1.0, 60.0, 15.0), ("2", 2.0, None, None)]
+    forget_last_batch(job)
+    temperature.deliver(("1", DAY, 6, 9.0, LATER), ("2", DAY, 7, -3.0, LATER))
+    assert run() == [("1", 1.0, 60.0, 15.0), ("2", -3.0, None, None)]
+
+
+def test_kernel_totals_resume_without_doubling(spark, temperature, job):
+    def at_midnight():
+        positions = small_table(spark, [("1", 60.0, 15.0)], POSITION)
+        query = forecast.kernel_forecast(temperature.stream(), positions, str(job))
+        return result_after(spark, job, query)[-1]
+
+    temperature.deliver(("1", DAY, 22, 10.0, RECEIVED))
+    assert at_midnight() == pytest.approx((24, 1, 10, 10))
+    forget_last_batch(job)
+    temperature.deliver(("1", DAY, 22, 20.0, LATER))
+    assert at_midnight() == pytest.approx((24, 2, 15, 15))
+
+
+def test_a_late_reading_splits_an_outage(spark, temperature, precipitation, job):
+    def after(*days):
+        temperature.deliver(*((id, date(2013, 7, day), 6, 1.0, LATER) for id, day in days))
+        query = reports.station_outages(temperature.stream(), precipitation.stream(), str(job))
+        outages = result_after(spark, job, query)
+        return [(id, first.day, n, resumed and resumed.day) for _, id, first, n, resumed in outages]
+
+    assert after(("1", 1), ("1", 12), ("2", 9)) == [("1", 2, 10, 12), ("2", 10, 3, None)]
+    forget_last_batch(job)
+    assert after(("1", 5), ("2", 10)) == [("1", 2, 3, 5), ("1", 6, 6, 12)]
+
+
+def test_a_nearer_late_reading_replaces_a_match_but_not_the_forecast(
+    spark, temperature, tmp_path, job
+):
+    requests = Feed(spark, tmp_path, "forecast_requests")
+    positions = small_table(spark, [("1", 60.0, 15.0), ("2", 60.5, 15.0)], POSITION)
+
+    def run(value):
+        archive = small_table(spark, readings(value, 30), SCHEMAS["temperature"])
+        feeds = temperature.stream(), requests.stream()
+        history = located_history(archive, positions)
+        query = forecast.verify_forecasts(*feeds, positions, history, str(job))
+        return [(*row[:3], row[-1]) for row in result_after(spark, job, query)]
+
+    temperature.deliver(("2", date(2018, 12, 25), 0, 1.0, LATER))
+    requests.deliver(request(1, hour=24), request(2), request(3, hour=None))
+    assert run(5.0) == [(1, 5.0, "2", 4.0), (2, 5.0, None, None)]
+    forget_last_batch(job)
+    temperature.deliver(*(("1", date(2018, 12, 25), 0, value, LATER) for value in (2.0, 4.0)))
+    assert run(50.0) == [(1, 5.0, "1", 2.0), (2, 5.0, None, None)]
 
 
 def test_only_a_later_correction_replaces_a_value(spark, temperature, job):
@@ -167,9 +264,8 @@ def test_extremes_survive_a_restart_from_the_command_line(spark, temperature, jo
 def test_each_line_is_loaded_once(spark, tmp_path, job):
     # The broken lines are made up.
     write_lines(tmp_path / "inbox" / "a.csv", "1;2013-07-01;06;1.5", "")
-    await_all(load.load_temperature(spark, f"{tmp_path}/inbox", str(job)))
-    forget_last_batch(job / "loaded")
-    forget_last_batch(job / "quarantine")
+    load.load_temperature(spark, f"{tmp_path}/inbox", str(job)).awaitTermination()
+    forget_last_batch(job)
     write_lines(tmp_path / "inbox" / "b.csv", "broken")
     cli.main(f"watch --input {tmp_path}/inbox --output {job}".split(), spark)
     assert rows_of(load.load_summary(spark, str(job))) == [
@@ -235,4 +331,4 @@ def test_serving_goes_on_while_training_fails_and_then_switches(
     answer(2)
     first, second = rows_of(forecast.read_served(spark, str(job)))
     assert first == (1, True, 5.0, 30)
-    assert second[3] == 60 and 5 < second[2] <= 25
+    assert second[3] == 61 and 5 < second[2] <= 25
