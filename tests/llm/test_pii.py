@@ -60,7 +60,8 @@ def test_the_report_has_the_plain_matches_and_is_one_native_scan(spark, medium_d
 
 def test_linear_patterns_match_like_the_plain_ones(spark):
     draw = random.Random(6)
-    fragments = [*"@.-_+ 0𝒳\n(", "a@b.c", "1.2.", "255", "256", "007.", "4111111111111111", "+46 8"]
+    fragments = [*"@.-_+ 0𝒳\n(", "a@b.c", "1.2.", "255", "256", "007.", "+46 8"]
+    fragments += ["4111111111111111"]
     texts = ["".join(draw.choices(fragments, k=25)) for _ in range(600)] + ["a@b.c_d@e.f"]
     for row in redact_personal_data(table(spark, enumerate(texts))).collect():
         found = [span[:3] for span in row.spans if span.certain]

@@ -46,7 +46,8 @@ def test_repeats_shrink_into_nested_rules_whatever_the_vocabulary(n_distinct, sy
     grammar = stored_again(ids)
     assert grammar.sequence.itemsize == symbol_bytes
     assert len(grammar.sequence) < 0.8 * len(ids) and grammar.lengths.max() > 2
-    for start, stop in [(0, len(ids)), (len(ids) // 2, len(ids) // 2 + 5), (len(ids) - 1, len(ids))]:
+    end = len(ids)
+    for start, stop in [(0, end), (end // 2, end // 2 + 5), (end - 1, end)]:
         assert np.array_equal(grammar.decode(start, stop), ids[start:stop])
 
 
