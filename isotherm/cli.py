@@ -7,28 +7,34 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.forecast import kernel, lattice, trees
-from isotherm.forecast.targets import Place, at_hours
+from isotherm.forecast.history import located_history
+from isotherm.forecast.targets import Place
 from isotherm.functions.kernels import Bandwidths
-from isotherm.jobs import forecast, load, maintain
+from isotherm.jobs import forecast, load, maintain, models
+from isotherm.jobs.clean import cleaning_job
 from isotherm.jobs.reports import STANDARD_REPORTS, report_job
 from isotherm.jobs.run_all import run_reports
+from isotherm.jobs.sql import sql_job
 from isotherm.plans import catalog, inputs
 from isotherm.session import build_session
 from isotherm.sources.delivery import INPUT_KINDS
 from isotherm.sources.files import Files
-from isotherm.sources.layout import Layout
-from isotherm.sources.lines import read_lines
+from isotherm.sources.layout import LAYOUT_SETTING, Layout
+from isotherm.sources.lines import find_lines, read_lines, read_lines_with_folder
 from isotherm.sources.table import VersionedTable
 from isotherm.sources.warehouse import SCHEMAS, read_table, write_table
 from isotherm.streaming import forecast as live_forecast
 from isotherm.streaming import load as live_load
 from isotherm.streaming import reports as live_reports
+from isotherm.streaming import results
 from isotherm.streaming.feeds import watch_folder
 from isotherm.streaming.sinks import await_all
 
@@ -39,72 +45,62 @@ class _StoredTable(NamedTuple):
     archive: str
     create: Callable[..., VersionedTable]
     update: Callable[..., DataFrame]
-    last_line_wins: bool = False
-    partitioned: bool = True
+    read: Callable[[SparkSession, str], DataFrame] = partial(read_lines, numbered=True)
 
 
 class _Stream(NamedTuple):
-    """A streaming job, the feeds that it watches and the fixed table that it needs."""
+    """A streaming job, the feeds that it watches and the fixed tables that it needs."""
 
     start: Callable[..., StreamingQuery | list[StreamingQuery]]
     feeds: Sequence[str]
-    lookup: Callable[[SparkSession, str], DataFrame] | None = None
-    partitioned: bool = True
+    lookups: Sequence[Callable[[SparkSession, str], DataFrame]] = ()
 
 
 _STORED_TABLES = {
     "temperature": _StoredTable(
-        "temperature", maintain.store_temperature, maintain.merge_temperature, last_line_wins=True
+        "temperature", maintain.store_temperature, maintain.merge_temperature
     ),
     "precipitation": _StoredTable(
-        "precipitation", maintain.store_precipitation, maintain.replace_precipitation_days
-    ),
-    "stations": _StoredTable(
-        "stations",
-        maintain.store_stations,
-        maintain.merge_stations,
-        last_line_wins=True,
-        partitioned=False,
+        "precipitation",
+        maintain.store_precipitation,
+        maintain.replace_precipitation_days,
+        read_lines,
     ),
+    "stations": _StoredTable("stations", maintain.store_stations, maintain.merge_stations),
     "monthly-means": _StoredTable(
-        "temperature", maintain.store_monthly_means, maintain.refresh_monthly_means
+        "temperature",
+        maintain.store_monthly_means,
+        maintain.refresh_monthly_means,
+        read_lines_with_folder,
     ),
 }
 
+_BOTH_MEASURES = ["temperature", "precipitation"]
+_READINGS_AND_REQUESTS = ["temperature", "forecast_requests"]
 _STREAMS = {
-    "yearly-extremes": _Stream(live_reports.yearly_extremes, ["temperature"], partitioned=False),
+    "yearly-extremes": _Stream(live_reports.yearly_extremes, ["temperature"]),
     "monthly-counts": _Stream(live_reports.monthly_warm_counts, ["temperature"]),
     "monthly-means": _Stream(live_reports.station_monthly_mean, ["temperature"]),
-    "warm-wet-stations": _Stream(live_reports.warm_wet_stations, ["temperature", "precipitation"]),
+    "warm-wet-stations": _Stream(live_reports.warm_wet_stations, _BOTH_MEASURES),
     "daily-precipitation": _Stream(live_reports.daily_precipitation, ["precipitation"]),
     "regional-precipitation": _Stream(
-        live_reports.regional_precipitation, ["precipitation"], inputs.members
-    ),
-    "latest-readings": _Stream(live_reports.latest_readings, ["temperature"], inputs.positions),
-    "kernel-forecast": _Stream(
-        live_forecast.kernel_forecast, ["temperature"], inputs.positions, partitioned=False
+        live_reports.regional_precipitation, ["precipitation"], [inputs.members]
     ),
+    "latest-readings": _Stream(live_reports.latest_readings, ["temperature"], [inputs.positions]),
+    "station-outages": _Stream(live_reports.station_outages, _BOTH_MEASURES),
+    "kernel-forecast": _Stream(live_forecast.kernel_forecast, ["temperature"], [inputs.positions]),
     "score-requests": _Stream(
-        live_forecast.score_requests, ["forecast_requests"], inputs.history, partitioned=False
+        live_forecast.score_requests, ["forecast_requests"], [inputs.history]
+    ),
+    "verify-forecasts": _Stream(
+        live_forecast.verify_forecasts, _READINGS_AND_REQUESTS, [inputs.positions, inputs.history]
     ),
     "retrain-and-serve": _Stream(
-        live_forecast.retrain_and_serve,
-        ["temperature", "forecast_requests"],
-        inputs.positions,
-        partitioned=False,
+        live_forecast.retrain_and_serve, _READINGS_AND_REQUESTS, [inputs.positions]
     ),
 }
 
 
-def _partitioning(job: _StoredTable | _Stream, args: Namespace) -> dict[str, Layout]:
-    """The ``layout`` argument of a job, if the command line gave one."""
-    if args.layout is None:
-        return {}
-    if not job.partitioned:
-        raise SystemExit("this job keeps no partitioned table, so --layout does not apply")
-    return {"layout": Layout(*args.layout)}
-
-
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     report = STANDARD_REPORTS[args.name]
     changes = {
@@ -147,10 +143,13 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _forecast_places(spark: SparkSession, args: Namespace) -> DataFrame:
-    network, hours = inputs.network(spark, args.data), at_hours(inputs.places(spark, args.data))
-    cutoff = kernel.Cutoff(args.cutoff)
-    forecasts = kernel.kernel_forecast(*network, hours, _bandwidths(args), cutoff)
-    return write_table(forecasts, args.output)
+    places = spark.read.parquet(args.places) if args.places else inputs.places(spark, args.data)
+    settings = args.before, _bandwidths(args), kernel.Cutoff(args.cutoff)
+    return forecast.places_job(*inputs.network(spark, args.data), places, args.output, *settings)
+
+
+def _next_day(spark: SparkSession, args: Namespace) -> DataFrame:
+    return models.next_day_job(*inputs.network(spark, args.data), args.output, args.before)
 
 
 def _forecast_requests(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -168,20 +167,26 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     kinds = [kind for kind in Files(spark).names(args.input) if kind in INPUT_KINDS]
     if not kinds:
         raise SystemExit(f"{args.input} holds none of {', '.join(INPUT_KINDS)}")
-    lines = {kind: read_lines(spark, f"{args.input}/{kind}", numbered=True) for kind in kinds}
-    return load.validation_job({kind: (kind, lines[kind]) for kind in kinds}, args.output)
+    broken = {
+        kind: (kind, find_lines(spark, f"{args.input}/{kind}", ~INPUT_KINDS[kind].line.is_valid()))
+        for kind in kinds
+    }
+    return load.validation_job(broken, args.output)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    return cleaning_job(inputs.temperature(spark, args.data), args.output)
 
 
 def _store(spark: SparkSession, args: Namespace) -> DataFrame:
     stored = _STORED_TABLES[args.kind]
-    archive = read_table(spark, args.data, stored.archive)
-    return stored.create(archive, args.table, **_partitioning(stored, args)).read()
+    layout = Layout(*args.layout) if args.layout else Layout.of_session(spark)
+    return stored.create(read_table(spark, args.data, stored.archive), args.table, layout).read()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    stored = _STORED_TABLES[args.kind]
-    lines = read_lines(spark, args.input, numbered=stored.last_line_wins)
-    return stored.update(VersionedTable(spark, args.table), lines, args.strict)
+    stored, table = _STORED_TABLES[args.kind], VersionedTable(spark, args.table)
+    return stored.update(table, stored.read(spark, args.input), args.strict)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -191,11 +196,18 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     settings = trees.TreeSettings(args.max_depth, args.trees, args.seed)
-    history = inputs.history(spark, args.data, args.before)
+    network = inputs.network(spark, args.data)
+    history = located_history(*network, args.before, args.fraction, args.seed)
     saved = forecast.training_job(history, {args.method: args.output}, settings)
     return trees.node_table(spark, saved[args.method])
 
 
+def _train_models(spark: SparkSession, args: Namespace) -> DataFrame:
+    paths = args.temperature, args.stations, args.output
+    settings = trees.TreeSettings(args.max_depth, args.trees, args.seed)
+    return models.train_from_text(spark, *paths, args.before, args.fraction, settings, args.strict)
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     paths = {method: getattr(args, method) for method in trees.METHODS if getattr(args, method)}
     if not paths:
@@ -205,20 +217,34 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    await_all(live_load.load_temperature(spark, args.input, args.output, args.interval))
+    await_all([live_load.load_temperature(spark, args.input, args.output, args.interval)])
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     job = _STREAMS[args.job]
-    if job.lookup and args.data is None:
+    if job.lookups and args.data is None:
         raise SystemExit(f"{args.job} needs --data")
-    tables = [watch_folder(spark, f"{args.feeds}/{name}", SCHEMAS[name]) for name in job.feeds]
-    if job.lookup:
-        tables.append(job.lookup(spark, args.data))
-    started = job.start(*tables, args.output, interval=args.interval, **_partitioning(job, args))
+    feeds = [watch_folder(spark, f"{args.feeds}/{name}", SCHEMAS[name]) for name in job.feeds]
+    lookups = [lookup(spark, args.data) for lookup in job.lookups]
+    started = job.start(*feeds, *lookups, args.output, interval=args.interval)
     await_all([started] if isinstance(started, StreamingQuery) else started)
 
 
+def _result(spark: SparkSession, args: Namespace) -> DataFrame:
+    result = results.read_result(spark, args.folder)
+    return write_table(result, args.output) if args.output else result
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    for folder in results.compact(spark, args.folder):
+        print(folder)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    query = args.file.read_text(encoding="utf-8") if args.file else args.query
+    return sql_job(spark, args.data, query, args.output)
+
+
 def _print_queries() -> None:
     for name, query in catalog.queries().items():
         print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -246,6 +272,11 @@ def _add_report_commands(command: Callable[..., ArgumentParser]) -> None:
     )
     every.add_argument("--reports", nargs="+", choices=STANDARD_REPORTS, help="default: all ten")
 
+    sql = command("sql", _sql, "write a report from your own SQL over the tables", "data", "output")
+    text = sql.add_mutually_exclusive_group(required=True)
+    text.add_argument("--query", help="the query, over the names of the data folder's tables")
+    text.add_argument("--file", type=Path, help="a local file that holds the query")
+
     command("queries", None, "list the ready-made queries")
     query = command("query", _query, "run a ready-made query over a data folder", "data")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'queries'")
@@ -256,6 +287,7 @@ def _add_table_commands(command: Callable[..., ArgumentParser]) -> None:
     command("validate", _validate, "list the broken lines of a delivery", "input", "output")
     loading = command("load", _load, "load raw text into a table", "input", "output", "strict")
     loading.add_argument("kind", choices=INPUT_KINDS)
+    command("clean", _clean, "write a quality-controlled temperature table", "data", "output")
     storing = command("store", _store, "create a stored table", "data", "table", "layout")
     storing.add_argument("kind", choices=_STORED_TABLES)
     merging = command("merge", _merge, "update a stored table", "input", "table", "strict")
@@ -264,9 +296,7 @@ def _add_table_commands(command: Callable[..., ArgumentParser]) -> None:
 
 
 def _add_forecast_commands(command: Callable[..., ArgumentParser]) -> None:
-    day = command("forecast", _forecast, "forecast one day by four methods", "output", "strict")
-    for kind in ("temperature", "stations"):
-        day.add_argument(f"--{kind}", required=True, help=f"the {kind} file, or a folder of them")
+    day = command("forecast", _forecast, "forecast one day by four methods", *_FROM_TEXT)
     day.add_argument("--lat", type=float, default=Place.lat)
     day.add_argument("--lon", type=float, default=Place.lon)
     day.add_argument("--date", type=date.fromisoformat, default=Place.day)
@@ -274,7 +304,11 @@ def _add_forecast_commands(command: Callable[..., ArgumentParser]) -> None:
     day.add_argument("--seed", type=int, default=trees.TreeSettings.seed)
 
     paths = ("data", "output")
-    places = command("forecast-places", _forecast_places, "both kernels for all places", *paths)
+    command("next-day", _next_day, "forecast each station's next day", *paths, "before")
+    places = command(
+        "forecast-places", _forecast_places, "all four methods for all places", *paths, "before"
+    )
+    places.add_argument("--places", help="a Parquet table of places (default: the data folder's)")
     cutoffs = [cutoff.value for cutoff in kernel.Cutoff]
     places.add_argument("--cutoff", choices=cutoffs, default=kernel.Cutoff.DATE_AND_HOUR.value)
     requests = command(
@@ -289,9 +323,14 @@ def _add_model_commands(command: Callable[..., ArgumentParser]) -> None:
     train = command("train", _train, "train and save a tree or forest", "data", "output")
     train.add_argument("method", choices=trees.METHODS)
     train.add_argument("--before", type=date.fromisoformat, help="learn from earlier dates only")
-    train.add_argument("--max-depth", type=int, default=trees.TreeSettings.max_depth)
-    train.add_argument("--trees", type=int, default=trees.TreeSettings.n_trees)
-    train.add_argument("--seed", type=int, default=trees.TreeSettings.seed)
+    both = command(
+        "train-models", _train_models, "train both models from raw text", *_FROM_TEXT, "before"
+    )
+    for parser in (train, both):
+        parser.add_argument("--fraction", type=float, default=1.0, help="the share to learn from")
+        parser.add_argument("--max-depth", type=int, default=trees.TreeSettings.max_depth)
+        parser.add_argument("--trees", type=int, default=trees.TreeSettings.n_trees)
+        parser.add_argument("--seed", type=int, default=trees.TreeSettings.seed)
 
     score = command("score", _score, "answer all requests with saved models", "data", "output")
     for method in trees.METHODS:
@@ -301,15 +340,25 @@ def _add_model_commands(command: Callable[..., ArgumentParser]) -> None:
 
 def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     command("watch", _watch, "load temperature files as they arrive", "input", "output", "interval")
-    stream = command(
-        "stream", _stream, "start or resume a streaming job", "output", "interval", "layout"
-    )
+    stream = command("stream", _stream, "start or resume a streaming job", "output", "interval")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--feeds", required=True, help="holds a folder of Parquet files per table")
     stream.add_argument("--data", help="the data folder with the stations and regions")
+    result = command("result", _result, "read the current result of a streaming report", "folder")
+    result.add_argument("--output", help="also write the result as a new Parquet table here")
+    command("compact", _compact, "merge a streaming report's batches; list the old ones", "folder")
 
 
+_FROM_TEXT = ("temperature", "stations", "output", "strict")
 _SHARED_OPTIONS = {
+    "temperature": {"required": True, "help": "the temperature file, or a folder of them"},
+    "stations": {"required": True, "help": "the station file, or a folder of them"},
+    "folder": {"required": True, "help": "the output folder of a streaming job"},
+    "before": {
+        "type": date.fromisoformat,
+        "default": inputs.TRAINING_END,
+        "help": "learn from earlier dates only (default: %(default)s)",
+    },
     "input": {"required": True, "help": "raw text: a file or a folder"},
     "output": {"required": True, "help": "the folder to write to"},
     "data": {"required": True, "help": "a data folder of <table>.parquet"},
@@ -320,7 +369,7 @@ _SHARED_OPTIONS = {
         "type": int,
         "nargs": 2,
         "metavar": ("MONTHS", "BUCKETS"),
-        "help": "months and station buckets to partition by (default: 12 1)",
+        "help": f"months and station buckets to partition by (default: {LAYOUT_SETTING}, or 12 1)",
     },
 }
 

@@ -131,7 +131,7 @@ def stacked_forecasts(
     by_kernels, models = run_together(
         cases.sparkSession,
         lambda: checkpoint(by_kernels),
-        lambda: trees.fit_models(history, settings=settings),
+        lambda: trees.fit_models(trees.training_set(history), settings=settings),
     )
     wide = trees.predict(by_kernels, target_features(), models).select(
         *_as_measurement(), "observed_c", *(F.col(f"{name}_c").alias(name) for name in METHODS)

@@ -28,6 +28,7 @@ METHODS = (DECISION_TREE, RANDOM_FOREST)
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
+_LEARNED = ["obs_date", "obs_hour", "lat", "lon", "temp_c"]
 _MODEL_CLASSES = {
     DECISION_TREE: DecisionTreeRegressionModel,
     RANDOM_FOREST: RandomForestRegressionModel,
@@ -48,16 +49,23 @@ def _with_vector(rows: DataFrame, features: list[Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def training_set(history: DataFrame) -> DataFrame:
-    """Pin a history as ``obs_date, features, temp_c``, in evenly sized and sorted partitions.
+def pinned(history: DataFrame) -> DataFrame:
+    """Store a history in evenly sized and sorted partitions.
 
     Fitting passes over it many times, and each pass waits for its slowest task. A lost executor
     must find the same rows in the same order again, or a seeded resample would change.
     """
-    columns = ["obs_date", "obs_hour", "lat", "lon", "temp_c"]
-    balanced = history.select(*columns).hint("rebalance", *columns).sortWithinPartitions(*columns)
-    vectors = _with_vector(balanced, reading_features())
-    return checkpoint(vectors.select("obs_date", "features", "temp_c"))
+    return checkpoint(history.hint("rebalance", *_LEARNED).sortWithinPartitions(*_LEARNED))
+
+
+def with_features(pinned_history: DataFrame) -> DataFrame:
+    """``obs_date, features, temp_c``. The vectors are built on each pass rather than stored."""
+    return _with_vector(pinned_history, reading_features()).select("obs_date", "features", "temp_c")
+
+
+def training_set(history: DataFrame) -> DataFrame:
+    """A history as the learners take it, of which only the five narrow columns are stored."""
+    return with_features(pinned(history.select(*_LEARNED)))
 
 
 def fit_model(
@@ -77,12 +85,11 @@ def fit_model(
 
 
 def fit_models(
-    history: DataFrame, methods: Sequence[str] = METHODS, settings: TreeSettings = TreeSettings()
+    training: DataFrame, methods: Sequence[str] = METHODS, settings: TreeSettings = TreeSettings()
 ) -> dict[str, TreeModel | None]:
-    """Fit several methods side by side on one pinned copy of a history."""
-    training = training_set(history)
+    """Fit several methods side by side on one training set."""
     steps = [lambda method=method: fit_model(training, method, settings) for method in methods]
-    return dict(zip(methods, run_together(history.sparkSession, *steps)))
+    return dict(zip(methods, run_together(training.sparkSession, *steps)))
 
 
 def save_model(spark: SparkSession, model: TreeModel, path: str) -> str:
@@ -134,10 +141,10 @@ def with_leaf(training: DataFrame, tree: DecisionTreeRegressionModel) -> DataFra
     return routed.select(*training.columns, F.col("leaf").cast("int").alias("leaf"))
 
 
-def answer_requests(
+def with_answers(
     requests: DataFrame, models: dict[str, TreeModel | None], earliest: date | None = None
 ) -> DataFrame:
-    """``target_id, scored`` and the predictions for every request, batch or streaming.
+    """Every request, batch or streaming, with ``scored`` and each model's prediction.
 
     A request is not scored if it is incomplete or if its date is before ``earliest``, the end
     of the training period: a model that has seen the answer does not forecast it.
@@ -148,8 +155,16 @@ def answer_requests(
     # Unscored requests pass through the model with zeros, and their predictions are blanked.
     features = [F.when(F.col("scored"), value).otherwise(0) for value in target_features()]
     predicted = predict(requests.withColumn("scored", scored), features, models)
-    answers = [F.when(F.col("scored"), F.col(f"{name}_c")).alias(f"{name}_c") for name in models]
-    return predicted.select("target_id", "scored", *answers)
+    answers = (f"{name}_c" for name in models)
+    return predicted.withColumns({name: F.when(F.col("scored"), F.col(name)) for name in answers})
+
+
+def answer_requests(
+    requests: DataFrame, models: dict[str, TreeModel | None], earliest: date | None = None
+) -> DataFrame:
+    """``target_id, scored`` and the predictions of :func:`with_answers`."""
+    answered = with_answers(requests, models, earliest)
+    return answered.select("target_id", "scored", *(f"{name}_c" for name in models))
 
 
 class Node(NamedTuple):
@@ -169,17 +184,28 @@ NODE_SCHEMA = (
 )
 
 
+def _saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    saved = spark.read.parquet(f"{path}/data")
+    if "treeID" in saved.columns:
+        return saved.select("treeID", "nodeData.*")
+    return saved.withColumn("treeID", F.lit(0))
+
+
+def feature_importances(spark: SparkSession, path: str) -> dict[str, float]:
+    """Each feature's share of the squared error that a saved model's splits remove; 0 if none."""
+    splits = _saved_nodes(spark, path).where(F.col("leftChild") >= 0)
+    gain = F.sum(F.col("gain") * F.col("impurityStats")[0])
+    removed = dict(splits.groupBy("split.featureIndex").agg(gain).collect())
+    total = sum(removed.values()) or 1.0
+    return {feature: removed.get(index, 0.0) / total for index, feature in enumerate(FEATURES)}
+
+
 def read_nodes(spark: SparkSession, path: str) -> list[Node]:
     """The nodes of a saved tree or forest, each tree from its root and from left to right.
 
     A model has fewer than ``2^(max_depth + 1)`` nodes per tree, whatever it was trained on.
     """
-    saved = spark.read.parquet(f"{path}/data")
-    if "treeID" in saved.columns:
-        saved = saved.select("treeID", "nodeData.*")
-    else:
-        saved = saved.withColumn("treeID", F.lit(0))
-    stored = {(row.treeID, row.id): row for row in saved.collect()}
+    stored = {(row.treeID, row.id): row for row in _saved_nodes(spark, path).collect()}
 
     def walk(tree: int, stored_id: int, node_id: int) -> Iterator[Node]:
         row = stored[tree, stored_id]

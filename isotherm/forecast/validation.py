@@ -28,7 +28,7 @@ def holdout_errors(
     training = history.where(earlier)
     models, (n_train, mean_label) = run_together(
         history.sparkSession,
-        lambda: trees.fit_models(training, settings=settings),
+        lambda: trees.fit_models(trees.training_set(training), settings=settings),
         lambda: training.agg(F.count("*"), F.avg("temp_c")).collect()[0],
     )
 

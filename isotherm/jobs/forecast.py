@@ -1,30 +1,30 @@
-"""Forecast jobs: one day at one place from raw text, training and saving models, bulk scoring."""
+"""Forecast jobs: a day at one place or at many, training and saving models, bulk scoring."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.forecast import trees
 from isotherm.forecast.backtest import METHODS
 from isotherm.forecast.history import located_history, target_features
-from isotherm.forecast.kernel import forecasts_from_totals, totals_at_place
-from isotherm.forecast.targets import Place, at_hours
+from isotherm.forecast.kernel import Cutoff, forecasts_from_totals, kernel_forecast, totals_at_place
+from isotherm.forecast.targets import PLACE_AND_DATE, Place, at_hours, is_answerable
 from isotherm.functions.calendar import hour_label
 from isotherm.functions.kernels import Bandwidths
 from isotherm.jobs.load import read_input
 from isotherm.operators.joins import skew_safe_join
-from isotherm.operators.readings import in_hour_sample
-from isotherm.operators.stations import of_unknown_stations
-from isotherm.session import checkpoint, materialize, run_together, small_table
-from isotherm.sources.delivery import parse_temperature, screened, with_reading_key
+from isotherm.operators.readings import in_hour_sample, timed
+from isotherm.session import checkpoint, run_together, small_table
+from isotherm.sources.delivery import TEMPERATURE_LINE, screened
 from isotherm.sources.files import Files
 from isotherm.sources.lines import read_lines
-from isotherm.sources.reports import write_single_file
+from isotherm.sources.reports import write_report, write_single_file
 from isotherm.sources.warehouse import write_table
 
 
@@ -35,25 +35,57 @@ def forecast_day(
     widths: Bandwidths = Bandwidths(),
     settings: trees.TreeSettings = trees.TreeSettings(),
 ) -> DataFrame:
-    """``target_hour`` and the forecast of each of the four methods, all from the same history."""
+    """``target_hour`` and the forecast of each of the four methods, from one pinned history."""
     spark = history.sparkSession
-    history = checkpoint(history)
     totals = totals_at_place(history, positions, place, widths)
     by_kernels, models = run_together(
         spark,
         lambda: checkpoint(totals.select("target_hour", *forecasts_from_totals())),
-        lambda: trees.fit_models(history, settings=settings),
+        lambda: trees.fit_models(trees.with_features(history), settings=settings),
     )
     by_trees = trees.predict(at_hours(place.as_table(spark)), target_features(), models)
     forecasts = by_trees.join(by_kernels, "target_hour", "left")
     return forecasts.select("target_hour", *(f"{method}_c" for method in METHODS))
 
 
-def _lines_of_interest(lines: DataFrame, positions: DataFrame, sampled: Column) -> DataFrame:
-    """The few lines that are sampled or have to be quarantined, picked in one scan and stored."""
-    located = skew_safe_join(with_reading_key(lines), positions, ["station"], "left")
-    wanted = located.where(~F.col("valid") | F.col("lat").isNull() | sampled)
-    return materialize(wanted.select(*lines.columns), "picked-lines")
+class DeliveredHistory(NamedTuple):
+    """What models learn from in a delivery, and what was left out, by quarantine."""
+
+    history: DataFrame
+    positions: DataFrame
+    rejected: dict[str, DataFrame]
+
+    def screen(self, output: str, strict: bool, work: Callable[[], DataFrame]) -> DataFrame:
+        """Do ``work`` while the quarantines are written under ``output``, or fail if ``strict``."""
+        paths = {f"{output}/quarantine/{name}": rows for name, rows in self.rejected.items()}
+        return screened(paths, strict, work)
+
+
+def delivered_history(
+    spark: SparkSession,
+    temperature_path: str,
+    stations_path: str,
+    before: date,
+    fraction: float = 1.0,
+    seed: int = 42,
+) -> DeliveredHistory:
+    """Scan raw readings once, and pin the typed, located sample with the rejected lines."""
+    stations = read_input(spark, "stations", stations_path)
+    positions = checkpoint(stations.rows)
+    judged = TEMPERATURE_LINE.judge(read_lines(spark, temperature_path))
+    is_broken = F.col("reason").isNotNull()
+    is_rejected = is_broken | F.col("lat").isNull()
+    is_drawn = (F.col("obs_date") < before) & in_hour_sample(fraction, seed)
+    texts = {name: F.when(is_rejected, F.col(name)) for name in ("file_name", "line")}
+    located = skew_safe_join(judged, positions, ["station"], "left")
+    picked = trees.pinned(located.where(is_rejected | is_drawn).withColumns(texts))
+    rejected = {
+        "temperature": picked.where(is_broken).select("file_name", "line", "reason"),
+        "stations": stations.rejected,
+        "unknown_stations": picked.where(is_rejected & ~is_broken).drop("reason", "lat", "lon"),
+    }
+    history = timed(picked.where(~is_rejected)).drop("file_name", "line", "reason")
+    return DeliveredHistory(history, positions, rejected)
 
 
 def forecast_job(
@@ -74,14 +106,10 @@ def forecast_job(
     ``<output>/quarantine``; if ``strict``, they fail the job instead.
     """
     Files(spark).require_absent(output)
-    stations = read_input(spark, "stations", stations_path)
-    positions = checkpoint(stations.rows)
-    sampled = (F.col("obs_date") < place.day) & in_hour_sample(fraction, seed)
-    lines = _lines_of_interest(read_lines(spark, temperature_path), positions, sampled)
-    temperature = parse_temperature(lines)
+    delivered = delivered_history(spark, temperature_path, stations_path, place.day, fraction, seed)
 
     def forecast_and_write() -> DataFrame:
-        history = located_history(temperature.rows, positions, place.day, fraction, seed)
+        history, positions, _ = delivered
         day = forecast_day(history, positions, place, widths, trees.TreeSettings(seed=seed))
         # One row per forecast hour, whatever the size of the history.
         hours = small_table(spark, sorted(day.collect(), reverse=True), day.schema)
@@ -90,27 +118,52 @@ def forecast_job(
         run_together(spark, *(partial(write_single_file, files[m], f"{output}/{m}") for m in files))
         return hours
 
-    rejected = {
-        f"{output}/quarantine/temperature": temperature.rejected,
-        f"{output}/quarantine/stations": stations.rejected,
-        f"{output}/quarantine/unknown_stations": of_unknown_stations(temperature.rows, positions),
-    }
-    return screened(rejected, strict, forecast_and_write)
+    return delivered.screen(output, strict, forecast_and_write)
 
 
-def training_job(
-    history: DataFrame,
-    paths: Mapping[str, str],
-    settings: trees.TreeSettings = trees.TreeSettings(),
+def places_job(
+    temperature: DataFrame,
+    positions: DataFrame,
+    places: DataFrame,
+    output: str,
+    training_end: date,
+    widths: Bandwidths = Bandwidths(),
+    cutoff: Cutoff = Cutoff.DATE_AND_HOUR,
+) -> DataFrame:
+    """Forecast a day at each of ``places`` by all four methods, from the whole archive.
+
+    Each method gets a folder under a new ``output``, with ``place_id;HH:00:00;degrees`` lines by
+    place and from hour 24 down to 4. A kernel gives null where it has nothing to weigh. The models
+    learn from the readings before ``training_end``, and give null for earlier places.
+    """
+    spark = temperature.sparkSession
+    Files(spark).require_absent(output)
+    hours, key = at_hours(places.select("place_id", *PLACE_AND_DATE)), ["place_id", "target_hour"]
+    history = located_history(temperature, positions, training_end)
+    by_kernels, models = run_together(
+        spark,
+        lambda: checkpoint(kernel_forecast(temperature, positions, hours, widths, cutoff)),
+        lambda: trees.fit_models(trees.training_set(history)),
+    )
+    later = hours.where(is_answerable() & (F.col("target_date") >= training_end))
+    by_trees = trees.predict(later, target_features(), models)
+    forecasts = hours.join(by_kernels, key, "left").join(by_trees, key, "left")
+    forecasts = forecasts.select(*key, *(f"{method}_c" for method in METHODS))
+    forecasts = checkpoint(forecasts.orderBy("place_id", F.desc("target_hour")))
+    label = hour_label("target_hour").alias("time")
+    files = {method: forecasts.select("place_id", label, f"{method}_c") for method in METHODS}
+    run_together(spark, *(partial(write_report, files[m], f"{output}/{m}") for m in files))
+    return forecasts
+
+
+def save_fitted(
+    training: DataFrame, paths: Mapping[str, str], settings: trees.TreeSettings
 ) -> dict[str, str | None]:
-    """Fit each method in ``paths`` and save it at its new path.
+    """Fit each method in ``paths`` to a training set and save it at its new path.
 
-    Returns where each model is, or ``None`` if the history is empty and nothing was saved.
+    Returns where each model is, or ``None`` if the set is empty and nothing was saved.
     """
-    spark = history.sparkSession
-    for path in paths.values():
-        Files(spark).require_absent(path)
-    training = trees.training_set(history)
+    spark = training.sparkSession
 
     def fit_and_save(method: str) -> str | None:
         model = trees.fit_model(training, method, settings)
@@ -119,6 +172,17 @@ def training_job(
     return dict(zip(paths, run_together(spark, *(partial(fit_and_save, m) for m in paths))))
 
 
+def training_job(
+    history: DataFrame,
+    paths: Mapping[str, str],
+    settings: trees.TreeSettings = trees.TreeSettings(),
+) -> dict[str, str | None]:
+    """:func:`save_fitted` for a history, refusing paths that exist before any work is done."""
+    for path in paths.values():
+        Files(history.sparkSession).require_absent(path)
+    return save_fitted(trees.training_set(history), paths, settings)
+
+
 def scoring_job(
     requests: DataFrame,
     model_paths: Mapping[str, str | None],

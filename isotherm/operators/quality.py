@@ -11,7 +11,9 @@ from isotherm.functions.numbers import is_finite
 from isotherm.operators.joins import skew_safe_join, spread
 from isotherm.operators.readings import HOUR_KEY, timed, usable
 from isotherm.operators.summaries import daily_temperature_range, value_frequency
-from isotherm.session import checkpoint
+from isotherm.session import checkpoint, materialize
+
+CLEAN = "clean"
 
 _STATION_MONTH = ["station", "year", "month"]
 # The dates that fit into the bits of one long integer.
@@ -91,19 +93,24 @@ def monthly_medians(temperature: DataFrame) -> DataFrame:
     )
 
 
-def suspect_readings(temperature: DataFrame, tolerance_c: float = 15.0) -> DataFrame:
-    """Readings more than ``tolerance_c`` from the exact median of their station and month."""
+def _is_far(value: str, tolerance_c: float) -> Column:
+    departure = F.abs(F.col(value) - F.col("median_c"))
+    # Rounding is slow, so the first test spares it for all but the doubtful few.
+    return (departure > tolerance_c - 1) & (F.round(departure, 6) > tolerance_c)
 
-    def is_far(value: str) -> Column:
-        departure = F.abs(F.col(value) - F.col("median_c"))
-        # Rounding is slow, so the first test spares it for all but the doubtful few.
-        return (departure > tolerance_c - 1) & (F.round(departure, 6) > tolerance_c)
 
-    affected = monthly_medians(temperature).where(is_far("min_temp_c") | is_far("max_temp_c"))
-    medians = checkpoint(affected.select(*_STATION_MONTH, "median_c"))
+def _medians_of_suspect_months(temperature: DataFrame, tolerance_c: float) -> DataFrame:
+    affected = _is_far("min_temp_c", tolerance_c) | _is_far("max_temp_c", tolerance_c)
+    months = monthly_medians(temperature).where(affected)
+    return checkpoint(months.select(*_STATION_MONTH, "median_c"))
+
+
+def suspect_readings(temperature: DataFrame, tolerance_c: float = 15.0) -> DataFrame:
+    """Readings more than ``tolerance_c`` from the exact median of their station and month."""
+    medians = _medians_of_suspect_months(temperature, tolerance_c)
     readings = usable(temperature, "temp_c").select(*HOUR_KEY, "temp_c", *year_and_month())
-    suspects = skew_safe_join(readings, medians, _STATION_MONTH).where(is_far("temp_c"))
-    return suspects.select(*HOUR_KEY, "temp_c", "median_c")
+    compared = skew_safe_join(readings, medians, _STATION_MONTH)
+    return compared.where(_is_far("temp_c", tolerance_c)).select(*HOUR_KEY, "temp_c", "median_c")
 
 
 def sensor_ceilings(temperature: DataFrame, min_days: int = 5) -> DataFrame:
@@ -127,6 +134,34 @@ def sensor_ceilings(temperature: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
+def with_status(temperature: DataFrame, tolerance_c: float = 15.0, min_days: int = 5) -> DataFrame:
+    """Every archived row with the first ``status`` that applies, each judged among the rows left.
+
+    It is 'incomplete' without a station, date, hour or finite value; 'superseded' unless it is the
+    one current row of its hour; a 'spike' as in :func:`suspect_readings`; at a 'ceiling' as in
+    :func:`sensor_ceilings`; and else 'clean'.
+    """
+    columns = [*HOUR_KEY, "temp_c", "received_at"]
+    lacking = F.greatest(*map(F.isnull, HOUR_KEY)) | ~is_finite("temp_c").eqNullSafe(True)
+    newest_first = Window.partitionBy(*HOUR_KEY).orderBy(F.desc("received_at"), F.desc("temp_c"))
+    is_current = (F.row_number().over(newest_first) == 1).alias("current")
+    ranked = materialize(timed(temperature).select(*columns, is_current), "ranked-readings")
+
+    medians = _medians_of_suspect_months(ranked.where("current"), tolerance_c)
+    fault = F.when(~F.col("current"), "superseded").when(_is_far("temp_c", tolerance_c), "spike")
+    by_month = ranked.select("*", *year_and_month())
+    compared = skew_safe_join(by_month, medians, _STATION_MONTH, "left")
+    compared = compared.select(*columns, fault.alias("fault"))
+
+    ceilings = sensor_ceilings(compared.where(F.col("fault").isNull()), min_days)
+    ceilings = checkpoint(ceilings.select("station", "ceiling_c"))
+    otherwise = F.when(F.col("temp_c") == F.col("ceiling_c"), "ceiling").otherwise(CLEAN)
+    complete = skew_safe_join(compared, ceilings, ["station"], "left").select(
+        *columns, F.coalesce("fault", otherwise).alias("status")
+    )
+    return complete.union(temperature.where(lacking).select(*columns, F.lit("incomplete")))
+
+
 def sampling_bias(temperature: DataFrame) -> DataFrame:
     """How far each monthly mean is tilted by days that have more readings than others.
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.jobs.clean import cleaning_job
 from isotherm.jobs.load import locate_readings
+from isotherm.jobs.sql import FREEZING_PRECIPITATION, sql_job
 from isotherm.operators import ordering, quality, reports, sketches, stations, summaries
 from isotherm.operators.readings import sample_rows
 from isotherm.plans import inputs
@@ -116,3 +118,13 @@ def approx_wet_day_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.wet_day_percentiles(
         inputs.precipitation(spark, data_dir), inputs.members(spark, data_dir)
     )
+
+
+def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly precipitation on freezing days, as a report written from SQL text."""
+    return sql_job(spark, data_dir, FREEZING_PRECIPITATION, scratch_folder(spark, "sql-report"))
+
+
+def clean_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a quality-controlled hourly table, and list every archived row with its status."""
+    return cleaning_job(inputs.temperature(spark, data_dir), scratch_folder(spark, "cleaned"))

@@ -3,6 +3,7 @@
 from isotherm.plans.inputs_sql import (
     EXACT_TOTAL,
     IS_LATE,
+    MEMBERS,
     MONTH,
     POSITIONS,
     PRECIPITATION,
@@ -130,3 +131,35 @@ FILL_MISSING_TEMPERATURES = f"""
           GROUP BY ALL HAVING count(*) FILTER (isfinite(temp_c)) = 0) g
     LEFT JOIN (SELECT * FROM {TEMPERATURE} WHERE obs_hour IS NOT NULL) r ON r.station = g.station
     GROUP BY g.station, g.obs_date, g.obs_hour"""
+
+SQL_REPORT_JOB = f"""
+    SELECT region_name, {YEAR} AS year, count(DISTINCT station) AS n_stations,
+           count(DISTINCT (station, obs_date)) AS n_days,
+           CAST({EXACT_TOTAL} AS DOUBLE) AS precip_mm,
+           CAST(coalesce({EXACT_TOTAL} FILTER (freezing), 0) AS DOUBLE) AS freezing_mm,
+           CAST(coalesce({EXACT_TOTAL} FILTER (freezing IS NULL), 0) AS DOUBLE) AS unjudged_mm
+    FROM {PRECIPITATION} JOIN {MEMBERS} USING (station)
+    LEFT JOIN (SELECT station, obs_date, bool_and(temp_c < 0) AS freezing
+               FROM {TEMPERATURE} GROUP BY ALL) USING (station, obs_date)
+    GROUP BY ALL"""
+
+CLEAN_TEMPERATURE_JOB = """
+    WITH complete AS (
+        SELECT *, CASE WHEN station IS NULL OR obs_date IS NULL OR obs_hour IS NULL
+                            OR NOT coalesce(isfinite(temp_c), false) THEN 'incomplete' END AS first
+        FROM temperature
+    ), current AS (
+        SELECT *, coalesce(first, CASE WHEN row_number() OVER hours > 1 THEN 'superseded' END)
+            AS second
+        FROM complete WINDOW hours AS (
+            PARTITION BY first, station, obs_date, obs_hour ORDER BY received_at DESC, temp_c DESC)
+    ), calm AS (
+        SELECT *, coalesce(second, CASE WHEN round(abs(temp_c - median(temp_c) OVER months), 6) > 15
+                                        THEN 'spike' END) AS third
+        FROM current WINDOW months AS (PARTITION BY second, station, date_trunc('month', obs_date))
+    ), tops AS (
+        SELECT *, temp_c = max(temp_c) OVER (PARTITION BY third, station) AS at_top FROM calm)
+    SELECT station, obs_date, obs_hour, temp_c, received_at,
+           coalesce(third, if(at_top AND count(DISTINCT obs_date) OVER equal >= 5,
+                              'ceiling', 'clean')) AS status
+    FROM tops WINDOW equal AS (PARTITION BY third, station, at_top)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import climate, grid, indices, network_series, sites, zones
+from isotherm.operators import climate, grid, indices, network_series, sites, storms, zones
 from isotherm.plans import inputs
 
 
@@ -80,3 +80,9 @@ def area_weighted_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_neighbour_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer each station reads than its neighbours, to find biased or misplaced ones."""
     return grid.neighbour_departures(*inputs.network(spark, data_dir))
+
+
+def rainstorm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rainstorms: days of 20 mm or more, joined in steps of at most a day and 100 km."""
+    precipitation = inputs.precipitation(spark, data_dir)
+    return storms.rainstorm_events(precipitation, inputs.positions(spark, data_dir))

@@ -91,30 +91,35 @@ DRY_SPELLS = f"""
 
 STATION_TEMPERATURE_INDICES = f"""
     SELECT station, {YEAR} AS year, count(*) AS n_days,
-           count(*) FILTER (low < 0) AS frost_days, count(*) FILTER (high < 0) AS ice_days,
-           count(*) FILTER (high > 25) AS summer_days,
-           count(*) FILTER (low > 20) AS tropical_nights,
+           count(*) FILTER (low < 0) AS frost_days, count(*) FILTER (high > 25) AS summer_days,
+           count(*) FILTER (by_day) AS n_daytimes,
+           count(*) FILTER (by_day AND high < 0) AS ice_days,
+           count(*) FILTER (by_night) AS n_nights,
+           count(*) FILTER (by_night AND low > 20) AS tropical_nights,
            sum(greatest(17 - (low + high) / 2, 0)) AS heating_degree_days
-    FROM (SELECT station, obs_date, min(temp_c) AS low, max(temp_c) AS high
+    FROM (SELECT station, obs_date, min(temp_c) AS low, max(temp_c) AS high,
+                 bool_or(obs_hour BETWEEN 10 AND 17) AS by_day,
+                 bool_or(obs_hour NOT BETWEEN 7 AND 19) AS by_night
           FROM {TEMPERATURE} GROUP BY ALL)
     GROUP BY ALL"""
 
+
+def _level(period: int) -> str:
+    peaks = f"({period} * n_peaks / reported_years)"
+    growth = f"if(abs(shape) < 1e-9, ln({peaks}), (pow({peaks}, shape) - 1) / shape)"
+    return f"CASE WHEN {peaks} >= 1 THEN 10 + scale * {growth} END AS once_in_{period}_years_mm"
+
+
 PRECIPITATION_RETURN_LEVELS = f"""
     WITH days AS (
-        SELECT station, obs_date, CAST({EXACT_TOTAL} AS DOUBLE) AS total
+        SELECT station, obs_date, nullif(greatest({EXACT_TOTAL} - 10, 0), 0)::DOUBLE AS excess
         FROM {PRECIPITATION} GROUP BY ALL
-    ), years AS (
-        SELECT station, year(obs_date), count(*) AS n_days, max(total) AS wettest
-        FROM days GROUP BY ALL
     ), fits AS (
-        SELECT region_name, count(*) AS n_station_years, avg(n_days) AS avg_days,
-               stddev_samp(wettest) * sqrt(6) / pi() AS scale,
-               avg(wettest) - 0.5772156649015329 * scale AS mode
-        FROM years JOIN {MEMBERS} USING (station) GROUP BY region_name)
-    SELECT region_name, n_station_years, avg_days,
-           mode - scale * ln(-ln(0.9)) AS once_in_10_years_mm,
-           mode - scale * ln(-ln(0.98)) AS once_in_50_years_mm,
-           mode - scale * ln(-ln(0.99)) AS once_in_100_years_mm
+        SELECT region_name, count(*) / 365.25::DOUBLE AS reported_years, count(excess) AS n_peaks,
+               (1 - pow(avg(excess), 2) / nullif(var_pop(excess), 0)) / 2 AS shape,
+               avg(excess) * (1 - shape) AS scale
+        FROM days JOIN {MEMBERS} USING (station) GROUP BY region_name)
+    SELECT region_name, reported_years, n_peaks, {_level(10)}, {_level(50)}, {_level(100)}
     FROM fits"""
 
 _MEANS_IN_CELLS = f"""(
@@ -135,3 +140,21 @@ STATION_NEIGHBOUR_DEPARTURES = f"""
           FROM {_MEANS_IN_CELLS} own JOIN {_MEANS_IN_CELLS} other USING (south, west, year, month)
           WHERE own.station <> other.station GROUP BY own.station, year, month)
     GROUP BY station"""
+
+RAINSTORM_EVENTS = f"""
+    WITH RECURSIVE days AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY total DESC, obs_date, station) AS id
+        FROM (SELECT station, obs_date, {EXACT_TOTAL} AS total FROM {PRECIPITATION} GROUP BY ALL)
+        JOIN {POSITIONS} USING (station) WHERE total >= 20
+    ), links AS MATERIALIZED (
+        SELECT a.id, b.id AS other
+        FROM days a JOIN days b ON b.obs_date BETWEEN a.obs_date - 1 AND a.obs_date + 1
+        WHERE {distance_km("a.lat", "a.lon", "b.lat", "b.lon")} <= 100
+    ), reached(id, origin) AS (
+        SELECT id, id FROM days UNION SELECT other, origin FROM reached JOIN links USING (id))
+    SELECT arg_min(station, id) AS peak_station, arg_min(obs_date, id) AS peak_date,
+           CAST(max(total) AS DOUBLE) AS peak_mm, min(obs_date) AS start_date,
+           max(obs_date) AS end_date, count(DISTINCT station) AS n_stations,
+           count(*) AS n_station_days
+    FROM days JOIN (SELECT id, min(origin) AS event FROM reached GROUP BY id) USING (id)
+    GROUP BY event"""

@@ -10,8 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.jobs import forecast, load, run_all
+from isotherm.jobs import forecast, load, models, run_all
 from isotherm.jobs.reports import STANDARD_REPORTS, report_job
+from isotherm.plans.inputs import TRAINING_END
 from isotherm.session import run_together, scratch_folder
 from isotherm.sources.delivery import INPUT_KINDS
 from isotherm.sources.lines import export_lines
@@ -138,3 +139,10 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = unpack(spark, data_dir, ["temperature", "stations"])
     output = scratch_folder(spark, "forecast")
     return forecast.forecast_job(spark, f"{delivery}/temperature", f"{delivery}/stations", output)
+
+
+def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the tree and the forest on the delivery, and record their fit and what they rely on."""
+    delivery = unpack(spark, data_dir, ["temperature", "stations"])
+    paths = f"{delivery}/temperature", f"{delivery}/stations", scratch_folder(spark, "models")
+    return models.train_from_text(spark, *paths, TRAINING_END)

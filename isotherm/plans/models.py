@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from isotherm.forecast import backtest, linear, trees, validation
 from isotherm.forecast.history import located_history, training_table
 from isotherm.forecast.targets import at_hours
-from isotherm.jobs.forecast import scoring_job, training_job
+from isotherm.jobs.forecast import places_job, scoring_job, training_job
+from isotherm.jobs.models import next_day_job
 from isotherm.plans import inputs
 from isotherm.plans.inputs import TRAINING_END
 from isotherm.session import scratch_folder
@@ -42,6 +43,18 @@ def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast_places(spark, data_dir, trees.RANDOM_FOREST)
 
 
+def forecast_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day's temperatures at each place by both kernels, the tree and the forest, as text too."""
+    network, places = inputs.network(spark, data_dir), inputs.places(spark, data_dir)
+    return places_job(*network, places, scratch_folder(spark, "forecasts"), TRAINING_END)
+
+
+def next_day_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-hour after the training period, forecast from what was known on its eve."""
+    output = scratch_folder(spark, "next-day")
+    return next_day_job(*inputs.network(spark, data_dir), output, TRAINING_END)
+
+
 def ml_train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the tree, and list its nodes so that its rules can be audited."""
     (path,) = _train(spark, data_dir, trees.DECISION_TREE).values()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.sources.files import Files
+
 _LINES = "line_no bigint, file_name string, line string"
 
 SCHEMAS = {
@@ -28,8 +30,6 @@ SCHEMAS = {
     "region_lines": _LINES,
 }
 
-WEATHER_TABLES = ("temperature", "precipitation", "stations", "region_stations")
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as a single file or as a folder of them."""
@@ -48,6 +48,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the four weather tables available to ``spark.sql`` under their names."""
-    for name in WEATHER_TABLES:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    """Make the tables that a data folder has, and no others, available to SQL under their names."""
+    files = Files(spark)
+    for name in SCHEMAS:
+        if files.exists(table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -90,6 +91,15 @@ def line_table(spark, *lines, file_name="delivery.csv"):
     return small_table(spark, rows, SCHEMAS["temperature_lines"])
 
 
+@contextmanager
+def configured(spark, setting, value):
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -7,7 +7,7 @@ import pytest
 
 from isotherm import cli
 from isotherm.plans import kernels, kernels_sql
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, lines_in, run_sql, write_tables
 
 FIRST_DAY = date(1968, 11, 1)
 N_DAYS = 800
@@ -48,7 +48,7 @@ def test_the_command_line_passes_bandwidths(spark, many_dates_dir, tmp_path):
     def run(command):
         options = f"--data {many_dates_dir} --km 200 --days 20 --hours 4"
         cli.main(f"--show 0 {command} {options} --output {tmp_path}/{command}".split(), spark)
-        return spark.read.parquet(f"{tmp_path}/{command}")
+        return f"{tmp_path}/{command}"
 
     def exact(key, targets):
         weighed = kernels_sql.weighed(targets, widths=(200, 20, 4))
@@ -56,8 +56,16 @@ def test_the_command_line_passes_bandwidths(spark, many_dates_dir, tmp_path):
         return run_sql(many_dates_dir, forecasts)
 
     at_noon = exact("place_id", "(SELECT *, 12 AS target_hour FROM forecast_places)")
-    forecasts = run("forecast-places").where("target_hour = 12")
-    assert_same_rows(forecasts.select(at_noon.column_names), at_noon)
+    output = run("forecast-places")
+    hours = [f"{hour:02d}:00:00" for hour in range(24, 3, -2)]
+    for method in ("kernel_sum", "kernel_product", "decision_tree", "random_forest"):
+        lines = [line.split(";") for line in lines_in(f"{output}/{method}")]
+        places = sorted({int(id) for id, *_ in lines})
+        assert [(int(id), time) for id, time, _ in lines] == [(p, h) for p in places for h in hours]
+        if method.startswith("kernel"):
+            written = {int(id): float(c) for id, time, c in lines if time == "12:00:00" and c}
+            expected = {row["place_id"]: row[f"{method}_c"] for row in at_noon.to_pylist()}
+            assert written == pytest.approx(expected, rel=1e-9)
     ids, _, by_product = exact("target_id", "forecast_requests").to_pydict().values()
-    answers = dict(run("forecast-requests").collect())
+    answers = dict(spark.read.parquet(run("forecast-requests")).collect())
     assert answers == pytest.approx(dict(zip(ids, by_product)), abs=0.05)

@@ -1,19 +1,28 @@
 """The tree models: what their listed rules say, and how well they do on held-out readings."""
 
-from datetime import date
+from datetime import date, datetime
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm import cli
-from isotherm.forecast import trees, validation
+from isotherm.forecast import next_day, trees, validation
 from isotherm.forecast.history import reading_features
 from isotherm.plans import deliveries, inputs, models, streams
-from isotherm.plans.inputs_sql import DELIVERED_POSITIONS, DELIVERED_TEMPERATURE, HISTORY
+from isotherm.plans.inputs_sql import (
+    DELIVERED_POSITIONS,
+    DELIVERED_TEMPERATURE,
+    HISTORY,
+    POSITIONS,
+    distance_km,
+)
 from isotherm.plans.kernels_sql import BOTH_KERNELS, KERNEL_BACKTEST, STANDARD_TARGETS, weighed
 from isotherm.plans.models_sql import IN_TRAINING_SAMPLE
-from tests.support import assert_same_rows, rows_of, run_sql
+from isotherm.session import small_table
+from isotherm.sources.warehouse import SCHEMAS
+from tests.support import POSITION, assert_same_rows, rows_of, run_sql
 
 TRAINING = f"""
     SELECT year(obs_date) AS year, month(obs_date) AS month, day(obs_date) AS day,
@@ -21,6 +30,8 @@ TRAINING = f"""
     FROM {HISTORY} WHERE obs_date < DATE '2013-07-04'"""
 IS_SCORED = """coalesce(target_hour IS NOT NULL AND target_date >= DATE '2013-07-04'
                         AND abs(target_lat) <= 90 AND abs(target_lon) <= 180, false)"""
+PLACE_HOURS = "(SELECT *, unnest(range(4, 25, 2))::INT AS target_hour FROM forecast_places)"
+TARGET_KM = distance_km("lat", "lon", "target_lat", "target_lon")
 
 
 def follow_rules(nodes, rows):
@@ -38,6 +49,35 @@ def follow_rules(nodes, rows):
     return predictions, reached
 
 
+def features_sql(day, hour, lat, lon):
+    return f"""year({day}) AS year, month({day}) AS month, day({day}) AS day,
+               {hour} AS hour, {lat} AS lat, {lon} AS lon"""
+
+
+def with_features(data_dir, targets):
+    features = features_sql("target_date", "target_hour", "target_lat", "target_lon")
+    return run_sql(data_dir, f"SELECT *, {features} FROM {targets}").to_pandas()
+
+
+@pytest.fixture
+def fitted(spark, tmp_path, monkeypatch):
+    """Predicts by following the listed rules of the model that the test's query last fitted."""
+    fit_model, rules = trees.fit_model, {}
+
+    def fit_and_list(training, method, settings):
+        model = fit_model(training, method, settings)
+        path = trees.save_model(spark, model, f"{tmp_path}/listed-{method}")
+        rules[method] = trees.read_nodes(spark, path)
+        return model
+
+    def predict(method, rows):
+        each = groupby(rules[method], lambda node: node.tree_id)
+        return np.mean([follow_rules(list(nodes), rows)[0] for _, nodes in each], axis=0)
+
+    monkeypatch.setattr(trees, "fit_model", fit_and_list)
+    return predict
+
+
 def beats_monthly_means(predictions, rows):
     monthly = rows.groupby("month").temp_c.transform("mean")
     return ((predictions - rows.temp_c) ** 2).sum() <= ((monthly - rows.temp_c) ** 2).sum()
@@ -83,12 +123,115 @@ def test_every_request_gets_one_answer(spark, awkward_dir, query):
         assert all(-12.5 <= value <= 30.1 if scored else value is None for value in values)
 
 
+@pytest.mark.parametrize(
+    "query, targets, methods, tolerance_c",
+    [
+        (models.forecast_decision_tree, PLACE_HOURS, [trees.DECISION_TREE], 7),
+        (models.forecast_random_forest, PLACE_HOURS, [trees.RANDOM_FOREST], 7),
+        (models.forecast_places_job, PLACE_HOURS, trees.METHODS, 7),
+        (models.ml_score_targets, "forecast_requests", trees.METHODS, 8),
+        (streams.stream_score_targets, "forecast_requests", [trees.RANDOM_FOREST], 8),
+    ],
+    ids=["tree", "forest", "places", "requests", "live requests"],
+)
+def test_predictions_follow_the_listed_rules_and_the_seasons(
+    spark, medium_dir, fitted, query, targets, methods, tolerance_c
+):
+    expected = with_features(medium_dir, f"(FROM {targets} WHERE {IS_SCORED})")
+    rows = query(spark, medium_dir).toPandas().merge(expected)
+    normals = run_sql(medium_dir, TRAINING).to_pandas().groupby("month").temp_c.mean()
+    assert len(rows) == len(expected) > 0
+    for method in methods:
+        predicted = rows[f"{method}_c" if len(methods) > 1 else "predicted_temp_c"]
+        np.testing.assert_allclose(predicted, fitted(method, rows), atol=1e-9)
+        assert (predicted - rows.month.map(normals)).abs().mean() < tolerance_c
+
+
+def test_every_place_gets_every_hour_with_the_exact_kernels(spark, awkward_dir):
+    kernels = f"""
+        SELECT place_id, target_hour, kernel_sum_c, kernel_product_c,
+               target_date < DATE '2013-07-04' AS unlearned
+        FROM {PLACE_HOURS} LEFT JOIN (
+            SELECT place_id, target_hour, {BOTH_KERNELS} FROM {weighed(PLACE_HOURS)} GROUP BY ALL
+        ) USING (place_id, target_hour)"""
+    forecasts = models.forecast_places_job(spark, awkward_dir)
+    unlearned = F.coalesce("decision_tree_c", "random_forest_c").isNull().alias("unlearned")
+    expected = run_sql(awkward_dir, kernels)
+    assert_same_rows(forecasts.select(*forecasts.columns[:4], unlearned), expected)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_served_forecasts_meet_the_nearest_measurement(spark, request, folder, fitted):
+    data_dir = request.getfixturevalue(folder)
+    nearest = f"""
+        SELECT target_id, station, if(station IS NULL, NULL, {TARGET_KM}) AS distance_km, observed_c
+        FROM (FROM forecast_requests WHERE {IS_SCORED})
+        LEFT JOIN (SELECT station, obs_date, obs_hour, lat, lon, avg(temp_c) AS observed_c
+                   FROM {HISTORY} GROUP BY ALL)
+            ON obs_date = target_date + (target_hour = 24)::INT AND {TARGET_KM} <= 100
+            AND obs_hour = if(target_hour = 24, 0, target_hour)
+        QUALIFY row_number() OVER (PARTITION BY target_id ORDER BY distance_km, station) = 1"""
+    verified = streams.stream_verify_forecasts(spark, data_dir)
+    assert_same_rows(verified.drop("predicted_temp_c", "error_c"), run_sql(data_dir, nearest))
+    rows = verified.toPandas().merge(with_features(data_dir, "forecast_requests"))
+    np.testing.assert_allclose(rows.predicted_temp_c, fitted(trees.RANDOM_FOREST, rows), atol=1e-9)
+    np.testing.assert_allclose(rows.error_c, rows.predicted_temp_c - rows.observed_c.astype(float))
+
+
+def test_the_training_record_describes_the_delivery_and_the_models(spark, medium_dir, fitted):
+    training = f"""
+        SELECT {features_sql("obs_date", "obs_hour", "lat", "lon")}, temp_c
+        FROM {DELIVERED_TEMPERATURE} JOIN {DELIVERED_POSITIONS} USING (station)
+        WHERE obs_hour IS NOT NULL AND obs_date < DATE '2013-07-04'"""
+    rows = run_sql(medium_dir, training).to_pandas()
+    record = deliveries.train_models_job(spark, medium_dir).toPandas().set_index("feature")
+    assert len(record) == 12 and set(record.n_train) == {len(rows)}
+    np.testing.assert_allclose(record.baseline_rmse_c, rows.temp_c.std(ddof=0))
+    for method, lines in record.groupby("model"):
+        np.testing.assert_allclose(lines.min_value, rows[lines.index].min())
+        np.testing.assert_allclose(lines.max_value, rows[lines.index].max())
+        rmse = np.sqrt(np.mean((fitted(method, rows) - rows.temp_c) ** 2))
+        np.testing.assert_allclose(lines.train_rmse_c, rmse)
+        assert lines.importance.sum() == pytest.approx(1) and lines.importance.idxmax() == "month"
+
+
+def test_next_day_forecasts_beat_repeating_the_day_before(spark, medium_dir):
+    cases = f"""
+        SELECT c.station, c.obs_date, c.obs_hour, observed_c, avg(eve.temp_c) AS persistence_c
+        FROM (SELECT station, obs_date, obs_hour, avg(temp_c) AS observed_c
+              FROM {HISTORY} WHERE obs_date >= DATE '2013-07-04' GROUP BY ALL) c
+        JOIN {HISTORY} eve ON eve.station = c.station AND eve.obs_hour = c.obs_hour
+            AND eve.obs_date = c.obs_date - 1 AND eve.received_at < c.obs_date
+        GROUP BY ALL"""
+    forecasts = models.next_day_forecast_job(spark, medium_dir)
+    assert_same_rows(forecasts.drop("predicted_temp_c"), run_sql(medium_dir, cases))
+    errors = dict(next_day.next_day_errors(forecasts).select("method", "rmse_c").collect())
+    assert 0.5 < errors["model"] / errors["persistence"] < 0.99
+
+
+def test_next_day_features_ignore_what_had_not_arrived(spark):
+    def reading(day, hour, value, received_day):
+        return ("1", date(2014, 1, day), hour, value, datetime(2014, 1, received_day, 23))
+
+    known = [reading(1, 6, 1.0, 1), reading(2, 6, 3.0, 2), reading(3, 6, 50.0, 3)]
+    late = [reading(1, 6, 99.0, 3), reading(2, 6, 99.0, 3), reading(2, 7, 99.0, 3)]
+    archive = small_table(spark, known + late, SCHEMAS["temperature"])
+    cases = next_day.next_day_cases(archive, small_table(spark, [("1", 60.0, 15.0)], POSITION))
+    features = cases.where("observed_c = 50").select("persistence_c", "recent_c", "eve_departure_c")
+    assert rows_of(features) == [(3.0, 2.0, 1.0)]
+
+
 def test_live_requests_meet_ever_newer_models(spark, small_dir):
     answers = streams.stream_retrain_and_serve(spark, small_dir).toPandas()
     requests = rows_of(inputs.requests(spark, small_dir))
     assert sorted(answers.target_id) == [id for id, *_ in requests]
     assert answers.model_readings.notna().all() and answers.model_readings.nunique() > 1
-    assert answers.model_readings.max() == inputs.history(spark, small_dir).count()
+    known = f"""
+        SELECT target_id,
+               (SELECT count(*) FROM {HISTORY} WHERE received_at <= requested_at) AS known
+        FROM forecast_requests WHERE requested_at IS NOT NULL"""
+    timed = answers.merge(run_sql(small_dir, known).to_pandas())
+    assert timed.model_readings.between(0.9 * timed.known, timed.known).all()
     assert (answers.scored == answers.predicted_temp_c.notna()).all()
     assert answers.scored.mean() > 0.9
 
@@ -128,7 +271,7 @@ def test_tuning_needs_two_folds_and_testing_needs_later_readings(spark, small_di
     assert validation.holdout_errors(one_fold, date(2100, 1, 1), trees.TreeSettings(2)).isEmpty()
 
 
-def test_methods_are_compared_on_the_backtest_cases(spark, awkward_dir):
+def test_methods_are_compared_on_the_backtest_cases(spark, awkward_dir, fitted):
     kernels = f"""
         SELECT obs_hour, count(*) AS n_cases,
                sqrt(avg(pow(kernel_sum_c - observed_c, 2))) AS kernel_sum_rmse_c,
@@ -140,9 +283,18 @@ def test_methods_are_compared_on_the_backtest_cases(spark, awkward_dir):
     assert_same_rows(errors.select(errors.columns[:4]), run_sql(awkward_dir, kernels))
     rows = errors.collect()
     assert rows and all(0 <= value < 43 for row in rows for value in row[4:])
+    cases = f"""
+        SELECT {features_sql("obs_date", "obs_hour", "lat", "lon")}, observed_c
+        FROM ({KERNEL_BACKTEST}) JOIN {POSITIONS} USING (station)
+        WHERE obs_date >= DATE '2013-07-04' AND kernel_sum_c + kernel_product_c IS NOT NULL"""
+    cases = run_sql(awkward_dir, cases).to_pandas()
+    for method in trees.METHODS:
+        squares = (fitted(method, cases) - cases.observed_c) ** 2
+        expected = (squares.groupby(cases.hour).mean() ** 0.5).to_dict()
+        assert {row.obs_hour: row[f"{method}_rmse_c"] for row in rows} == pytest.approx(expected)
 
 
-def test_the_forecast_job_weighs_the_sampled_delivery(spark, medium_dir):
+def test_the_forecast_job_weighs_the_sampled_delivery(spark, medium_dir, fitted):
     history = f"""(
         FROM {DELIVERED_TEMPERATURE} JOIN {DELIVERED_POSITIONS} USING (station)
         WHERE {IN_TRAINING_SAMPLE})"""
@@ -151,14 +303,19 @@ def test_the_forecast_job_weighs_the_sampled_delivery(spark, medium_dir):
         FROM {weighed(STANDARD_TARGETS, history=history)} GROUP BY target_hour"""
     forecasts = deliveries.forecast_job(spark, medium_dir)
     assert_same_rows(forecasts.select(forecasts.columns[:3]), run_sql(medium_dir, kernels))
-    assert all(-40 < value < 40 for row in forecasts.collect() for value in row[3:])
+    targets = forecasts.toPandas().merge(with_features(medium_dir, STANDARD_TARGETS))
+    for method in trees.METHODS:
+        assert targets[f"{method}_c"].between(5, 30).all()
+        np.testing.assert_allclose(targets[f"{method}_c"], fitted(method, targets))
 
 
 def test_the_command_line_trains_and_scores(spark, small_dir, tmp_path):
-    train = f"train decision_tree --output {tmp_path}/tree --max-depth 1"
+    train = f"train decision_tree --output {tmp_path}/tree --max-depth 1 --fraction 0.5"
     score = f"score --decision-tree {tmp_path}/tree --output {tmp_path}/out"
     for command in (train, score):
         cli.main([*command.split(), "--data", small_dir], spark)
-    leaves = {node.value_c for node in trees.read_nodes(spark, f"{tmp_path}/tree")[1:]}
+    root, *children = trees.read_nodes(spark, f"{tmp_path}/tree")
+    assert root.n_readings == pytest.approx(inputs.history(spark, small_dir).count() / 2, rel=0.1)
+    leaves = {node.value_c for node in children}
     answers = spark.read.parquet(f"{tmp_path}/out").where("scored")
     assert len(leaves) == 2 and {row.decision_tree_c for row in answers.collect()} <= leaves

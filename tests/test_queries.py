@@ -5,9 +5,9 @@ import importlib
 import pytest
 
 from isotherm import cli
-from isotherm.plans import catalog, inputs
-from isotherm.sources.layout import Layout
-from tests.support import assert_same_rows, run_sql, write_tables
+from isotherm.plans import catalog
+from isotherm.sources.layout import LAYOUT_SETTING, Layout
+from tests.support import assert_same_rows, configured, run_sql, write_tables
 
 QUERIES = catalog.queries()
 SQL = {
@@ -25,22 +25,18 @@ SIZE_CHECKED = [
     "nearest_stations",
     "readings_of_listed_region",
     "refresh_station_monthly_mean",
+    "regional_monthly_precipitation_joined",
     "replace_precipitation_days",
     "station_distances",
     "station_sites",
+    "stream_latest_readings",
     "suspect_readings",
 ]
 
-# The queries whose stored tables are partitioned once the archive is large.
 STORING = [
     "refresh_station_monthly_mean",
     "replace_precipitation_days",
-    "stream_daily_precipitation",
-    "stream_latest_readings",
-    "stream_monthly_counts_above",
-    "stream_regional_precipitation",
-    "stream_station_monthly_mean",
-    "stream_warm_wet_stations",
+    "upsert_stations",
     "upsert_temperature",
 ]
 
@@ -63,20 +59,25 @@ def test_matches_sql_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadc
 
 
 @pytest.mark.parametrize("name", STORING)
-def test_matches_sql_with_partitioned_tables(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(inputs, "layout", lambda *_: Layout(months=120, buckets=2))
-    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, SQL[name]))
+def test_matches_sql_with_a_configured_layout(spark, awkward_dir, name):
+    with configured(spark, LAYOUT_SETTING, "120,2"):
+        assert Layout.of_session(spark) == Layout(months=120, buckets=2)
+        assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, SQL[name]))
 
 
 @pytest.mark.parametrize(
     "name",
     [
         *(name for name in QUERIES if name not in SQL and name != "forecast_job"),
+        "clean_temperature_job",
         "forecast_kernel_product",
         "nearest_stations",
+        "rainstorm_events",
         "read_stations",
+        "read_temperature",
         "refresh_station_monthly_mean",
         "sort_descending",
+        "sql_report_job",
         "station_sites",
         "stream_load_temperature",
         "stream_warm_wet_stations",

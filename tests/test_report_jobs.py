@@ -182,3 +182,44 @@ def test_the_strict_forecast_job_fails_on_an_unknown_station(spark, delivery, tm
     readings = write_lines(tmp_path / "readings.csv", "999;2013-07-01;00:00:00;9.0")
     with pytest.raises(RejectedInputError, match="999"):
         forecast_job(spark, readings, f"{delivery}/stations", f"{tmp_path}/out", strict=True)
+
+
+def test_a_14_digit_amount_is_added_like_any_other(spark, delivery, tmp_path):
+    write_lines(delivery / "precipitation" / "flood.csv", "101;2014-01-01;06;99999999999999")
+    paths = {kind: f"{delivery}/{kind}" for kind in ("precipitation", "region")}
+    months = report_job(spark, reports.RegionalPrecipitation(), paths, f"{tmp_path}/out")
+    assert (2014, 1, 99999999999999.0) in rows_of(months)
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "load temperature --input {text}/temperature",
+        "report yearly_extremes_with_ties_job --temperature {text}/temperature",
+        "validate --input {text}",
+        "forecast --temperature {text}/temperature --stations {delivery}/stations",
+    ],
+)
+def test_raw_readings_are_scanned_once(spark, delivery, tmp_path, command):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    padded = [f"{line};{'x' * 10_000}" for line in TEMPERATURE[:-1]] * 100
+    write_lines(tmp_path / "text" / "temperature" / "readings.csv", *padded, TEMPERATURE[-1])
+    command, before = command.format(text=tmp_path / "text", delivery=delivery), bytes_read()
+    cli.main([*command.split(), "--output", f"{tmp_path}/out"], spark)
+    assert 1 <= (bytes_read() - before) / sum(map(len, padded)) < 1.5
+
+
+def test_the_command_line_trains_both_models_from_text(spark, delivery, tmp_path):
+    inputs = f"--temperature {delivery}/temperature --stations {delivery}/stations"
+    command = f"train-models {inputs} --output {tmp_path}/out --before 2013-07-03".split()
+    with pytest.raises(RejectedInputError, match="n/a"):
+        cli.main([*command, "--strict"], spark)
+    cli.main(command, spark)
+    used = json.loads((tmp_path / "out" / "training.json").read_text())
+    assert (used["before"], used["fraction"]) == ("2013-07-03", 1)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/record").select("n_train")) == [(6,)] * 12
+    with pytest.raises(FileExistsError):
+        cli.main(command, spark)
