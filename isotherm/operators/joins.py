@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from isotherm.session import shuffle_width
 
@@ -31,15 +31,29 @@ def fixed_bytes(rows: DataFrame) -> int:
     return _FIELD_BYTES * (len(rows.columns) + 1)
 
 
+def _content_bytes(value: Column, data_type: DataType) -> Column:
+    """What a value takes beyond the fixed room of its field."""
+    if isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    elif isinstance(data_type, StructType):
+        fields = (_content_bytes(value[field.name], field.dataType) for field in data_type)
+        content = sum(fields, F.lit(_FIELD_BYTES * len(data_type)))
+    elif isinstance(data_type, ArrayType):
+        items = F.transform(value, lambda item: _content_bytes(item, data_type.elementType))
+        content = F.aggregate(items, F.lit(0).cast("long"), lambda a, b: a + b + _FIELD_BYTES)
+    else:
+        return F.lit(0)
+    return F.coalesce(content, F.lit(0))
+
+
 def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the size of a flat table with its text, counted rather than estimated."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    return F.coalesce(F.sum(sum(text_bytes, F.lit(fixed_bytes(rows)))), F.lit(0))
+    """Aggregate: the size of a table with its texts and arrays, counted rather than estimated."""
+    contents = (_content_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(sum(contents, F.lit(fixed_bytes(rows)))), F.lit(0))
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of a flat table, at the cost of evaluating it."""
+    """The size of a table, at the cost of evaluating it."""
     return rows.agg(total_bytes(rows)).collect()[0][0]
 
 

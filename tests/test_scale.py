@@ -60,6 +60,8 @@ def test_long_text_counts_against_the_broadcast_limit(spark, skewed, lookup):
     assert "BroadcastHashJoin" in plan_of(skew_safe_join(skewed, lookup, ["key"]))
     wordy = lookup.withColumn("remark", F.repeat(F.col("key"), 3_000_000))
     assert "Broadcast" not in plan_of(skew_safe_join(skewed, wordy, ["key"]))
+    nested = wordy.select("key", F.array(F.struct("remark")).alias("remarks"))
+    assert "Broadcast" not in plan_of(skew_safe_join(skewed, nested, ["key"]))
 
 
 def test_equal_rows_are_ranked_across_files(skewed, tmp_path):
