@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from isotherm.operators.joins import fits_broadcast
-from isotherm.session import scratch_folder
+from isotherm.operators.joins import fits_broadcast, measured_bytes
+from isotherm.session import materialize, scratch_folder
 from isotherm.sources.files import Files
-from isotherm.sources.warehouse import write_table
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -78,15 +77,19 @@ def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:
     return batch["text"].cast(pa.binary()).to_pylist()
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` that are costly to compute or sort to a much smaller ``lookup``.
+def attach_stored(
+    rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` that are costly to compute or sort to a much smaller table that is ``stored``.
 
-    The lookup is stored and measured. Within the session's broadcast threshold the rows do not
-    move at all. Beyond it they are shuffled once, unsorted, and adaptive execution splits the
-    partitions of frequent keys.
+    If its counted size is within the session's broadcast threshold, the rows do not move at all.
+    Beyond it they are shuffled once, unsorted, and adaptive execution splits the partitions of
+    frequent keys.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "lookup")
-    stored = write_table(lookup, path)
-    strategy = "broadcast" if fits_broadcast(spark, Files(spark).size(path)) else "shuffle_hash"
-    return rows.join(stored.hint(strategy), keys, how)
+    is_small = fits_broadcast(rows.sparkSession, measured_bytes(stored))
+    return rows.join(stored.hint("broadcast" if is_small else "shuffle_hash"), keys, how)
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """:func:`attach_stored` for a ``lookup`` that is yet to be computed."""
+    return attach_stored(rows, materialize(lookup, "lookup"), keys, how)

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from isotherm.llm import bk_tree
 from isotherm.llm.arrays import flat, offsets_of
 from isotherm.llm.documents import id_or_last, keyed, survivors
-from isotherm.llm.runtime import Batches, attach, map_batches, utf8_texts
+from isotherm.llm.runtime import Batches, attach, attach_stored, map_batches, utf8_texts
 from isotherm.llm.stars import local_stars, star_components
 from isotherm.operators.joins import skew_safe_join, spread
 from isotherm.session import materialize
@@ -116,7 +116,7 @@ def fingerprint_components(
     trees = materialize(_shard_trees(distinct, max_distance, tree_size), "bk-trees")
     searched = F.explode(F.sequence(F.lit(0), "tree")).alias("tree")
     probes = trees.select("shard", searched, F.col("members").alias("probes"))
-    searches = attach(spread(probes, "shard", "tree"), trees, ["shard", "tree"])
+    searches = attach_stored(spread(probes, "shard", "tree"), trees, ["shard", "tree"])
     search = partial(_search_trees, max_distance=max_distance)
     links = map_batches(searches, search, "high long, low long")
     return star_components(links).toDF("fingerprint", "root")
