@@ -1,28 +1,29 @@
 """Packing documents into training sequences with little padding.
 
-A document is cut only where it outgrows a whole sequence. The plan is solved on the histogram of
-piece lengths (:mod:`isotherm.llm.packing_plan`). Each piece then finds its sequence from its rank
-by length, so only the histogram is gathered, and token ids move only if the caller reads them.
+A document is cut where it outgrows a whole sequence. The plan is solved on the histogram of piece
+lengths (:mod:`isotherm.llm.packing_plan`). Each piece then finds its sequence from its rank by
+length, so only the histogram is gathered, and token ids move only if the caller reads them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import offsets_of, ranges
+from isotherm.llm.arrays import ranges
 from isotherm.llm.documents import KEY, keyed
-from isotherm.llm.packing_plan import plan_sequences
+from isotherm.llm.packing_plan import Plan, plan_sequences, wasteful_lengths
 from isotherm.llm.runtime import Batches, map_batches
 from isotherm.llm.tokens import share_tokenizer, worker_encoder
 from isotherm.operators.ordering import with_rank_position
 from isotherm.session import materialize, small_table
 
 _PIECE = "doc_id long, doc long, text_hash long, start long, length long, doc_tokens long"
-_SLOTS = "bins long, first_rank long, n_pieces long, first_sequence long, per_sequence long"
+_SLOTS = "bins long, n_pieces long, first_sequence long, per_sequence long, first_rank long"
 
 
 def _cut_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
@@ -47,27 +48,48 @@ def _cut_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
     return map_batches(keyed(documents), work, f"{_PIECE}, ids binary")
 
 
-def _slots(histogram: np.ndarray, depth: int) -> list[tuple[int, ...]]:
+def _cut_again(pieces: DataFrame) -> DataFrame:
+    """Cut each piece in two at a place drawn by hash, which turns one length into many."""
+    length, piece = F.col("length"), F.col("piece")
+    at = F.pmod(F.xxhash64(*KEY, "start"), length)
+    halves = [(F.lit(0).cast("long"), at, piece), (at, length - at, F.bitwise_not(piece))]
+    names = ("skipped", "length", "piece")
+    both = F.array(*(F.struct(*(x.alias(n) for x, n in zip(half, names))) for half in halves))
+    skipped, length = F.col("half.skipped"), F.col("half.length")
+    changed = {
+        "start": F.col("start") + skipped,
+        "length": length,
+        "ids": F.substring("ids", (4 * skipped + 1).cast("int"), (4 * length).cast("int")),
+        "piece": F.col("half.piece"),
+    }
+    cut = pieces.withColumn("half", F.explode(both)).where(length > 0)
+    return cut.withColumns(changed).drop("half")
+
+
+def _solve(pieces: DataFrame, n_bins: int, depth: int) -> Plan:
+    histogram = np.zeros(n_bins + 1, np.int64)
+    for bins, count in pieces.groupBy("bins").count().collect():
+        histogram[bins] = count
+    return plan_sequences(histogram, depth)
+
+
+def _slots(plan: Plan) -> list[tuple[int, ...]]:
     """The plan as ranges of ranks: which pieces of one length go to which run of sequences."""
-    next_rank, next_sequence, slots = (offsets_of(histogram) + 1).tolist(), 0, []
-    for pattern, repeats in plan_sequences(histogram, depth):
-        for bins, count in Counter(pattern).items():
-            slots.append((bins, next_rank[bins], count * repeats, next_sequence, count))
-            next_rank[bins] += count * repeats
-        next_sequence += repeats
-    return slots
+    first_sequences = accumulate((repeats for _, repeats in plan), initial=0)
+    runs = sorted(
+        (bins, count * repeats, first_sequence, count)
+        for (pattern, repeats), first_sequence in zip(plan, first_sequences)
+        for bins, count in Counter(pattern).items()
+    )
+    first_ranks = accumulate((n_pieces for _, n_pieces, *_ in runs), initial=1)
+    return [(*run, first_rank) for run, first_rank in zip(runs, first_ranks)]
 
 
-def _place(pieces: DataFrame, window: int, max_bins: int, depth: int) -> DataFrame:
+def _place(pieces: DataFrame, plan: Plan) -> DataFrame:
     """``piece, sequence_id, offset``."""
-    n_bins = min(window, max_bins)
-    bins = F.ceil(F.col("length") * n_bins / window).alias("bins")
-    binned = pieces.select("piece", "length", bins, *KEY, "start")
-    histogram = np.zeros(n_bins + 1, np.int64)
-    for needed, count in binned.groupBy("bins").count().collect():
-        histogram[needed] = count
     # The plan has a few slots per bin, however many pieces there are.
-    slots = small_table(pieces.sparkSession, _slots(histogram, depth), _SLOTS)
+    slots = small_table(pieces.sparkSession, _slots(plan), _SLOTS)
+    binned = pieces.select("piece", "length", "bins", *KEY, "start")
     ranked = with_rank_position(binned, [F.col(name) for name in ("bins", *KEY, "start")])
     place = F.col("position") - F.col("first_rank")
     sequence_id = F.col("first_sequence") + F.floor(place / F.col("per_sequence"))
@@ -88,23 +110,31 @@ def pack_documents(
     end_id: int = 1,
     max_bins: int = 256,
     depth: int = 3,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids`` for each piece.
 
     A row is its text's token ids and ``end_id``; ``ids`` holds a piece of them as little-endian
     32-bit integers. Sequences are numbered from 0, hold at most ``window`` ids and have no gaps.
     Lengths are rounded up to a ``max_bins``-th of the window for planning, and the solved
-    combinations have up to ``depth`` pieces.
+    combinations have up to ``depth`` pieces. Some lengths may find no partners, as when many rows
+    are copies. If they leave over ``max_padding`` of the room empty, their pieces get one more cut.
 
     A null or empty text is the end id alone, and a very long one fills whole sequences. Every row
     is packed, also repeated rows and those without an id; equal lengths are dealt in order of id.
     Other columns are ignored, and no rows give no rows.
     """
-    pieces = _cut_pieces(documents, tokenizer_path, window, end_id).withColumns(
-        {"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
-    )
-    pieces = materialize(pieces, "pieces")
-    placed = pieces.join(_place(pieces, window, max_bins, depth).hint("shuffle_hash"), "piece")
+    n_bins = min(window, max_bins)
+    measures = {"ids_crc32": F.crc32("ids"), "bins": F.ceil(F.col("length") * n_bins / window)}
+    pieces = _cut_pieces(documents, tokenizer_path, window, end_id).withColumns(measures)
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    plan = _solve(pieces, n_bins, depth)
+    if wasteful := wasteful_lengths(plan, n_bins, max_padding):
+        is_cut = F.col("bins").isin(wasteful)
+        halves = materialize(_cut_again(pieces.where(is_cut)).withColumns(measures), "halves")
+        pieces = pieces.where(~is_cut).unionByName(halves)
+        plan = _solve(pieces, n_bins, depth)
+    placed = pieces.join(_place(pieces, plan).hint("shuffle_hash"), "piece")
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

@@ -6,11 +6,13 @@ the number of pieces.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 
 Pattern = tuple[int, ...]
+Plan = list[tuple[Pattern, int]]
 
 
 def combinations_filling(space: int, depth: int, longest: int) -> Iterator[Pattern]:
@@ -65,7 +67,7 @@ def _longest_first(left: np.ndarray) -> Pattern:
     return tuple(pattern)
 
 
-def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern, int]]:
+def plan_sequences(histogram: np.ndarray, depth: int = 3) -> Plan:
     """Patterns with their repeat counts, which together use every piece exactly once.
 
     The last index of the histogram is a whole sequence. Repeats of the combinations that fill it
@@ -83,3 +85,15 @@ def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern,
     while pattern := _longest_first(left):
         plan.append((pattern, _take(left, pattern, np.inf)))
     return [(pattern, repeats) for pattern, repeats in plan if repeats]
+
+
+def wasteful_lengths(plan: Plan, n_bins: int, max_padding: float) -> list[int]:
+    """The fewest lengths whose sequences hold all the room beyond that share and one sequence."""
+    waste = Counter()
+    for pattern, repeats in plan:
+        waste[pattern[0]] += (n_bins - sum(pattern)) * repeats
+    allowed, lengths = n_bins * (1 + max_padding * sum(repeats for _, repeats in plan)), []
+    while waste.total() > allowed:
+        lengths.append(max(waste, key=waste.get))
+        del waste[lengths[-1]]
+    return lengths

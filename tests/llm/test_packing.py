@@ -1,5 +1,5 @@
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,17 +16,23 @@ from isotherm.llm.packing_plan import (
 )
 from isotherm.llm.queries import PACKING_TOKENIZER
 from isotherm.llm.tokens import tokenizer_file
-from tests.llm.corpus import odd_rows, plain_ids, stored_rows, table
+from tests.llm.corpus import odd_rows, plain_ids, prose, stored_rows, table
 
 
 def sequence_lengths(pieces, rows, window):
     """Check that every id lies in one piece and that no sequence has a gap; return their sizes."""
-    expected = Counter()
+    unclaimed = defaultdict(list)
+    for piece in pieces:
+        unclaimed[piece.doc_id, piece.doc_tokens, piece.start].append(piece[2:4])
     for (doc_id, _), ids in zip(rows, plain_ids(PACKING_TOKENIZER, [row[1] for row in rows], 1)):
-        for start in range(0, len(ids), window):
-            piece = np.array(ids[start : start + window], "<u4")
-            expected[doc_id, start, len(piece), zlib.crc32(piece), len(ids)] += 1
-    assert Counter(piece[:5] for piece in pieces) == expected
+        rest = np.array(ids, "<u4")
+        while len(rest):
+            here = unclaimed[doc_id, len(ids), len(ids) - len(rest)]
+            length, crc = next(piece for piece in here if zlib.crc32(rest[: piece[0]]) == piece[1])
+            assert 0 < length <= len(rest)
+            here.remove((length, crc))
+            rest = rest[length:]
+    assert not any(unclaimed.values())
     filled = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
@@ -38,6 +44,14 @@ def sequence_lengths(pieces, rows, window):
 def test_the_report_packs_every_token_with_under_one_percent_padding(spark, medium_dir):
     pieces = queries.packed_pieces(spark, medium_dir).collect()
     assert np.mean(sequence_lengths(pieces, stored_rows(medium_dir), 2048)) > 0.99 * 2048
+    assert all(piece.start % 2048 == 0 for piece in pieces)
+
+
+def test_copies_that_fit_no_partner_are_cut_once_more(spark):
+    rows = [(doc_id, prose(1, 380)) for doc_id in range(600)]
+    pieces = pack_documents(table(spark, rows), tokenizer_file(PACKING_TOKENIZER)).collect()
+    assert 1024 < pieces[0].doc_tokens < 1400 and len(pieces) <= 2 * len(rows)
+    assert np.mean(sequence_lengths(pieces, rows, 2048)) > 0.98 * 2048
 
 
 def test_odd_rows_with_bins_that_do_not_divide_the_window(spark):
