@@ -18,7 +18,8 @@ from isotherm.session import materialize
 
 # Every run of ASCII white space that is not a single space already.
 _UNTIDY_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-_DOCUMENT = ["doc_id", "text_hash", "text_sha256"]
+# Repeats of a whole row are counted per input partition, so that no count of them is unbounded.
+_DOCUMENT = ["doc_id", "text_hash", "text_sha256", "origin"]
 
 
 def content_chunks(text: Column, chunk_words: int) -> Column:
@@ -42,7 +43,7 @@ def _rivals(chunks: DataFrame) -> DataFrame:
 
 
 def chunk_recipes(documents: DataFrame, chunk_words: int = 256, hash_bits: int = 64) -> DataFrame:
-    """``doc_id, text_hash, text_sha256, recipe, n_rows`` for each distinct id and text.
+    """``doc_id, text_hash, text_sha256, origin, recipe, n_rows``, for ``n_rows`` equal rows.
 
     Two recipes are equal exactly if their texts are, after each run of ASCII white space has
     become one space. That holds for any number of ``hash_bits``, as identifiers are verified.
@@ -50,7 +51,7 @@ def chunk_recipes(documents: DataFrame, chunk_words: int = 256, hash_bits: int =
     texts = keyed(documents).withColumn("text", F.regexp_replace("text", _UNTIDY_SPACE, " "))
     cut = F.posexplode(content_chunks(F.col("text"), chunk_words)).alias("position", "chunk")
     chunks = (
-        texts.withColumn("text_sha256", F.sha2("text", 256))
+        texts.withColumns({"text_sha256": F.sha2("text", 256), "origin": F.spark_partition_id()})
         .select(*_DOCUMENT, cut)
         .withColumn("chunk_hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - hash_bits))
     )
@@ -77,23 +78,18 @@ def exact_duplicates(
     id, whose ``keep_id`` is null. Other columns are ignored, and no rows give no rows.
     """
     recipes = materialize(chunk_recipes(documents, chunk_words, hash_bits), "recipes")
-    rank = F.struct(id_or_last().alias("doc"), "text_hash", "doc_id")
+    rank = F.struct(id_or_last().alias("doc"), "text_hash", "origin", "doc_id")
     groups = recipes.groupBy("recipe").agg(
         F.min(rank).alias("first"), F.sum("n_rows").alias("group_size")
     )
-    shared = groups.where(F.col("group_size") > 1).select(
-        "recipe",
-        "group_size",
-        F.col("first.doc_id").alias("keep_id"),
-        F.col("first.text_hash").alias("keep_hash"),
-    )
-    rows = skew_safe_join(recipes, materialize(shared, "groups"), ["recipe"], "left")
-    is_first = F.equal_null("doc_id", "keep_id") & (F.col("text_hash") == F.col("keep_hash"))
+    shared = materialize(groups.where(F.col("group_size") > 1), "groups")
+    rows = skew_safe_join(recipes, shared, ["recipe"], "left")
+    first = F.coalesce("first", rank)
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
         "doc_id",
-        F.coalesce("keep_id", "doc_id").alias("keep_id"),
+        first["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("group_size").isNull() | (is_first & (F.col("copy") == 1))).alias("kept"),
+        ((rank == first) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256",
         "text_hash",
     )

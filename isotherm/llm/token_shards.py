@@ -75,7 +75,9 @@ def write_token_shards(
             yield [[value] for value in (*header, *compress(ids).to_fields())]
             written += len(ids)
 
-    ranged = keyed(documents).repartitionByRange(min(shuffle_width(spark), _MAX_PARTS), *KEY)
+    # As the last key, the input partition lets a range boundary cut a crowd of equal rows.
+    rows = keyed(documents).withColumn("part", F.spark_partition_id())
+    ranged = rows.repartitionByRange(min(shuffle_width(spark), _MAX_PARTS), *KEY, "part")
     ordered = ranged.sortWithinPartitions(*KEY).withColumn("part", F.spark_partition_id())
     map_batches(ordered, work, _SHARDS).write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
     sizes = sorted(_shards(spark, path).groupBy("part").agg(F.max("end_token")).collect())
