@@ -27,6 +27,7 @@ from isotherm.llm.quality_signals import (
     votes,
 )
 from isotherm.llm.runtime import Batches, map_batches
+from isotherm.session import materialize
 
 # Beliefs before any vote is seen, worth this many documents, and the ranges that estimates keep to.
 # A labeller looks for one fault, so it passes nearly all good texts but catches only some bad
@@ -127,22 +128,24 @@ def _soft_examples(texts: DataFrame, labels: LabelModel) -> DataFrame:
     # Neither label is ever certain, so that even a corpus of one class has a finite optimum.
     good = 0.001 + 0.998 * F.col("good")
     both = F.posexplode(F.array(1 - good, good)).alias("label", "weight")
-    return map_batches(texts, work, schema).select("features", both)
+    return materialize(map_batches(texts, work, schema), "examples").select("features", both)
 
 
 def train_quality_model(documents: DataFrame, max_training_rows: int = 20_000) -> QualityModel:
     """Estimate the label model from all documents, and fit the scorer on a sample of them.
 
-    The sample is drawn by hash and has ``max_training_rows`` rows at most, repeated rows once.
+    The sample is drawn by hash and has ``max_training_rows`` rows at most, repeated rows once. If
+    it has no words, the scorer gives every text with words an even chance.
     """
     texts = keyed(documents).withColumn("lot", F.xxhash64(*KEY) / 2.0**64 + 0.5)
     patterns, counts = _vote_counts(texts.select("text"))
     labels = fit_label_model(patterns, counts)
-    if not patterns.any():
+    drawn = texts.where(F.col("lot") * int(counts.sum()) <= max_training_rows)
+    drawn = materialize(drawn.select("lot", "text").distinct(), "quality-sample")
+    last_lot = drawn.orderBy("lot").limit(max_training_rows).agg(F.max("lot")).first()[0]
+    examples = _soft_examples(drawn.where(F.col("lot") <= last_lot), labels)
+    if examples.isEmpty():
         return QualityModel(labels, np.zeros(N_FEATURES), 0.0)
-    lots = texts.select("lot").distinct().orderBy("lot").limit(max_training_rows)
-    sample = texts.where(F.col("lot") <= lots.agg(F.max("lot")).first()[0])
-    examples = _soft_examples(sample.select("lot", "text").distinct(), labels)
     # The lasso term leaves rare words out, which would only memorise the sample.
     learner = LogisticRegression(weightCol="weight", regParam=3e-3, elasticNetParam=0.9, maxIter=40)
     fitted = learner.fit(examples)
