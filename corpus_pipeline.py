@@ -41,8 +41,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null text is the end token alone."""
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).drop("ids")
+    """Place every row's token ids in sequences of 2,048. A null text is the end id alone."""
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
 STAGES = [
