@@ -91,7 +91,7 @@ LOOSE_GENERATORS = (
         r"(?<!\w)(?:[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?|\d(?:[ -]?\d){7,}+)(?!\w)",
     ),
     Generator("birthdate", _DIGITS, r"(?<!\w)\d{1,4}[./-]\d\d?[./-]\d{1,4}(?!\w)"),
-    Generator("secret", _DIGITS, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+"),
+    Generator("secret", (*_DIGITS, "AKIA"), r"(?<![\w+/-])(?=AKIA|[A-Za-z_+/-]*+\d)[\w+/-]{8,}+"),
 )
 
 GENERATORS = CERTAIN_GENERATORS + LOOSE_GENERATORS
