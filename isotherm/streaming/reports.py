@@ -16,6 +16,7 @@ from isotherm.operators import reports
 from isotherm.operators.joins import narrowed_if_cheap
 from isotherm.operators.readings import HOUR_KEY, current_values, timed, usable
 from isotherm.operators.summaries import warm_readings
+from isotherm.session import checkpoint
 from isotherm.streaming.live_table import Fold, keep_current
 
 HEAVY_DAY_MM = 100.0
@@ -171,7 +172,7 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 def _newest_of_batch(batch: DataFrame, **_) -> DataFrame:
     # Comparing whole readings needs a sort, so only each station's last date takes part.
-    last_dates = batch.groupBy("station").agg(F.max("obs_date").alias("obs_date"))
+    last_dates = checkpoint(batch.groupBy("station").agg(F.max("obs_date").alias("obs_date")))
     return _newest(narrowed_if_cheap(batch, last_dates, ["station", "obs_date"]))
 
 
