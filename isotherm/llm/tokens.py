@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -48,13 +48,19 @@ def _slices(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Of each byte but the first: is it a space or line break after visible ASCII, or a comma or
-    full stop after an ASCII letter?"""
+    """For each offset in UTF-8 text, up to its length: whether a new word starts there.
+
+    One does at a space or line break after a visible character of one or two bytes, and at a comma
+    or full stop after an ASCII letter.
+    """
     before, byte = content[:-1], content[1:]
     visible = (before > ord(" ")) & (before <= ord("~"))
+    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    is_space = (byte == ord(" ")) | (byte == ord("\n"))
-    return (visible & is_space) | (letter & ((byte == ord(",")) | (byte == ord("."))))
+    starts = np.zeros(len(content) + 1, bool)
+    starts[1:-1] = visible & ((byte == ord(" ")) | (byte == ord("\n")))
+    starts[1:-1] |= letter & ((byte == ord(",")) | (byte == ord(".")))
+    return starts
 
 
 class Encoder:
@@ -68,23 +74,38 @@ class Encoder:
         self._max_known_bytes = max_known_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
         self.cuts_words = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.cuts_words = self.encode(pa.array([_PROBE]), 0)[0].tolist() == [*whole, 0]
+        probe, _ = self._cut(pa.array([_PROBE]))
+        one_by_one = [self._tokenize(probe[index : index + 1]) for index in range(len(probe))]
+        self.cuts_words = self._tokenize(probe).equals(pa.concat_arrays(one_by_one))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and every text's offset in them."""
+        content, offsets = _bytes_of(texts.cast(pa.large_string()))
+        is_cut = _word_starts(content) & self.cuts_words
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return _slices(content, cuts), np.searchsorted(cuts, offsets)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = 4 * offsets_of(np.fromiter(map(len, ids), np.int64))
-        return _slices(np.fromiter(chain.from_iterable(ids), "<u4"), offsets)
+        """Each word's ids. A call costs as much as a word, so words are joined where possible."""
+        content, offsets = _bytes_of(words)
+        joins = _word_starts(content)[offsets] & self.cuts_words
+        ids, token_ends, n_chars = [], [], 0
+        for text in _slices(content, offsets[~joins]).cast(pa.large_string()).to_pylist():
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            token_ends += [n_chars + end for _, end in encoding.offsets]
+            n_chars += len(text)
+        word_ends = offsets_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy())
+        return _slices(np.array(ids, "<u4"), 4 * np.searchsorted(token_ends, word_ends, "right"))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        calls = range(n_known, len(self._words), _WORDS_PER_CALL)
-        new_ids = (self._tokenize(self._words[first : first + _WORDS_PER_CALL]) for first in calls)
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        known = coded.dictionary
+        calls = range(n_known, len(known), _WORDS_PER_CALL)
+        new_ids = (self._tokenize(known[first : first + _WORDS_PER_CALL]) for first in calls)
+        self._words, self._ids = known, pa.concat_arrays([self._ids, *new_ids])
         found = self._ids.take(coded.indices[n_known:])
         # Frequent words are met early, so the latest are the ones to forget.
         while self._words.nbytes + self._ids.nbytes > self._max_known_bytes:
@@ -94,14 +115,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and every text's offset in them."""
-        content, offsets = _bytes_of(texts.cast(pa.large_string()))
-        is_cut = np.zeros(len(content) + 1, bool)
-        if self.cuts_words:
-            is_cut[1:-1] = _word_starts(content)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        id_bytes, id_offsets = _bytes_of(self._look_up(_slices(content, cuts)))
-        bounds = id_offsets[np.searchsorted(cuts, offsets)] // 4
+        words, first_words = self._cut(texts)
+        id_bytes, id_offsets = _bytes_of(self._look_up(words))
+        bounds = id_offsets[first_words] // 4
         return np.insert(id_bytes.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
