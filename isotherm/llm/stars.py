@@ -1,7 +1,7 @@
 """Connected components of dense clusters, by turning them into stars (Kiveris et al., 2014).
 
 Groups of near copies have few hops but may have very many members. Star steps finish them in a
-few rounds, whereas contraction needs more rounds the larger a group is.
+few passes, whereas contraction needs more of them the larger a group is.
 """
 
 from __future__ import annotations
