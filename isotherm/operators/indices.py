@@ -20,7 +20,8 @@ SUMMER_DAY_C = 25.0
 TROPICAL_NIGHT_C = 20.0
 HEATING_BASE_C = 17.0
 WET_DAY_MM = 1.0
-PEAK_DAY_MM = 10.0
+# High enough for a peak or two a year. A lower one would fit ordinary rain, not cloudbursts.
+PEAK_DAY_MM = 40.0
 # The first and last hour in which a reading speaks for the night, and for the heat of the day.
 NIGHT_HOURS = (20, 6)
 DAYTIME_HOURS = (10, 17)

@@ -107,12 +107,12 @@ STATION_TEMPERATURE_INDICES = f"""
 def _level(period: int) -> str:
     peaks = f"({period} * n_peaks / reported_years)"
     growth = f"if(abs(shape) < 1e-9, ln({peaks}), (pow({peaks}, shape) - 1) / shape)"
-    return f"CASE WHEN {peaks} >= 1 THEN 10 + scale * {growth} END AS once_in_{period}_years_mm"
+    return f"CASE WHEN {peaks} >= 1 THEN 40 + scale * {growth} END AS once_in_{period}_years_mm"
 
 
 PRECIPITATION_RETURN_LEVELS = f"""
     WITH days AS (
-        SELECT station, obs_date, nullif(greatest({EXACT_TOTAL} - 10, 0), 0)::DOUBLE AS excess
+        SELECT station, obs_date, nullif(greatest({EXACT_TOTAL} - 40, 0), 0)::DOUBLE AS excess
         FROM {PRECIPITATION} GROUP BY ALL
     ), fits AS (
         SELECT region_name, count(*) / 365.25::DOUBLE AS reported_years, count(excess) AS n_peaks,

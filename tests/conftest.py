@@ -45,6 +45,11 @@ def medium_dir():
     return _data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return _data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

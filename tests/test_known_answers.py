@@ -10,7 +10,8 @@ from isotherm import cli
 from isotherm.forecast import kernel
 from isotherm.forecast.targets import Place, at_hours
 from isotherm.operators import grid, indices, quality, sites, stations, storms, zones
-from isotherm.plans import inputs
+from isotherm.operators.summaries import daily_precipitation
+from isotherm.plans import inputs, steps
 from isotherm.session import small_table
 from isotherm.sources.warehouse import SCHEMAS
 from tests.support import POSITION, READING, lines_in, rows_of, write_lines, write_tables
@@ -24,9 +25,9 @@ def july(day):
 
 
 def test_return_levels_are_right_from_fragments_as_from_whole_years(spark):
-    # One day in ten exceeds 10 mm, by an exponential amount with a mean of 8 mm.
+    # One day in ten exceeds 40 mm, by an exponential amount with a mean of 8 mm.
     excess = -8 * np.log((np.arange(7300) + 0.5) / 7300)
-    totals = np.random.default_rng(1).permutation([*(10 + excess), *[0.0] * 65_700]).tolist()
+    totals = np.random.default_rng(1).permutation([*(40 + excess), *[0.0] * 65_700]).tolist()
     rows = [
         (f"{region} {n // length}", date(2001, 1, 1) + timedelta(n % length), total)
         for region, length in (("fragments", 50), ("years", 365))
@@ -38,10 +39,18 @@ def test_return_levels_are_right_from_fragments_as_from_whole_years(spark):
     )
     fragments, years = rows_of(levels)
     assert fragments[1:] == pytest.approx(years[1:])
-    expected = [10 + 8 * math.log(36.525 * period) for period in (10, 50, 100)]
+    expected = [40 + 8 * math.log(36.525 * period) for period in (10, 50, 100)]
     assert years[3:] == pytest.approx(expected, rel=0.01)
 
 
+def test_the_ten_year_level_is_exceeded_about_once_in_ten_years(spark, large_dir):
+    precipitation = inputs.precipitation(spark, large_dir)
+    members = inputs.members(spark, large_dir)
+    levels = indices.precipitation_return_levels(precipitation, members)
+    days = daily_precipitation(precipitation).join(members, "station").join(levels, "region_name")
+    assert 7 < days.count() / 365.25 / days.where("precip_mm > once_in_10_years_mm").count() < 14
+
+
 def test_only_measured_nights_and_daytimes_are_judged(spark):
     readings = [("noon", july(1), 12, 26.0), ("noon", july(2), 12, -1.0)]
     readings += [("night", july(1), 3, 21.0), ("night", july(2), 22, -1.0)]
@@ -53,6 +62,12 @@ def test_only_measured_nights_and_daytimes_are_judged(spark):
     ]
 
 
+def test_season_and_hour_weights_need_no_position(spark, tmp_path):
+    data = write_tables(tmp_path, temperature=[("unlocated", july(3), 22, 1.0, RECEIVED)])
+    assert steps.season_weights(spark, data).first().w_season == pytest.approx(math.exp(-0.01))
+    assert steps.hour_weights(spark, data).first().w_hour == pytest.approx(math.exp(-1))
+
+
 def test_a_wet_or_unreported_day_ends_a_dry_spell(spark):
     amounts = [(1, 0.0), (2, 0.9), (3, 0.5), (3, 0.5), (4, 0.0), (6, 0.0)]
     rows = small_table(spark, [("1", july(day), mm) for day, mm in amounts], AMOUNT)
