@@ -57,12 +57,12 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return _matched(documents, rejected, "left_anti").select("row.*")
 
 
-def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def survivors(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The kept rows of ``documents``, unchanged. Of rows with the same id and text, one stays.
 
-    ``verdicts`` has ``doc_id, text_hash, kept`` for every row.
+    ``decisions`` has ``doc_id, text_hash, kept`` for every row.
     """
-    counted = verdicts.groupBy("doc_id", "text_hash").agg(
+    counted = decisions.groupBy("doc_id", "text_hash").agg(
         F.max("kept").alias("kept"), F.count("*").alias("n_rows")
     )
     exceptions = materialize(counted.where(~F.col("kept") | (F.col("n_rows") > 1)), "exceptions")

@@ -11,6 +11,8 @@ from isotherm.llm.pii import redact_personal_data
 from isotherm.llm.pii_examples import synthetic_examples
 from isotherm.llm.pii_model import calibrated_thresholds, train_span_model
 from isotherm.session import materialize, small_table
+from isotherm.streaming.feeds import watch_folder
+from isotherm.streaming.sinks import start
 from tests.llm.corpus import bag, odd_rows, stored_rows, table
 from tests.support import plan_of
 
@@ -123,6 +125,14 @@ def test_long_runs_and_many_spans(spark):
     ]
 
 
+def test_a_stream_is_redacted_like_a_table(spark, tmp_path):
+    schema, source, sink = "doc_id long, text string", f"{tmp_path}/in", f"{tmp_path}/out"
+    small_table(spark, [(1, "a@b.cd or 415-555-0132")], schema).write.parquet(source)
+    writer = redact_personal_data(watch_folder(spark, source, schema)).writeStream
+    start(writer.option("path", sink), str(tmp_path), None).awaitTermination()
+    assert spark.read.parquet(sink).first().text == "[EMAIL] or [TELEPHONE]"
+
+
 def test_odd_rows_pass_through(spark):
     found = redact_personal_data(table(spark, odd_rows()))
     assert bag(found, "doc_id", "text") == Counter((i, text or "") for i, text in odd_rows())
