@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.arrays import flat, offsets_of, window_hashes, word_hashes
 from isotherm.llm.documents import KEY, id_or_last, keyed, or_empty, without
 from isotherm.llm.runtime import Batches, attach, map_batches
+from isotherm.operators.joins import skew_safe_join
 from isotherm.session import materialize
 
 WINDOW_WORDS = 13
@@ -142,7 +143,7 @@ def find_overlaps(
     )
     lookup = item_seeds.select("seed", "item_id", F.col("context").alias("item_context"))
     windows = map_batches(
-        attach(document_seeds, lookup.distinct(), ["seed"]),
+        skew_safe_join(materialize(document_seeds, "document-seeds"), lookup.distinct(), ["seed"]),
         partial(_verify, max_substitutions=max_substitutions),
         "doc_id long, text_hash long, item_id long, start int, n_words int, n_substitutions int",
     )

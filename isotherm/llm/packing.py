@@ -18,7 +18,7 @@ from isotherm.llm.arrays import ranges
 from isotherm.llm.documents import KEY, keyed
 from isotherm.llm.packing_plan import Plan, plan_sequences, wasteful_lengths
 from isotherm.llm.runtime import Batches, map_batches
-from isotherm.llm.tokens import share_tokenizer, worker_encoder
+from isotherm.llm.tokens import ENCODER_BATCH_BYTES, share_tokenizer, worker_encoder
 from isotherm.operators.ordering import with_rank_position
 from isotherm.session import materialize, small_table
 
@@ -45,7 +45,7 @@ def _cut_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
                 [piece.tobytes() for piece in pieces],
             ]
 
-    return map_batches(keyed(documents), work, f"{_PIECE}, ids binary")
+    return map_batches(keyed(documents), work, f"{_PIECE}, ids binary", ENCODER_BATCH_BYTES)
 
 
 def _cut_again(pieces: DataFrame) -> DataFrame:

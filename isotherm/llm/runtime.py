@@ -19,7 +19,7 @@ from isotherm.sources.files import Files
 
 Batches = Iterator[pa.RecordBatch]
 
-_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -45,29 +45,38 @@ def _supply_executors(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def _bounded(batches: Iterable[pa.RecordBatch]) -> Batches:
+def _bounded(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
     for batch in batches:
-        if batch.nbytes > _BATCH_BYTES and len(batch) > 1:
-            yield from _bounded([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if batch.nbytes > max_bytes and len(batch) > 1:
+            yield from _bounded([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
         elif len(batch):
             yield batch
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
+    rows: DataFrame,
+    work: Callable[[Batches], Iterable[Sequence]],
+    schema: str | StructType,
+    max_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Run ``work`` on each partition. It yields lists of columns, in the order of ``schema``.
 
-    The batches that it gets are never empty, and hold at most 8 MB or else a single row.
+    The batches that it gets are never empty, and hold at most ``max_bytes`` or else a single row.
+    Unless the session sets its own, the size of Spark's Arrow batches is lowered to 6 MB, because
+    both the executor and its Python worker keep the room for several.
     """
-    _supply_executors(rows.sparkSession)
+    spark = rows.sparkSession
+    _supply_executors(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "6m")
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
-        for columns in work(_bounded(batches)):
+        for columns in work(_bounded(batches, max_bytes)):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

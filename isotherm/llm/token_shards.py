@@ -17,7 +17,7 @@ from isotherm.llm.arrays import offsets_of
 from isotherm.llm.documents import KEY, keyed
 from isotherm.llm.grammar import Grammar, compress
 from isotherm.llm.runtime import Batches, map_batches
-from isotherm.llm.tokens import share_tokenizer, worker_encoder
+from isotherm.llm.tokens import ENCODER_BATCH_BYTES, share_tokenizer, worker_encoder
 from isotherm.session import shuffle_width, small_table
 from isotherm.sources.files import Files
 
@@ -79,7 +79,8 @@ def write_token_shards(
     rows = keyed(documents).withColumn("part", F.spark_partition_id())
     ranged = rows.repartitionByRange(min(shuffle_width(spark), _MAX_PARTS), *KEY, "part")
     ordered = ranged.sortWithinPartitions(*KEY).withColumn("part", F.spark_partition_id())
-    map_batches(ordered, work, _SHARDS).write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
+    shards = map_batches(ordered, work, _SHARDS, ENCODER_BATCH_BYTES)
+    shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
     sizes = sorted(_shards(spark, path).groupBy("part").agg(F.max("end_token")).collect())
     starts = offsets_of(np.array([size for _, size in sizes])).tolist()
     parts = zip((part for part, _ in sizes), starts, starts[1:])

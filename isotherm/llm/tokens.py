@@ -19,6 +19,9 @@ from tokenizers import Tokenizer
 
 from isotherm.llm.arrays import offsets_of
 
+#: Each batch hashes the known words again, so an encoder is best given large ones.
+ENCODER_BATCH_BYTES = 8 << 20
+
 _MAX_KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 512
 # Ids must not change when this is cut into words, or else the tokenizer gets whole texts.
