@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import changes, ranges, window_hashes, word_hashes
+from isotherm.llm.arrays import changes, flat, ranges, window_hashes, word_hashes
 from isotherm.llm.documents import KEY, keyed
 from isotherm.llm.runtime import Batches, attach, map_batches, utf8_texts
 from isotherm.session import materialize, releasing_shuffles
@@ -104,10 +104,10 @@ def _candidate_passages(texts: DataFrame, graph: Graph) -> DataFrame:
         .agg(F.collect_set(F.array("start", "n_windows")).alias("runs"))
     )
     return map_batches(
-        attach(texts, candidates, KEY).dropDuplicates(KEY),
+        attach(texts, candidates, KEY),
         partial(_cut_passages, graph=graph),
         "doc long, text_hash long, block int, first int, chosen binary, text binary",
-    )
+    ).distinct()
 
 
 def _edges(passages: DataFrame, graph: Graph, seed: int) -> DataFrame:
@@ -188,17 +188,26 @@ def _spans(edges: DataFrame, unitigs: DataFrame, graph: Graph) -> DataFrame:
 
 def _digest_words(batches: Batches):
     for batch in batches:
-        starts = batch["start"].to_numpy() - batch["first"].to_numpy()
-        stretches = zip(utf8_texts(batch), starts, starts + batch["n_words"].to_numpy())
-        words = (b" ".join(text.split(None, stop)[start:stop]) for text, start, stop in stretches)
-        yield [*batch.select([*_PLACE, "n_words"]).columns, [sha256(w).digest() for w in words]]
+        bounds, n_stretches = batch["stretches"].flatten(), batch["stretches"].value_lengths()
+        starts, sizes = flat(bounds)[0].reshape(-1, 2).T
+        owners = np.repeat(np.arange(len(batch)), n_stretches)
+        inner = starts - batch["first"].to_numpy()[owners]
+        words = [text.split() for text in utf8_texts(batch)]
+        stretches = zip(owners.tolist(), inner.tolist(), (inner + sizes).tolist())
+        digests = [sha256(b" ".join(words[row][a:b])).digest() for row, a, b in stretches]
+        yield [*batch.select(KEY).take(owners).columns, starts, sizes, digests]
 
 
 def _verify(spans: DataFrame, passages: DataFrame, graph: Graph) -> DataFrame:
     """Add whether a span's words are those at its source, comparing their SHA-256 digests."""
     here, there = [*_PLACE, "n_words"], [*_SOURCE, "n_words"]
-    stretches = spans.select(*here).union(spans.select(*there)).distinct()
-    located = stretches.withColumn("block", graph.block("start")).join(passages, _BLOCK)
+    located = (
+        spans.select(*here)
+        .union(spans.select(*there))
+        .groupBy(*KEY, graph.block("start").alias("block"))
+        .agg(F.collect_set(F.array("start", "n_words")).alias("stretches"))
+        .join(passages, _BLOCK)
+    )
     schema = "doc long, text_hash long, start int, n_words int, digest binary"
     digests = materialize(map_batches(located, _digest_words, schema), "digests")
     both = spans.join(digests, here).join(digests.toDF(*there, "source_digest"), there)
