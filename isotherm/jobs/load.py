@@ -77,10 +77,9 @@ def validation_job(sources: Mapping[str, tuple[str, DataFrame]], quarantine: str
     ``sources`` maps a name to the kind of a delivery and its numbered lines. The result has
     ``source, line_no, file_name, line, reason``.
     """
+    columns = ["line_no", "file_name", "line", "reason"]
     rejected = [
-        INPUT_KINDS[kind]
-        .line.parse(lines)
-        .rejected.select(F.lit(name).alias("source"), "line_no", "file_name", "line", "reason")
+        INPUT_KINDS[kind].line.parse(lines).rejected.select(F.lit(name).alias("source"), *columns)
         for name, (kind, lines) in sources.items()
     ]
     return write_table(reduce(DataFrame.unionByName, rejected), quarantine)

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Readings compress so well that a megabyte of them is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task that writes to a few folders, such as a table and its quarantine, need not sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # No job adds classes to its session, so all jobs and batches can share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -73,6 +73,7 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
 
 def test_exported_lines_come_back_in_order_even_from_interleaved_files(spark, tmp_path):
     rows = [(5, "z", "one"), (9, "a", ""), (10, "z", "three"), (2_000_000, "z", "four")]
+    rows += [(3_000_000 + n, f"file {n // 50}", str(n)) for n in range(2000)]
     lines = small_table(spark, rows[::-1], SCHEMAS["station_lines"])
     path = export_lines(lines, str(tmp_path / "files"), keep_order=True)
     assert rows_of(read_lines(spark, path, numbered=True)) == [
