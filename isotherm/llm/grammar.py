@@ -54,7 +54,7 @@ class Grammar:
         symbols = self.sequence[(first - 1) * _MARK_EVERY : last * _MARK_EVERY].astype(np.int64)
         places = offsets_of(lengths[symbols])[:-1] + (self.marks[first - 1] - start)
         ids = np.empty(stop - start, np.int64)
-        while len(symbols):
+        while len(symbols) and len(ids):
             # The symbols are in order, so those outside the range are at the two ends.
             low, high = np.searchsorted(places, [0, len(ids)])
             if low and places[low - 1] + lengths[symbols[low - 1]] > 0:

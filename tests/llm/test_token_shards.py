@@ -47,7 +47,7 @@ def test_repeats_shrink_into_nested_rules_whatever_the_vocabulary(n_distinct, sy
     assert grammar.sequence.itemsize == symbol_bytes
     assert len(grammar.sequence) < 0.8 * len(ids) and grammar.lengths.max() > 2
     end = len(ids)
-    for start, stop in [(0, end), (end // 2, end // 2 + 5), (end - 1, end)]:
+    for start, stop in [(0, end), (end // 2, end // 2 + 5), (end - 1, end), (1, 1)]:
         assert np.array_equal(grammar.decode(start, stop), ids[start:stop])
 
 
