@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.llm.documents import KEY, keyed, without
+from isotherm.llm.documents import KEY, keyed, or_empty
 from isotherm.llm.quality_signals import (
     BAD,
     GOOD,
@@ -26,7 +27,7 @@ from isotherm.llm.quality_signals import (
     hashed_features,
     votes,
 )
-from isotherm.llm.runtime import Batches, map_batches
+from isotherm.llm.runtime import Batches, map_batches, prepare_workers
 from isotherm.session import materialize
 
 # Beliefs before any vote is seen, worth this many documents, and the ranges that estimates keep to.
@@ -152,28 +153,32 @@ def train_quality_model(documents: DataFrame, max_training_rows: int = 20_000) -
     return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
 
 
+def _score(documents: DataFrame, model: QualityModel | None) -> Column:
+    """The score of the column ``text``. Only that column goes to Python; nothing is shuffled."""
+    model = model or train_quality_model(documents)
+    prepare_workers(documents.sparkSession)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(Profile(text)) for text in texts.to_pylist()], pa.float64())
+
+    return F.arrow_udf(scores, "double")(or_empty())
+
+
 def quality_scores(
     documents: DataFrame, model: QualityModel | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """``doc_id, score, kept, text_hash`` for every row. Without a ``model``, they train one.
+    """``doc_id, score, kept`` for every row. Without a ``model``, the rows first train one.
 
     Null, empty and blank texts score zero, and a score equal to ``min_score`` is kept. A score
     depends on the text alone, so repeated and null ids pass through. Other columns are ignored,
     and no rows give no rows.
     """
-    model = model or train_quality_model(documents)
-
-    def work(batches: Batches):
-        for batch in batches:
-            scores = np.array([model.score(profile) for profile in _profiles(batch)])
-            yield [batch["doc_id"], scores, scores >= min_score, batch["text_hash"]]
-
-    schema = "doc_id long, score double, kept boolean, text_hash long"
-    return map_batches(keyed(documents), work, schema)
+    scored = documents.select("doc_id", _score(documents, model).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= min_score)
 
 
 def drop_low_quality(
     documents: DataFrame, model: QualityModel | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The rows that :func:`quality_scores` keeps, with all their columns unchanged."""
-    return without(documents, quality_scores(documents, model, min_score).where(~F.col("kept")))
+    return documents.where(_score(documents, model) >= min_score)

@@ -66,7 +66,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose, learned from heuristics without any labels."""
-    return quality.quality_scores(_documents(spark, data_dir)).drop("text_hash")
+    return quality.quality_scores(_documents(spark, data_dir))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

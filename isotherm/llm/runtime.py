@@ -31,8 +31,14 @@ def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def _supply_executors(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors once, so that it need not be installed there.
+
+    Unless the session sets its own, the size of Spark's Arrow batches is also lowered to 6 MB,
+    because both an executor and its Python worker keep the room for several.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "6m")
     if spark.sparkContext in _supplied_contexts:
         return
     content = io.BytesIO()
@@ -62,13 +68,8 @@ def map_batches(
     """Run ``work`` on each partition. It yields lists of columns, in the order of ``schema``.
 
     The batches that it gets are never empty, and hold at most ``max_bytes`` or else a single row.
-    Unless the session sets its own, the size of Spark's Arrow batches is lowered to 6 MB, because
-    both the executor and its Python worker keep the room for several.
     """
-    spark = rows.sparkSession
-    _supply_executors(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "6m")
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 

@@ -12,6 +12,7 @@ from isotherm.llm.quality import (
     train_quality_model,
 )
 from tests.llm.corpus import bag, odd_rows, prose, table
+from tests.support import plan_of
 
 
 def assert_agrees_with_labels(scores, labels):
@@ -34,7 +35,9 @@ def test_em_recovers_known_accuracies():
 
 def test_the_report_agrees_with_labels_that_it_never_read(spark, small_dir):
     labels = read_corpus_table(spark, small_dir, "labels")
-    assert_agrees_with_labels(queries.document_quality(spark, small_dir), labels)
+    report = queries.document_quality(spark, small_dir)
+    assert plan_of(report).count("scores(") == 1
+    assert_agrees_with_labels(report, labels)
 
 
 def test_a_scorer_from_a_sample_judges_held_out_documents(spark, medium_dir):
@@ -53,7 +56,7 @@ def test_odd_rows(spark):
     junk = [(40 + i, prose(i, 80).replace(" ", "### ")) for i in range(5)] + [(9, "spam " * 90)]
     documents = table(spark, odd_rows() + junk)
     kept = drop_low_quality(documents)
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and "Exchange" not in plan_of(kept)
     survivors = bag(kept, "doc_id", "text")
     clean = Counter(row for row in odd_rows() if row[0] in (6, 7, 9, None) and row[1])
     assert clean <= survivors <= Counter(row for row in odd_rows() if (row[1] or "").strip())
