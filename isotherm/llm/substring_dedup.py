@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.arrays import changes, flat, ranges, window_hashes, word_hashes
 from isotherm.llm.documents import KEY, keyed
 from isotherm.llm.runtime import Batches, attach, map_batches, utf8_texts
+from isotherm.operators.joins import spread
 from isotherm.session import materialize, releasing_shuffles
 
 _MAX_SEEDS = 16
@@ -97,17 +98,18 @@ def _cut_passages(batches: Batches, graph: Graph):
 def _candidate_passages(texts: DataFrame, graph: Graph) -> DataFrame:
     schema = "doc long, text_hash long, start int, n_windows int, minimizer long"
     runs = materialize(map_batches(texts, partial(_minimizer_runs, graph=graph), schema), "runs")
-    spread = runs.groupBy("minimizer").agg((F.min("doc") < F.max("doc")).alias("shared"))
+    minimizers = runs.groupBy("minimizer").agg((F.min("doc") < F.max("doc")).alias("shared"))
     candidates = (
-        attach(runs, spread.where("shared").select("minimizer"), ["minimizer"], "left_semi")
+        attach(runs, minimizers.where("shared").select("minimizer"), ["minimizer"], "left_semi")
         .groupBy(*KEY)
         .agg(F.collect_set(F.array("start", "n_windows")).alias("runs"))
     )
-    return map_batches(
+    passages = map_batches(
         attach(texts, candidates, KEY),
         partial(_cut_passages, graph=graph),
         "doc long, text_hash long, block int, first int, chosen binary, text binary",
-    ).distinct()
+    )
+    return spread(passages.distinct(), *_BLOCK)
 
 
 def _edges(passages: DataFrame, graph: Graph, seed: int) -> DataFrame:
