@@ -24,7 +24,7 @@ from isotherm.llm.runtime import Batches, attach, map_batches
 _SPAN = "role string, start int, end int, text_start int, text_end int, loss boolean"
 _PARTS = (
     "conv_id long, block long, part int, text string, "
-    f"turns array<struct<{_SPAN}>>, rewrites_history boolean"
+    f"turns array<struct<{_SPAN}>>, rewrites_history boolean, whole boolean"
 )
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -86,7 +86,7 @@ def _as_columns(rows: Iterable[tuple]) -> Iterator[list]:
 
 
 def _blocks(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Sorted ``conv_id, block, is_context, role, text``, each block led by the one before it."""
+    """Sorted ``conv_id, block, is_context, goes_on, role, text``, the context first."""
     numbered = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         id_or_last("conv_id").alias("conv"),
@@ -102,7 +102,8 @@ def _blocks(turns: DataFrame, part_turns: int) -> DataFrame:
         .withColumn("block", F.explode(F.array_compact(F.array("home", "next"))))
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
-        .select("conv_id", "block", F.expr("home != block").alias("is_context"), "role", "text")
+        .withColumns({"is_context": F.expr("home != block"), "goes_on": F.isnotnull("next")})
+        .select("conv_id", "block", "is_context", "goes_on", "role", "text")
     )
 
 
@@ -113,12 +114,13 @@ def format_conversations(
     part_turns: int = 128,
     context_turns: int = 8,
 ) -> DataFrame:
-    """``conv_id, block, part, text, turns, rewrites_history`` from ``conv_id, turn, role, text``.
+    """``conv_id, block, part, text, turns, rewrites_history, whole`` for rows of single turns.
 
-    ``turns`` has each turn's span in code points. The loss mask is ``text_start`` up to
-    ``text_end`` of the turns marked ``loss``. A conversation is one row if its turn numbers are
-    from 0 to below ``part_turns``. A longer one is rendered by many tasks, in parts that join up
-    in the order of ``block, part``; for each, the template also sees ``context_turns`` before it.
+    The input has ``conv_id, turn, role, text``. In the output, ``turns`` has each turn's span in
+    code points; the loss mask is ``text_start`` up to ``text_end`` of those marked ``loss``. A
+    conversation numbered from 0 with under ``part_turns`` turns is one row, marked ``whole``. A
+    longer one is rendered by many tasks, in parts that join up in the order of ``block, part``; for
+    each, the template also sees the ``context_turns`` before it.
 
     A null text or role is empty. Turns without a number come last, equal numbers go by role and
     text, and repeated rows are all rendered. Rows without a ``conv_id`` are one conversation.
@@ -128,10 +130,11 @@ def format_conversations(
     def parts(batches: Batches) -> Iterator[tuple]:
         for key, block in groupby(_rows(batches), itemgetter(0, 1)):
             recent = deque(maxlen=max(context_turns, 1))
-            for is_context, rows in groupby(block, itemgetter(2)):
-                for part, new in enumerate(_lists_of((Turn(*row[3:]) for row in rows), part_turns)):
+            for (is_context, goes_on), rows in groupby(block, itemgetter(2, 3)):
+                for part, new in enumerate(_lists_of((Turn(*row[4:]) for row in rows), part_turns)):
                     if not is_context:
-                        yield (*key, part, *render(list(recent), new))
+                        whole = not (recent or goes_on) and len(new) < part_turns
+                        yield (*key, part, *render(list(recent), new), whole)
                     recent.extend(new)
 
     def render(recent: list[Turn], new: list[Turn]) -> tuple:
@@ -166,8 +169,13 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of what is read back from the default template's text.
 
     The turns are parsed from the text alone, and the learned text is cut out by the loss mask. A
-    digest needs its parts in order, so one task streams each conversation, a part at a time.
+    digest needs its parts in order, so those of a long conversation stream through one task.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
-    parts = ordered.select("conv_id", "text", "turns", "rewrites_history")
-    return map_batches(parts, lambda batches: _as_columns(_digests(batches)), _DIGESTS)
+
+    def audit(parts: DataFrame) -> DataFrame:
+        read = parts.select("conv_id", "text", "turns", "rewrites_history")
+        return map_batches(read, lambda batches: _as_columns(_digests(batches)), _DIGESTS)
+
+    gathered = formatted.where(~F.col("whole")).repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", "block", "part")
+    return audit(formatted.where("whole")).union(audit(in_order))

@@ -84,10 +84,11 @@ def test_odd_rows_and_long_conversations_in_parts(spark, tiny_batches, no_broadc
     rows += [(2, 1000 * i, "assistant", str(i)) for i in range(5)]
     rows += [(3, None, "assistant", "again")] * 20 + [(3, 0, None, None), (3, 0, "tool", "")]
     rows += [(None, 0, "user", prose(1, 30_000)), (None, 1, "assistant", None)]
+    rows += [(4, i, "user", "as many turns as a part") for i in range(8)]
     formatted = format_conversations(table(spark, rows, SCHEMAS["conversations"]), part_turns=8)
     texts = defaultdict(str)
     for row in formatted.orderBy("block", "part").collect():
-        assert len(row.turns) <= 8
+        assert len(row.turns) <= 8 and row.whole == (row.conv_id is None)
         texts[row.conv_id] += row.text
     assert texts == {key: instruct_template(turns) for key, turns in conversations(rows).items()}
     assert bag(audit_formatted(formatted)) == plain_audit(rows)
