@@ -2,7 +2,12 @@
 
 A spaced seed hashes the words under the 1s of a mask and ignores those under its 0s (Ma, Tromp and
 Li, 2002). Seeds of documents and of benchmark items are joined, and the words around each hit are
-compared. A Bloom filter of the benchmark's seeds keeps nearly all other seeds out of the join.
+compared. Three things keep that join small without losing a match:
+
+- A Bloom filter of the benchmark's seeds drops nearly all other text before it becomes rows.
+- Equal windows are searched once, however many documents or items have them.
+- A seed that many items share, as in a common instruction, gives way to heavier seeds, each of
+  which needs only one item. So no window is ever paired with a whole crowd.
 """
 
 from __future__ import annotations
@@ -10,17 +15,19 @@ from __future__ import annotations
 import re
 import unicodedata
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import flat, offsets_of, window_hashes, word_hashes
+from isotherm.llm.arrays import offsets_of, window_hashes, word_hashes
 from isotherm.llm.documents import KEY, id_or_last, keyed, or_empty, without
-from isotherm.llm.runtime import Batches, attach, map_batches
+from isotherm.llm.expressions import constant
+from isotherm.llm.runtime import Batches, attach, attach_stored, map_batches
 from isotherm.operators.joins import skew_safe_join
 from isotherm.session import materialize
 
@@ -29,21 +36,39 @@ MAX_SUBSTITUTIONS = 2
 #: Wherever two of 13 words are changed, one of these masks fits in with 0s or nothing on both.
 MASKS = ("1111111", "111010111", "111010000111")
 
-# A seed carries the words of every window that contains it.
-_LEAD = WINDOW_WORDS - min(map(len, MASKS))
-_CONTEXT = _LEAD + WINDOW_WORDS
-_GAP = np.zeros(_CONTEXT, np.uint64)
-_SEEDS = "seed long, position int, context array<long>"
-_SEEDS_PER_BATCH = 50_000
+# The positions in a window that a seed reads: each mask, at each place where it fits.
+_LIGHT_SEEDS = [
+    [shift + at for at, bit in enumerate(mask) if bit == "1"]
+    for mask in MASKS
+    for shift in range(WINDOW_WORDS - len(mask) + 1)
+]
+# All positions but the changed ones, for every choice of those; then all of each short item's.
+_HEAVY_SEEDS = [
+    positions
+    for n_changed in range(MAX_SUBSTITUTIONS + 1)
+    for positions in combinations(range(WINDOW_WORDS), WINDOW_WORDS - n_changed)
+] + [[*range(n_words)] for n_words in range(len(MASKS[0]), WINDOW_WORDS - MAX_SUBSTITUTIONS)]
+
+_GAP = np.zeros(WINDOW_WORDS, np.uint64)
+_WINDOWS = "start int, words array<long>"
+_WINDOWS_PER_BATCH = 50_000
 _WORD = re.compile(r"[^\W_]+")
 
 _FILTER_MULTIPLIERS = word_hashes([b"first", b"second", b"third", b"fourth"]) | np.uint64(1)
 _MAX_FILTER_WORDS = 1 << 22
 
 
-def _hashed_words(text: str) -> np.ndarray:
-    words = _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
-    return word_hashes(map(str.encode, words))
+def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts with a window of 0s around each text, and where each starts."""
+    folded = (unicodedata.normalize("NFKC", text).casefold() for text in batch["text"].to_pylist())
+    texts = [word_hashes(map(str.encode, _WORD.findall(text))) for text in folded]
+    words = np.concatenate([_GAP, *(part for text in texts for part in (text, _GAP))])
+    return words, offsets_of(np.array([len(text) + len(_GAP) for text in texts])) + len(_GAP)
+
+
+def _places_of(mask: str, words: np.ndarray) -> np.ndarray:
+    """Where a mask lies wholly within one text."""
+    return np.flatnonzero((words[: 1 - len(mask)] != 0) & (words[len(mask) - 1 :] != 0))
 
 
 def _filter_bits(seeds: np.ndarray, multiplier: np.uint64, n_words: int):
@@ -53,102 +78,159 @@ def _filter_bits(seeds: np.ndarray, multiplier: np.uint64, n_words: int):
     return words, np.uint64(1) << (mixed >> np.uint64(58))
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
+def _seed_filter(items: DataFrame, n_seeds: int) -> np.ndarray:
     """A Bloom filter of at most 32 MB. A fuller one lets more seeds through, but loses none."""
-    n_words = min(1 << seeds.count().bit_length(), _MAX_FILTER_WORDS)
+    n_words = min(1 << n_seeds.bit_length(), _MAX_FILTER_WORDS)
 
     def set_bits(batches: Batches):
-        for batch in batches:
-            hashes = batch["seed"].to_numpy().view(np.uint64)
-            for multiplier in _FILTER_MULTIPLIERS:
-                words, bits = _filter_bits(hashes, multiplier, n_words)
-                yield [words, bits.view(np.int64)]
+        table = np.zeros(n_words, np.uint64)
+        for words, _ in map(_hashed_words, batches):
+            for mask in MASKS:
+                seeds = window_hashes(words, mask)[_places_of(mask, words)]
+                for multiplier in _FILTER_MULTIPLIERS:
+                    np.bitwise_or.at(table, *_filter_bits(seeds, multiplier, n_words))
+        yield [np.flatnonzero(table), table[table != 0].view(np.int64)]
 
-    bits = map_batches(seeds.select("seed"), set_bits, "word long, bits long")
+    bits = map_batches(items.select("text"), set_bits, "word long, bits long")
     filled = bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(n_words, np.int64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return table.view(np.uint64)
 
 
-def _seeds(batches: Batches, wanted: Broadcast | None = None):
-    """Each text's other columns with its seeds. In a context, 0 is beyond the text's ends."""
+def _windows(batches: Batches, wanted: Broadcast | None = None):
+    """Each text's other columns with its windows that hold a wanted seed. 0 is beyond its end."""
     for batch in batches:
-        texts = [_hashed_words(text) for text in batch["text"].to_pylist()]
-        words = np.concatenate([_GAP, *(part for text in texts for part in (text, _GAP))])
-        starts = offsets_of(np.array([len(text) + _CONTEXT for text in texts])) + _CONTEXT
-        contexts, present = sliding_window_view(words.view(np.int64), _CONTEXT), words != 0
+        words, starts = _hashed_words(batch)
+        has_seed = np.zeros(len(words), bool)
         for mask in MASKS:
-            seeds = window_hashes(words, mask)
-            hits = np.flatnonzero(present[: len(seeds)] & present[len(mask) - 1 :])
+            seeds, hits = window_hashes(words, mask), _places_of(mask, words)
             for multiplier in _FILTER_MULTIPLIERS if wanted else ():
                 slots, bits = _filter_bits(seeds[hits], multiplier, len(wanted.value))
                 hits = hits[wanted.value[slots] & bits != 0]
-            for some in np.array_split(hits, len(hits) // _SEEDS_PER_BATCH + 1):
-                owners = np.searchsorted(starts, some, "right") - 1
-                offsets = np.arange(len(some) + 1) * _CONTEXT
-                yield [
-                    *batch.drop_columns("text").take(owners).columns,
-                    seeds[some].view(np.int64),
-                    some - starts[owners],
-                    pa.ListArray.from_arrays(offsets, contexts[some - _LEAD].ravel()),
-                ]
+            for shift in range(WINDOW_WORDS - len(mask) + 1):
+                has_seed[hits - shift] = True
+        windows = sliding_window_view(words.view(np.int64), WINDOW_WORDS)
+        chosen = np.flatnonzero(has_seed & (words != 0))
+        for some in np.array_split(chosen, len(chosen) // _WINDOWS_PER_BATCH + 1):
+            owners = np.searchsorted(starts, some, "right") - 1
+            offsets = np.arange(len(some) + 1) * WINDOW_WORDS
+            yield [
+                *batch.drop_columns("text").take(owners).columns,
+                some - starts[owners],
+                pa.ListArray.from_arrays(offsets, windows[some].ravel()),
+            ]
 
 
-def _per_window(flags: np.ndarray) -> np.ndarray:
-    return sliding_window_view(flags, WINDOW_WORDS, axis=1).sum(axis=2)
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` with a unique number each, which a lost executor then cannot change."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"{name}s")
 
 
-def _verify(batches: Batches, max_substitutions: int):
-    """The windows around each hit in which document and item really agree."""
-    for batch in batches:
-        ours, theirs = (
-            flat(batch[name])[0].reshape(-1, _CONTEXT) for name in ("context", "item_context")
-        )
-        in_item = theirs != 0
-        n_words = _per_window(in_item)
-        changed = _per_window(in_item & (ours != theirs))
-        agrees = (n_words == WINDOW_WORDS) & (_per_window(ours == 0) == 0)
-        agrees &= changed <= max_substitutions
-        # The last window starts at the seed. If the item starts there too, it may end early.
-        agrees[:, _LEAD] |= ~in_item[:, _LEAD - 1] & (changed[:, _LEAD] == 0)
-        hits, shifts = np.nonzero(agrees)
-        yield [
-            *batch.select(["doc_id", "text_hash", "item_id"]).take(hits).columns,
-            batch["position"].to_numpy()[hits] - _LEAD + shifts,
-            n_words[agrees],
-            changed[agrees],
-        ]
+def _targets(items: DataFrame) -> DataFrame:
+    """``target, words, n_words, item_id`` for each distinct window or short item."""
+    windows = map_batches(items, _windows, f"item_id long, {_WINDOWS}")
+    distinct = (
+        windows.withColumn("n_words", F.size(F.array_remove("words", 0)))
+        .where((F.col("n_words") == WINDOW_WORDS) | (F.col("start") == 0))
+        .groupBy("words", "n_words")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    return _numbered(distinct, "target")
+
+
+def _seeded(windows: DataFrame, seeds: list, *columns: str) -> DataFrame:
+    """Some columns of each window, with one row per ``seed``."""
+
+    def seed(positions: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.transform(positions, lambda at: F.col("words")[at]))
+
+    hashes = F.transform(constant(seeds, "array<array<int>>"), seed)
+    return windows.select(*columns, F.explode(hashes).alias("seed"))
+
+
+def _hits(probes: DataFrame, index: DataFrame, seeds: list) -> DataFrame:
+    """Each ``probe, target`` that has a seed in common, from an ``index`` of ``seed, target``."""
+    stored = materialize(index.select("seed", "target"), "seed-index")
+    joined = skew_safe_join(_seeded(probes, seeds, "probe"), stored, ["seed"])
+    return materialize(joined.select("probe", "target").distinct(), "hits")
+
+
+def _candidates(probes: DataFrame, targets: DataFrame, max_partners: int) -> DataFrame:
+    """``probe, target``: a bounded number of targets per probe, with its closest among them."""
+    index = _seeded(targets, _LIGHT_SEEDS, "target")
+    crowded = index.groupBy("seed").count().where(F.col("count") > max_partners)
+    crowded = materialize(crowded.select("seed"), "crowded-seeds")
+    # A crowded seed stays in the index once, without a target, to mark the probes that have it.
+    sparse = attach_stored(index, crowded, ["seed"], "left_anti")
+    hits = _hits(probes, sparse.unionByName(crowded, allowMissingColumns=True), _LIGHT_SEEDS)
+    marked = hits.where(F.col("target").isNull())
+    if marked.isEmpty():
+        return hits
+    crowds = attach_stored(index, crowded, ["seed"], "left_semi")
+    crowds = targets.join(crowds, "target", "left_semi")
+    # Under the seed that ignores just the changed words, the first item is as close as any other.
+    firsts = (
+        _seeded(crowds, _HEAVY_SEEDS, "target", "n_words", "item_id")
+        .groupBy("seed", "n_words")
+        .agg(F.min_by("target", id_or_last("item_id")).alias("target"))
+    )
+    refined = _hits(probes.join(marked, "probe", "left_semi"), firsts, _HEAVY_SEEDS)
+    return hits.dropna().union(refined)
+
+
+def _closest(
+    pairs: DataFrame, probes: DataFrame, targets: DataFrame, max_substitutions: int
+) -> DataFrame:
+    """``words, item_id, n_words, n_substitutions`` of each probe that does agree with a target."""
+    differs = F.zip_with("words", "item_words", lambda ours, its: (its != 0) & (ours != its))
+    both_whole = (F.col("n_words") == WINDOW_WORDS) & ~F.array_contains("words", 0)
+    rank = F.struct(-F.col("n_words"), "n_substitutions", id_or_last("item_id"))
+    return (
+        attach_stored(pairs, targets.withColumnRenamed("words", "item_words"), ["target"])
+        .join(probes, "probe")
+        .withColumn("n_substitutions", F.size(F.array_remove(differs, False)))
+        .where(F.col("n_substitutions") <= F.when(both_whole, max_substitutions).otherwise(0))
+        .groupBy("probe", "words")
+        .agg(F.min_by(F.struct("item_id", "n_words", "n_substitutions"), rank).alias("best"))
+        .select("words", "best.*")
+    )
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, max_substitutions: int = MAX_SUBSTITUTIONS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    max_substitutions: int = MAX_SUBSTITUTIONS,
+    max_partners: int = 16,
 ) -> DataFrame:
     """``doc_id, text_hash, item_id, start, n_words, n_substitutions`` for each shared window.
 
     A window is 13 words of a document that equal 13 words of an item (``item_id, text``) but for
     ``max_substitutions``; all are found. Case, punctuation and spacing are ignored. An item of 7
     to 12 words must occur whole and unchanged. Shorter, empty and null items are no evidence and
-    match nothing. Repeated documents and items give their windows once.
+    match nothing. Repeated documents give their windows once.
+
+    Each window names its closest item: the one with the most words in it, then with the fewest
+    changed, then with the smallest id. Seeds that over ``max_partners`` windows of the benchmark
+    have give way to heavier ones, which changes the work but never the result.
     """
     if not 0 <= max_substitutions <= MAX_SUBSTITUTIONS:
         raise ValueError(f"the masks allow 0 to {MAX_SUBSTITUTIONS} substitutions")
-    items = benchmark.select(F.col("item_id").cast("long"), or_empty().alias("text")).distinct()
-    item_seeds = materialize(map_batches(items, _seeds, f"item_id long, {_SEEDS}"), "item-seeds")
-    wanted = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
-    document_seeds = map_batches(
+    items = benchmark.select(F.col("item_id").cast("long"), or_empty().alias("text"))
+    targets = _targets(items)
+    seed_filter = _seed_filter(items, len(MASKS) * targets.count())
+    wanted = documents.sparkSession.sparkContext.broadcast(seed_filter)
+    suspects = map_batches(
         keyed(documents).drop("doc"),
-        partial(_seeds, wanted=wanted),
-        f"doc_id long, text_hash long, {_SEEDS}",
-    )
-    lookup = item_seeds.select("seed", "item_id", F.col("context").alias("item_context"))
-    windows = map_batches(
-        skew_safe_join(materialize(document_seeds, "document-seeds"), lookup.distinct(), ["seed"]),
-        partial(_verify, max_substitutions=max_substitutions),
-        "doc_id long, text_hash long, item_id long, start int, n_words int, n_substitutions int",
+        partial(_windows, wanted=wanted),
+        f"doc_id long, text_hash long, {_WINDOWS}",
     )
-    return windows.groupBy("doc_id", "text_hash", "item_id", "start").agg(
-        F.max("n_words").alias("n_words"), F.min("n_substitutions").alias("n_substitutions")
+    suspects = materialize(suspects, "suspect-windows")
+    probes = _numbered(suspects.select("words").distinct(), "probe")
+    pairs = _candidates(probes, targets, max_partners)
+    leaked = materialize(_closest(pairs, probes, targets, max_substitutions), "leaked-windows")
+    return skew_safe_join(suspects, leaked, ["words"]).select(
+        "doc_id", "text_hash", "item_id", "start", "n_words", "n_substitutions"
     )
 
 
@@ -157,9 +239,10 @@ def contamination(
 ) -> DataFrame:
     """``doc_id, contaminated, n_items, overlap_words`` for every row, by :func:`find_overlaps`.
 
-    Null and empty texts are clean, and so is everything if the benchmark is empty. Rows that share
-    an id, or have none, are each judged on their own text; items without an id count as one. Other
-    columns are ignored, and no rows give no rows.
+    ``n_items`` counts the items that are closest to one of its windows. Null and empty texts are
+    clean, and so is everything if the benchmark is empty. Rows that share an id, or have none, are
+    each judged on their own text; items without an id count as one. Other columns are ignored, and
+    no rows give no rows.
     """
     word = F.explode(F.sequence("start", F.col("start") + F.col("n_words") - 1)).alias("word")
     found = (

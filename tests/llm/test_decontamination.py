@@ -37,22 +37,57 @@ def test_any_two_changed_words_are_found_and_no_three(spark):
     assert bag(found, "doc_id", "contaminated") == expected
 
 
-@pytest.mark.parametrize("filter_words", [1, 1 << 22])
-def test_windows_equal_brute_force_however_full_the_filter(
-    spark, monkeypatch, no_broadcast, filter_words
+def closest_items(documents, benchmark, max_substitutions=2):
+    """Every window of every document against every window of every item."""
+    expected = Counter()
+    for doc_id, text in documents:
+        words = text.split()
+        for start in range(len(words)):
+            ours, matches = words[start : start + 13], []
+            for item_id, item in benchmark:
+                theirs = item.split()
+                if 7 <= len(theirs) < 13 and ours[: len(theirs)] == theirs:
+                    matches.append((-len(theirs), 0, item_id))
+                for other in windows(item) if len(ours) == 13 else ():
+                    if (changed := sum(map(str.__ne__, ours, other))) <= max_substitutions:
+                        matches.append((-13, changed, item_id))
+            if matches:
+                minus_words, changed, item_id = min(matches)
+                expected[doc_id, item_id, start, -minus_words, changed] = 1
+    return expected
+
+
+@pytest.mark.parametrize(
+    "filter_words, max_partners, max_substitutions", [(1, 16, 2), (1 << 22, 1, 2), (1 << 22, 0, 1)]
+)
+def test_windows_equal_brute_force_however_full_the_filter_and_crowded_the_seeds(
+    spark, monkeypatch, no_broadcast, filter_words, max_partners, max_substitutions
 ):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", filter_words)
     draw = random.Random(5)
-    texts = [(i, " ".join(draw.choices("ab", k=draw.randint(13, 30)))) for i in range(50)]
-    expected = Counter()
-    for doc_id, text in texts[5:]:
-        for item_id, item in texts[:5]:
-            for start, window in enumerate(windows(text)):
-                changed = min(sum(map(str.__ne__, window, other)) for other in windows(item))
-                if changed <= 2:
-                    expected[doc_id, item_id, start, 13, changed] = 1
-    found = find_overlaps(table(spark, texts[5:]), items(spark, texts[:5]))
-    assert bag(found.drop("text_hash")) == expected and len(expected) > 20
+    texts = [(i, " ".join(draw.choices("ab", k=draw.randint(5, 30)))) for i in range(90)]
+    benchmark, documents = texts[:25], texts[25:]
+    expected = closest_items(documents, benchmark, max_substitutions)
+    tables = table(spark, documents), items(spark, benchmark)
+    found = find_overlaps(*tables, max_substitutions, max_partners)
+    assert bag(found.drop("text_hash")) == expected
+    assert len(expected) > 20 and len({n_words for *_, n_words, _ in expected}) > 1
+
+
+def test_a_shared_instruction_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    instruction, counted = " ".join(f"w{i}" for i in range(14)), []
+    verify = decontamination._closest
+
+    def counting(pairs, *others):
+        counted.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(decontamination, "_closest", counting)
+    benchmark = [(i, f"{instruction} a{i} b{i} c{i} d{i}") for i in range(300)]
+    documents = [(i, f"{instruction} x{i} y{i} z{i}") for i in range(299)] + benchmark[-1:]
+    found = contamination(table(spark, documents), items(spark, benchmark))
+    assert bag(found) == Counter([*((i, True, 1, 16) for i in range(299)), (299, True, 2, 18)])
+    assert counted[0] < 30 * len(documents)
 
 
 def test_short_items_must_occur_whole_and_shorter_ones_never_count(spark):
