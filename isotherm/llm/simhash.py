@@ -1,18 +1,19 @@
 """Near-duplicate groups by SimHash fingerprints (Charikar, 2002), searched in BK-trees.
 
 Two fingerprints that differ in few bits agree on most blocks of bits, so they share a shard under
-some choice of blocks (Manku, Jain and Das Sarma, 2007). Each shard becomes one BK-tree, or several
-if it is crowded, and only its own members search it. No link is lost.
+some choice of blocks (Manku, Jain and Das Sarma, 2007). A crowded shard is split again in the same
+way, on the bits in which its members differ. Each shard becomes one BK-tree or a few, and only its
+own members search it. No link is lost.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -72,18 +73,61 @@ def _grow_trees(batches: Batches):
         yield [*batch.columns, pa.ListArray.from_arrays(offsets_of(sizes), parents)]
 
 
+def _dealt_bits(bits: Column, n_blocks: int) -> Column:
+    """An array of masks, to which the set ``bits`` are dealt in turn."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def mask(block: Column) -> Column:
+        own = F.filter(places, lambda _, index: index % n_blocks == block)
+        return F.aggregate(own, zero, lambda m, at: m + F.call_function("shiftleft", one, at))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), mask)
+
+
+def split_crowds(placed: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+    """``shard, fingerprint, n_trees`` after splitting shards for as long as that saves work.
+
+    Searching a shard costs up to the square of its size. A split puts each member in one part per
+    block of the bits that vary there, and linked members agree on at least one of those blocks.
+    """
+    size, fingerprint, settled = F.col("size"), F.col("fingerprint"), []
+    varying = F.bit_or(fingerprint).bitwiseXOR(F.bit_and(fingerprint))
+    is_large = size > 2 * (max_distance + 1) * tree_size
+    parts = F.transform("masks", lambda m: F.xxhash64("shard", m, fingerprint.bitwiseAND(m)))
+    work = F.sum(F.col("count").cast("double") * F.greatest("count", F.lit(tree_size)))
+    while True:
+        crowds = (
+            placed.groupBy("shard")
+            .agg(F.count("*").alias("size"), varying.alias("varying"))
+            .where(size > tree_size)
+            .select("shard", size, _dealt_bits(F.col("varying"), max_distance + 1).alias("masks"))
+        )
+        crowds = materialize(crowds, "crowded-shards")
+        sized = attach_stored(placed, crowds, ["shard"], "left")
+        if crowds.where(is_large).isEmpty():
+            break
+        split = sized.where(is_large).withColumn("part", F.explode(parts))
+        costs = split.groupBy("shard", size, "part").count().groupBy("shard", size)
+        cheaper = costs.agg(work.alias("work")).where(F.col("work") < F.pow(size, 2))
+        cheaper = materialize(cheaper.select("shard"), "split-shards")
+        settled.append(attach_stored(sized, cheaper, ["shard"], "left_anti"))
+        moved = attach_stored(split, cheaper, ["shard"], "left_semi")
+        placed = materialize(moved.select(fingerprint, F.col("part").alias("shard")), "shards")
+    n_trees = F.coalesce(F.ceil(size / tree_size), F.lit(1)).alias("n_trees")
+    return reduce(DataFrame.unionByName, settled, sized).select("shard", fingerprint, n_trees)
+
+
 def _shard_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     """``shard, tree, members, parents`` for the shards with more than one fingerprint."""
     masks = shard_masks(16 * distinct.count() / tree_size, max_distance)
     shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     placed = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    needs = placed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
-    tree = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_trees", F.lit(1))).alias("tree")
     groups = (
-        attach(placed, needs.where(F.col("n_trees") > 1), ["shard"], "left")
-        .groupBy("shard", "n_trees", tree)
+        split_crowds(placed, max_distance, tree_size)
+        .groupBy("shard", "n_trees", F.pmod(F.xxhash64("fingerprint"), "n_trees").alias("tree"))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.col("n_trees").isNotNull() | (F.size("members") > 1))
+        .where((F.col("n_trees") > 1) | (F.size("members") > 1))
     )
     schema = "shard long, tree long, members array<long>, parents array<int>"
     return map_batches(groups.drop("n_trees"), _grow_trees, schema)
@@ -108,8 +152,8 @@ def fingerprint_components(
     """``fingerprint, root`` for each distinct fingerprint that reaches a smaller one by links.
 
     A tree holds about ``tree_size`` fingerprints at most. The trees are broadcast if their
-    measured size allows, and else shuffled to their probes. In a crowded shard the members of
-    each tree also search the trees before it, so that work grows with the square of their number.
+    measured size allows, and else shuffled to their probes. Where :func:`split_crowds` leaves a
+    shard several trees, the members of each also search the trees before it.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +12,7 @@ from isotherm.llm.simhash import (
     fingerprint_components,
     near_duplicates,
     shard_masks,
+    split_crowds,
 )
 from isotherm.llm.stars import star_components
 from isotherm.session import small_table
@@ -91,6 +92,27 @@ def test_crowded_shards_lose_no_link(spark, no_broadcast):
     assert bag(fingerprint_components(distinct, tree_size=8)) == expected
 
 
+def test_a_crowd_of_near_copies_is_split_into_small_shards_that_keep_every_link(spark):
+    # As among near copies, only a few of the bits ever change. One of them is the sign.
+    draw, weak_bits = random.Random(8), [1 << bit for bit in range(3, 64, 4)]
+    values = {signed(sum(b for b in weak_bits if draw.random() < 0.5)) for _ in range(1500)}
+    placed = small_table(spark, [(value, 0) for value in values], "fingerprint long, shard long")
+    rows, shards_of = split_crowds(placed, max_distance=3, tree_size=8).collect(), defaultdict(set)
+    for shard, value, _ in rows:
+        shards_of[value].add(shard)
+    links = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= 3]
+    assert len(links) > 1000 and all(shards_of[a] & shards_of[b] for a, b in links)
+    sizes = Counter(row.shard for row in rows)
+    assert all(row.n_trees == -(-sizes[row.shard] // 8) <= 8 for row in rows)
+    assert sum(size**2 for size in sizes.values()) < len(values) ** 2 / 5
+
+
+def test_a_crowd_stays_whole_where_splitting_would_only_copy_it(spark):
+    placed = small_table(spark, [(value, 0) for value in range(64)], "fingerprint long, shard long")
+    found = split_crowds(placed, max_distance=7, tree_size=2)
+    assert bag(found) == Counter((0, value, 32) for value in range(64))
+
+
 def test_a_chain_becomes_one_star(spark):
     nodes = random.Random(4).sample(range(30), 30)
     chain = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
