@@ -55,7 +55,8 @@ def locate_turns(
     """What ``new`` turns add to ``context``, their spans in it, and whether history was rewritten.
 
     A span is ``start, end, text_start, text_end``. Once history is rewritten, no prefix tells
-    where a turn ends up, so each text is probed in the final output and stands for its whole turn.
+    where a turn ends up. The whole final output is then returned, with the context, and each text
+    is probed in it and stands for its whole turn.
     """
     turns, indexes = context + new, range(len(context), len(context) + len(new))
     known = rendered = template(context) if context else ""
@@ -67,7 +68,7 @@ def locate_turns(
         spans.append((len(before), len(rendered), *own_text))
     if rewrites:
         spans = [_text_span(template, turns, index, rendered, 0) * 2 for index in indexes]
-    cut = min(_shared_start(known, rendered), *(span[0] for span in spans))
+    cut = 0 if rewrites else len(known)
     return rendered[cut:], [tuple(at - cut for at in span) for span in spans], rewrites
 
 
@@ -120,7 +121,9 @@ def format_conversations(
     code points; the loss mask is ``text_start`` up to ``text_end`` of those marked ``loss``. A
     conversation numbered from 0 with under ``part_turns`` turns is one row, marked ``whole``. A
     longer one is rendered by many tasks, in parts that join up in the order of ``block, part``; for
-    each, the template also sees the ``context_turns`` before it.
+    each, the template also sees the ``context_turns`` before it. A part that ``rewrites_history``
+    cannot continue the one before, so it stands alone: it starts with that context, outside the
+    loss mask.
 
     A null text or role is empty. Turns without a number come last, equal numbers go by role and
     text, and repeated rows are all rendered. Rows without a ``conv_id`` are one conversation.

@@ -58,11 +58,13 @@ def test_a_foreign_template_needs_no_description():
     assert spans == [(0, 14, 9, 13), (14, 30, 28, 29)]
 
 
-def test_a_template_that_rewrites_history_is_flagged_and_still_masked(spark):
-    def forgetful(turns):
-        earlier = (f"{role}: {text.split('|')[-1]}\n" for role, text in turns[:-1])
-        return f"{''.join(earlier)}{turns[-1].role}: {turns[-1].text}\n"
+def forgetful(turns):
+    """A template that shows what stands before a bar only in the last turn."""
+    earlier = (f"{role}: {text.split('|')[-1]}\n" for role, text in turns[:-1])
+    return f"{''.join(earlier)}{turns[-1].role}: {turns[-1].text}\n"
+
 
+def test_a_template_that_rewrites_history_is_flagged_and_still_masked(spark):
     said = [("user", "q"), ("assistant", "hm|yes"), ("user", "why"), ("assistant", "well|so")]
     rows = [(1, i, *turn) for i, turn in enumerate(said)] + [(2, 0, "assistant", "hm|no")]
     found = format_conversations(table(spark, rows, SCHEMAS["conversations"]), forgetful)
@@ -73,6 +75,18 @@ def test_a_template_that_rewrites_history_is_flagged_and_still_masked(spark):
     assert masked == {(True, "yes", "well|so"), (False, "hm|no")}
 
 
+def test_a_later_part_that_rewrites_history_stands_alone_and_learns_only_its_own_turns(spark):
+    said = [("user", "q"), ("assistant", "hm|yes"), ("user", "why"), ("assistant", "well|so")]
+    turns = table(spark, [(1, i, *turn) for i, turn in enumerate(said)], SCHEMAS["conversations"])
+    parts = format_conversations(turns, forgetful, part_turns=2).orderBy("block").collect()
+    assert [(part.text, part.rewrites_history) for part in parts] == [
+        ("user: q\nassistant: hm|yes\n", False),
+        ("user: q\nassistant: yes\nuser: why\nassistant: well|so\n", True),
+    ]
+    masked = [p.text[t.text_start : t.text_end] for p in parts for t in p.turns if t.loss]
+    assert masked == ["hm|yes", "well|so"]
+
+
 def test_stored_conversations_read_back(spark, medium_dir):
     rows = stored_rows(medium_dir, "conversations", ["conv_id", "turn", "role", "text"])
     formatted = format_conversations(read_corpus_table(spark, medium_dir, "conversations"))
