@@ -1,4 +1,4 @@
-"""Apply one corpus operator to a Parquet table, and write its output to a new folder."""
+"""Apply one corpus operator to a Parquet table, and write its output to a new path."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from isotherm.llm.exact_dedup import drop_exact_duplicates
 from isotherm.llm.line_dedup import remove_shared_lines
 from isotherm.llm.packing import assemble_sequences, pack_documents
 from isotherm.llm.pii import redact_personal_data
-from isotherm.llm.quality import drop_low_quality
+from isotherm.llm.pii_model import SpanModel, train_span_model
+from isotherm.llm.quality import QualityModel, drop_low_quality, train_quality_model
 from isotherm.llm.simhash import drop_near_duplicates
 from isotherm.llm.substring_dedup import Graph, remove_repeated_spans
 from isotherm.llm.token_shards import write_token_shards
@@ -25,8 +26,18 @@ def _decontaminate(documents: DataFrame, benchmark: str) -> DataFrame:
     return drop_contaminated(documents, documents.sparkSession.read.parquet(benchmark))
 
 
-def _remove_spans(documents: DataFrame, window: int) -> DataFrame:
-    return remove_repeated_spans(documents, Graph(window))
+def _remove_spans(documents: DataFrame, window: int, carry: Sequence[str]) -> DataFrame:
+    return remove_repeated_spans(documents, Graph(window), carry)
+
+
+def _drop_junk(documents: DataFrame, model: str | None, min_score: float) -> DataFrame:
+    saved = QualityModel.load(documents.sparkSession, model) if model else None
+    return drop_low_quality(documents, saved, min_score)
+
+
+def _redact(documents: DataFrame, model: str | None, carry: Sequence[str]) -> DataFrame:
+    saved = SpanModel.load(documents.sparkSession, model) if model else None
+    return redact_personal_data(documents, saved, carry)
 
 
 def _pack(documents: DataFrame, tokenizer: str, window: int, end_id: int, pad_id: int) -> DataFrame:
@@ -41,26 +52,56 @@ def _writing(operator: Callable[..., DataFrame]) -> Callable[..., None]:
     return lambda rows, output, **options: operator(rows, **options).write.parquet(output)
 
 
-# What each command runs, what it is for, and its options with their defaults; None is required.
+def _saving(train: Callable[..., QualityModel | SpanModel]) -> Callable[..., None]:
+    return lambda rows, output, **options: train(rows, **options).save(rows.sparkSession, output)
+
+
+_PATH = {"required": True, "metavar": "PATH"}
+_MODEL = {"metavar": "PATH", "help": "a saved model; without it, one is trained first"}
+_CARRY = {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns to pass on unchanged"}
+
+# What each command runs, what it is for, and its options: a default number, or how to parse it.
 _COMMANDS = {
-    "quality": (_writing(drop_low_quality), "drop junk", {"min_score": 0.5}),
+    "train-quality": (
+        _saving(train_quality_model),
+        "save a quality model learned from unlabelled documents",
+        {"max_training_rows": 20_000},
+    ),
+    "quality": (_writing(_drop_junk), "drop junk", {"model": _MODEL, "min_score": 0.5}),
     "exact-dedup": (_writing(drop_exact_duplicates), "drop exact copies", {}),
     "near-dedup": (
         _writing(drop_near_duplicates),
         "drop near copies",
         {"shingle_words": 3, "max_distance": 3},
     ),
-    "line-dedup": (_writing(remove_shared_lines), "cut shared lines", {"min_documents": 10}),
-    "substring-dedup": (_writing(_remove_spans), "cut repeated passages", {"window": 50}),
-    "decontaminate": (_writing(_decontaminate), "drop benchmark leaks", {"benchmark": None}),
-    "redact": (_writing(redact_personal_data), "replace personal data with tags", {}),
+    "line-dedup": (
+        _writing(remove_shared_lines),
+        "cut shared lines",
+        {"min_documents": 10, "carry": _CARRY},
+    ),
+    "substring-dedup": (
+        _writing(_remove_spans),
+        "cut repeated passages",
+        {"window": 50, "carry": _CARRY},
+    ),
+    "decontaminate": (_writing(_decontaminate), "drop benchmark leaks", {"benchmark": _PATH}),
+    "train-redaction": (
+        _saving(train_span_model),
+        "save a personal-data model learned from annotated text",
+        {"max_examples": 100_000, "min_probability": 0.5},
+    ),
+    "redact": (
+        _writing(_redact),
+        "replace personal data with tags",
+        {"model": _MODEL, "carry": _CARRY},
+    ),
     "format-chat": (_writing(format_conversations), "render turns with a loss mask", {}),
     "pack": (
         _writing(_pack),
         "write padded training sequences",
-        {"tokenizer": None, "window": 2048, "end_id": 1, "pad_id": 0},
+        {"tokenizer": _PATH, "window": 2048, "end_id": 1, "pad_id": 0},
     ),
-    "shards": (_write_shards, "write compressed token ids", {"tokenizer": None, "end_id": 0}),
+    "shards": (_write_shards, "write compressed token ids", {"tokenizer": _PATH, "end_id": 0}),
 }
 
 
@@ -70,12 +111,10 @@ def build_parser() -> ArgumentParser:
     for name, (run, summary, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
-        for option, default in {"input": None, "output": None, **options}.items():
-            flag = f"--{option.replace('_', '-')}"
-            if default is None:
-                command.add_argument(flag, required=True, metavar="PATH")
-            else:
-                command.add_argument(flag, type=type(default), default=default, help=f"({default})")
+        for option, rule in {"input": _PATH, "output": _PATH, **options}.items():
+            if not isinstance(rule, dict):
+                rule = {"type": type(rule), "default": rule, "help": f"({rule})"}
+            command.add_argument(f"--{option.replace('_', '-')}", **rule)
     return parser
 
 

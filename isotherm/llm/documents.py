@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,25 @@ def _key() -> list[Column]:
     return [id_or_last().alias("doc"), F.xxhash64(or_empty()).alias("text_hash")]
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the :data:`KEY` and a ``text`` that is never null; no other column."""
+def keyed(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the :data:`KEY` and a ``text`` that is never null.
+
+    Any columns to ``carry`` follow in the struct ``carried``, where their names cannot clash.
+    """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return documents.select(doc_id, *_key(), or_empty().alias("text"))
+    quoted = ["`" + name.replace("`", "``") + "`" for name in carry]
+    others = [F.struct(*quoted).alias("carried")] if carry else []
+    return documents.select(doc_id, *_key(), or_empty().alias("text"), *others)
+
+
+def with_carried(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``columns``, and after them those that :func:`keyed` carried under other names."""
+    result = rows.select(*columns)
+    if "carried" not in rows.columns:
+        return result
+    taken = {name.lower() for name in result.columns}
+    names = [name for name in rows.schema["carried"].dataType.names if name.lower() not in taken]
+    return rows.select(*columns, *(F.col("carried")[name].alias(name) for name in names))
 
 
 def _matched(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:

@@ -7,6 +7,7 @@ each line. Documents get the decisions back as run-length compressed keep bitmap
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from isotherm.llm.arrays import changes, ranges
-from isotherm.llm.documents import KEY, keyed
+from isotherm.llm.documents import KEY, keyed, with_carried
 from isotherm.llm.expressions import let
 from isotherm.llm.runtime import Batches, attach, map_batches, utf8_texts
 from isotherm.operators.joins import skew_safe_join
@@ -107,25 +108,29 @@ def _kept_lines(lines: Column, keep_runs: Column) -> Column:
 
 
 def remove_shared_lines(
-    documents: DataFrame, min_documents: int = 10, keep_first: bool = False
+    documents: DataFrame,
+    min_documents: int = 10,
+    keep_first: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id, n_lines, n_dropped, text`` for every row, without its boilerplate lines.
 
     Lines are compared without ASCII case and outer ASCII white space. One that ``min_documents``
     different ids have goes everywhere; with ``keep_first`` its first place in the corpus stays.
     Blank lines always stay, and a null or empty text is one blank line. Rows that share an id, or
-    have none, count as one document but each get a result. Other columns are ignored, and no rows
-    give no rows.
+    have none, count as one document but each get a result. Other columns are left out, but for
+    those in ``carry`` whose names are free. No rows give no rows.
     """
     bitmaps = keep_bitmaps(documents, min_documents, keep_first)
-    return (
-        attach(keyed(documents), bitmaps, KEY, "left")
+    cleaned = (
+        attach(keyed(documents, carry), bitmaps, KEY, "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("kept", _kept_lines(F.col("lines"), F.col("keep_runs")))
-        .select(
-            "doc_id",
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
-            F.concat_ws("\n", "kept").alias("text"),
-        )
+    )
+    return with_carried(
+        cleaned,
+        "doc_id",
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
+        F.concat_ws("\n", "kept").alias("text"),
     )

@@ -6,10 +6,12 @@ count. Loose patterns propose many more spans, and boosted trees choose among th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.documents import keyed
+from isotherm.llm.documents import keyed, with_carried
 from isotherm.llm.expressions import constant, let, running
 from isotherm.llm.pii_candidates import CERTAIN_GENERATORS, KINDS, LOOSE_GENERATORS, candidates
 from isotherm.llm.pii_model import SpanModel, default_span_model
@@ -82,14 +84,18 @@ def span_list(spans: Column) -> Column:
     return F.array_join(written, ",")
 
 
-def redact_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
+def redact_personal_data(
+    documents: DataFrame, model: SpanModel | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, spans, text`` for every row of a table or stream, with the text redacted.
 
     Without a ``model``, one is trained on made-up examples. A null or empty text gives no spans
     and an empty text. Rows are independent, so repeated and null ids pass through. Other columns
-    are ignored, and no rows give no rows.
+    are left out, but for those in ``carry`` whose names are free; these are not redacted. No rows
+    give no rows.
     """
     spans = personal_spans(F.col("text"), model or default_span_model(documents.sparkSession))
     # Behind a generator, the search is not repeated for each filter or column that reads it.
-    found = keyed(documents).select("doc_id", F.explode(F.array(spans)).alias("spans"), "text")
-    return found.withColumn("text", redacted(F.col("text"), F.col("spans")))
+    found = keyed(documents, carry).withColumn("spans", F.explode(F.array(spans)))
+    text = redacted(F.col("text"), F.col("spans")).alias("text")
+    return with_carried(found, "doc_id", "spans", text)

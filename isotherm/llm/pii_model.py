@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,6 +15,7 @@ from isotherm.llm.expressions import constant, let
 from isotherm.llm.pii_candidates import LOOSE_GENERATORS, candidates, features
 from isotherm.llm.pii_examples import synthetic_examples
 from isotherm.session import materialize, scratch_folder
+from isotherm.sources.files import Files
 
 _NODES = "array<struct<feature int, split double, left int, right int, value double>>"
 
@@ -52,6 +53,15 @@ class SpanModel:
         threshold = constant(self.thresholds, "map<string,double>")[candidate["kind"]]
         return self.margin(features(candidate)) >= threshold
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file. It holds only numbers and kinds, never a training text."""
+        Files(spark).write_json(path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpanModel:
+        """The model that :meth:`save` wrote."""
+        return cls(**Files(spark).read_json(path))
+
 
 def _as_plain_trees(spark: SparkSession, boosted: GBTClassificationModel) -> tuple[list, list]:
     path = scratch_folder(spark, "span-trees")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from isotherm.llm.quality_signals import (
 )
 from isotherm.llm.runtime import Batches, map_batches, prepare_workers
 from isotherm.session import materialize
+from isotherm.sources.files import Files
 
 # Beliefs before any vote is seen, worth this many documents, and the ranges that estimates keep to.
 # A labeller looks for one fault, so it passes nearly all good texts but catches only some bad
@@ -94,6 +95,26 @@ class QualityModel:
         log_odds = self.weights[slots] @ values + self.intercept
         return float(_sigmoid(log_odds)) if profile.n_words else 0.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, which also shows how accurate each labeller was found to be."""
+        names = [labeller.name for labeller in LABELLERS]
+        content = {
+            "share_good": self.labels.share_good,
+            "accuracy_on_good": dict(zip(names, self.labels.accuracy_on_good.tolist())),
+            "accuracy_on_bad": dict(zip(names, self.labels.accuracy_on_bad.tolist())),
+            "intercept": self.intercept,
+            "weights": self.weights.tolist(),
+        }
+        Files(spark).write_json(path, content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that :meth:`save` wrote, to hold later deliveries to the same standard."""
+        saved = Files(spark).read_json(path)
+        accuracies = (np.array([*saved[f"accuracy_on_{of}"].values()]) for of in ("good", "bad"))
+        labels = LabelModel(saved["share_good"], *accuracies)
+        return cls(labels, np.array(saved["weights"]), saved["intercept"])
+
 
 def _profiles(batch):
     return map(Profile, batch["text"].to_pylist())

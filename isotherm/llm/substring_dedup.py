@@ -16,6 +16,7 @@ group after the first step grows with the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from hashlib import sha256
@@ -23,9 +24,10 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isotherm.llm.arrays import changes, flat, ranges, window_hashes, word_hashes
-from isotherm.llm.documents import KEY, keyed
+from isotherm.llm.documents import KEY, keyed, with_carried
 from isotherm.llm.runtime import Batches, attach, map_batches, utf8_texts
 from isotherm.operators.joins import spread
 from isotherm.session import materialize, releasing_shuffles
@@ -251,18 +253,24 @@ def _cut_spans(batches: Batches):
         return len(words), len(words) - len(kept), b" ".join(kept)
 
     for batch in batches:
-        yield [batch["doc_id"], *zip(*map(cut, utf8_texts(batch), batch["spans"].to_pylist()))]
+        results = map(cut, utf8_texts(batch), batch["spans"].to_pylist())
+        yield [*zip(*results), *batch.drop_columns(["text", "spans"]).columns]
 
 
-def remove_repeated_spans(documents: DataFrame, graph: Graph = Graph()) -> DataFrame:
+def remove_repeated_spans(
+    documents: DataFrame, graph: Graph = Graph(), carry: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row, with the kept words joined by a space.
 
     Words are runs without ASCII white space. A word goes if it lies in a window that a document
     with a smaller id also has in the input. So repeats within a text stay, as do those among rows
     that share an id; a row without an id can only lose words. Null and empty texts have no words.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are left out, but for those in ``carry`` whose names are free. No rows give no
+    rows.
     """
     spans = repeated_spans(documents, graph).groupBy(*KEY)
     per_document = spans.agg(F.collect_list(F.array("start", "n_words")).alias("spans"))
-    rows = attach(keyed(documents), per_document, KEY, "left").select("doc_id", "text", "spans")
-    return map_batches(rows, _cut_spans, "doc_id long, n_words long, n_removed long, text string")
+    rows = attach(keyed(documents, carry), per_document, KEY, "left").drop(*KEY)
+    results = StructType.fromDDL("n_words long, n_removed long, text string")
+    cut = map_batches(rows, _cut_spans, StructType([*results, *rows.drop("text", "spans").schema]))
+    return with_carried(cut, "doc_id", *results.names)

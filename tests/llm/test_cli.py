@@ -1,10 +1,11 @@
 import pytest
 
 from isotherm.llm import cli
+from isotherm.llm.quality import QualityModel
 from isotherm.llm.queries import SHARD_TOKENIZER
 from isotherm.llm.tokens import tokenizer_file
 from isotherm.session import small_table
-from tests.llm.corpus import prose
+from tests.llm.corpus import bag, prose
 
 # The address is made up for the test.
 TEXT, OTHER = prose(1, 20), "Write to someone@example.com today."
@@ -37,3 +38,35 @@ def test_each_command_writes_a_new_folder(spark, tmp_path, command, measure, exp
     assert written.selectExpr(measure).first()[0] == expected
     with pytest.raises(FileExistsError):
         cli.main(arguments, spark)
+
+
+def run(spark, command, rows, output):
+    rows.write.parquet(f"{output}-input")
+    cli.main([*command.split(), "--input", f"{output}-input", "--output", str(output)], spark)
+    return str(output)
+
+
+def test_a_saved_quality_model_judges_a_later_delivery(spark, tmp_path):
+    def delivery(ids):
+        # Every fourth text is junk that is made up for the test.
+        rows = [(i, prose(i, 80).replace(" ", " " if i % 4 else "### ")) for i in ids]
+        return small_table(spark, rows, "doc_id long, text string")
+
+    model = run(spark, "train-quality", delivery(range(40)), tmp_path / "model.json")
+    kept = run(spark, f"quality --model {model}", delivery([100, 101, 104, 108]), tmp_path / "out")
+    assert bag(spark.read.parquet(kept), "doc_id") == {(101,): 1}
+    QualityModel.load(spark, model).save(spark, f"{tmp_path}/again.json")
+    assert (tmp_path / "again.json").read_text() == (tmp_path / "model.json").read_text()
+
+
+def test_a_saved_redaction_model_follows_its_annotations(spark, tmp_path):
+    # These made-up annotations say the opposite of the default model: order numbers are personal.
+    rows = [(f"order {4155550000 + i}", [("account", 6, 16)]) for i in range(40)]
+    rows += [(f"call {4155550000 + i}", []) for i in range(40)]
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    model = run(spark, "train-redaction", small_table(spark, rows, schema), tmp_path / "model.json")
+    text = "order 4155559999; call 4155558888"
+    documents = small_table(spark, [(1, 1, 1, 1, "user", text)], SCHEMA)
+    written = run(spark, f"redact --model {model} --carry role", documents, tmp_path / "out")
+    found = bag(spark.read.parquet(written), "text", "role")
+    assert found == {("order [ACCOUNT]; call 4155558888", "user"): 1}
