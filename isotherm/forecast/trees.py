@@ -1,4 +1,9 @@
-"""Temperature forecasts by a regression tree or a random forest, with Spark ML."""
+"""Temperature forecasts by a regression tree or a random forest, as Spark ML models.
+
+Spark ML's learner caches several objects per reading, and slows down sharply once they leave the
+memory. Beyond ``spark.isotherm.trees.maxCachedRows`` readings, trees are therefore grown by the
+same rules in :mod:`isotherm.forecast.histogram_trees`, which caches nothing.
+"""
 
 from __future__ import annotations
 
@@ -17,17 +22,21 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.forecast.histogram_trees import grow_trees
 from isotherm.forecast.history import FEATURES, reading_features, target_features
 from isotherm.forecast.targets import is_answerable
-from isotherm.session import checkpoint, run_together, small_table
+from isotherm.forecast.tree_export import as_model
+from isotherm.session import checkpoint, materialize, run_together, small_table
 from isotherm.sources.files import Files, draft_of
 
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 METHODS = (DECISION_TREE, RANDOM_FOREST)
+CACHE_SETTING = "spark.isotherm.trees.maxCachedRows"
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
+_MAX_CACHED_ROWS = 2_000_000
 _LEARNED = ["obs_date", "obs_hour", "lat", "lon", "temp_c"]
 _MODEL_CLASSES = {
     DECISION_TREE: DecisionTreeRegressionModel,
@@ -49,18 +58,32 @@ def _with_vector(rows: DataFrame, features: list[Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def pinned(history: DataFrame) -> DataFrame:
-    """Store a history in evenly sized and sorted partitions.
+def _fits_cache(stored: DataFrame) -> bool:
+    return stored.count() <= int(stored.sparkSession.conf.get(CACHE_SETTING, str(_MAX_CACHED_ROWS)))
+
 
-    Fitting passes over it many times, and each pass waits for its slowest task. A lost executor
-    must find the same rows in the same order again, or a seeded resample would change.
+def _arranged(stored: DataFrame) -> DataFrame:
+    """A history for Spark ML's learner in even and sorted partitions, a larger one as it is.
+
+    That learner resamples by position, so the same seed needs the same rows in the same order.
     """
-    return checkpoint(history.hint("rebalance", *_LEARNED).sortWithinPartitions(*_LEARNED))
+    if not _fits_cache(stored):
+        return stored
+    return checkpoint(stored.hint("rebalance", *_LEARNED).sortWithinPartitions(*_LEARNED))
+
+
+def pinned(history: DataFrame) -> DataFrame:
+    """Store a history, so that every pass and every retried task finds the same rows."""
+    return _arranged(materialize(history, "history"))
 
 
 def with_features(pinned_history: DataFrame) -> DataFrame:
-    """``obs_date, features, temp_c``. The vectors are built on each pass rather than stored."""
-    return _with_vector(pinned_history, reading_features()).select("obs_date", "features", "temp_c")
+    """The five columns that trees learn from, with ``features`` if Spark ML's learner takes them.
+
+    The vectors are built on each pass rather than stored.
+    """
+    rows = pinned_history.select(*_LEARNED)
+    return _with_vector(rows, reading_features()) if _fits_cache(rows) else rows
 
 
 def training_set(history: DataFrame) -> DataFrame:
@@ -68,6 +91,11 @@ def training_set(history: DataFrame) -> DataFrame:
     return with_features(pinned(history.select(*_LEARNED)))
 
 
+def stored_training_set(stored_history: DataFrame) -> DataFrame:
+    """:func:`training_set` for a history in files that never change, which need no copy."""
+    return with_features(_arranged(stored_history.select(*_LEARNED)))
+
+
 def fit_model(
     training: DataFrame, method: str, settings: TreeSettings = TreeSettings()
 ) -> TreeModel | None:
@@ -81,7 +109,11 @@ def fit_model(
         raise ValueError(f"unknown method {method!r}; choose from {METHODS}")
     if training.isEmpty():
         return None
-    return learner.fit(training)
+    if "features" in training.columns:
+        return learner.fit(training)
+    n_trees = settings.n_trees if method == RANDOM_FOREST else 1
+    roots = grow_trees(training, n_trees, settings.max_depth, settings.seed)
+    return as_model(training.sparkSession, roots, learner)
 
 
 def fit_models(
@@ -137,7 +169,7 @@ def tree_forecast(
 
 def with_leaf(training: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
     """A training set with the ``leaf`` that each row reaches, counted from 0 at the left."""
-    routed = tree.transform(training, {tree.leafCol: "leaf"})
+    routed = tree.transform(_with_vector(training, reading_features()), {tree.leafCol: "leaf"})
     return routed.select(*training.columns, F.col("leaf").cast("int").alias("leaf"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_BATCHING = threading.Lock()
+
 
 def build_session(
     app_name: str = "isotherm", settings: Mapping[str, str] | None = None
@@ -95,6 +98,27 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def batching_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Bound Arrow batches by their number of rows alone, for a step whose rows are all narrow.
+
+    Otherwise Spark measures the batch after each row, which costs several times the transfer. Such
+    steps take turns, so that each restores the session's own setting.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with _BATCHING:
+        before = spark.conf.get(setting, None)
+        if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > 0:
+            spark.conf.set(setting, 2**31 - 1)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session wants a wide step to use."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

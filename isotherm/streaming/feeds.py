@@ -33,7 +33,7 @@ def split_by_time(rows: DataFrame, time: Column, cuts: Sequence[int], path: str)
     Period 0 is before the first of the ascending ``cuts``, and each cut starts the next. Rows
     without a ``time`` belong to the last period.
     """
-    period = F.size(F.filter(F.lit(list(cuts)), lambda cut: time.isNull() | (time >= cut)))
+    period = sum((F.when(time < cut, 0).otherwise(1) for cut in cuts), F.lit(0))
     rows.withColumn("period", period).write.partitionBy("period").parquet(path)
     names = Files(rows.sparkSession).names(path)
     return {int(name.removeprefix("period=")): f"{path}/{name}" for name in names}

@@ -169,7 +169,8 @@ def retrain(
         readings = read_appended(spark, history, _HISTORY_SCHEMA)
         n_readings = readings.count()
         if n_readings > (_newest_model(spark, models) or 0):
-            forest = trees.fit_model(trees.training_set(readings), trees.RANDOM_FOREST, settings)
+            training = trees.stored_training_set(readings)
+            forest = trees.fit_model(training, trees.RANDOM_FOREST, settings)
             trees.save_model(spark, forest, _model_path(models, n_readings))
             log.info("a forest of %d readings is ready to serve", n_readings)
 
