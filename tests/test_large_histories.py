@@ -129,3 +129,9 @@ def test_a_cut_starts_a_period_and_rows_without_a_time_come_last(spark, tmp_path
 def test_retraining_caches_no_history(uncached):
     answers = uncached("stream_retrain_and_serve").sort_values("target_id")
     assert list(answers.model_readings) == [99, 108] and answers.scored.all()
+
+
+def test_holdout_errors_cache_no_history(uncached):
+    errors = uncached("model_holdout_errors")
+    assert list(zip(errors.n_train, errors.n_test)) == [(72, 36)] * 2
+    assert (errors.rmse_c < errors.baseline_rmse_c).all()
