@@ -135,3 +135,10 @@ def test_holdout_errors_cache_no_history(uncached):
     errors = uncached("model_holdout_errors")
     assert list(zip(errors.n_train, errors.n_test)) == [(72, 36)] * 2
     assert (errors.rmse_c < errors.baseline_rmse_c).all()
+
+
+def test_tuning_caches_no_history(uncached):
+    errors = uncached("tune_tree_depth")
+    assert len(errors) == 8 and set(errors.n_train + errors.n_test) == {108}
+    by_depth = errors.groupby("max_depth").train_rmse_c.mean()
+    assert by_depth[12] < by_depth[6] and (errors.test_rmse_c < errors.baseline_rmse_c / 2).all()
