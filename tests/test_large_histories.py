@@ -142,3 +142,9 @@ def test_tuning_caches_no_history(uncached):
     assert len(errors) == 8 and set(errors.n_train + errors.n_test) == {108}
     by_depth = errors.groupby("max_depth").train_rmse_c.mean()
     assert by_depth[12] < by_depth[6] and (errors.test_rmse_c < errors.baseline_rmse_c / 2).all()
+
+
+def test_bulk_scoring_caches_no_history(uncached):
+    answers = uncached("ml_score_targets")
+    assert list(answers.scored) == [True, True] and answers.random_forest_c.nunique() == 1
+    assert answers.decision_tree_c.between(5, 11).all()
