@@ -148,3 +148,9 @@ def test_bulk_scoring_caches_no_history(uncached):
     answers = uncached("ml_score_targets")
     assert list(answers.scored) == [True, True] and answers.random_forest_c.nunique() == 1
     assert answers.decision_tree_c.between(5, 11).all()
+
+
+def test_forecasts_for_places_cache_no_history(uncached):
+    forecasts = uncached("forecast_places_job")
+    assert list(forecasts.target_hour) == list(range(24, 2, -2))
+    assert forecasts.decision_tree_c.between(5, 11).all() and forecasts.notna().all(axis=None)
