@@ -154,3 +154,10 @@ def test_forecasts_for_places_cache_no_history(uncached):
     forecasts = uncached("forecast_places_job")
     assert list(forecasts.target_hour) == list(range(24, 2, -2))
     assert forecasts.decision_tree_c.between(5, 11).all() and forecasts.notna().all(axis=None)
+
+
+def test_comparing_methods_caches_no_history(uncached):
+    errors = uncached("compare_forecast_methods")
+    # The kernels weigh earlier hours only, so hour 0 has no case.
+    assert sorted(errors.obs_hour) == [6, 12] and errors.notna().all(axis=None)
+    assert (errors.decision_tree_rmse_c < 5).all()
