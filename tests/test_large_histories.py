@@ -161,3 +161,10 @@ def test_comparing_methods_caches_no_history(uncached):
     # The kernels weigh earlier hours only, so hour 0 has no case.
     assert sorted(errors.obs_hour) == [6, 12] and errors.notna().all(axis=None)
     assert (errors.decision_tree_rmse_c < 5).all()
+
+
+def test_training_from_text_caches_no_history(uncached):
+    record = uncached("train_models_job").set_index("feature")
+    assert len(record) == 12 and set(record.n_train) == {72}
+    for _, lines in record.groupby("model"):
+        assert lines.importance.sum() == pytest.approx(1) and lines.importance.idxmax() == "month"
