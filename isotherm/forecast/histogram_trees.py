@@ -29,6 +29,8 @@ _BITS = 5
 _BINS = 2**_BITS
 _BLOCK = 256
 _BLOCKS_PER_RUN = 48
+# Each scan waits for its slowest task, and tasks can only be as even as the row groups are small.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 # A level with more nodes than this takes several scans.
 _NODES_PER_SCAN = 8192
 # Sums depend a little on the order of their terms, which must not decide a split.
@@ -260,7 +262,7 @@ def grow_trees(history: DataFrame, n_trees: int, max_depth: int, seed: int) -> l
     """The roots of one regression tree or of a random forest, for a stored history with rows."""
     edges, seed = bin_edges(history), seed % 2**64
     with batching_by_rows(history.sparkSession):
-        binned = materialize(_binned(history, edges), "binned")
+        binned = materialize(_binned(history, edges), "binned", _SMALL_ROW_GROUPS)
     while True:
         level = roots = [Branch(tree) for tree in range(n_trees)]
         for _ in range(max_depth):

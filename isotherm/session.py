@@ -71,15 +71,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder.
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, with the writer's options.
 
     Prefer this to :func:`checkpoint` for large results and inside loops: later scans can skip
     columns, and the optimizer sees the true size instead of an ever-growing estimate.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -168,3 +168,9 @@ def test_training_from_text_caches_no_history(uncached):
     assert len(record) == 12 and set(record.n_train) == {72}
     for _, lines in record.groupby("model"):
         assert lines.importance.sum() == pytest.approx(1) and lines.importance.idxmax() == "month"
+
+
+def test_forest_forecasts_cache_no_history(uncached):
+    forecasts = uncached("forecast_random_forest")
+    assert sorted(forecasts.target_hour) == list(range(4, 25, 2))
+    assert forecasts.predicted_temp_c.between(-7, 23).all()
