@@ -41,9 +41,12 @@ def _precedence() -> Column:
     return micros * F.lit(Decimal(10**19)) + value.try_cast("long")
 
 
-def current_values(readings: DataFrame) -> DataFrame:
-    """One temperature row per station, date and hour: the last received, then the highest."""
-    hours = readings.withColumn("precedence", _precedence()).groupBy(*HOUR_KEY)
+def current_values(readings: DataFrame, *periods: Column) -> DataFrame:
+    """One temperature row per station, date and hour: the last received, then the highest.
+
+    ``periods`` are functions of the date to add. Readings partitioned by them need no shuffle.
+    """
+    hours = readings.withColumn("precedence", _precedence()).groupBy(*HOUR_KEY, *periods)
     return hours.agg(
         F.max("received_at").alias("received_at"), F.max_by("temp_c", "precedence").alias("temp_c")
     )

@@ -65,13 +65,20 @@ def monthly_warm_counts(
     return keep_current(warm, folder, _WARM_COUNTS, interval, threshold=threshold)
 
 
+def _current_hours(readings: DataFrame) -> DataFrame:
+    # Few hours repeat, so grouping them before the shuffle would only spill and widen the rows.
+    # With each station's month in one partition, the means need no shuffle of their own either.
+    by_month = readings.repartition(F.year("obs_date"), F.month("obs_date"), "station")
+    return current_values(by_month, *year_and_month()).drop("year", "month")
+
+
 def _means_of_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy(*year_and_month(), "station").agg(
         F.count("*").alias("n_hours"), F.avg("temp_c").alias("avg_temp_c")
     )
 
 
-_MONTHLY_MEANS = Fold("monthly means", current_values, _means_of_hours)
+_MONTHLY_MEANS = Fold("monthly means", _current_hours, _means_of_hours)
 
 
 def station_monthly_mean(

@@ -17,7 +17,7 @@ from isotherm.streaming import forecast, load, reports
 from isotherm.streaming.feeds import batch_size, replay, watch_folder
 from isotherm.streaming.results import read_result
 from isotherm.streaming.sinks import await_all, start
-from tests.support import POSITION, rows_of, write_lines
+from tests.support import POSITION, plan_of, rows_of, write_lines
 
 DAY, RECEIVED = date(2013, 7, 1), datetime(2013, 7, 1, 12)
 LATER = RECEIVED + timedelta(days=2)
@@ -249,6 +249,14 @@ def test_only_a_later_correction_replaces_a_value(spark, temperature, job):
     assert run() == [(2013, 7, "1", 2, 11.0)]
 
 
+def test_monthly_means_shuffle_the_plain_readings_once(spark, temperature, job):
+    temperature.deliver(*readings(5.0, 3), ("1", DAY, 6, 7.0, LATER))
+    query = reports.station_monthly_mean(temperature.stream(), str(job))
+    assert result_after(spark, job, query) == [(2013, 6, "1", 2, 5.0), (2013, 7, "1", 1, 7.0)]
+    _, *shuffled = plan_of(read_result(spark, str(job))).split("Exchange")
+    assert len(shuffled) == 1 and "Aggregate" not in shuffled[0]
+
+
 def test_extremes_survive_a_restart_from_the_command_line(spark, temperature, job, tmp_path):
     def run():
         cli.main(f"stream yearly-extremes --feeds {tmp_path} --output {job}".split(), spark)
