@@ -174,3 +174,9 @@ def test_forest_forecasts_cache_no_history(uncached):
     forecasts = uncached("forecast_random_forest")
     assert sorted(forecasts.target_hour) == list(range(4, 25, 2))
     assert forecasts.predicted_temp_c.between(-7, 23).all()
+
+
+def test_listing_a_forest_caches_no_history(uncached):
+    nodes = uncached("ml_train_random_forest")
+    assert set(nodes.tree_id) == {1, 2, 3, 4, 5} and nodes.node_id.max() < 2**11
+    assert (nodes.feature.isna() == nodes.value_c.notna()).all()
