@@ -180,3 +180,9 @@ def test_listing_a_forest_caches_no_history(uncached):
     nodes = uncached("ml_train_random_forest")
     assert set(nodes.tree_id) == {1, 2, 3, 4, 5} and nodes.node_id.max() < 2**11
     assert (nodes.feature.isna() == nodes.value_c.notna()).all()
+
+
+def test_live_scoring_caches_no_history(uncached):
+    answers = uncached("stream_score_targets")
+    assert sorted(answers.target_id) == [0, 20] and answers.scored.all()
+    assert answers.predicted_temp_c.nunique() == 1
