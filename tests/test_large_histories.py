@@ -186,3 +186,9 @@ def test_live_scoring_caches_no_history(uncached):
     answers = uncached("stream_score_targets")
     assert sorted(answers.target_id) == [0, 20] and answers.scored.all()
     assert answers.predicted_temp_c.nunique() == 1
+
+
+def test_live_verification_caches_no_history(uncached):
+    matches = uncached("stream_verify_forecasts")
+    assert list(matches.station) == ["2", "2"] and matches.notna().all(axis=None)
+    np.testing.assert_allclose(matches.error_c, matches.predicted_temp_c - matches.observed_c)
