@@ -11,7 +11,7 @@ import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BITS = 5
 _BINS = 2**_BITS
+_CELL_BITS = _BITS * len(FEATURES)
 _BLOCK = 256
-_BLOCKS_PER_RUN = 48
+_READINGS_PER_RUN = 8000
+# The top of a tree is one lookup while its splits cut the cells into at most this many boxes.
+_MAX_BOXES = 2**16
 # Each scan waits for its slowest task, and tasks can only be as even as the row groups are small.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 # A level with more nodes than this takes several scans.
@@ -39,11 +42,13 @@ _DRAW_BITS = 16
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
-@dataclass
+@dataclass(eq=False)
 class Branch:
     """A node with all that is below it. Readings at most ``threshold`` go to the first child."""
 
     tree: int
+    n_trees: int
+    """The size of its forest."""
     node_id: int = 1
     children: tuple[Branch, ...] = ()
     feature: int = 0
@@ -106,43 +111,78 @@ def _binned(history: DataFrame, edges: list[list[float]]) -> DataFrame:
     return readings.mapInArrow(pack, "cells binary, labels binary")
 
 
+def _joined(blocks: pa.Array, kind: str) -> np.ndarray:
+    """The numbers in a column of blocks, without a copy."""
+    blocks = blocks.cast(pa.large_binary())
+    _, offsets, content = blocks.buffers()
+    offsets = np.frombuffer(offsets, np.int64, blocks.offset + len(blocks) + 1)[blocks.offset :]
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]].view(kind)
+
+
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cells and labels, in runs short enough for a processor's cache."""
-    for batch in batches:
-        for at in range(0, len(batch), _BLOCKS_PER_RUN):
-            run = batch.slice(at, _BLOCKS_PER_RUN)
-            cells, labels = (b"".join(blocks.to_pylist()) for blocks in run.columns)
-            yield np.frombuffer(cells, "<i4").astype(np.int64), np.frombuffer(labels, "<f8")
+    for batch in filter(len, batches):
+        cells, labels = _joined(batch["cells"], "<i4"), _joined(batch["labels"], "<f8")
+        for at in range(0, len(cells), _READINGS_PER_RUN):
+            run = slice(at, at + _READINGS_PER_RUN)
+            yield cells[run].astype(np.int64), labels[run]
+
+
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places within the table. NumPy wraps twice as fast as it checks."""
+    return table.take(places, mode="wrap")
 
 
 class _Router:
     """One tree as lookup tables, which send cells to some of its leaves."""
 
     def __init__(self, root: Branch, leaves: Sequence[Branch]) -> None:
-        nodes = list(root.walk())
-        start = {node.node_id: index * _BINS for index, node in enumerate(nodes)}
-        self.depth = max(start).bit_length() - 1
-        self.shifts = np.repeat([node.feature * _BITS for node in nodes], _BINS)
-        self.next = np.repeat(list(start.values()), _BINS)
-        self.places = np.full(len(self.next), len(leaves), np.int32)
-        for node in nodes:
+        levels = [[root]]
+        while below := [child for node in levels[-1] for child in node.children]:
+            levels.append(below)
+        index = {node: at for at, node in enumerate(chain(*levels))}
+        # A step holds the left child, and a bin beyond the split carries over to the right one.
+        self.masks, self.steps = np.zeros(len(index), np.int64), np.arange(len(index)) << _CELL_BITS
+        for node, at in index.items():
             if node.children:
-                at, left, right = (start[each.node_id] for each in (node, *node.children))
-                goes_left = np.arange(_BINS) <= node.last_left_bin
-                self.next[at : at + _BINS] = np.where(goes_left, left, right)
-        for place, leaf in enumerate(leaves):
-            if leaf.tree == root.tree:
-                self.places[start[leaf.node_id]] = place
+                shift, right = node.feature * _BITS, index[node.children[1]]
+                self.masks[at] = _BINS - 1 << shift
+                self.steps[at] = (right << _CELL_BITS) - (node.last_left_bin + 1 << shift)
+        self.places = np.full(len(index), len(leaves))
+        self.places[[index[leaf] for leaf in leaves]] = range(len(leaves))
+
+        starts, n_top = np.tile(np.arange(_BINS) == 0, (len(FEATURES), 1)), 0
+        for level in levels[:-1]:
+            finer = starts.copy()
+            for node in level:
+                finer[node.feature, node.last_left_bin + 1] |= bool(node.children)
+            if finer.sum(axis=1).prod() > _MAX_BOXES:
+                break
+            starts, n_top = finer, n_top + 1
+        strides = np.cumprod([1, *starts.sum(axis=1)[:-1]])
+        terms = (starts.cumsum(axis=1) - 1) * strides[:, None]
+        self.box_terms = [np.add.outer(b, a).ravel() for a, b in zip(terms[::2], terms[1::2])]
+        lowest = (np.flatnonzero(each) << _BITS * i for i, each in enumerate(starts))
+        corners = sum(np.ix_(*lowest)).ravel("F")
+        self.top = self._descend(corners, np.zeros_like(corners), n_top).astype(np.int32)
+        self.depth = len(levels) - 1 - n_top
+
+    def _descend(self, cells: np.ndarray, at: np.ndarray, n_levels: int) -> np.ndarray:
+        for _ in range(n_levels):
+            step = _at(self.masks, at)
+            step &= cells
+            step += _at(self.steps, at)
+            step >>= _CELL_BITS
+            at = step
+        return at
 
     def __call__(self, cells: np.ndarray) -> np.ndarray:
         """Each cell's place among the leaves, or the place after them if it reaches another."""
-        at = np.zeros(1, np.int64)
-        for _ in range(self.depth):
-            step = cells >> self.shifts.take(at)
-            step &= _BINS - 1
-            step += at
-            at = self.next.take(step)
-        return np.broadcast_to(self.places.take(at), cells.shape).astype(np.int64)
+        boxes = _at(self.box_terms[0], cells & _BINS**2 - 1)
+        for pair, terms in enumerate(self.box_terms[1:], 1):
+            boxes += _at(terms, cells >> 2 * _BITS * pair & _BINS**2 - 1)
+        at = _at(self.top, boxes).astype(np.int64)
+        return _at(self.places, self._descend(cells, at, self.depth))
 
 
 def _mixed(bits: np.ndarray) -> np.ndarray:
@@ -153,23 +193,25 @@ def _mixed(bits: np.ndarray) -> np.ndarray:
 
 
 def _weighted(
-    batches: Iterable[pa.RecordBatch], n_trees: int, seed: int
+    batches: Iterable[pa.RecordBatch], members: Sequence[tuple[int, int]], seed: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per batch and tree: the tree, the cells, the labels and how often it draws each reading.
+    """Per run and ``(tree, n_trees)``: its index, the cells, the labels and each reading's draws.
 
     A single tree takes each reading once. In a forest the counts are Poisson draws from a hash of
     cell and label, so they are the same in every scan, however the rows are ordered or retried.
     """
-    times = _POISSON_CDF.searchsorted(np.arange(2**_DRAW_BITS) / 2**_DRAW_BITS).astype(float)
-    salts = np.random.SeedSequence(seed).generate_state(n_trees + 1, np.uint64) | 1
+    times = _POISSON_CDF.searchsorted(np.arange(2**_DRAW_BITS) / 2**_DRAW_BITS).astype(np.uint8)
+    sizes = {n_trees for _, n_trees in members} - {1}
+    salts = {n: np.random.SeedSequence(seed).generate_state(n + 1, np.uint64) | 1 for n in sizes}
     for cells, labels in _unpacked(batches):
-        if n_trees == 1:
-            yield 0, cells, labels, np.ones(len(cells))
-            continue
-        hashes = _mixed(_mixed(cells.view(np.uint64) + salts[-1]) ^ labels.view(np.uint64))
-        for tree in range(n_trees):
-            draws = (hashes * salts[tree]) >> (64 - _DRAW_BITS)
-            yield tree, cells, labels, times.take(draws.view(np.int64))
+        cell_bits, label_bits = cells.view(np.uint64), labels.view(np.uint64)
+        hashes = {n: _mixed(_mixed(cell_bits + salts[n][-1]) ^ label_bits) for n in sizes}
+        for index, (tree, n_trees) in enumerate(members):
+            if n_trees == 1:
+                yield index, cells, labels, np.ones(len(cells))
+                continue
+            draws = (hashes[n_trees] * salts[n_trees][tree]) >> (64 - _DRAW_BITS)
+            yield index, cells, labels, _at(times, draws.view(np.int64)).astype(float)
 
 
 def _filled_slots(sums: Sequence[np.ndarray], names: Sequence[str]) -> pa.RecordBatch:
@@ -187,34 +229,41 @@ def _added_up(partial_sums: DataFrame, n_slots: int) -> np.ndarray:
 
 
 def _histograms(
-    binned: DataFrame, roots: list[Branch], leaves: list[Branch], tried: np.ndarray, seed: int
-) -> np.ndarray:
-    """The resampled counts and the sums of labels, each by leaf, feature tried there, and bin."""
-    routers = [_Router(root, leaves) for root in roots]
-    shifts = np.pad(tried.T * _BITS, ((0, 0), (0, 1))).copy()
-    n_slots, per_leaf = tried.size * _BINS, tried.shape[1] * _BINS
+    binned: DataFrame, roots: list[Branch], tried: dict[Branch, np.ndarray], seed: int
+) -> Iterator[tuple[Branch, np.ndarray]]:
+    """Each leaf in ``tried`` with its resampled counts and sums of labels, by feature and bin."""
+    own = {root: [node for node in root.walk() if node in tried] for root in roots}
+    own = {root: leaves for root, leaves in own.items() if leaves}
+    members = [(root.tree, root.n_trees) for root in own]
+    routers = [_Router(root, leaves) for root, leaves in own.items()]
+    # By tree, feature tried and leaf, with a last place for the readings in other leaves.
+    features = (np.transpose([tried[leaf] for leaf in leaves]) for leaves in own.values())
+    shifts = [np.pad(each * _BITS, ((0, 0), (0, 1))).copy() for each in features]
+    firsts = np.cumsum([0, *(each.size * _BINS for each in shifts)])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # As the two parts of a complex number, count and sum are added in one go.
-        sums = np.zeros(n_slots + per_leaf, complex)
-        for tree, cells, labels, weights in _weighted(batches, len(routers), seed):
+        sums = np.zeros(firsts[-1], complex)
+        for tree, cells, labels, weights in _weighted(batches, members, seed):
             places, terms = routers[tree](cells), np.empty(len(cells), complex)
             terms.real, terms.imag = weights, weights * labels
-            starts = places * per_leaf
-            for index, shift in enumerate(shifts):
-                slots = cells >> shift.take(places)
+            starts = places << _BITS
+            for index, shift in enumerate(shifts[tree]):
+                slots = cells >> _at(shift, places)
                 slots &= _BINS - 1
                 slots += starts
-                np.add.at(sums[index * _BINS :], slots, terms)
-        yield _filled_slots([sums.real[:n_slots], sums.imag], ["weight", "total"])
+                np.add.at(sums[firsts[tree] + index * len(shift) * _BINS :], slots, terms)
+        yield _filled_slots([sums.real, sums.imag], ["weight", "total"])
 
     partial_sums = binned.mapInArrow(add, "slot bigint, weight double, total double")
-    return _added_up(partial_sums, n_slots).reshape(2, *tried.shape, _BINS)
+    totals = np.split(_added_up(partial_sums, firsts[-1]), firsts[1:-1], axis=1)
+    for leaves, shift, sums in zip(own.values(), shifts, totals):
+        yield from zip(leaves, np.moveaxis(sums.reshape(2, *shift.shape, _BINS), 2, 0))
 
 
-def _features_tried(leaf: Branch, n_trees: int, seed: int) -> np.ndarray:
+def _features_tried(leaf: Branch, seed: int) -> np.ndarray:
     """All features in a single tree, and a random third of them at each node of a forest."""
-    if n_trees == 1:
+    if leaf.n_trees == 1:
         return np.arange(len(FEATURES))
     shuffled = np.random.default_rng([seed, leaf.tree, leaf.node_id]).permutation(len(FEATURES))
     return np.sort(shuffled[: math.ceil(len(FEATURES) / 3)])
@@ -233,21 +282,24 @@ def _split(leaf: Branch, tried: np.ndarray, sums: np.ndarray, edges: list[list[f
         best, leaf.last_left_bin = divmod(np.argmax(merit >= merit.max() * (1 - _ROUNDING)), _BINS)
         leaf.feature = int(tried[best])
         leaf.threshold = edges[leaf.feature][leaf.last_left_bin]
-        leaf.children = tuple(Branch(leaf.tree, 2 * leaf.node_id + side) for side in (0, 1))
+        child_ids = (2 * leaf.node_id + side for side in (0, 1))
+        leaf.children = tuple(Branch(leaf.tree, leaf.n_trees, node_id) for node_id in child_ids)
 
 
 def _measure(binned: DataFrame, roots: list[Branch], seed: int) -> None:
     """Fill in the ``sums`` of every node."""
     nodes = [node for root in roots for node in root.walk()]
     leaves = [node for node in nodes if not node.children]
-    routers, n_slots = [_Router(root, leaves) for root in roots], len(leaves)
+    own = [[node for node in root.walk() if not node.children] for root in roots]
+    members, n_slots = [(root.tree, root.n_trees) for root in roots], len(leaves)
+    routers, firsts = list(map(_Router, roots, own)), np.cumsum([0, *map(len, own)])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((4, n_slots))
-        for tree, cells, labels, weights in _weighted(batches, len(routers), seed):
+        for tree, cells, labels, weights in _weighted(batches, members, seed):
             places, totals = routers[tree](cells), weights * labels
             for each, terms in zip(sums, (1.0, weights, totals, totals * labels)):
-                np.add.at(each, places, terms)
+                np.add.at(each[firsts[tree] :], places, terms)
         yield _filled_slots(sums, ["n", "weight", "total", "squares"])
 
     schema = "slot bigint, n double, weight double, total double, squares double"
@@ -258,25 +310,31 @@ def _measure(binned: DataFrame, roots: list[Branch], seed: int) -> None:
             node.sums = sum(child.sums for child in node.children)
 
 
-def grow_trees(history: DataFrame, n_trees: int, max_depth: int, seed: int) -> list[Branch]:
-    """The roots of one regression tree or of a random forest, for a stored history with rows."""
+def grow_forests(
+    history: DataFrame, sizes: Sequence[int], max_depth: int, seed: int
+) -> list[list[Branch]]:
+    """The roots of a random forest of each size, for a stored history with rows.
+
+    Size 1 is a plain regression tree. The forests share their bins and scans, and each is the same
+    as if it were grown alone.
+    """
     edges, seed = bin_edges(history), seed % 2**64
     with batching_by_rows(history.sparkSession):
         binned = materialize(_binned(history, edges), "binned", _SMALL_ROW_GROUPS)
     while True:
-        level = roots = [Branch(tree) for tree in range(n_trees)]
+        forests = [[Branch(tree, n_trees) for tree in range(n_trees)] for n_trees in sizes]
+        level = roots = list(chain(*forests))
         for _ in range(max_depth):
             for first in range(0, len(level), _NODES_PER_SCAN):
                 leaves = level[first : first + _NODES_PER_SCAN]
-                tried = np.array([_features_tried(leaf, n_trees, seed) for leaf in leaves])
-                sums = _histograms(binned, roots, leaves, tried, seed)
-                for place, leaf in enumerate(leaves):
-                    _split(leaf, tried[place], sums[:, place], edges)
+                tried = {leaf: _features_tried(leaf, seed) for leaf in leaves}
+                for leaf, sums in _histograms(binned, roots, tried, seed):
+                    _split(leaf, tried[leaf], sums, edges)
             level = [child for node in level for child in node.children]
         _measure(binned, roots, seed)
         if not roots[0].sums[0]:
             raise ValueError("there are no readings to learn from")
         if all(root.sums[1] for root in roots):
-            return roots
+            return forests
         # Copies are drawn together, so among very few distinct readings a tree may draw none.
         seed += 1

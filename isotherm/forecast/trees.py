@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -22,7 +23,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.forecast.histogram_trees import grow_trees
+from isotherm.forecast.histogram_trees import grow_forests
 from isotherm.forecast.history import FEATURES, reading_features, target_features
 from isotherm.forecast.targets import is_answerable
 from isotherm.forecast.tree_export import as_model
@@ -96,30 +97,42 @@ def stored_training_set(stored_history: DataFrame) -> DataFrame:
     return with_features(_arranged(stored_history.select(*_LEARNED)))
 
 
+def _learner(method: str, settings: TreeSettings) -> DecisionTreeRegressor | RandomForestRegressor:
+    common = {"labelCol": "temp_c", "maxDepth": settings.max_depth, "seed": settings.seed}
+    if method == DECISION_TREE:
+        return DecisionTreeRegressor(**common)
+    if method == RANDOM_FOREST:
+        return RandomForestRegressor(numTrees=settings.n_trees, **common)
+    raise ValueError(f"unknown method {method!r}; choose from {METHODS}")
+
+
+def _grown(training: DataFrame, methods: Sequence[str], settings: TreeSettings) -> list[TreeModel]:
+    """A model by each method, all from the same scans of a large training set."""
+    spark, learners = training.sparkSession, [_learner(method, settings) for method in methods]
+    sizes = [settings.n_trees if method == RANDOM_FOREST else 1 for method in methods]
+    forests = grow_forests(training, sizes, settings.max_depth, settings.seed)
+    steps = (partial(as_model, spark, roots, learner) for roots, learner in zip(forests, learners))
+    return run_together(spark, *steps)
+
+
 def fit_model(
     training: DataFrame, method: str, settings: TreeSettings = TreeSettings()
 ) -> TreeModel | None:
     """Fit one of :data:`METHODS` to a training set; ``None`` if there is nothing to learn from."""
-    common = {"labelCol": "temp_c", "maxDepth": settings.max_depth, "seed": settings.seed}
-    if method == DECISION_TREE:
-        learner = DecisionTreeRegressor(**common)
-    elif method == RANDOM_FOREST:
-        learner = RandomForestRegressor(numTrees=settings.n_trees, **common)
-    else:
-        raise ValueError(f"unknown method {method!r}; choose from {METHODS}")
+    learner = _learner(method, settings)
     if training.isEmpty():
         return None
     if "features" in training.columns:
         return learner.fit(training)
-    n_trees = settings.n_trees if method == RANDOM_FOREST else 1
-    roots = grow_trees(training, n_trees, settings.max_depth, settings.seed)
-    return as_model(training.sparkSession, roots, learner)
+    return _grown(training, [method], settings)[0]
 
 
 def fit_models(
     training: DataFrame, methods: Sequence[str] = METHODS, settings: TreeSettings = TreeSettings()
 ) -> dict[str, TreeModel | None]:
-    """Fit several methods side by side on one training set."""
+    """Fit several methods side by side on one training set, sharing the scans of a large one."""
+    if methods and "features" not in training.columns and not training.isEmpty():
+        return dict(zip(methods, _grown(training, methods, settings)))
     steps = [lambda method=method: fit_model(training, method, settings) for method in methods]
     return dict(zip(methods, run_together(training.sparkSession, *steps)))
 

@@ -25,10 +25,10 @@ def holdout_errors(
     The baseline always predicts the mean training label. No rows if either set is empty.
     """
     earlier = F.col("obs_date") < training_end
-    training = history.where(earlier)
+    training = trees.training_set(history.where(earlier))
     models, (n_train, mean_label) = run_together(
         history.sparkSession,
-        lambda: trees.fit_models(trees.training_set(training), settings=settings),
+        lambda: trees.fit_models(training, settings=settings),
         lambda: training.agg(F.count("*"), F.avg("temp_c")).collect()[0],
     )
 

@@ -71,13 +71,15 @@ def skew_safe_join(
     keys: list[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
+    hash_below: int = 0,
 ) -> DataFrame:
     """Join large ``rows`` to ``lookup`` without sending all rows of a key to one task.
 
     The lookup is broadcast if its size is within the session's broadcast threshold. Otherwise
     the rows of frequent keys are dealt out to shards, and only those keys' lookup rows are
     repeated for each shard. Measuring evaluates the lookup once more, so checkpoint a costly
-    one first, or pass ``lookup_bytes`` if a bound is known.
+    one first, or pass ``lookup_bytes`` if a bound is known. Tasks hold their share of a lookup
+    of under ``hash_below`` bytes in memory, which spares sorting the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
@@ -85,10 +87,13 @@ def skew_safe_join(
         lookup_bytes = measured_bytes(lookup)
     if fits_broadcast(rows.sparkSession, lookup_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    strategy = "shuffle_hash" if lookup_bytes < hash_below else "merge"
+    return _salted_join(rows, lookup, keys, how, strategy)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, strategy: str
+) -> DataFrame:
     n_shards = max(2, min(shuffle_width(rows.sparkSession), _MAX_SHARDS))
     # A hash depends on the type, and the two sides must agree on which keys are hot.
     fingerprint = F.xxhash64(*(F.col(key).try_cast(lookup.schema[key].dataType) for key in keys))
@@ -99,7 +104,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     # Dealing by input partition also splits exact copies, and a retried task deals the same way.
     shard = F.when(is_hot, F.spark_partition_id() % n_shards).otherwise(0)
     shards = F.sequence(F.lit(0), F.when(is_hot, n_shards - 1).otherwise(0))
-    repeated = lookup.withColumn(_SHARD, F.explode(shards)).hint("merge")
+    repeated = lookup.withColumn(_SHARD, F.explode(shards)).hint(strategy)
     return rows.withColumn(_SHARD, shard).join(repeated, [*keys, _SHARD], how).drop(_SHARD)
 
 

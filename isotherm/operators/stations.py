@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import in_range
 from isotherm.operators.joins import skew_safe_join
 
+# Over a million positions, which one task could hash even if they all came to it.
+_MAX_HASHED_BYTES = 64 << 20
+
 STATION_INVENTORY = """
 SELECT station,
        count_if(source = 'temperature') AS n_temperature,
@@ -43,7 +46,7 @@ def region_members(region_stations: DataFrame) -> DataFrame:
 
 def with_position(readings: DataFrame, positions: DataFrame) -> DataFrame:
     """Readings with their station's ``lat`` and ``lon``, without those of unknown stations."""
-    return skew_safe_join(readings, positions, ["station"])
+    return skew_safe_join(readings, positions, ["station"], hash_below=_MAX_HASHED_BYTES)
 
 
 def of_unknown_stations(readings: DataFrame, positions: DataFrame) -> DataFrame:

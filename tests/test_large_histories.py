@@ -1,6 +1,9 @@
 """Trees over histories that are too large to cache. All readings are made up for the tests."""
 
+from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -55,6 +58,26 @@ def uncached(spark, data_dir, monkeypatch):
         yield lambda name: catalog.queries()[name](spark, data_dir).toPandas()
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """How often the scanning learner has started each of its passes over a history."""
+    counts = Counter()
+
+    def counted(name, step, *arguments):
+        counts[name] += 1
+        return step(*arguments)
+
+    for name in ("bin_edges", "_binned", "_histograms", "_measure"):
+        step = getattr(histogram_trees, name)
+        monkeypatch.setattr(histogram_trees, name, partial(counted, name, step))
+    return counts
+
+
+def assert_passes_of_one_model(passes):
+    assert passes["bin_edges"] == passes["_binned"] == passes["_measure"] == 1
+    assert passes["_histograms"] <= trees.TreeSettings().max_depth
+
+
 def fit(history, method, settings=trees.TreeSettings(4)):
     spark = history.sparkSession
     model = trees.fit_model(trees.training_set(history), method, settings)
@@ -94,6 +117,39 @@ def test_a_forest_counts_every_reading_however_they_are_partitioned(spark, data_
     np.testing.assert_allclose(rows.forest_c, np.mean(each, axis=0))
 
 
+def test_models_that_share_their_scans_equal_those_grown_alone(spark, data_dir, uncached):
+    history, settings = inputs.history(spark, data_dir), trees.TreeSettings(3)
+    for method, model in trees.fit_models(trees.training_set(history), settings=settings).items():
+        path = trees.save_model(spark, model, scratch_folder(spark, method))
+        assert_same_nodes(trees.read_nodes(spark, path), fit(history, method, settings)[1])
+
+
+@pytest.mark.parametrize("max_boxes", [1, 50, 2**16])
+def test_cells_reach_the_leaf_that_the_rules_name(max_boxes, monkeypatch):
+    monkeypatch.setattr(histogram_trees, "_MAX_BOXES", max_boxes)
+    random, root = np.random.default_rng(2), histogram_trees.Branch(0, 1)
+    for node in root.walk():
+        if node.node_id < 8 or (node.node_id < 2**10 and random.random() < 0.8):
+            node.feature, node.last_left_bin = random.integers([6, 31]).tolist()
+            node.children = tuple(replace(node, node_id=2 * node.node_id + n) for n in (0, 1))
+    leaves = [node for node in root.walk() if not node.children][::2]
+    bins, expected = random.integers(32, size=(2000, 6)), []
+    for row in bins.tolist():
+        node = root
+        while node.children:
+            node = node.children[row[node.feature] > node.last_left_bin]
+        expected.append(leaves.index(node) if node in leaves else len(leaves))
+    assert histogram_trees._Router(root, leaves)(bins @ 32 ** np.arange(6)).tolist() == expected
+
+
+def test_readings_get_their_position_unsorted(spark, data_dir, no_broadcast, capsys):
+    history = inputs.history(spark, data_dir)
+    history.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert history.count() == len(HOURS)
+
+
 def test_equal_labels_are_not_split_and_one_reading_is_enough(spark, data_dir, uncached):
     history = inputs.history(spark, data_dir).withColumn("temp_c", F.lit(0.1))
     root = trees.Node(1, 1, None, None, 108, 0.1)
@@ -137,6 +193,11 @@ def test_holdout_errors_cache_no_history(uncached):
     assert (errors.rmse_c < errors.baseline_rmse_c).all()
 
 
+def test_holdout_errors_scan_once_for_both_models(uncached, passes):
+    assert len(uncached("model_holdout_errors")) == 2
+    assert_passes_of_one_model(passes)
+
+
 def test_tuning_caches_no_history(uncached):
     errors = uncached("tune_tree_depth")
     assert len(errors) == 8 and set(errors.n_train + errors.n_test) == {108}
