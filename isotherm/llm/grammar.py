@@ -18,6 +18,8 @@ _MIN_GAIN = 0.01
 _MARK_EVERY = 256
 _TABLE_BITS = 18
 _MAX_PASS_RULES = 1 << 15
+# Few enough for a processor's cache.
+_PAIRS_PER_SEARCH = 1 << 14
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -79,10 +81,12 @@ def _rank_pairs(sequence: np.ndarray, n_ranks: int) -> np.ndarray:
     wide = np.dtype(f"u{bits // 8}").type
     pairs = sequence[:-1].astype(wide) << wide(bits // 2) | sequence[1:]
     ordered = np.sort(pairs)
-    firsts = np.flatnonzero(changes(ordered))
-    counts = np.diff(firsts, append=len(pairs))
-    frequent = np.flatnonzero(counts >= _MIN_USES)
-    chosen = ordered[firsts[frequent[np.argsort(counts[frequent], kind="stable")[-n_ranks:]]]]
+    # Shifted against themselves, the sorted pairs agree only where they are frequent.
+    later = ordered[_MIN_USES - 1 :]
+    frequent = later[later == ordered[: len(later)]]
+    firsts = np.flatnonzero(changes(frequent))
+    counts = np.diff(firsts, append=len(frequent))
+    chosen = frequent[firsts[np.argsort(counts, kind="stable")[-n_ranks:]]]
 
     def slots(keys: np.ndarray) -> np.ndarray:
         mixed = keys * wide(_GOLDEN_RATIO >> (64 - bits))
@@ -91,8 +95,12 @@ def _rank_pairs(sequence: np.ndarray, n_ranks: int) -> np.ndarray:
     # A pair that loses its slot to a more frequent one waits for the next pass.
     table = np.zeros(1 << _TABLE_BITS, np.uint16)
     np.maximum.at(table, slots(chosen), np.arange(1, len(chosen) + 1, dtype=np.uint16))
-    ranks = table.take(slots(pairs))
-    return ranks * (np.insert(chosen, 0, 0).take(ranks) == pairs)
+    ranks, by_rank = np.empty(len(pairs), np.uint16), np.insert(chosen, 0, 0)
+    for first in range(0, len(pairs), _PAIRS_PER_SEARCH):
+        some = pairs[first : first + _PAIRS_PER_SEARCH]
+        found = table.take(slots(some), mode="wrap")
+        ranks[first : first + len(some)] = found * (by_rank.take(found, mode="wrap") == some)
+    return ranks
 
 
 def _places_to_replace(ranks: np.ndarray) -> np.ndarray:
@@ -112,7 +120,7 @@ def compress(ids: np.ndarray) -> Grammar:
     used = np.bincount(ids) > 0
     terminals = np.flatnonzero(used).astype("<u4")
     kind = np.uint16 if len(terminals) <= 3 << 14 else np.uint32
-    sequence = (np.cumsum(used) - 1).astype(kind).take(ids)
+    sequence = (np.cumsum(used) - 1).astype(kind).take(ids, mode="wrap")
     rules, lengths = np.zeros((0, 2), kind), np.ones(len(terminals), np.int64)
     while room := (np.iinfo(kind).max + 1 - len(lengths)) // 2:
         ranks = _rank_pairs(sequence, min(room, _MAX_PASS_RULES))
@@ -122,7 +130,9 @@ def compress(ids: np.ndarray) -> Grammar:
         example[winners] = places
         new_rules = sequence[example[example >= 0, None] + np.arange(2)]
         sequence[places] = (len(lengths) - 1 + np.cumsum(example >= 0)).astype(kind)[winners]
-        sequence = np.delete(sequence, places + 1)
+        stays = np.ones(len(sequence), bool)
+        stays[1:][places] = False
+        sequence = sequence.take(np.flatnonzero(stays), mode="wrap")
         rules = np.concatenate([rules, new_rules])
         lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1)])
         if len(places) <= _MIN_GAIN * len(sequence):

@@ -6,8 +6,11 @@ a word boundary, texts are cut there, and the ids of known words are looked up i
 
 from __future__ import annotations
 
+import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +22,17 @@ from tokenizers import Tokenizer
 
 from isotherm.llm.arrays import offsets_of
 
-#: Each batch hashes the known words again, so an encoder is best given large ones.
+#: Each batch hashes the known long words again, so an encoder is best given large ones.
 ENCODER_BATCH_BYTES = 8 << 20
 
 _MAX_KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 512
+_WORDS_PER_RUN = 8
+_WORDS_PER_SEARCH = 1 << 13
+_SHORT_BYTES = 15
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# A space or line break, then visible ASCII but apostrophes, or Latin, Greek or Cyrillic letters.
+_PLAIN_WORD = r"^[ \n][!-&(-~À-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+$"
 # Ids must not change when this is cut into words, or else the tokenizer gets whole texts.
 _PROBE = "It's 4.5 km, in the  End.\n\nNew York , they're...\tcafé Σ, 日本語 of the x  y.\nz. "
 
@@ -66,6 +75,136 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _byte_chars() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    chars = np.arange(256, dtype="<u2")
+    hidden = (chars <= 0x20) | ((chars >= 0x7F) & (chars <= 0xA0)) | (chars == 0xAD)
+    chars[hidden] = 256 + np.arange(hidden.sum())
+    return chars
+
+
+class _PlainWords:
+    """A byte-level tokenizer without its splitting rules, which cost several times its merges.
+
+    In plain words those rules split only between letters, digits, signs and spaces. That changes
+    no id unless some token holds the two bytes on either side, and such words are not taken.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, vocabulary: dict[str, int]) -> None:
+        self._tokenizer, self._chars = Tokenizer(tokenizer.model), _byte_chars()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        listed = np.frombuffer(" ".join(vocabulary).encode("utf-32-le"), "<u4").clip(max=511)
+        in_a_token = np.zeros((512, 512), bool)
+        in_a_token[listed[:-1], listed[1:]] = True
+        kinds = np.zeros(256, int)
+        for kind, (low, high) in zip([1, 1, 1, 2, 3], [b"AZ", b"az", b"\x80\xff", b"09", b"\0 "]):
+            kinds[low : high + 1] = kind
+        self._needs_split = in_a_token[np.ix_(self._chars, self._chars)] & (kinds[:, None] != kinds)
+        self._needs_split[ord(" ")] = False
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> _PlainWords | None:
+        """``None`` unless the tokenizer merges bytes alike wherever in a word they stand."""
+        definition = json.loads(tokenizer.to_str())
+        model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+        by_word = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        is_exact = (
+            (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+            and not (definition["normalizer"] or splitter["add_prefix_space"])
+            and not any(map(model.get, by_word))
+            and all(token["special"] for token in definition["added_tokens"])
+            and all(chr(char) in model["vocab"] for char in _byte_chars())
+        )
+        return cls(tokenizer, model["vocab"]) if is_exact else None
+
+    def takes(self, words: pa.Array) -> np.ndarray:
+        """Which words keep their ids, alone or followed by other such words."""
+        content, offsets = _bytes_of(words)
+        needs_split = np.zeros(len(content), bool)
+        needs_split[:-1] = self._needs_split[content[:-1], content[1:]]
+        lasts = offsets[1:] - 1
+        needs_split[lasts] = self._needs_split[:, list(b" \n")].any(axis=1)[content[lasts]]
+        is_plain = np.array(pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD))
+        is_plain[np.searchsorted(lasts, np.flatnonzero(needs_split))] = False
+        return is_plain
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """Each word's ids."""
+        content, offsets = _bytes_of(words)
+        text = self._chars.take(content).tobytes().decode("utf-16-le")
+        cuts = [*offsets[:-1:_WORDS_PER_RUN].tolist(), len(text)]
+        runs, ids = [text[start:end] for start, end in pairwise(cuts)], []
+        for encoding in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False):
+            ids += encoding.ids
+        ids = np.array(ids, "<u4")
+        return _slices(ids, 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+class _ShortWords:
+    """The ids of words of up to 15 bytes, in a hash table that lasts from batch to batch.
+
+    A word's bytes and length are its two 64-bit keys, so a match is exact. Frequent words are met
+    early, so a word keeps its slot, and a later one for that slot is tokenised once per batch.
+    """
+
+    def __init__(self, max_bytes: int) -> None:
+        self._bits = max((max_bytes // 12).bit_length() - 1, 1)
+        self._table = np.zeros(1 << self._bits, np.int32)
+        self._room = max_bytes - self._table.nbytes
+        # Free slots point to entry 0, whose keys match no word.
+        self._keys = np.zeros((1, 2), np.uint64)
+        self.ids = pa.array([b""], pa.large_binary())
+
+    def _hashed(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's slot and its two keys. A longer word's keys match no short one's."""
+        content, offsets = _bytes_of(words)
+        padded = np.concatenate([content, np.zeros(16, np.uint8)])
+        eights = np.ndarray(len(content) + 8, "<u8", padded, strides=1)
+        starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _SHORT_BYTES + 1)
+        head = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        tail = eights[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
+        tail |= lengths.view(np.uint64) << 56
+        mixed = (head ^ head >> 29) + tail * np.uint64(0xBF58476D1CE4E5B9)
+        slots = mixed * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._bits
+        return slots.view(np.int64), head, tail
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in ``ids``, or 0 if it is not known."""
+        places = np.empty(len(words), np.int32)
+        for first in range(0, len(words), _WORDS_PER_SEARCH):
+            slots, head, tail = self._hashed(words.slice(first, _WORDS_PER_SEARCH))
+            found = self._table[slots]
+            heads, tails = self._keys.take(found, axis=0).T
+            places[first : first + len(found)] = found * ((heads == head) & (tails == tail))
+        return places
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember those of some distinct short words that find a free slot, while room lasts."""
+        slots, *keys = self._hashed(words)
+        firsts = np.sort(np.unique(slots, return_index=True)[1])
+        new = firsts[self._table[slots[firsts]] == 0]
+        needed = offsets_of(pc.binary_length(ids).to_numpy()[new] + 24)
+        new = new[needed[1:] <= self._room]
+        if len(new):
+            self._room -= needed[len(new)]
+            self._table[slots[new]] = len(self.ids) + np.arange(len(new))
+            self._keys = np.concatenate([self._keys, np.stack(keys, axis=1)[new]])
+            self.ids = pa.concat_arrays([self.ids, ids.take(new)])
+
+
+def _either(words: pa.Array, chosen: np.ndarray, first: Callable, other: Callable) -> pa.Array:
+    """Each word's ids, from ``first`` for the ``chosen`` words and from ``other`` for the rest."""
+    ids = first(words.filter(chosen)), other(words.filter(~chosen))
+    places = np.where(chosen, np.cumsum(chosen), len(ids[0]) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays(ids).take(places)
+
+
+def _in_calls(tokenize: Callable, words: pa.Array) -> pa.Array:
+    calls = (words.slice(at, _WORDS_PER_CALL) for at in range(0, len(words), _WORDS_PER_CALL))
+    return pa.concat_arrays([words[:0], *map(tokenize, calls)])
+
+
 class Encoder:
     """A tokenizer with a bounded memory of words. Special tokens' strings are ordinary text."""
 
@@ -74,7 +213,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._max_known_bytes = max_known_bytes
+        self._plain = _PlainWords.of(self._tokenizer)
+        self._max_long_bytes = max_known_bytes // 4
+        self._short = _ShortWords(max_known_bytes - self._max_long_bytes)
         self._words = self._ids = pa.array([], pa.large_binary())
         self.cuts_words = True
         probe, _ = self._cut(pa.array([_PROBE]))
@@ -102,20 +243,38 @@ class Encoder:
         word_ends = offsets_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy())
         return _slices(np.array(ids, "<u4"), 4 * np.searchsorted(token_ends, word_ends, "right"))
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _tokenize_new(self, words: pa.Array) -> pa.Array:
+        in_full = partial(_in_calls, self._tokenize)
+        if self._plain is None:
+            return in_full(words)
+        return _either(words, self._plain.takes(words), partial(_in_calls, self._plain), in_full)
+
+    def _learn_short(self, words: pa.Array) -> pa.Array:
+        ids = self._tokenize_new(words)
+        self._short.add(words, ids)
+        return ids
+
+    def _look_up_long(self, words: pa.Array) -> pa.Array:
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known = coded.dictionary
-        calls = range(n_known, len(known), _WORDS_PER_CALL)
-        new_ids = (self._tokenize(known[first : first + _WORDS_PER_CALL]) for first in calls)
-        self._words, self._ids = known, pa.concat_arrays([self._ids, *new_ids])
+        new_ids = self._tokenize_new(coded.dictionary[n_known:])
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
         found = self._ids.take(coded.indices[n_known:])
         # Frequent words are met early, so the latest are the ones to forget.
-        while self._words.nbytes + self._ids.nbytes > self._max_known_bytes:
+        while self._words.nbytes + self._ids.nbytes > self._max_long_bytes:
             n_kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
         return found
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places, known = self._short.find(words), self._short.ids
+        missing = np.flatnonzero(places == 0)
+        coded = words.take(missing).dictionary_encode()
+        is_short = pc.binary_length(coded.dictionary).to_numpy() <= _SHORT_BYTES
+        others = _either(coded.dictionary, is_short, self._learn_short, self._look_up_long)
+        places[missing] = len(known) + coded.indices.to_numpy()
+        return pa.concat_arrays([known, others]).take(places)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and every text's offset in them."""
         words, first_words = self._cut(texts)

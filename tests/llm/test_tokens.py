@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from isotherm.llm.queries import PACKING_TOKENIZER, SHARD_TOKENIZER
 from isotherm.llm.tokens import Encoder, tokenizer_file
@@ -41,3 +41,41 @@ def test_ids_are_those_of_the_whole_texts(tokenizer, texts):
 def test_words_are_cut_only_for_tokenizers_that_allow_it():
     assert pair(PACKING_TOKENIZER)[0].cuts_words and pair(SHARD_TOKENIZER)[0].cuts_words
     assert not pair(SHARD_TOKENIZER, True)[0].cuts_words
+
+
+def assert_plain_ids(encoder, plain, texts):
+    ids, bounds = encoder.encode(pa.array(texts), 7)
+    expected = [[*plain.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_plain_words_skip_the_splitting_rules_and_are_tokenised_once(monkeypatch):
+    encoder = Encoder(Path(tokenizer_file(SHARD_TOKENIZER)).read_text())
+    texts = [" the café\nopens at 9:30", " Σοφία и x86_64"]
+    monkeypatch.setattr(encoder, "_tokenize", lambda _: pytest.fail("words were split by rule"))
+    assert_plain_ids(encoder, pair(SHARD_TOKENIZER)[1], texts)
+    assert encoder._short.find(encoder._cut(pa.array(texts))[0]).all()
+
+
+def test_any_two_characters_in_a_word_keep_their_ids():
+    chars = [*map(chr, range(128)), *"ª×÷ÀßéÿĀſΑΣώЀяџ’”…日"]
+    texts = [f"x {a}{b}\n{a}{b} th{a}{b}s {a}{a}{b}{b}" for a in chars for b in chars]
+    assert_plain_ids(*pair(SHARD_TOKENIZER), texts)
+
+
+@pytest.mark.parametrize("merge", [("q", "7"), ("q", "Ġ"), ("Ċ", "q"), ("7", "!")])
+def test_a_merge_across_a_split_is_never_applied(merge):
+    # A made-up vocabulary with one token that its own splitting rules rule out.
+    tokens = [*pre_tokenizers.ByteLevel.alphabet(), "".join(merge)]
+    plain = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, [merge]))
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert_plain_ids(Encoder(plain.to_str()), plain, [" aq b q7\nqa 7! c"])
+
+
+@pytest.mark.parametrize("max_known_bytes", [0, 300, 1 << 20])
+def test_remembered_words_are_told_apart_by_every_byte(max_known_bytes):
+    plain = pair(SHARD_TOKENIZER)[1]
+    encoder = Encoder(plain.to_str(), max_known_bytes)
+    words = ["a" * n + end for n in range(20) for end in ("", "b", "q", "\0", "\0\0", "\x0f")]
+    for texts in (words, words[::-1]):
+        assert_plain_ids(encoder, plain, texts)
