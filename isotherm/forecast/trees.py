@@ -245,6 +245,16 @@ def feature_importances(spark: SparkSession, path: str) -> dict[str, float]:
     return {feature: removed.get(index, 0.0) / total for index, feature in enumerate(FEATURES)}
 
 
+def leaf_labels(spark: SparkSession, path: str) -> DataFrame:
+    """``leaf, n, mean, variance`` of a saved tree's training labels, as in :func:`with_leaf`."""
+    leaves = _saved_nodes(spark, path).where(F.col("leftChild") < 0)
+    # Spark ML saves an impurity of -1 for a leaf that it could not split, but its sums are right.
+    variance = F.col("impurityStats")[2] / F.col("impurityStats")[0] - F.col("prediction") ** 2
+    found = leaves.select("id", "rawCount", "prediction", F.greatest(variance, F.lit(0.0)))
+    rows = ((leaf, *row[1:]) for leaf, row in enumerate(sorted(found.collect())))
+    return small_table(spark, rows, "leaf int, n bigint, mean double, variance double")
+
+
 def read_nodes(spark: SparkSession, path: str) -> list[Node]:
     """The nodes of a saved tree or forest, each tree from its root and from left to right.
 

@@ -69,7 +69,8 @@ def _fold_errors(
     """Grow one tree to the greatest depth outside a fold, and measure it cut at every depth.
 
     Trees grow greedily from the root, so the top of a deep tree is the shallow tree. Cut at
-    depth 0 it predicts the mean training label, which is the baseline.
+    depth 0 it predicts the mean training label, which is the baseline. The tree knows its training
+    labels by leaf, so only the fold's own readings pass through it.
     """
     spark = readings.sparkSession
     in_fold = F.pmod(F.year("obs_date"), F.lit(n_folds)) == fold
@@ -87,14 +88,18 @@ def _fold_errors(
     ]
     n = F.col("n")
     squared_error = F.col("variance") + (F.col("mean") - F.col("value")) ** 2
-    measured = (
-        trees.with_leaf(readings, tree)
-        .groupBy("leaf", in_fold.alias("tested"))
+    tested = (
+        trees.with_leaf(readings.where(in_fold), tree)
+        .groupBy("leaf")
         .agg(
             F.count("*").alias("n"),
             F.avg("temp_c").alias("mean"),
             F.var_pop("temp_c").alias("variance"),
+            F.lit(True).alias("tested"),
         )
+    )
+    measured = (
+        tested.unionByName(trees.leaf_labels(spark, path).withColumn("tested", F.lit(False)))
         .join(F.broadcast(small_table(spark, cuts, "leaf int, depth int, value double")), "leaf")
         .groupBy("depth", "tested")
         .agg(F.sum(n).alias("n"), F.sqrt(F.sum(n * squared_error) / F.sum(n)).alias("rmse"))

@@ -205,6 +205,27 @@ def test_tuning_caches_no_history(uncached):
     assert by_depth[12] < by_depth[6] and (errors.test_rmse_c < errors.baseline_rmse_c / 2).all()
 
 
+def test_tuning_sends_each_reading_through_one_tree(uncached, monkeypatch):
+    with_leaf, routed = trees.with_leaf, []
+
+    def count_and_route(readings, tree):
+        routed.append(readings.count())
+        return with_leaf(readings, tree)
+
+    monkeypatch.setattr(trees, "with_leaf", count_and_route)
+    errors = uncached("tune_tree_depth")
+    assert sorted(routed) == sorted(set(errors.n_test)) == [36, 72]
+
+
+@pytest.mark.parametrize("max_cached_rows", ["0", "1000"])
+def test_a_leaf_that_cannot_be_split_keeps_its_variance(spark, max_cached_rows):
+    rows = [(DAYS[0], hour, 60.0, 12.0, value) for hour, value in [(0, 1.0), (0, 5.0), (6, 9.0)]]
+    schema = "obs_date date, obs_hour int, lat double, lon double, temp_c double"
+    with configured(spark, trees.CACHE_SETTING, max_cached_rows):
+        path, _ = fit(small_table(spark, rows, schema), trees.DECISION_TREE)
+    assert sorted(trees.leaf_labels(spark, path).collect()) == [(0, 2, 3.0, 4.0), (1, 1, 9.0, 0.0)]
+
+
 def test_bulk_scoring_caches_no_history(uncached):
     answers = uncached("ml_score_targets")
     assert list(answers.scored) == [True, True] and answers.random_forest_c.nunique() == 1
