@@ -163,13 +163,13 @@ def save_fitted(
 
     Returns where each model is, or ``None`` if the set is empty and nothing was saved.
     """
-    spark = training.sparkSession
+    spark, models = training.sparkSession, trees.fit_models(training, list(paths), settings)
 
-    def fit_and_save(method: str) -> str | None:
-        model = trees.fit_model(training, method, settings)
+    def save(method: str) -> str | None:
+        model = models[method]
         return None if model is None else trees.save_model(spark, model, paths[method])
 
-    return dict(zip(paths, run_together(spark, *(partial(fit_and_save, m) for m in paths))))
+    return dict(zip(paths, run_together(spark, *(partial(save, m) for m in paths))))
 
 
 def training_job(

@@ -232,6 +232,11 @@ def test_bulk_scoring_caches_no_history(uncached):
     assert answers.decision_tree_c.between(5, 11).all()
 
 
+def test_bulk_scoring_scans_once_for_both_models(uncached, passes):
+    assert list(uncached("ml_score_targets").scored) == [True, True]
+    assert_passes_of_one_model(passes)
+
+
 def test_forecasts_for_places_cache_no_history(uncached):
     forecasts = uncached("forecast_places_job")
     assert list(forecasts.target_hour) == list(range(24, 2, -2))
