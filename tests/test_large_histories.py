@@ -243,6 +243,11 @@ def test_forecasts_for_places_cache_no_history(uncached):
     assert forecasts.decision_tree_c.between(5, 11).all() and forecasts.notna().all(axis=None)
 
 
+def test_forecasts_for_places_scan_once_for_both_models(uncached, passes):
+    assert len(uncached("forecast_places_job").dropna()) == 11
+    assert_passes_of_one_model(passes)
+
+
 def test_comparing_methods_caches_no_history(uncached):
     errors = uncached("compare_forecast_methods")
     # The kernels weigh earlier hours only, so hour 0 has no case.
