@@ -255,6 +255,11 @@ def test_comparing_methods_caches_no_history(uncached):
     assert (errors.decision_tree_rmse_c < 5).all()
 
 
+def test_comparing_methods_scans_once_for_both_models(uncached, passes):
+    assert len(uncached("compare_forecast_methods").dropna()) == 2
+    assert_passes_of_one_model(passes)
+
+
 def test_training_from_text_caches_no_history(uncached):
     record = uncached("train_models_job").set_index("feature")
     assert len(record) == 12 and set(record.n_train) == {72}
