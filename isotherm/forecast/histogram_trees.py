@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.forecast import bundles
+from isotherm.forecast.bundles import BLOCK, as_blocks, distinct_dates, from_blocks
 from isotherm.forecast.history import FEATURES, reading_features
 from isotherm.session import batching_by_rows, materialize
 
@@ -28,12 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BITS = 5
 _BINS = 2**_BITS
 _CELL_BITS = _BITS * len(FEATURES)
-_BLOCK = 256
 _READINGS_PER_RUN = 8000
 # The top of a tree is one lookup while its splits cut the cells into at most this many boxes.
 _MAX_BOXES = 2**16
-# Each scan waits for its slowest task, and tasks can only be as even as the row groups are small.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+# Spark does not split a file that fits one task, so one large file too many would double a scan.
+_SMALL_FILES = {**bundles.SMALL_ROW_GROUPS, "maxRecordsPerFile": "2048"}
 # A level with more nodes than this takes several scans.
 _NODES_PER_SCAN = 8192
 # Sums depend a little on the order of their terms, which must not decide a split.
@@ -64,12 +65,17 @@ class Branch:
             yield from child.walk()
 
 
+def _value_counts(history: DataFrame) -> DataFrame:
+    if bundles.is_bundled(history):
+        return bundles.value_counts(history)
+    sets = [["obs_date"], ["obs_hour"], ["lat", "lon"]]
+    return history.groupingSets(sets, *chain(*sets)).agg(F.count("*").alias("n"))
+
+
 def bin_edges(history: DataFrame) -> list[list[float]]:
     """Per feature, the thresholds between up to 32 bins of about equally many readings."""
-    sets = [["obs_date"], ["obs_hour"], ["lat", "lon"]]
     values = (
-        history.groupingSets(sets, *(name for names in sets for name in names))
-        .agg(F.count("*").alias("n"))
+        _value_counts(history)
         .select("n", F.posexplode(F.array(*reading_features())).alias("feature", "value"))
         .dropna()
         .groupBy("feature", "value")
@@ -97,32 +103,39 @@ def _binned(history: DataFrame, edges: list[list[float]]) -> DataFrame:
     Passing a row to Python costs more than all that a scan does with a reading, hence the blocks.
     """
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            bins = (np.searchsorted(each, batch[i].to_numpy()) for i, each in enumerate(edges))
-            cells = sum(found << _BITS * i for i, found in enumerate(bins))
-            blocks = [
-                [values[at : at + _BLOCK].tobytes() for at in range(0, len(batch), _BLOCK)]
-                for values in (cells.astype("<i4"), batch["temp_c"].to_numpy().astype("<f8"))
-            ]
-            yield pa.record_batch(blocks, ["cells", "labels"])
+    def bits(features: Iterable[np.ndarray], first: int = 0) -> np.ndarray:
+        found = ((i, np.searchsorted(edges[i], each)) for i, each in enumerate(features, first))
+        return sum(bins.astype("<i4") << _BITS * i for i, bins in found)
+
+    def blocks(cells: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+        starts = np.arange(0, len(cells), BLOCK)
+        columns = [as_blocks(cells, starts), as_blocks(labels, starts)]
+        return pa.record_batch(columns, ["cells", "labels"])
 
-    readings = history.select(*reading_features(), "temp_c")
-    return readings.mapInArrow(pack, "cells binary, labels binary")
+    def pack_readings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            *features, labels = (each.to_numpy() for each in batch.columns)
+            yield blocks(bits(features), labels.astype("<f8"))
 
+    def pack_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            dates, places = distinct_dates(batch)
+            cells = _at(bits(dates), places)
+            cells += bits([from_blocks(batch["hours"], "<i4")], FEATURES.index("hour"))
+            sizes, *position = (batch[name].to_numpy() for name in ("n", "lat", "lon"))
+            cells += bits(position, FEATURES.index("lat")).repeat(sizes)
+            yield blocks(cells, from_blocks(batch["labels"], "<f8"))
 
-def _joined(blocks: pa.Array, kind: str) -> np.ndarray:
-    """The numbers in a column of blocks, without a copy."""
-    blocks = blocks.cast(pa.large_binary())
-    _, offsets, content = blocks.buffers()
-    offsets = np.frombuffer(offsets, np.int64, blocks.offset + len(blocks) + 1)[blocks.offset :]
-    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]].view(kind)
+    schema = "cells binary, labels binary"
+    if bundles.is_bundled(history):
+        return history.mapInArrow(pack_bundles, schema)
+    return history.select(*reading_features(), "temp_c").mapInArrow(pack_readings, schema)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cells and labels, in runs short enough for a processor's cache."""
     for batch in filter(len, batches):
-        cells, labels = _joined(batch["cells"], "<i4"), _joined(batch["labels"], "<f8")
+        cells, labels = from_blocks(batch["cells"], "<i4"), from_blocks(batch["labels"], "<f8")
         for at in range(0, len(cells), _READINGS_PER_RUN):
             run = slice(at, at + _READINGS_PER_RUN)
             yield cells[run].astype(np.int64), labels[run]
@@ -313,14 +326,14 @@ def _measure(binned: DataFrame, roots: list[Branch], seed: int) -> None:
 def grow_forests(
     history: DataFrame, sizes: Sequence[int], max_depth: int, seed: int
 ) -> list[list[Branch]]:
-    """The roots of a random forest of each size, for a stored history with rows.
+    """The roots of a random forest of each size, for a stored history of readings or bundles.
 
     Size 1 is a plain regression tree. The forests share their bins and scans, and each is the same
     as if it were grown alone.
     """
     edges, seed = bin_edges(history), seed % 2**64
     with batching_by_rows(history.sparkSession):
-        binned = materialize(_binned(history, edges), "binned", _SMALL_ROW_GROUPS)
+        binned = materialize(_binned(history, edges), "binned", _SMALL_FILES)
     while True:
         forests = [[Branch(tree, n_trees) for tree in range(n_trees)] for n_trees in sizes]
         level = roots = list(chain(*forests))

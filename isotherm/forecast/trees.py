@@ -23,10 +23,12 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.forecast.bundles import located_bundles
 from isotherm.forecast.histogram_trees import grow_forests
-from isotherm.forecast.history import FEATURES, reading_features, target_features
+from isotherm.forecast.history import FEATURES, located_history, reading_features, target_features
 from isotherm.forecast.targets import is_answerable
 from isotherm.forecast.tree_export import as_model
+from isotherm.operators.readings import timed
 from isotherm.session import checkpoint, materialize, run_together, small_table
 from isotherm.sources.files import Files, draft_of
 
@@ -59,8 +61,12 @@ def _with_vector(rows: DataFrame, features: list[Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
+def _max_cached_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(CACHE_SETTING, str(_MAX_CACHED_ROWS)))
+
+
 def _fits_cache(stored: DataFrame) -> bool:
-    return stored.count() <= int(stored.sparkSession.conf.get(CACHE_SETTING, str(_MAX_CACHED_ROWS)))
+    return stored.count() <= _max_cached_rows(stored.sparkSession)
 
 
 def _arranged(stored: DataFrame) -> DataFrame:
@@ -97,6 +103,19 @@ def stored_training_set(stored_history: DataFrame) -> DataFrame:
     return with_features(_arranged(stored_history.select(*_LEARNED)))
 
 
+def archive_training_set(temperature: DataFrame, positions: DataFrame, before: date) -> DataFrame:
+    """:func:`training_set` for an archive's located history before a date, for fitting only.
+
+    A large one stays in bundles, so its readings are never shuffled or joined one by one.
+    """
+    if not _fits_cache(temperature):
+        bundles = located_bundles(timed(temperature, before), positions)
+        n_readings = bundles.agg(F.sum("n")).first()[0] or 0
+        if n_readings > _max_cached_rows(temperature.sparkSession):
+            return bundles
+    return training_set(located_history(temperature, positions, before))
+
+
 def _learner(method: str, settings: TreeSettings) -> DecisionTreeRegressor | RandomForestRegressor:
     common = {"labelCol": "temp_c", "maxDepth": settings.max_depth, "seed": settings.seed}
     if method == DECISION_TREE:

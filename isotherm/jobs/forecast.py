@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isotherm.forecast import trees
 from isotherm.forecast.backtest import METHODS
-from isotherm.forecast.history import located_history, target_features
+from isotherm.forecast.history import target_features
 from isotherm.forecast.kernel import Cutoff, forecasts_from_totals, kernel_forecast, totals_at_place
 from isotherm.forecast.targets import PLACE_AND_DATE, Place, at_hours, is_answerable
 from isotherm.functions.calendar import hour_label
@@ -139,11 +139,10 @@ def places_job(
     spark = temperature.sparkSession
     Files(spark).require_absent(output)
     hours, key = at_hours(places.select("place_id", *PLACE_AND_DATE)), ["place_id", "target_hour"]
-    history = located_history(temperature, positions, training_end)
     by_kernels, models = run_together(
         spark,
         lambda: checkpoint(kernel_forecast(temperature, positions, hours, widths, cutoff)),
-        lambda: trees.fit_models(trees.training_set(history)),
+        lambda: trees.fit_models(trees.archive_training_set(temperature, positions, training_end)),
     )
     later = hours.where(is_answerable() & (F.col("target_date") >= training_end))
     by_trees = trees.predict(later, target_features(), models)

@@ -7,16 +7,18 @@ from functools import partial
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from isotherm.forecast import histogram_trees, trees
-from isotherm.forecast.history import reading_features
+from isotherm.forecast import bundles, histogram_trees, trees
+from isotherm.forecast.history import located_history, reading_features
+from isotherm.operators import stations
 from isotherm.plans import catalog, inputs
 from isotherm.session import batching_by_rows, scratch_folder, small_table
 from isotherm.streaming.feeds import split_by_time
-from tests.support import configured, rows_of, write_tables
+from tests.support import POSITION, READING, configured, rows_of, write_tables
 from tests.test_models import follow_rules
 
 STATIONS = [("1", 56.0, 15.0, "a"), ("2", 60.0, 12.0, "b"), ("3", 66.0, 19.0, "c")]
@@ -73,6 +75,19 @@ def passes(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that went into each join with the stations' positions."""
+    join, counts = stations.skew_safe_join, []
+
+    def count_and_join(rows, *arguments, **options):
+        counts.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(stations, "skew_safe_join", count_and_join)
+    return counts
+
+
 def assert_passes_of_one_model(passes):
     assert passes["bin_edges"] == passes["_binned"] == passes["_measure"] == 1
     assert passes["_histograms"] <= trees.TreeSettings().max_depth
@@ -150,6 +165,49 @@ def test_readings_get_their_position_unsorted(spark, data_dir, no_broadcast, cap
     assert history.count() == len(HOURS)
 
 
+def test_bundles_grow_the_same_models_as_single_readings(spark, uncached, no_broadcast):
+    random, end = np.random.default_rng(3), date(2013, 7, 4)
+    places = [(str(n), *random.uniform(-60, 60, 2).tolist()) for n in range(40)]
+    ids = ["0"] * 20 + [str(n) for n in range(42)] + ["0 ", None]
+    draws = random.integers([len(ids), 45_000, 24, 300], size=(2000, 4)).tolist()
+    rows = [(ids[n], date(1896, 2, 29) + timedelta(d), hour, t / 10) for n, d, hour, t in draws]
+    incomplete = [(None, 6, 1.0), (DAYS[0], None, 1.0), (DAYS[0], 6, None), (DAYS[0], 6, np.nan)]
+    rows += rows[:50] + [("1", *reading) for reading in incomplete]
+    network = small_table(spark, rows, READING).coalesce(2), small_table(spark, places, POSITION)
+    bundled = trees.archive_training_set(*network, end)
+    assert bundled.count() < 100
+
+    def nodes(training):
+        forests = histogram_trees.grow_forests(training, [1, 5], 3, 42)
+        found = [node for roots in forests for root in roots for node in root.walk()]
+        return [(node.node_id, node.feature, node.threshold, *node.sums) for node in found]
+
+    single = trees.training_set(located_history(*network, end))
+    np.testing.assert_allclose(nodes(bundled), nodes(single), rtol=1e-12)
+
+
+def test_bundles_are_bounded_and_hold_each_reading_once(monkeypatch):
+    monkeypatch.setattr(bundles, "_READINGS_HELD", 1000)
+    ids, labels = ["a", "a", "b"] * 900, np.arange(2700.0)
+    batches = pa.table({"station": ids, "labels": labels}).to_batches(300)
+    found = pa.Table.from_batches(bundles._bundled(batches)).to_pylist()
+    assert all(len(row["labels"]) / 8 == row["n"] <= bundles.BLOCK for row in found)
+    held = [(label, row["station"]) for row in found for label in np.frombuffer(row["labels"])]
+    assert sorted(held) == list(zip(labels, ids))
+
+
+@pytest.mark.parametrize("max_cached_rows, is_cached", [("71", False), ("72", True)])
+def test_only_training_readings_decide_on_the_learner(spark, data_dir, max_cached_rows, is_cached):
+    with configured(spark, trees.CACHE_SETTING, max_cached_rows):
+        training = trees.archive_training_set(*inputs.network(spark, data_dir), inputs.TRAINING_END)
+    assert ("features" in training.columns) == is_cached
+
+
+def test_an_archive_without_earlier_readings_gives_no_model(spark, data_dir, uncached):
+    training = trees.archive_training_set(*inputs.network(spark, data_dir), DAYS[0])
+    assert trees.fit_models(training) == dict.fromkeys(trees.METHODS)
+
+
 def test_equal_labels_are_not_split_and_one_reading_is_enough(spark, data_dir, uncached):
     history = inputs.history(spark, data_dir).withColumn("temp_c", F.lit(0.1))
     root = trees.Node(1, 1, None, None, 108, 0.1)
@@ -248,6 +306,11 @@ def test_forecasts_for_places_scan_once_for_both_models(uncached, passes):
     assert_passes_of_one_model(passes)
 
 
+def test_forecasts_for_places_locate_bundles_not_readings(uncached, joined_rows):
+    assert len(uncached("forecast_places_job").dropna()) == 11
+    assert joined_rows == [len(STATIONS)]
+
+
 def test_comparing_methods_caches_no_history(uncached):
     errors = uncached("compare_forecast_methods")
     # The kernels weigh earlier hours only, so hour 0 has no case.
