@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.forecast import kernel, trees
-from isotherm.forecast.history import located_history, target_features
+from isotherm.forecast.history import target_features
 from isotherm.forecast.kernel import (
     HELD_OUT,
     TOTALS_OF_METHOD,
@@ -127,12 +127,12 @@ def stacked_forecasts(
     recent = cases.where(F.col("target_date") >= training_end)
     by_kernels = _with_kernel_forecasts(temperature, positions, recent, widths).dropna()
     others = positions.join(cases.select(F.col(HELD_OUT).alias("station")), "station", "left_anti")
-    history = located_history(temperature, others, training_end)
-    by_kernels, models = run_together(
-        cases.sparkSession,
-        lambda: checkpoint(by_kernels),
-        lambda: trees.fit_models(trees.training_set(history), settings=settings),
-    )
+
+    def fit() -> dict[str, trees.TreeModel | None]:
+        training = trees.archive_training_set(temperature, others, training_end)
+        return trees.fit_models(training, settings=settings)
+
+    by_kernels, models = run_together(cases.sparkSession, lambda: checkpoint(by_kernels), fit)
     wide = trees.predict(by_kernels, target_features(), models).select(
         *_as_measurement(), "observed_c", *(F.col(f"{name}_c").alias(name) for name in METHODS)
     )

@@ -323,6 +323,18 @@ def test_comparing_methods_scans_once_for_both_models(uncached, passes):
     assert_passes_of_one_model(passes)
 
 
+def test_comparing_methods_locates_bundles_of_other_stations(uncached, joined_rows, monkeypatch):
+    grow_forests, learned = trees.grow_forests, []
+
+    def record_and_grow(history, *arguments):
+        learned.extend(rows_of(history.groupBy("station").sum("n")))
+        return grow_forests(history, *arguments)
+
+    monkeypatch.setattr(trees, "grow_forests", record_and_grow)
+    assert len(uncached("compare_forecast_methods").dropna()) == 2
+    assert joined_rows == [len(STATIONS)] and learned == [("1", 24), ("3", 24)]
+
+
 def test_training_from_text_caches_no_history(uncached):
     record = uncached("train_models_job").set_index("feature")
     assert len(record) == 12 and set(record.n_train) == {72}
